@@ -1,0 +1,57 @@
+"""Feeding an archive of messages through a streaming job, as for a backfill or a recovery drill."""
+
+from dataclasses import replace
+from itertools import pairwise
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwright.operators.ordering import number_rows
+from shelfwright.scratch import scratch_scope
+from shelfwright.sources.topics import FileTopic
+from shelfwright.streaming.job import StreamJob
+
+
+def offset_ranges(archive: DataFrame, n_parts: int) -> list[DataFrame]:
+    """All of an archive, in `n_parts` consecutive ranges of offsets of equal width."""
+    first, last = archive.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if first is None:
+        return [archive] * n_parts
+    ends = [first + (last - first) * part // n_parts for part in range(1, n_parts + 1)]
+    offset = F.col("msg_offset")
+    later = [archive.where((offset > start) & (offset <= end)) for start, end in pairwise(ends)]
+    return [archive.where(offset <= ends[0]), *later]
+
+
+def split_after(archive: DataFrame, n_messages: int) -> tuple[DataFrame, DataFrame]:
+    """The `n_messages` with the lowest offsets, and the rest."""
+    with scratch_scope():
+        numbered = number_rows(archive.select("msg_offset"), ["msg_offset"], "place")
+        first_of_rest = numbered.where(F.col("place") == n_messages).first()
+    if first_of_rest is None:
+        return archive, archive.limit(0)
+    is_early = F.col("msg_offset") < first_of_rest["msg_offset"]
+    return archive.where(is_early), archive.where(~is_early)
+
+
+def replay(archive: DataFrame, topic: FileTopic, job: StreamJob, n_runs: int = 2) -> None:
+    """Deliver the archive in offset order, with the job stopping and resuming between the parts."""
+    for part in offset_ranges(archive, n_runs):
+        topic.deliver(part)
+        job.drain()
+
+
+def drain_without_commit(job: StreamJob) -> None:
+    """Stop a job at the worst moment: its next batch is stored, but not recorded as done."""
+    signal = "stopped on purpose before the commit"
+
+    def write_then_stop(batch: DataFrame, label: str) -> None:
+        job.write_batch(batch, label)
+        raise RuntimeError(signal)
+
+    try:
+        replace(job, write_batch=write_then_stop).drain()
+    except StreamingQueryException as error:
+        if signal not in str(error):
+            raise
