@@ -63,8 +63,10 @@ def tile_groups(
 
     Where a key has too many rows on a side, they are cut into slices by a hash of that side's
     column in `ids`, and each slice is repeated for every slice of the other side. Any two rows of
-    one key thus meet in exactly one tile. Both sides are evaluated more than once.
+    one key thus meet in exactly one tile, and rows with a null key, which meet nothing, are left
+    out. Both sides are evaluated more than once.
     """
+    left, right = (side.where(F.isnotnull(key)) for side in (left, right))
     sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
     slices = (F.ceil(F.count_if(F.col("_side") == side) / size) for side, size in enumerate(sizes))
     counts = sides.groupBy(key).agg(F.array(*slices).alias("_slices"))

@@ -115,18 +115,20 @@ def _seal() -> Column:
 
 
 def _parse_sealed(fields: list[StructField]) -> Column:
-    """The payload parsed as the first of two array items, the second being a checksum of it.
+    """The payload parsed as an array item between two others that hold a checksum of it.
 
-    `from_json` stops at the end of the first value and ignores whatever follows. The checksum is
-    found in second place only if the payload is one whole value and nothing else.
+    `from_json` stops at the end of the first value and ignores whatever follows. Both checksums
+    are found in their places only if the payload is one whole value and nothing else.
     """
-    text = F.col("msg_value").cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(), F.lit('"}]}'))
+    seal = F.lit('{"_seal":"'), _seal(), F.lit('"}')
+    text = F.lit(","), F.col("msg_value").cast("string"), F.lit(",")
+    sealed = F.concat(F.lit('{"items":['), *seal, *text, *seal, F.lit("]}"))
     items = ArrayType(record(*fields, _seal=StringType()))
     return F.from_json(sealed, record(items=items, corrupt=StringType()), _STRICT_JSON)
 
 
 def _payload(parsed: Column) -> Column:
     """The object that a sealed parse found, or null if anything about it was amiss."""
-    intact = F.isnull(parsed["corrupt"]) & (F.get(parsed["items"], 1)["_seal"] == _seal())
-    return F.when(intact, F.get(parsed["items"], 0))
+    opening, payload, closing = (F.get(parsed["items"], place) for place in range(3))
+    is_sealed = (opening["_seal"] == _seal()) & (opening["_seal"] == closing["_seal"])
+    return F.when(F.isnull(parsed["corrupt"]) & is_sealed, payload)

@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 NEAR_DUPLICATE = 0.9
 
 CENTRE_SCHEMA = record(cluster=IntegerType(), n_products=LongType(), centre=ArrayType(DoubleType()))
+# A run of k-means that leaves a cluster empty is repeated with another seed.
+MAX_CLUSTERING_ATTEMPTS = 5
 
 # The classifier holds one weight per department and hashed word, and goes to every task.
 MAX_CLASSIFIER_WEIGHTS = 2**23
@@ -80,13 +82,7 @@ def cluster_descriptions(
     listings: DataFrame, centres: Table, n_clusters: int = 8, seed: int = 0
 ) -> DataFrame:
     """Each product's k-means `cluster` and `distance` from its mean, which goes to `centres`."""
-    vectors = stage(product_vectors(listings), "vectors")
-    if vectors.isEmpty():
-        assigned = vectors.withColumn("cluster", F.lit(0))
-    else:
-        points = vectors.withColumn("features", array_to_vector("vector"))
-        k_means = KMeans(predictionCol="cluster", k=n_clusters, seed=seed, maxIter=100, tol=5e-3)
-        assigned = k_means.fit(points).transform(points)
+    assigned = _k_means(stage(product_vectors(listings), "vectors"), n_clusters, seed)
     mean = F.array(*(F.avg(F.col("vector")[n]) for n in range(DEFAULT_BUCKETS)))
     centres.replace(assigned.groupBy("cluster").agg(F.count("*"), mean).toDF(*CENTRE_SCHEMA.names))
     # One row per cluster, of which there is a fixed number.
@@ -95,6 +91,24 @@ def cluster_descriptions(
     )
 
 
+def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    """Add `cluster`. There are fewer clusters than asked for only if there are fewer vectors."""
+    plenty = 100 * n_clusters
+    n_distinct = vectors.select(F.xxhash64("vector")).distinct().limit(plenty).count()
+    k = min(n_clusters, n_distinct)
+    if k < 2:
+        return vectors.withColumn("cluster", F.lit(0))
+    # MLlib fails if its initial sampling finds fewer than k points; each step finds at least one.
+    n_steps = 2 if n_distinct == plenty else k
+    k_means = KMeans(predictionCol="cluster", k=k, initSteps=n_steps, maxIter=100, tol=5e-3)
+    points = vectors.withColumn("features", array_to_vector("vector"))
+    for attempt in range(MAX_CLUSTERING_ATTEMPTS):
+        model = k_means.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(points)
+
+
 class DepartmentReport(NamedTuple):
     """Every product's predicted department, and the share of test products predicted rightly."""
 

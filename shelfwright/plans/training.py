@@ -69,7 +69,7 @@ def fit_forest(listings: DataFrame, settings: ForestSettings = ForestSettings())
         featureSubsetStrategy="all",
         seed=settings.seed,
     )
-    return PriceForest(_node_table(listings.sparkSession, trainer.fit(examples), settings.features))
+    return from_mllib(listings.sparkSession, trainer.fit(examples), settings.features)
 
 
 def train_and_evaluate(
@@ -128,18 +128,9 @@ def tune_depth(
     return literal_rows(listings.sparkSession, rows, TRIAL_SCHEMA)
 
 
-def _finite(value: Column) -> Column:
-    """MLlib accepts only finite inputs; the others fall on the same side of every threshold."""
-    return F.greatest(F.least(value, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT))
-
-
-def _mean_error(prediction: Column, label: str) -> Column:
-    return F.avg(F.abs(prediction.cast("double") - F.col(label)))
-
-
-def _node_table(
+def from_mllib(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
-) -> DataFrame:
+) -> PriceForest:
     """An MLlib forest in the form of every price model, by way of the node table that MLlib saves."""
     folder = scratch_folder(spark, "forest")
     model.save(folder)
@@ -150,7 +141,7 @@ def _node_table(
         own_or_child = F.when(is_leaf, F.col("id")).otherwise(F.col(in_tree))
         return F.shiftleft(F.col("treeID").cast("long"), 32) + own_or_child
 
-    return nodes.select(
+    table = nodes.select(
         node_id("id").alias("node_id"),
         F.col("treeID").alias("tree_no"),
         (F.col("id") == 0).alias("is_root"),
@@ -162,3 +153,13 @@ def _node_table(
         F.col("prediction").alias("node_price"),
         F.lit(list(features)).alias("feature_order"),
     )
+    return PriceForest(table)
+
+
+def _finite(value: Column) -> Column:
+    """MLlib accepts only finite inputs; the others fall on the same side of every threshold."""
+    return F.greatest(F.least(value, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT))
+
+
+def _mean_error(prediction: Column, label: str) -> Column:
+    return F.avg(F.abs(prediction.cast("double") - F.col(label)))

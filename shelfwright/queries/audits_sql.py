@@ -63,3 +63,11 @@ compared AS (
 )
 SELECT * REPLACE (CASE WHEN status = 'changed' THEN changed_columns ELSE [] END AS changed_columns)
 FROM compared WHERE status != 'changed' OR len(changed_columns) > 0"""
+
+# The exact counts that `approx_distinct_ids` estimates.
+DISTINCT_IDS_SQL = """
+SELECT grouping(name) = 1 AS is_total, coalesce(name, '') AS department, count(*) AS n_rows,
+       count(DISTINCT product_id) AS n_products, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT review_id) AS n_reviews
+FROM (SELECT *, split_part(coalesce(category, ''), '|', 1) AS name FROM raw_listings)
+GROUP BY ROLLUP (name) ORDER BY is_total, department"""

@@ -1,7 +1,8 @@
 """Shop exports as CSV files with a header."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +13,9 @@ from shelfwright.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 # Quotes are escaped by doubling them. Each file's header is checked against the columns in use.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "PERMISSIVE"}
 
+# A record that breaks off right after a field's opening quote.
+_ENDS_ON_OPENING_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"\z'
+
 
 def csv_scan(
     spark: SparkSession,
@@ -36,6 +40,13 @@ def csv_scan(
     return union_all(map(scan, [paths] if isinstance(paths, str) else paths))
 
 
+def read_export(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """An export's 16 text columns, from CSV files or from a table that they have been landed in."""
+    if file_format == "csv":
+        return csv_scan(spark, path)
+    return conform_schema(spark.read.format(file_format).load(path), EXPORT_SCHEMA)
+
+
 def watch_exports(
     spark: SparkSession, folder: str, file_format: str = "csv", max_files: int | None = None
 ) -> DataFrame:
@@ -54,9 +65,17 @@ def unpack_csv_lines(lines: DataFrame, folder: str) -> None:
     A record never spans lines and all exports share one header, so the original files need not be
     reassembled: each task writes the lines that it holds, behind a header of its own.
     """
-    records = lines.where(F.col("line_no") > 1)
-    # The lower 33 bits of this id count the rows of the task.
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    header = F.when(opens_file, ",".join(EXPORT_COLUMNS))
-    text = records.select(F.concat_ws("\n", header, "line_text"))
-    text.write.option("maxRecordsPerFile", 0).text(folder)
+    header = ",".join(EXPORT_COLUMNS)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if number == 0:
+                yield pa.record_batch([[header]], batch.schema)
+            yield batch
+
+    # Spark's reader would take a last, opening quote for the text of a field that is in fact empty.
+    line = F.col("line_text")
+    closing = F.when(line.endswith('"') & line.rlike(_ENDS_ON_OPENING_QUOTE), '"').otherwise("")
+    records = lines.where(F.col("line_no") > 1).select(F.concat(line, closing).alias("line"))
+    files = records.mapInArrow(with_header, records.schema)
+    files.write.option("maxRecordsPerFile", 0).text(folder)

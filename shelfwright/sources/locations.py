@@ -3,6 +3,7 @@
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwright.schemas import DOCUMENT_SCHEMA, INDEX_SCHEMA, REVIEW
 from shelfwright.sources.services import elastic_index, mongo_collection
@@ -19,12 +20,17 @@ def open_collection(spark: SparkSession, location: str) -> DocumentStore:
     return KeyedTable(spark, location, DOCUMENT_SCHEMA, REVIEW)
 
 
-def open_index(spark: SparkSession, location: str) -> DocumentStore:
-    """The search index in a folder or at `es://host:port/index?option=value`."""
+def open_index(
+    spark: SparkSession, location: str, schema: StructType | None = INDEX_SCHEMA
+) -> DocumentStore:
+    """The search index in a folder or at `es://host:port/index?option=value`.
+
+    Without a `schema`, an index in a folder keeps whatever columns it has.
+    """
     url = urlsplit(location)
     if url.scheme == "es":
         return elastic_index(spark, url.netloc, url.path.strip("/"), **dict(parse_qsl(url.query)))
-    return KeyedTable(spark, location, INDEX_SCHEMA, REVIEW)
+    return KeyedTable(spark, location, schema, REVIEW)
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:

@@ -14,6 +14,7 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._table = Table(spark, path, FOREST_SCHEMA)
         self._loaded: tuple[int, PriceForest] | None = None
 
@@ -27,6 +28,8 @@ class ModelStore:
         """The newest model and its version, counted from 0. It is read only when it has changed."""
         version = self._table.version() or 0
         if self._loaded is None or self._loaded[0] != version:
+            if not self._table.exists():
+                raise ValueError(f"there is no price model at {self._path}")
             nodes = self._table.read()
             if (self._table.version() or 0) != version:
                 return self.current()

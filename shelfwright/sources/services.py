@@ -32,6 +32,10 @@ class ServiceTable:
     upsert_options: Mapping[str, str] = field(default_factory=dict)
     delete_options: Mapping[str, str] | None = None
 
+    def exists(self) -> bool:
+        """Always; it is for the service to report a name that it does not know."""
+        return True
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.source).options(**self.options)
         return conform_schema(reader.schema(self.schema).load(), schema or self.schema)

@@ -38,6 +38,8 @@ _FOLDER = re.compile(r"(\d{10})-(\d{10})-([\w.-]*)-[0-9a-f]{8}")
 class DocumentStore(Protocol):
     """What the jobs need of a collection or an index, whether in files or in a service."""
 
+    def exists(self) -> bool: ...
+
     def read(self, schema: StructType | None = None) -> DataFrame: ...
 
     def replace(self, rows: DataFrame) -> None: ...
@@ -66,6 +68,10 @@ class Table:
         self._root = Location(spark, path)
         self._made: list[_Folder] = []
 
+    def exists(self) -> bool:
+        """Whether anything has been written, if only an empty table."""
+        return bool(self._live()) or self._is_foreign()
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows; later writes do not change them. Fields not stored are null."""
         rows = self._combine(self._parts(self._live()))
