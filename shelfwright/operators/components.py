@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, lookup_each
 from shelfwright.schemas import record
 from shelfwright.scratch import stage
 
@@ -27,8 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         merged = stage(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.toDF(end, f"root_{end}"), end)
+        edges = lookup_each(edges, {end: merged.toDF(end, f"root_{end}") for end in ("a", "b")})
         ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
         edges = stage(edges.select(*ends).where("a != b").distinct(), "edges")
 

@@ -1,6 +1,6 @@
 """One row per key.
 
-Each operator is an aggregation, so every task reduces its own rows before the shuffle and a key
+Rows are chosen by aggregation, so every task reduces its own rows before the shuffle and a key
 that holds most of the table sends one row per task.
 """
 
@@ -9,7 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.joins import lookup
 from shelfwright.schemas import PRODUCT, REVIEW
+from shelfwright.scratch import stage
 
 
 def dedup_by_key(
@@ -32,6 +34,12 @@ def dedup_by_key(
     return groups.select(*(n if n in keys else f"_first.{n}" for n in rows.columns), *counted)
 
 
+def repeated_only(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs more than once, found by reading only the key."""
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    return lookup(rows, stage(repeated, "repeated-keys"), key, "semi")
+
+
 def latest_row(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     """Per key, the whole row with the highest `sequence`, its nulls included."""
     values = F.struct(*(name for name in rows.columns if name != key))

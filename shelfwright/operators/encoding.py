@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup_each
 from shelfwright.operators.ordering import number_rows
 from shelfwright.schemas import DICTIONARY_SCHEMA, RAW_IDS, indexed
 
@@ -72,19 +72,18 @@ def encode_ids(
     rows: DataFrame, dictionaries: DataFrame, columns: Sequence[str] = RAW_IDS, strict: bool = False
 ) -> DataFrame:
     """Add each id's index. An id that its dictionary lacks gets null, or fails a `strict` job."""
-    for name in columns:
-        rows = lookup(rows, _dictionary(dictionaries, name), name)
-        if strict:
-            error = F.raise_error(F.concat(F.lit(f"unseen {name}: "), name))
-            checked = F.coalesce(indexed(name), F.when(F.isnotnull(name), error))
-            rows = rows.withColumn(indexed(name), checked)
-    return rows
+    encoded = lookup_each(rows, {name: _dictionary(dictionaries, name) for name in columns})
+    if not strict:
+        return encoded
+    is_unseen = {name: F.isnotnull(name) & F.isnull(indexed(name)) for name in columns}
+    complaints = (F.when(is_unseen[n], F.concat(F.lit(f"unseen {n}: "), n)) for n in columns)
+    complaint = F.coalesce(*complaints)
+    # As a filter, the check is made whichever columns are read afterwards.
+    return encoded.where(F.isnull(F.assert_true(F.isnull(complaint), complaint)))
 
 
 def decode_ids(
     rows: DataFrame, dictionaries: DataFrame, columns: Sequence[str] = RAW_IDS
 ) -> DataFrame:
     """Add the raw id behind each index, null where the dictionary has none."""
-    for name in columns:
-        rows = lookup(rows, _dictionary(dictionaries, name), indexed(name))
-    return rows
+    return lookup_each(rows, {indexed(name): _dictionary(dictionaries, name) for name in columns})

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -30,11 +31,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Spark broadcasts a table that is small enough. Otherwise the keys of `rows` are counted first,
     and the rows of each hot key, null included, are salted over as many tasks as they need.
     """
-    salts = None if fits_broadcast(table) else _salt_counts(rows, key)
-    if salts is None:
-        return rows.join(table, key, how)
+    return lookup_each(rows, {key: table}, how)
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """A `lookup` for each of several columns of `rows`. Counting their keys repeats no join."""
+    joined = rows
+    for key, table in tables.items():
+        salts = None if fits_broadcast(table) else _salt_counts(rows, key)
+        if salts is None:
+            joined = joined.join(table, key, how)
+        else:
+            joined = _salted_join(joined, table, key, salts, how)
+    return joined
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, salts: DataFrame, how: str
+) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.join(F.broadcast(salts), F.xxhash64(key) == F.col("_key_hash"), "left")
         return counted.select(*side.columns, salt.alias("_salt"))
 

@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     ArrayType,
     DoubleType,
     FloatType,
-    NumericType,
     StringType,
     StructField,
     StructType,
@@ -27,10 +26,9 @@ _STRICT_JSON = {
 }
 
 # The JSON values that a field of each textual type accepts, as `schema_of_variant` names them.
-_ACCEPTED = {
-    "string": ["VOID", "STRING"],
-    "array<string>": ["VOID", "ARRAY<STRING>", "ARRAY<VOID>"],
-}
+_ACCEPTED = {"string": "^(VOID|STRING)$", "array<string>": "^(VOID|ARRAY<(VOID|STRING)>)$"}
+# How Spark writes an object, an array, a boolean or a number that it reads into a string field.
+_NOT_A_STRING = r'\A(?:[{\[]|(?:true|false|"?-?Infinity"?|-?[0-9][-+.0-9eE]*)\z)'
 
 
 def json_encode(rows: DataFrame, key: str = REVIEW) -> DataFrame:
@@ -67,36 +65,18 @@ def json_decode(
     `wrong_type` and `no_id` that applies. Absent fields are null and unknown ones are ignored.
     `schema` may hold numbers, strings and arrays of strings.
     """
-    # Spark's reader rejects ill-typed numbers but takes any value for a string, so textual fields
-    # are read as variants, which remember their JSON type.
-    textual = {
-        field.name: field.dataType.simpleString()
-        for field in schema
-        if not isinstance(field.dataType, NumericType)
-    }
-    as_read = [StructField(f.name, VariantType()) if f.name in textual else f for f in schema]
     # A generator keeps the optimizer from copying the parse into every expression that uses it.
-    parsed = skip_empty_messages(messages).select(
-        "*", F.explode(F.array(_parse_sealed(as_read))).alias("_parsed")
-    )
-    payloads = parsed.withColumn("_payload", _payload(F.col("_parsed")))
-
-    mistyped = reduce(
-        or_,
-        (~F.schema_of_variant(f"_payload.{n}").isin(_ACCEPTED[t]) for n, t in textual.items()),
-        F.lit(False),
+    payloads = skip_empty_messages(messages).select(
+        "*", F.explode(_parse_whole(schema.fields)).alias("_payload")
     )
-    is_object = F.exists(F.array(_parse_sealed([])), lambda bare: F.isnotnull(_payload(bare)))
+    is_object = F.isnotnull(_parse_whole([])[0])
     reason = (
-        F.when(~F.is_valid_utf8(F.col("msg_value").cast("string")), "not_utf8")
+        F.when(~F.is_valid_utf8(_text()), "not_utf8")
         .when(F.isnull("_payload"), F.when(is_object, "wrong_type").otherwise("not_object"))
-        .when(mistyped, "wrong_type")
+        .when(_has_mistyped_text(schema), "wrong_type")
         .when(F.isnull(f"_payload.{key}"), "no_id")
     )
-    fields = (
-        F.expr(f"try_cast(_payload.`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`")
-        for f in schema
-    )
+    fields = (f"_payload.{name}" for name in schema.names)
     return payloads.select(*messages.columns, *fields, reason.alias("reason"))
 
 
@@ -110,25 +90,50 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).select(*REJECT_SCHEMA.names)
 
 
-def _seal() -> Column:
-    return F.xxhash64("msg_value").cast("string")
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
 
 
-def _parse_sealed(fields: list[StructField]) -> Column:
-    """The payload parsed as an array item between two others that hold a checksum of it.
+def _parse_whole(fields: list[StructField]) -> Column:
+    """An array of one item: the payload's fields, or null unless it is one object that fits them.
 
-    `from_json` stops at the end of the first value and ignores whatever follows. Both checksums
-    are found in their places only if the payload is one whole value and nothing else.
+    `from_json` stops at the end of the first value and ignores whatever follows. So the payload is
+    parsed between two seals, which hold a checksum of it and are both found in their places only
+    if it is one whole value and nothing else.
     """
-    seal = F.lit('{"_seal":"'), _seal(), F.lit('"}')
-    text = F.lit(","), F.col("msg_value").cast("string"), F.lit(",")
-    sealed = F.concat(F.lit('{"items":['), *seal, *text, *seal, F.lit("]}"))
+    seal = F.expr("""concat('{"_seal":"', xxhash64(msg_value), '"}')""")
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, _text(), seal), F.lit("]}"))
     items = ArrayType(record(*fields, _seal=StringType()))
-    return F.from_json(sealed, record(items=items, corrupt=StringType()), _STRICT_JSON)
+    parsed = F.from_json(sealed, record(items=items, corrupt=StringType()), _STRICT_JSON)
 
+    def payload_if_intact(parsed: Column) -> Column:
+        opening, payload, closing = (F.get(parsed["items"], place) for place in range(3))
+        checksum = F.xxhash64("msg_value").cast("string")
+        is_sealed = (opening["_seal"] == checksum) & (closing["_seal"] == checksum)
+        return F.when(F.isnull(parsed["corrupt"]) & is_sealed, payload)
 
-def _payload(parsed: Column) -> Column:
-    """The object that a sealed parse found, or null if anything about it was amiss."""
-    opening, payload, closing = (F.get(parsed["items"], place) for place in range(3))
-    is_sealed = (opening["_seal"] == _seal()) & (opening["_seal"] == closing["_seal"])
-    return F.when(F.isnull(parsed["corrupt"]) & is_sealed, payload)
+    return F.transform(F.array(parsed), payload_if_intact)
+
+
+def _has_mistyped_text(schema: StructType) -> Column:
+    """Whether a text of `_payload` was some other JSON value, which Spark hands over as written.
+
+    Only a payload with a text that starts like such a value is parsed again, with variants.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in schema}
+    accepted_types = {name: _ACCEPTED[kind] for name, kind in kinds.items() if kind in _ACCEPTED}
+    if not accepted_types:
+        return F.lit(False)
+
+    def is_doubtful(name: str) -> str:
+        if kinds[name] == "string":
+            return f"_payload.`{name}` RLIKE r'{_NOT_A_STRING}'"
+        return f"exists(_payload.`{name}`, text -> text RLIKE r'{_NOT_A_STRING}')"
+
+    def is_mistyped(variants: Column) -> Column:
+        faults = (~F.schema_of_variant(variants[n]).rlike(ok) for n, ok in accepted_types.items())
+        return reduce(or_, faults, F.isnull(variants))
+
+    as_variants = _parse_whole([StructField(name, VariantType()) for name in accepted_types])
+    any_doubt = F.expr(" OR ".join(map(is_doubtful, accepted_types)))
+    return F.when(any_doubt, F.exists(as_variants, is_mistyped))

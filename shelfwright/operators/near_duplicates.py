@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.compare import rounded
 from shelfwright.functions.vectors import sparse_dot
 from shelfwright.operators.components import connected_components
-from shelfwright.operators.joins import lookup, tiled_join
+from shelfwright.operators.joins import lookup, lookup_each, tiled_join
 from shelfwright.operators.projection import union_all
 from shelfwright.scratch import stage
 
@@ -173,9 +173,8 @@ class NearDuplicates:
         may_match = F.expr(f"reach_a * reach_b >= {self._floor**2}D AND {bound} >= {self._floor}D")
         met = tiled_join(*sides, "block", ("a", "b"), TILE_SIZE).where(wanted & may_match)
         pairs = stage(met.select("a", "b").distinct(), "candidates")
-        for n in ("a", "b"):
-            vectors = f"id AS {n}", f"map_from_arrays(terms.word, terms.unit) AS vector_{n}"
-            pairs = lookup(pairs, self._profiles.selectExpr(*vectors), n, "inner")
+        vectors = self._profiles.select("id", F.map_from_arrays("terms.word", "terms.unit"))
+        pairs = lookup_each(pairs, {n: vectors.toDF(n, f"vector_{n}") for n in "ab"}, "inner")
         scored = pairs.select("a", "b", sparse_dot("vector_a", "vector_b").alias("similarity"))
         return scored.where(rounded("similarity") >= self._threshold)
 

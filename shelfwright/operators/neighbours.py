@@ -131,23 +131,22 @@ def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
         skipped = pc.index_in(pc.list_flatten(skip), members["id"])
         skip_row = pc.list_parent_indices(skip).filter(skipped.is_valid()).to_numpy()
         skip_column = skipped.drop_null().to_numpy()
-        tie = 10.0**-decimals
-        bars = probes["bar"].to_numpy() - tie
+        bars = probes["bar"].to_numpy()[:, None] - 10.0**-decimals
+        tie_breaker = np.arange(len(right)) / len(right)
 
         step = max(1, step_size // len(right))
         for start in range(0, len(left), step):
-            scores, bar = left[start : start + step] @ right.T, bars[start : start + step]
+            scores = left[start : start + step] @ right.T
             here = slice(*np.searchsorted(skip_row, [start, start + step]))
             scores[skip_row[here] - start, skip_column[here]] = -np.inf
-            plenty = np.count_nonzero(scores > bar[:, None], axis=1) > k
-            if plenty.any():
-                bar[plenty] = np.partition(scores[plenty], -k, axis=1)[:, -k] - tie
-            row, column = np.divmod(np.flatnonzero(scores > bar[:, None]), len(right))
-            score = scores[row, column]
-            ranked = np.lexsort((-score.round(decimals), row))
-            best = ranked[np.arange(len(row)) - np.searchsorted(row, row) < k]
-            match = probe_ids[start + row[best]], member_ids[column[best]], score[best]
-            found.append(pa.table(list(match), schema=schema))
+            chosen = scores > bars[start : start + step]
+            too_many = np.count_nonzero(chosen, axis=1) > k
+            if too_many.any():
+                ranks = np.rint(scores[too_many] * 10.0**decimals) - tie_breaker
+                chosen[too_many] = ranks >= np.partition(ranks, -k, axis=1)[:, -k, None]
+            row, column = np.divmod(np.flatnonzero(chosen), len(right))
+            matches = [probe_ids[start + row], member_ids[column], scores[row, column]]
+            found.append(pa.table(matches, schema=schema))
         return pa.concat_tables(found).combine_chunks()
 
     def optional(name: str, default: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType
 from shelfwright.functions.compare import fingerprint, names_where
 from shelfwright.functions.parsing import CATEGORY_SEPARATOR, parse_number
 from shelfwright.operators.cleaning import clean_export
+from shelfwright.operators.dedup import repeated_only
 from shelfwright.operators.encoding import ENTRY, decode_ids, fit_dictionaries, id_values
 from shelfwright.operators.projection import literal_rows
 from shelfwright.schemas import NUMBERS, RAW_IDS, REQUIRED_COLUMNS, REVIEW, record
@@ -84,7 +85,7 @@ def review_conflicts(export: DataFrame) -> DataFrame:
     """The reviews whose copies disagree in anything but links, and the columns in which they do."""
     compared = [name for name in REQUIRED_COLUMNS if name != "review_id"]
     versions = (
-        export.where(F.isnotnull("review_id"))
+        repeated_only(export, "review_id")
         .groupBy("review_id", *(fingerprint(name).alias(name) for name in compared))
         .count()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.cleaning import is_complete, missing_columns, parse_fields
-from shelfwright.operators.dedup import dedup_by_key
+from shelfwright.operators.dedup import dedup_by_key, repeated_only
 from shelfwright.operators.encoding import encode_ids, fit_dictionaries, new_entries
 from shelfwright.schemas import (
     DICTIONARY_SCHEMA,
@@ -78,7 +78,8 @@ def rejected_rows(export: DataFrame) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*EXPORT_COLUMNS)) == 1
 
     # A review's copies are ranked within salted groups, and only the groups' winners meet.
-    heats = rows.where(is_complete()).withColumn("_salt", F.spark_partition_id() % DUPLICATE_SALTS)
+    copies = repeated_only(rows, "review_id").where(is_complete())
+    heats = copies.withColumn("_salt", F.spark_partition_id() % DUPLICATE_SALTS)
     final = heats.withColumn("_salt", F.when(~is_first("review_id", "_salt"), F.col("_salt")))
     ranked = final.withColumn("_survives", F.isnull("_salt") & is_first("review_id", "_salt"))
     duplicates = ranked.where(~F.col("_survives")).select(

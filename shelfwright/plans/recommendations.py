@@ -1,5 +1,7 @@
 """Products to suggest to each user, from who has reviewed what."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ RECOMMENDATION_SCHEMA = record(
 # The factorization gathers all entries of a row or column of the matrix in one task. A user or
 # product with more than this many is entered as several, each with a share of the entries.
 ENTRIES_PER_SHARE = 100_000
-ENTRIES_PER_BLOCK = 1_000_000
+# The matrix is cut into one block per core, as far as that leaves blocks within these sizes.
+MIN_BLOCK_ENTRIES, MAX_BLOCK_ENTRIES = 20_000, 10_000_000
 
 
 def recommend_products(
@@ -42,7 +45,8 @@ def recommend_products(
     entries, users = _number_shares(reviewed, USER, PRODUCT, "user")
     entries, products = _number_shares(entries, PRODUCT, USER, "item")
     enable_checkpoints(listings.sparkSession)
-    n_blocks = max(2, n_entries // ENTRIES_PER_BLOCK)
+    per_core = n_entries / listings.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(n_entries / min(max(per_core, MIN_BLOCK_ENTRIES), MAX_BLOCK_ENTRIES))
     model = ALS(
         ratingCol="count",
         implicitPrefs=True,

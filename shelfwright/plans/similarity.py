@@ -137,9 +137,12 @@ def _best_matches(shared_words: DataFrame, k: int, *carried: str) -> DataFrame:
 
 def token_vocabulary(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every token with its counts, its bucket, and how many tokens that bucket confuses."""
-    occurrences = listings.select(REVIEW, F.explode(tokenize(DESCRIPTION)).alias("token"))
-    tokens = occurrences.groupBy("token").agg(
-        F.count("*").alias("n_occurrences"), F.count_distinct(REVIEW).alias("n_documents")
+    # Each document lists its tokens and then its distinct ones, so both counts are plain sums.
+    lists = listings.select(F.explode(F.array(tokenize(DESCRIPTION))).alias("all"))
+    lists = lists.selectExpr("stack(2, false, all, true, array_distinct(all)) AS (once, tokens)")
+    tokens = lists.select("once", F.explode("tokens").alias("token")).groupBy("token")
+    tokens = tokens.agg(
+        F.count_if(~F.col("once")).alias("n_occurrences"), F.count_if("once").alias("n_documents")
     )
     hashed = hashing_tf(tokens, F.array("token"), n_buckets)
     hashed = stage(hashed.withColumn("bucket", buckets_of("counts")[0]).drop("counts"), "tokens")
