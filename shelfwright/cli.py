@@ -8,20 +8,35 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwright import queries
-from shelfwright.operators.hashed_vectors import DEFAULT_BUCKETS
+from shelfwright.operators.hashed_vectors import DEFAULT_BUCKETS, AnchorScorer
 from shelfwright.operators.messages import REJECT_SCHEMA
 from shelfwright.plans import index_upkeep, ingest, messaging, similarity, training
 from shelfwright.plans.refresh import full_refresh
-from shelfwright.schemas import DICTIONARY_SCHEMA, LISTING_SCHEMA
+from shelfwright.schemas import DICTIONARY_SCHEMA, LISTING_SCHEMA, MESSAGE_SCHEMA
 from shelfwright.scratch import scratch_scope
 from shelfwright.session import build_session
-from shelfwright.sources.exports import read_export
+from shelfwright.sources.exports import read_export, watch_exports
 from shelfwright.sources.locations import open_collection, open_index, open_topic
 from shelfwright.sources.models import ModelStore
 from shelfwright.sources.tables import DocumentStore, Table
+from shelfwright.streaming import intake, monitors
 from shelfwright.streaming.consumer import price_consumer
+from shelfwright.streaming.job import StreamJob
+
+# What `watch` can keep a table of, and the options that each needs.
+WATCHED = {
+    "exports": ["folder"],
+    "messages": ["topic"],
+    "rejects": ["topic"],
+    "sends": ["topic"],
+    "health": ["topic"],
+    "price-changes": ["topic"],
+    "departments": ["topic", "model"],
+    "similarity": ["topic", "collection"],
+}
 
 
 class JobFailed(Exception):
@@ -35,7 +50,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge an export into the collection, keeping the ids that are in use."""
-    _report({"n_written": ingest.merge_export(*_load_arguments(spark, args)).count()})
+    report, _ = ingest.merge_export(*_load_arguments(spark, args))
+    _report(report._asdict())
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -45,21 +61,20 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Price the listings that arrive on the topic and upsert them into the index."""
-    models = ModelStore(spark, args.model)
-    models.load()
     consumer = price_consumer(
         open_topic(spark, args.topic),
-        models,
+        _models(spark, args),
         open_index(spark, args.index),
         args.checkpoint,
         Table(spark, args.rejects, REJECT_SCHEMA) if args.rejects else None,
         args.starting,
     )
-    if args.every is None:
-        consumer.drain()
-    else:
-        with consumer.running(args.every) as stream:
-            stream.awaitTermination()
+    _run_stream(consumer, args.every)
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the topic, or from a folder in which CSV exports arrive."""
+    _run_stream(_watcher(spark, args), args.every)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +82,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     report = full_refresh(
         *_load_arguments(spark, args),
         open_topic(spark, args.topic),
-        ModelStore(spark, args.model),
+        _models(spark, args),
         open_index(spark, args.index),
         args.checkpoint,
     )
@@ -97,14 +112,14 @@ def delete(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Price and insert the documents of the collection that the index lacks."""
     listings = _collection(spark, args).read(LISTING_SCHEMA)
-    forest = ModelStore(spark, args.model).load()
+    forest = _models(spark, args).load()
     index_upkeep.backfill(open_index(spark, args.index), listings, forest)
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Price every document of the index with the current model."""
     index = _existing(open_index(spark, args.index), args.index)
-    index_upkeep.rescore(index, ModelStore(spark, args.model).load())
+    index_upkeep.rescore(index, _models(spark, args).load())
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +141,54 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _watcher(spark: SparkSession, args: Namespace) -> StreamJob:
+    def table(schema: StructType) -> Table:
+        return Table(spark, args.target, schema)
+
+    for option in WATCHED[args.what]:
+        if getattr(args, option) is None:
+            raise JobFailed(f"watching {args.what} needs --{option}")
+    checkpoint = args.checkpoint
+    if args.what == "exports":
+        reviews = intake.review_table(spark, args.target)
+        return intake.ingest_exports(watch_exports(spark, args.folder), reviews, checkpoint)
+    topic = open_topic(spark, args.topic)
+    match args.what:
+        case "messages":
+            return intake.receive(topic, table(MESSAGE_SCHEMA), checkpoint)
+        case "rejects":
+            return intake.route_rejects(topic, table(REJECT_SCHEMA), checkpoint)
+        case "sends":
+            return intake.drop_retries(topic, table(intake.SEND_SCHEMA), checkpoint)
+        case "health":
+            hours = monitors.health_table(spark, args.target)
+            return monitors.topic_health(topic, hours, checkpoint)
+        case "price-changes":
+            return monitors.price_changes(topic, table(monitors.PRICE_CHANGE_SCHEMA), checkpoint)
+        case "departments":
+            summary = table(monitors.DEPARTMENT_SCHEMA)
+            return monitors.department_prices(topic, _models(spark, args), summary, checkpoint)
+        case _:
+            scorer = AnchorScorer.fit(_collection(spark, args).read(), args.anchor)
+            scores = table(monitors.SIMILARITY_SCHEMA)
+            return monitors.anchor_similarity(topic, scorer, scores, checkpoint)
+
+
+def _run_stream(job: StreamJob, interval: str | None) -> None:
+    if interval is None:
+        job.drain()
+    else:
+        with job.running(interval) as stream:
+            stream.awaitTermination()
+
+
+def _models(spark: SparkSession, args: Namespace) -> ModelStore:
+    models = ModelStore(spark, args.model)
+    if not models.exists():
+        raise JobFailed(f"there is no price model at {args.model}")
+    return models
+
+
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DocumentStore, Table]:
     return (
         read_export(spark, args.source, args.format),
@@ -164,13 +227,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = "source", "collection", "dictionaries"
     consuming = "topic", "model", "index", "checkpoint"
+    keep_running = "keep running, with a batch at an interval such as '10 seconds'"
     command(load, *loading)
     command(merge, *loading)
     command(publish, "collection", "topic")
     options = command(consume, *consuming)
     options.add_argument("--rejects", help="a table for the invalid messages")
     options.add_argument("--starting", choices=("earliest", "latest"), default="earliest")
-    options.add_argument("--every", help="keep running, with a batch every e.g. '10 seconds'")
+    options.add_argument("--every", help=keep_running)
+    options = command(watch, "target", "checkpoint")
+    options.add_argument("what", choices=WATCHED)
+    for name in ("topic", "folder", "model", "collection"):
+        options.add_argument(f"--{name}")
+    options.add_argument("--anchor", type=int, default=similarity.DEFAULT_ANCHOR)
+    options.add_argument("--every", help=keep_running)
     command(refresh, *loading, *consuming)
     options = command(similar, "collection")
     options.add_argument("--anchor", type=int, default=similarity.DEFAULT_ANCHOR)

@@ -28,6 +28,11 @@ def direction(vector: Column | str) -> Column:
     )
 
 
+def mean_vector(column: str, size: int) -> Column:
+    """An aggregate: the mean of a group's vectors of a known size."""
+    return F.expr(f"array({', '.join(f'avg(`{column}`[{n}])' for n in range(size))})")
+
+
 def sparse_dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two maps from a term to its weight."""
     products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))

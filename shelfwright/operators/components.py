@@ -9,7 +9,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup, lookup_each
@@ -54,7 +54,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's lowest-hash companion in any chunk of edges that one task happens to hold."""
     chunk_size = BATCHES_PER_CHUNK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, chunk_size)):
             ends, hashes = (
                 pa.concat_arrays([batch[name] for name in names for batch in chunk])
@@ -66,18 +66,20 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
             numbers = np.empty(len(ends), dtype=np.int64)
             numbers[by_hash] = encoded.indices.to_numpy()
             a, b = numbers.reshape(2, -1)
-            root = np.arange(len(encoded.dictionary))
+            nodes = encoded.dictionary
+            root = np.arange(len(nodes))
             while (a != b).any():
                 np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
                 while (root != root[root]).any():
                     root = root[root]
                 a, b = root[a], root[b]
-            yield pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     node_type = edges.schema["a"].dataType
     hashed = edges.withColumns({"hash_a": priority("a"), "hash_b": priority("b")})
-    seen = hashed.mapInArrow(contract, record(node=node_type, root=node_type))
-    return seen.groupBy("node").agg(F.min_by("root", F.struct(priority("root"), "root")).alias("root"))
+    seen = hashed.mapInArrow(merge_in_chunks, record(node=node_type, root=node_type))
+    lowest = F.min_by("root", F.struct(priority("root"), "root"))
+    return seen.groupBy("node").agg(lowest.alias("root"))

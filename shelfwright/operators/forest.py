@@ -1,8 +1,6 @@
 """Pricing with a regression forest that is stored as a table of nodes."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -41,7 +39,7 @@ class PriceForest:
 
     @cached_property
     def features(self) -> tuple[str, ...]:
-        """The columns that `feature_no` counts through; the standard ones unless others are saved."""
+        """The columns that `feature_no` counts: those saved with it, or the standard ones."""
         return tuple(self._first_nodes["feature_order"][0].as_py() or PRICE_FEATURES)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def _walk_in_tasks(nodes: pa.Table, max_depth: int | None) -> Callable[..., Colu
 
     @F.arrow_udf("double")
     def forest_price(*inputs: pa.Array) -> pa.Array:
-        values = np.column_stack([values.to_numpy() for values in inputs])
+        values = np.column_stack([array.to_numpy() for array in inputs])
         row_start = np.arange(0, values.size, len(inputs))
         total = np.zeros(len(values))
         for root, depth in trees:
@@ -101,7 +99,7 @@ def _walk_in_tasks(nodes: pa.Table, max_depth: int | None) -> Callable[..., Colu
 def _walk_by_joins(inputs: DataFrame, nodes: DataFrame, max_depth: int | None) -> DataFrame:
     """`_price` for each distinct `_inputs`, with one join to the nodes per level of the trees."""
     roots = nodes.where("is_root").agg(F.collect_list("node_id")).scalar()
-    walkers = inputs.withColumn("_roots", roots).select("_inputs", F.explode("_roots").alias("node_id"))
+    walkers = inputs.withColumn("_roots", roots).selectExpr("_inputs", "explode(_roots) AS node_id")
     goes_left = F.get("_inputs", "feature_no") <= F.col("threshold")
     onward = F.when(goes_left, F.col("left_node")).otherwise(F.col("right_node"))
     depth = 0

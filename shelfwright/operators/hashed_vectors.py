@@ -81,7 +81,7 @@ class BucketIdf:
 
     @classmethod
     def fit(cls, counted: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> BucketIdf:
-        """Fit on rows with `counts`. Every row also counts in one spare bucket, giving the total."""
+        """Fit on rows with `counts`, each of which is also counted in a spare bucket."""
         marks = counted.select(F.explode(F.array_append(buckets_of("counts"), n_buckets)))
         buckets, counts = marks.groupBy("col").count().toArrow().columns
         totals = np.zeros(n_buckets + 1, dtype=np.int64)
@@ -116,7 +116,7 @@ class BucketIdf:
 
 @dataclass(frozen=True, eq=False)
 class AnchorScorer:
-    """Cosine similarity to one product's description, which stands in its lowest-numbered review."""
+    """Cosine similarity to the description in one product's lowest-numbered review."""
 
     idf: BucketIdf
     anchor: np.ndarray | None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from shelfwright.operators.projection import literal_rows
+from shelfwright.operators.sizing import fits_broadcast
 from shelfwright.schemas import record
 from shelfwright.scratch import stage
 
@@ -19,12 +20,6 @@ MAX_SALTED_KEYS = 10_000
 TILE = ("_left_tile", "_right_tile")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key and may be of any size.
 
@@ -68,7 +63,8 @@ def _salt_counts(rows: DataFrame, key: str) -> DataFrame | None:
     if not hot:
         return None
     salts = [(key_hash, math.ceil(count / ROWS_PER_SALT)) for key_hash, count in hot]
-    return literal_rows(rows.sparkSession, salts, record(_key_hash=LongType(), _n_salts=IntegerType()))
+    schema = record(_key_hash=LongType(), _n_salts=IntegerType())
+    return literal_rows(rows.sparkSession, salts, schema)
 
 
 def tile_groups(

@@ -2,17 +2,15 @@
 
 1. Texts that agree in all words they share with any other text are one *profile*, so any number of
    copies costs as much as one.
-2. Two profiles meet only in the *block* of their rarest common word, and a profile enters a block
-   only if its words from there on weigh enough to reach the threshold (Anastasiu and Karypis, L2AP,
-   ICDE 2014). A crowded block is divided by the next common word.
+2. Two profiles need only meet in the *block* of their rarest common word, and a profile enters a
+   block only if its words from there on weigh enough to reach the threshold (Anastasiu and Karypis,
+   L2AP, ICDE 2014). A crowded block is divided by the next common word.
 3. Inside the join, a bound from a short sketch of both vectors discards nearly all other pairs.
 
 Every step only drops pairs that are proven to lie below the threshold.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.compare import rounded
@@ -34,6 +32,19 @@ HUDDLE_SIZE = 8
 # Bounds are held this far below the threshold, which is far more than any rounding error.
 _MARGIN = 1e-5
 
+# The length of a profile's vector within each of a few hash slots. By the Cauchy-Schwarz
+# inequality, the dot product of two such sketches is at least that of their vectors.
+_SKETCH = f"""
+    aggregate(
+        transform(terms, t -> struct(pmod(hash(t.word), {SKETCH_SLOTS}) AS slot, t.unit AS unit)),
+        array_repeat(0D, {SKETCH_SLOTS}),
+        (sums, t) -> transform(sums, (sum, slot) -> if(slot = t.slot, sum + t.unit * t.unit, sum)),
+        sums -> transform(sums, sum -> float(sqrt(sum)))
+    )"""
+
+# A last term of every profile, which stands for having no further word in common.
+_NO_MORE_WORDS = "named_struct('n_texts', 0L, 'word', '', 'unit', 0D, 'rest', 0D)"
+
 
 class NearDuplicates:
     """The near-duplicates among texts given as rows of (`id`, `word`, `n_texts`, `weight`)."""
@@ -41,22 +52,24 @@ class NearDuplicates:
     def __init__(self, weights: DataFrame, threshold: float):
         if not _MARGIN < threshold <= 1:
             raise ValueError("the similarity threshold must be above 0 and at most 1")
-        self._threshold = threshold
+        self._is_similar = rounded("similarity") >= threshold
         self._floor = threshold - _MARGIN
-        self._texts = stage(self._profiled(weights), "profiled-texts")
-        self._profiles = stage(self._distinct_profiles(), "profiles")
+        self._texts = stage(_shared_terms(weights, self._floor), "shared-terms")
+        self._profiles = stage(_profiles(self._texts), "profiles")
 
     def pairs(self) -> DataFrame:
         """Every similar pair of texts once, as (`a`, `b`, `similarity`) with `a` below `b`."""
-        entries, _ = self._blocks()
-        links = self._links(entries, entries, F.col("a") < F.col("b")).union(self._own_links())
-        copies = self._copies()
-        halves = tiled_join(
-            stage(links, "links"), copies.toDF("a", "text_a"), "a", ("b", "text_a"), TILE_SIZE
-        )
-        pairs = tiled_join(
-            stage(halves, "links"), copies.toDF("b", "text_b"), "b", ("text_a", "text_b"), TILE_SIZE
-        )
+        entries, crowded = _blocks(self._profiles, self._floor)
+        links = self._links(entries, entries, "a < b", tiled=crowded is not None)
+        pairs = links.union(self._own_links())
+        tiled = not self._profiles.where(F.col("n_copies") > BLOCK_SIZE).isEmpty()
+        for end, other in (("a", "b"), ("b", "text_a")):
+            copies = self._copies().toDF(end, f"text_{end}")
+            if tiled:
+                ids = other, f"text_{end}"
+                pairs = tiled_join(stage(pairs, "links"), copies, end, ids, TILE_SIZE)
+            else:
+                pairs = pairs.join(copies, end)
         return pairs.where("a != b OR text_a < text_b").selectExpr(
             "least(text_a, text_b) AS a", "greatest(text_a, text_b) AS b", "similarity"
         )
@@ -66,128 +79,55 @@ class NearDuplicates:
 
         A large family needs only enough links to hold it together, not all of its pairs.
         """
-        entries, crowded = self._blocks()
+        entries, crowded = _blocks(self._profiles, self._floor)
         if crowded is None:
-            links = self._links(entries, entries, F.col("a") < F.col("b"))
+            links = self._links(entries, entries, "a < b", tiled=False)
         else:
             links = self._spanning_links(entries, crowded)
         roots = connected_components(links.union(self._own_links())).toDF("profile_id", "root")
         return lookup(self._copies(), roots, "profile_id", "inner").selectExpr("id AS node", "root")
 
-    def _profiled(self, weights: DataFrame) -> DataFrame:
-        """Each text's shared `terms`, rarest first; `rest` is the squared length from a term on."""
-        mass = F.sum(F.col("weight") * F.col("weight"))
-        commonest_first = Window.partitionBy("id").orderBy(F.desc("n_texts"), F.desc("word"))
-        so_far, total = (
-            mass.over(commonest_first.rowsBetween(Window.unboundedPreceding, end))
-            for end in (Window.currentRow, Window.unboundedFollowing)
-        )
-        scaled = weights.where("weight > 0").withColumns(
-            {"unit": F.col("weight") / F.sqrt(total), "rest": so_far / total}
-        )
-        terms = F.sort_array(F.collect_list(F.struct("n_texts", "word", "unit", "rest")))
-        texts = scaled.where("n_texts > 1").groupBy("id").agg(terms.alias("terms"))
-        hopeful = texts.where(F.get("terms", 0)["rest"] >= self._floor**2)
-        return hopeful.withColumn("digest", F.unhex(F.sha2(F.to_json("terms"), 256)))
-
-    def _distinct_profiles(self) -> DataFrame:
-        """One row per profile, named by its lowest id.
-
-        The `sketch` holds the vector's length within each of a few hash slots. By the
-        Cauchy-Schwarz inequality, the dot product of two sketches bounds that of their vectors.
-        """
-        profiles = self._texts.groupBy("digest").agg(
-            F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("terms").alias("terms")
-        )
-        sketch = f"""
-            aggregate(
-                transform(terms, t -> struct(pmod(hash(t.word), {SKETCH_SLOTS}) AS slot, t.unit AS unit)),
-                array_repeat(0D, {SKETCH_SLOTS}),
-                (sums, t) -> transform(sums, (sum, n) -> if(n = t.slot, sum + t.unit * t.unit, sum)),
-                sums -> transform(sums, sum -> float(sqrt(sum)))
-            )"""
-        return profiles.withColumn("sketch", F.expr(sketch))
-
     def _copies(self) -> DataFrame:
         """The texts of each profile, as (`profile_id`, `id`)."""
         names = self._profiles.selectExpr("digest", "id AS profile_id")
-        return lookup(self._texts.select("digest", "id"), names, "digest").select("profile_id", "id")
+        named = lookup(self._texts.select("digest", "id"), names, "digest")
+        return named.select("profile_id", "id")
 
     def _own_links(self) -> DataFrame:
         """A link from a profile to itself wherever its copies are similar to each other."""
-        links = self._profiles.where("n_copies > 1").selectExpr(
-            "id AS a", "id AS b", "get(terms, 0).rest AS similarity"
-        )
-        return links.where(rounded("similarity") >= self._threshold)
-
-    def _blocks(self) -> tuple[DataFrame, DataFrame | None]:
-        """The profiles' entries in blocks, and the sizes of the blocks that stay crowded, if any."""
-        start = {"block": F.lit(0), "place": F.lit(-1), "shared": F.lit(0.0)}
-        entries = self._by_next_word(self._profiles.withColumns(start)).drop("parent")
-        crowded = _crowded_blocks(entries)
-        settled = []
-        while crowded is not None and len(settled) < MAX_DIVISIONS:
-            inside = lookup(entries, crowded.select("block"), "block", "inner")
-            inside = inside.join(self._profiles.select("id", "terms"), "id")
-            parts = stage(self._by_next_word(inside), "divided-blocks")
-            # Profiles that really are alike meet again in every part, so dividing may not pay.
-            work = parts.groupBy("parent", "block").count().groupBy("parent")
-            work = work.agg(F.sum(F.pow("count", 2))).toDF("block", "n_pairs")
-            pays = work.join(crowded, "block").where("2 * n_pairs < pow(size, 2)").select("block")
-            divided = stage(pays, "divided-blocks")
-            settled.append(lookup(entries, divided, "block", "anti"))
-            entries = lookup(parts, divided.toDF("parent"), "parent", "semi").drop("parent")
-            crowded = _crowded_blocks(entries)
-        if not settled:
-            return entries, crowded
-        entries = stage(union_all([*settled, entries]), "blocks")
-        return entries, _crowded_blocks(entries)
-
-    def _by_next_word(self, entries: DataFrame) -> DataFrame:
-        """Each entry's blocks for one more common word, and for having no further word in common.
-
-        `shared` is the squared length of the block's words in the profile, and `reach` that of
-        these and all later words: the most that the profile can have in common with another here.
-        """
-        no_more = "named_struct('n_texts', 0L, 'word', '', 'unit', 0D, 'rest', 0D)"
-        options = entries.selectExpr("*", f"posexplode(concat(terms, array({no_more}))) AS (n, term)")
-        reach = F.col("shared") + F.col("term.rest")
-        is_later = (F.col("n") > F.col("place")) | (F.col("term.word") == "")
-        return options.where(is_later & (reach >= self._floor**2)).select(
-            "id",
-            "sketch",
-            F.col("block").alias("parent"),
-            F.xxhash64("block", "term.word").alias("block"),
-            F.col("n").alias("place"),
-            (F.col("shared") + F.col("term.unit") * F.col("term.unit")).alias("shared"),
-            reach.alias("reach"),
-        )
+        copied = self._profiles.where("n_copies > 1")
+        links = copied.selectExpr("id AS a", "id AS b", "get(terms, 0).rest AS similarity")
+        return links.where(self._is_similar)
 
-    def _links(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    def _links(self, left: DataFrame, right: DataFrame, wanted: str, tiled: bool) -> DataFrame:
         """The `wanted` pairs (`a`, `b`) of entries that share a block and are indeed similar."""
-        sides = (
-            entries.selectExpr("block", f"id AS {n}", f"reach AS reach_{n}", f"sketch AS sketch_{n}")
-            for entries, n in ((left, "a"), (right, "b"))
-        )
+        left = left.selectExpr("block", "id AS a", "reach AS reach_a", "sketch AS sketch_a")
+        right = right.selectExpr("block", "id AS b", "reach AS reach_b", "sketch AS sketch_b")
+        if tiled:
+            met = tiled_join(left, right, "block", ("a", "b"), TILE_SIZE)
+        else:
+            met = left.join(right.hint("merge"), "block")
         bound = " + ".join(f"sketch_a[{slot}] * sketch_b[{slot}]" for slot in range(SKETCH_SLOTS))
-        may_match = F.expr(f"reach_a * reach_b >= {self._floor**2}D AND {bound} >= {self._floor}D")
-        met = tiled_join(*sides, "block", ("a", "b"), TILE_SIZE).where(wanted & may_match)
-        pairs = stage(met.select("a", "b").distinct(), "candidates")
+        may_match = f"reach_a * reach_b >= {self._floor**2}D AND {bound} >= {self._floor}D"
+        candidates = met.where(wanted).where(may_match).select("a", "b").distinct()
+
         vectors = self._profiles.select("id", F.map_from_arrays("terms.word", "terms.unit"))
-        pairs = lookup_each(pairs, {n: vectors.toDF(n, f"vector_{n}") for n in "ab"}, "inner")
+        both = {end: vectors.toDF(end, f"vector_{end}") for end in ("a", "b")}
+        pairs = lookup_each(stage(candidates, "candidates"), both, "inner")
         scored = pairs.select("a", "b", sparse_dot("vector_a", "vector_b").alias("similarity"))
-        return scored.where(rounded("similarity") >= self._threshold)
+        return scored.where(self._is_similar)
 
     def _spanning_links(self, entries: DataFrame, crowded: DataFrame) -> DataFrame:
         """Links that give the same groups as all links would.
 
-        Small random huddles first connect the families inside crowded blocks. The members of a
-        block's largest family then need not be compared with each other, only with the rest.
+        Two draws of small random huddles first connect the families inside crowded blocks. The
+        members of a block's largest family then need comparing only with the rest of the block.
         """
-        drawn = lookup(entries, crowded, "block", "inner").selectExpr("*", "explode(array(1, 2)) draw")
+        drawn = lookup(entries, crowded, "block", "inner")
+        drawn = drawn.withColumn("draw", F.explode(F.lit([1, 2])))
         huddle = F.pmod(F.xxhash64("id", "block", "draw"), F.ceil(F.col("size") / HUDDLE_SIZE))
         huddles = drawn.withColumn("block", F.xxhash64("block", "draw", huddle))
-        first_links = stage(self._links(huddles, huddles, F.col("a") < F.col("b")), "links")
+        first_links = stage(self._links(huddles, huddles, "a < b", tiled=False), "links")
 
         families = connected_components(first_links).toDF("id", "family")
         entries = stage(entries.join(families, "id", "left"), "blocks")
@@ -195,10 +135,86 @@ class NearDuplicates:
         largest = sizes.groupBy("block").agg(F.max_by("family", "count").alias("largest"))
         others = lookup(entries, stage(largest, "largest-families"), "block")
         others = others.where("family IS NULL OR family != largest")
-        return first_links.union(self._links(others, entries, F.col("a") != F.col("b")))
+        return first_links.union(self._links(others, entries, "a != b", tiled=True))
+
+
+def _shared_terms(weights: DataFrame, floor: float) -> DataFrame:
+    """The texts that share enough with others to matter, each with its shared `terms`.
+
+    Terms run from the rarest word on. `unit` is a term's entry in the text's unit vector, and
+    `rest` the squared length of that entry and all later ones.
+    """
+    mass = F.sum(F.col("weight") * F.col("weight"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("n_texts"), F.desc("word"))
+    so_far, total = (
+        mass.over(commonest_first.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    scaled = weights.where("weight > 0").withColumns(
+        {"unit": F.col("weight") / F.sqrt(total), "rest": so_far / total}
+    )
+    terms = F.sort_array(F.collect_list(F.struct("n_texts", "word", "unit", "rest")))
+    texts = scaled.where("n_texts > 1").groupBy("id").agg(terms.alias("terms"))
+    hopeful = texts.where(F.get("terms", 0)["rest"] >= floor**2)
+    return hopeful.withColumn("digest", F.unhex(F.sha2(F.to_json("terms"), 256)))
+
+
+def _profiles(texts: DataFrame) -> DataFrame:
+    """One row for each distinct list of terms, named by its lowest id."""
+    profiles = texts.groupBy("digest").agg(
+        F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("terms").alias("terms")
+    )
+    return profiles.withColumn("sketch", F.expr(_SKETCH))
+
+
+def _blocks(profiles: DataFrame, floor: float) -> tuple[DataFrame, DataFrame | None]:
+    """The profiles' entries in blocks, and the sizes of any blocks that stay crowded."""
+    no_word_yet = {"block": F.lit(0), "place": F.lit(-1), "shared": F.lit(0.0)}
+    entries = _by_next_word(profiles.withColumns(no_word_yet), floor).drop("parent")
+    crowded = _crowded_blocks(entries)
+    settled = []
+    while crowded is not None and len(settled) < MAX_DIVISIONS:
+        inside = lookup(entries, crowded, "block", "semi")
+        parts = _by_next_word(inside.join(profiles.select("id", "terms"), "id"), floor)
+        parts = stage(parts, "block-parts")
+        divided = stage(_worth_dividing(crowded, parts), "divided-blocks")
+        settled.append(lookup(entries, divided, "block", "anti"))
+        entries = lookup(parts, divided.toDF("parent"), "parent", "semi").drop("parent")
+        crowded = _crowded_blocks(entries)
+    if not settled:
+        return entries, crowded
+    entries = stage(union_all([*settled, entries]), "blocks")
+    return entries, _crowded_blocks(entries)
+
+
+def _by_next_word(entries: DataFrame, floor: float) -> DataFrame:
+    """Each entry's blocks for one more common word, at a later `place` in its terms.
+
+    `shared` is the squared length of the block's words in the profile, and `reach` that of these
+    and all later words: the most that the profile can have in common with another in this block.
+    """
+    terms = F.array_append("terms", F.expr(_NO_MORE_WORDS))
+    options = entries.select("*", F.posexplode(terms).alias("next_place", "term"))
+    reach = F.col("shared") + F.col("term.rest")
+    return options.where("next_place > place OR term.word = ''").where(reach >= floor**2).select(
+        "id",
+        "sketch",
+        F.col("block").alias("parent"),
+        F.xxhash64("block", "term.word").alias("block"),
+        F.col("next_place").alias("place"),
+        F.expr("shared + term.unit * term.unit AS shared"),
+        reach.alias("reach"),
+    )
 
 
 def _crowded_blocks(entries: DataFrame) -> DataFrame | None:
     sizes = entries.groupBy("block").agg(F.count("*").alias("size"))
     crowded = sizes.where(F.col("size") > BLOCK_SIZE)
     return None if crowded.isEmpty() else stage(crowded, "crowded-blocks")
+
+
+def _worth_dividing(crowded: DataFrame, parts: DataFrame) -> DataFrame:
+    """The blocks whose parts hold under half as many pairs. True variants meet in every part."""
+    sizes = parts.groupBy("parent", "block").count()
+    work = sizes.groupBy("parent").agg(F.sum(F.pow("count", 2))).toDF("block", "n_pairs")
+    return work.join(crowded, "block").where("2 * n_pairs < pow(size, 2)").select("block")

@@ -5,6 +5,7 @@ Probes and members are rows of (`id`, `vector`), and results are rows of (`probe
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.compare import SCORE_DECIMALS, rounded
-from shelfwright.functions.vectors import direction
+from shelfwright.functions.vectors import direction, length
 from shelfwright.operators.joins import TILE, lookup, tile_groups
 from shelfwright.operators.ordering import rank_top_k
 from shelfwright.scratch import stage
@@ -27,48 +28,72 @@ CELL_SIZE = 1024
 FAN_OUT = 512
 MIN_CELLS_PROBED = 12
 
+# The cell of the longest members. Every other cell is named by the id of its leader.
+_LONGEST = -(2**63)
+
 
 def exact_neighbours(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each probe's true `k` best members. The work is probes times members, so it suits few probes."""
-    everywhere = F.lit(0).alias("cell")
-    return _top(_best_in_cells(probes.select("*", everywhere), members.select("*", everywhere), k), k)
+    """Each probe's true `k` best members. The work is probes times members, spread over tiles."""
+    in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (probes, members))
+    return _top(_best_in_cells(*in_one_cell, k), k)
 
 
 def approximate_neighbours(
-    probes: DataFrame, members: DataFrame, k: int, excluded: DataFrame | None = None
+    probes: DataFrame,
+    members: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    lengths_vary: bool = False,
 ) -> DataFrame:
     """About nine in ten of each probe's `k` best members, for work that is nearly linear.
 
     Members are filed in cells around leaders drawn from among them, and a probe searches only the
     cells of its closest leaders. The (`probe`, `member`) pairs in `excluded` are never returned.
+
+    Cells go by direction. Where `lengths_vary`, the longest members can be best from any
+    direction. They get as much of the work as the cells do, and every probe searches them first.
     """
-    # Since ties go to the lower id, further copies of one vector would never be chosen.
-    members = rank_top_k(members, ["id"], k + 1, group=["vector"])
-    roles = probes.selectExpr("id", "vector", "true AS is_probe", "false AS is_member").union(
-        members.selectExpr("id", "vector", "false", "true")
-    )
-    points = roles.groupBy("id", "vector").agg(
-        *(F.bool_or(role).alias(role) for role in ("is_probe", "is_member"))
-    )
-    routed = _route(stage(points, "points"))
+    routed = _route(stage(_points(probes, members, k), "points"))
+    seekers = routed.where("is_probe")
     filed = routed.where("is_member").select("id", "vector", _home())
-    if excluded is not None:
-        placed = lookup(excluded, filed.selectExpr("id AS member", "cell"), "member", "inner")
-        skips = placed.groupBy(F.col("probe").alias("id"), "cell")
-        skips = stage(skips.agg(F.collect_set("member").alias("skip")), "exclusions")
+    may_do_better = F.lit(True)
+    if lengths_vary:
+        longest = filed.select(length("vector").alias("length")).orderBy(F.desc("length"))
+        cutoff = F.lit(longest.limit(MIN_CELLS_PROBED * CELL_SIZE).agg(F.min("length")).first()[0])
+        cell = F.when(length("vector") > cutoff, _LONGEST).otherwise(F.col("cell"))
+        filed = filed.withColumn("cell", cell)
+        seekers = seekers.withColumn("cells", F.array_prepend("cells", _LONGEST))
+        may_do_better = F.isnull("bar") | (F.col("bar") <= length("vector") * cutoff)
+    skips = None if excluded is None else stage(_skips(excluded, filed), "exclusions")
 
     def search(visits: DataFrame) -> DataFrame:
-        if excluded is not None:
-            visits = visits.join(skips, ["id", "cell"], "left")
+        visits = visits if skips is None else visits.join(skips, ["id", "cell"], "left")
         return _best_in_cells(visits, filed, k)
 
-    # What a probe finds in its closest cell sets the bar for the others, which then return little.
-    seekers = routed.where("is_probe")
-    at_home = stage(_top(search(seekers.select("id", "vector", _home())), k), "closest-cell")
-    bars = at_home.where(F.col("position") == k).selectExpr("probe AS id", "similarity AS bar")
+    # What a probe finds in its first cell sets the bar for the others, which then return little.
+    first = stage(_top(search(seekers.select("id", "vector", _home())), k), "first-cell")
+    bars = first.where(F.col("position") == k).selectExpr("probe AS id", "similarity AS bar")
+    hopeful = seekers.join(bars, "id", "left").where(may_do_better)
     other_cells = F.explode(F.slice("cells", 2, F.size("cells"))).alias("cell")
-    elsewhere = search(seekers.join(bars, "id", "left").select("id", "vector", "bar", other_cells))
-    return _top(at_home.drop("position").union(elsewhere), k)
+    others = search(hopeful.select("id", "vector", "bar", other_cells))
+    return _top(first.drop("position").union(others), k)
+
+
+def _points(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Probes and members in one table, so that what is both is routed once."""
+    # Since ties go to the lower id, further copies of one vector would never be chosen.
+    members = rank_top_k(members, ["id"], k + 1, group=["vector"])
+    roles = probes.selectExpr("id", "vector", "true AS is_probe", "false AS is_member")
+    roles = roles.union(members.selectExpr("id", "vector", "false", "true"))
+    flags = (F.bool_or(role).alias(role) for role in ("is_probe", "is_member"))
+    return roles.groupBy("id", "vector").agg(*flags)
+
+
+def _skips(excluded: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each probe's excluded members by cell, so that no list is longer than a cell."""
+    placed = lookup(excluded, filed.selectExpr("id AS member", "cell"), "member", "inner")
+    lists = placed.groupBy("probe", "cell").agg(F.collect_set("member"))
+    return lists.toDF("id", "cell", "skip")
 
 
 def _home() -> Column:
@@ -109,10 +134,32 @@ def _route(points: DataFrame) -> DataFrame:
 
 
 def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each probe row, the `k` best members of each tile of its `cell`; no other pair is emitted.
+    """For each probe row, only the `k` best members in each tile of its `cell`.
 
     A probe may have a `bar` below which matches are of no use, and an array of members to `skip`.
     """
+
+    def optional(name: str, default: Column) -> Column:
+        return F.coalesce(name, default) if name in probes.columns else default
+
+    common = [F.col("cell").cast("long"), F.col("id").cast("long"), "vector"]
+    probe_tiles, member_tiles = tile_groups(
+        probes.select(
+            *common,
+            optional("bar", F.lit(-math.inf)).alias("bar"),
+            F.concat(optional("skip", F.array()), F.array("id")).cast("array<long>").alias("skip"),
+        ),
+        members.select(*common),
+        "cell",
+        ("id", "id"),
+        TILE_SIZES,
+    )
+    tiles = probe_tiles.unionByName(member_tiles, allowMissingColumns=True).groupBy("cell", *TILE)
+    return tiles.applyInArrow(_tile_search(k), "probe long, member long, similarity double")
+
+
+def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from one tile, in which the members are the rows without a bar, to its matches."""
     decimals, step_size = SCORE_DECIMALS, SCORES_PER_STEP
     schema = pa.schema({"probe": pa.int64(), "member": pa.int64(), "similarity": pa.float64()})
 
@@ -149,20 +196,4 @@ def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
             found.append(pa.table(matches, schema=schema))
         return pa.concat_tables(found).combine_chunks()
 
-    def optional(name: str, default: Column) -> Column:
-        return F.coalesce(name, default) if name in probes.columns else default
-
-    common = [F.col("cell").cast("long"), F.col("id").cast("long"), "vector"]
-    probe_tiles, member_tiles = tile_groups(
-        probes.select(
-            *common,
-            optional("bar", F.lit(-math.inf)).alias("bar"),
-            F.concat(optional("skip", F.array()), F.array("id")).cast("array<long>").alias("skip"),
-        ),
-        members.select(*common),
-        "cell",
-        ("id", "id"),
-        TILE_SIZES,
-    )
-    tiles = probe_tiles.unionByName(member_tiles, allowMissingColumns=True).groupBy("cell", *TILE)
-    return tiles.applyInArrow(search, "probe long, member long, similarity double")
+    return search

@@ -31,7 +31,8 @@ def conform_schema(rows: DataFrame, schema: StructType, also: Sequence[str] = ()
         source = F.col(field.name) if field.name in present else F.lit(None)
         return source.cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(conformed, schema), *(name for name in also if name not in schema.names))
+    others = (name for name in also if name not in schema.names)
+    return rows.select(*map(conformed, schema), *others)
 
 
 def filter_equals(rows: DataFrame, /, **values: object) -> DataFrame:

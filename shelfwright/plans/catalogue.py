@@ -3,11 +3,7 @@
 import logging
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from shelfwright.functions.compare import rounded
 from shelfwright.functions.parsing import department
-from shelfwright.functions.vectors import distance
+from shelfwright.functions.vectors import distance, mean_vector
 from shelfwright.operators.components import connected_components, label_groups
 from shelfwright.operators.dedup import product_rows
 from shelfwright.operators.hashed_vectors import DEFAULT_BUCKETS
@@ -23,6 +19,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.near_duplicates import NearDuplicates
 from shelfwright.operators.ordering import rank_top_k
 from shelfwright.operators.word_index import WordIndex
+from shelfwright.operators.word_votes import fit_votes, predict_labels
 from shelfwright.plans.similarity import product_vectors
 from shelfwright.schemas import DESCRIPTION, PRODUCT, record
 from shelfwright.scratch import stage
@@ -36,10 +33,6 @@ CENTRE_SCHEMA = record(cluster=IntegerType(), n_products=LongType(), centre=Arra
 # A run of k-means that leaves a cluster empty is repeated with another seed.
 MAX_CLUSTERING_ATTEMPTS = 5
 
-# The classifier holds one weight per department and hashed word, and goes to every task.
-MAX_CLASSIFIER_WEIGHTS = 2**23
-MIN_WORD_BUCKETS = 2**12
-
 
 def keywords(listings: DataFrame, k: int = 5) -> DataFrame:
     """Each product's `k` words with the greatest TF-IDF weight."""
@@ -50,12 +43,14 @@ def keywords(listings: DataFrame, k: int = 5) -> DataFrame:
 
 def _near_duplicates(listings: DataFrame, threshold: float) -> NearDuplicates:
     weights = WordIndex.of_products(listings).weights()
-    return NearDuplicates(weights.withColumnsRenamed({PRODUCT: "id", "n_products": "n_texts"}), threshold)
+    as_texts = weights.withColumnsRenamed({PRODUCT: "id", "n_products": "n_texts"})
+    return NearDuplicates(as_texts, threshold)
 
 
 def similar_pairs(listings: DataFrame, threshold: float = NEAR_DUPLICATE) -> DataFrame:
     """Every pair of products whose descriptions have at least the given cosine similarity."""
-    return _near_duplicates(listings, threshold).pairs().toDF("product_a", "product_b", "similarity")
+    pairs = _near_duplicates(listings, threshold).pairs()
+    return pairs.toDF("product_a", "product_b", "similarity")
 
 
 def description_families(listings: DataFrame, threshold: float = NEAR_DUPLICATE) -> DataFrame:
@@ -83,7 +78,7 @@ def cluster_descriptions(
 ) -> DataFrame:
     """Each product's k-means `cluster` and `distance` from its mean, which goes to `centres`."""
     assigned = _k_means(stage(product_vectors(listings), "vectors"), n_clusters, seed)
-    mean = F.array(*(F.avg(F.col("vector")[n]) for n in range(DEFAULT_BUCKETS)))
+    mean = mean_vector("vector", DEFAULT_BUCKETS)
     centres.replace(assigned.groupBy("cluster").agg(F.count("*"), mean).toDF(*CENTRE_SCHEMA.names))
     # One row per cluster, of which there is a fixed number.
     return assigned.join(F.broadcast(centres.read()), "cluster").select(
@@ -116,11 +111,10 @@ class DepartmentReport(NamedTuple):
     test_accuracy: float | None
 
 
-def predict_departments(listings: DataFrame, model_path: str) -> DepartmentReport:
-    """Learn departments from descriptions, holding out the products whose id is divisible by 5.
+def predict_departments(listings: DataFrame, model: Table) -> DepartmentReport:
+    """Learn departments from descriptions and save the `model`, a table of word votes.
 
-    The model is saved at the new path `model_path`; it turns a `description` column into
-    `predicted_department`.
+    The products whose id is divisible by 5 are held out to test it.
     """
     products = product_rows(listings, department().alias("department"), DESCRIPTION)
     role = (
@@ -128,42 +122,13 @@ def predict_departments(listings: DataFrame, model_path: str) -> DepartmentRepor
         .when(F.col(PRODUCT) % 5 == 0, "test")
         .otherwise("train")
     )
-    description = F.lower(F.coalesce(DESCRIPTION, F.lit("")))
-    products = products.withColumns({"role": role, "description": description}).drop(DESCRIPTION)
-    products = stage(products, "products")
-
-    model = _fit_classifier(products.where("role = 'train'"))
-    if model is None:
-        predicted = products.withColumn("predicted_department", F.lit(None).cast("string"))
-    else:
-        model.save(model_path)
-        predicted = model.transform(products)
-    predicted = predicted.select(PRODUCT, "department", "role", "predicted_department")
-    predicted = stage(predicted, "departments")
+    products = stage(products.withColumn("role", role), "products")
+    model.replace(fit_votes(products.where("role = 'train'"), DESCRIPTION, "department"))
+
+    labels = predict_labels(products, PRODUCT, DESCRIPTION, model.read())
+    labels = labels.withColumnRenamed("label", "predicted_department")
+    predicted = stage(products.drop(DESCRIPTION).join(labels, PRODUCT), "departments")
     is_right = F.equal_null("department", "predicted_department").cast("int")
     accuracy = predicted.where("role = 'test'").agg(F.avg(is_right)).first()[0]
     log.info("department accuracy on test products: %s", accuracy)
     return DepartmentReport(predicted, accuracy)
-
-
-def _fit_classifier(products: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over hashed words, which trains in one aggregation; None without products."""
-    max_departments = MAX_CLASSIFIER_WEIGHTS // MIN_WORD_BUCKETS
-    sizes = dict(products.groupBy("department").count().limit(max_departments + 1).collect())
-    if not sizes:
-        return None
-    if len(sizes) > max_departments:
-        raise ValueError(f"cannot tell more than {max_departments} departments apart")
-    names = sorted(sizes)
-    # Smoothing over far more buckets than words would drown the evidence of a small catalogue.
-    affordable = MAX_CLASSIFIER_WEIGHTS // len(names)
-    n_buckets = int(np.clip(4 * sum(sizes.values()), MIN_WORD_BUCKETS, min(affordable, 2**18)))
-
-    features = [
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[\s\p{Punct}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=n_buckets, binary=True),
-    ]
-    labels = StringIndexerModel.from_labels(names, inputCol="department", outputCol="label")
-    bayes = NaiveBayes(smoothing=0.1).fit(PipelineModel([*features, labels]).transform(products))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=names)
-    return PipelineModel([*features, bayes, naming])

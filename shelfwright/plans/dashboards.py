@@ -52,7 +52,7 @@ def product_summary(documents: DataFrame) -> DataFrame:
 
 def _median_prices(reviews: DataFrame) -> DataFrame:
     """The exact median per product. Spark's `median` would hold a product's prices in one task."""
-    priced = reviews.select(PRODUCT, F.col("discounted_price").cast("double").alias("price")).dropna()
+    priced = reviews.selectExpr(PRODUCT, "double(discounted_price) AS price").dropna()
     counts = priced.groupBy(PRODUCT, "price").agg(F.count("*").alias("n"))
     ranked = running_totals(counts, ["price"], ["n"], group=[PRODUCT])
     middle = ranked.where("n_in_all BETWEEN 2 * (n_so_far - n) AND 2 * n_so_far")
@@ -60,7 +60,7 @@ def _median_prices(reviews: DataFrame) -> DataFrame:
 
 
 def repricing_candidates(documents: DataFrame, k: int = 20) -> DataFrame:
-    """Per department, the `k` products whose asked price is relatively furthest from the optimum."""
+    """Per department, the `k` products with the widest relative gap between their two prices."""
     usable = documents.dropna(subset=[PRODUCT, "optimized_price"]).where("discounted_price > 0")
     asked, optimized = (F.col(name).cast("double") for name in PRICES)
     products = product_rows(usable, department().alias("department"), *PRICES)
@@ -110,5 +110,7 @@ def price_percentiles(
         F.lit(list(percentiles)).alias("percentile"),
         F.percentile_approx("price", [p / 100 for p in percentiles], 10_000).alias("price"),
     )
-    points = sketched.select("department", "measure", "n_values", F.inline(F.arrays_zip("percentile", "price")))
-    return points.select("department", "measure", "percentile", "n_values", "price")
+    points = F.explode(F.arrays_zip("percentile", "price"))
+    return sketched.withColumn("point", points).select(
+        "department", "measure", "point.percentile", "n_values", "point.price"
+    )

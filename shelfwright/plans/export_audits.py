@@ -1,6 +1,6 @@
 """Reports on an export, to read before it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -25,7 +25,8 @@ SKETCH_PRECISION = 15
 def column_profile(export: DataFrame) -> DataFrame:
     """Per text column: nulls, empties, distinct values, longest value and the type that fits."""
     cells = export.unpivot([], export.columns, "column_name", "value")
-    shape = F.when(F.col("value").rlike(INTEGER), 1).when(F.col("value").rlike(DECIMAL), 2)
+    value = F.col("value")
+    shape = F.when(value.rlike(INTEGER), "integer").when(value.rlike(DECIMAL), "decimal")
     values = cells.groupBy(
         "column_name", fingerprint("value"), F.length("value").alias("length"), shape.alias("shape")
     ).agg(F.count("*").alias("n"))
@@ -33,11 +34,11 @@ def column_profile(export: DataFrame) -> DataFrame:
     zeros = [(name, 0) for name in export.columns]
     names = literal_rows(export.sparkSession, zeros, record(column_name=StringType(), n=LongType()))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     n_values = rows_where(F.isnotnull("length"))
-    n_integer, n_decimal = rows_where(F.col("shape") == 1), rows_where(F.col("shape") == 2)
+    n_integer, n_decimal = (rows_where(F.col("shape") == name) for name in ("integer", "decimal"))
     inferred = (
         F.when((n_values == 0) | (n_integer + n_decimal < n_values), "string")
         .when(n_decimal == 0, "integer")
@@ -61,7 +62,7 @@ def column_profile(export: DataFrame) -> DataFrame:
 def number_outcomes(export: DataFrame) -> DataFrame:
     """Per number column, how many texts are missing, unreadable, plain, or read but suspect."""
 
-    def judged(name: str):
+    def classified(name: str) -> Column:
         value, is_plain = parse_number(name).cast("double"), F.col(name).rlike(PLAIN_FIGURE)
         if name == "rating_count":
             is_plain &= ~F.col(name).contains(".")
@@ -73,7 +74,8 @@ def number_outcomes(export: DataFrame) -> DataFrame:
         )
         return F.struct(outcome.alias("outcome"), value.alias("value")).alias(name)
 
-    cells = export.select(*map(judged, NUMBERS)).unpivot([], list(NUMBERS), "column_name", "cell")
+    figures = export.select(*map(classified, NUMBERS))
+    cells = figures.unpivot([], figures.columns, "column_name", "cell")
     return cells.groupBy("column_name", "cell.outcome").agg(
         F.count("*").alias("n_values"),
         F.min("cell.value").alias("min_value"),
@@ -105,7 +107,7 @@ def distinct_id_estimates(export: DataFrame) -> DataFrame:
     estimated = dict(zip(("n_products", "n_users", "n_reviews"), RAW_IDS))
     department = F.coalesce(F.substring_index("category", CATEGORY_SEPARATOR, 1), F.lit(""))
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         # A sketch would pass over empty text, so it is given the id's hash.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION)
 
@@ -115,7 +117,7 @@ def distinct_id_estimates(export: DataFrame) -> DataFrame:
     total = departments.agg(
         F.lit(""), F.coalesce(F.sum("n_rows"), F.lit(0)), *map(F.hll_union_agg, estimated)
     )
-    both = departments.select(F.lit(False).alias("is_total"), "*").union(total.select(F.lit(True), "*"))
+    both = departments.selectExpr("false AS is_total", "*").union(total.selectExpr("true", "*"))
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in estimated})
 
 
@@ -155,10 +157,11 @@ def change_report(export: DataFrame, listings: DataFrame, dictionaries: DataFram
 
     status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     differs = {n: ~F.equal_null(f"old.{n}", f"new.{n}") for n in sorted(NUMBERS)}
+    changed = F.when(status == "changed", names_where(differs)).otherwise(F.array())
     return both.where(~F.equal_null("old", "new")).select(
         "review_id",
         status.alias("status"),
-        F.when(status == "changed", names_where(differs)).otherwise(F.array()).alias("changed_columns"),
+        changed.alias("changed_columns"),
         F.col("old.discounted_price").alias("old_price"),
         F.col("new.discounted_price").alias("new_price"),
     )

@@ -75,9 +75,9 @@ def reconcile(listings: DataFrame, documents: DataFrame) -> DataFrame:
         .when(F.isnull("optimized_price"), "unscored")
     )
     differs = {name: ~F.equal_null(f"stored.{name}", f"indexed.{name}") for name in compared}
-    judged = stored.join(indexed, REVIEW, "full").select(
+    reviews = stored.join(indexed, REVIEW, "full").select(
         REVIEW,
         status.alias("status"),
         F.when(is_stale, names_where(differs)).otherwise(F.array()).alias("differing_columns"),
     )
-    return judged.where(F.isnotnull("status"))
+    return reviews.where(F.isnotnull("status"))

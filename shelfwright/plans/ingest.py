@@ -15,6 +15,7 @@ from shelfwright.schemas import (
     EXPORT_COLUMNS,
     RAW_IDS,
     REQUIRED_COLUMNS,
+    REVIEW,
 )
 from shelfwright.scratch import scratch_scope, stage
 from shelfwright.sources.exports import csv_scan
@@ -53,18 +54,21 @@ def load_csv_export(folder: str, collection: DocumentStore, dictionaries: Table)
     return load_export(csv_scan(dictionaries.spark, folder), collection, dictionaries)
 
 
-def merge_export(export: DataFrame, collection: DocumentStore, dictionaries: Table) -> DataFrame:
-    """Add or replace the export's reviews, changing no index in use; returns their documents.
+def merge_export(
+    export: DataFrame, collection: DocumentStore, dictionaries: Table
+) -> tuple[LoadReport, DataFrame]:
+    """Add or replace the export's reviews, changing no index in use; also returns their indexes.
 
     The dictionaries are extended first. After a stop, a rerun therefore finds its ids numbered
     already and writes the same documents.
     """
     reviews, report = _stage_reviews(export)
-    dictionaries.append(new_entries(reviews, dictionaries.read(), in_use=collection.read()))
-    documents = _documents(reviews, dictionaries.read())
-    collection.upsert(documents)
+    with scratch_scope():
+        dictionaries.append(new_entries(reviews, dictionaries.read(), in_use=collection.read()))
+    extended = dictionaries.read()
+    collection.upsert(_documents(reviews, extended))
     log.info("merged into the collection: %s", report)
-    return documents
+    return report, encode_ids(reviews.select("review_id"), extended, ["review_id"]).select(REVIEW)
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.messages import accepted, json_decode, json_encode
-from shelfwright.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA
+from shelfwright.operators.sizing import spread
+from shelfwright.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA, REVIEW
 from shelfwright.sources.tables import DocumentStore
 from shelfwright.sources.topics import Topic
 
 
 def publish_collection(collection: DocumentStore, topic: Topic) -> None:
-    """Send every document as a JSON message keyed by its review, in one job without a shuffle."""
-    topic.publish(json_encode(collection.read(LISTING_SCHEMA)))
+    """Send every document as a JSON message keyed by its review, all in one job."""
+    topic.publish(json_encode(spread(collection.read(LISTING_SCHEMA), REVIEW)))
 
 
 def listing_history(messages: DataFrame) -> DataFrame:
     """Every valid message as a typed listing, with its offset and time."""
-    return accepted(json_decode(messages))
+    return accepted(json_decode(spread(messages, "msg_offset")))
 
 
 def compact(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -47,7 +47,7 @@ def feature_drift(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     def cells(listings: DataFrame, side: str) -> DataFrame:
         inputs = listings.select(*(F.col(name).cast("double") for name in PRICE_FEATURES))
-        return inputs.unpivot([], inputs.columns, "feature", "given").withColumn("side", F.lit(side))
+        return inputs.withColumn("side", F.lit(side)).unpivot("side", None, "feature", "given")
 
     counts = []
     for side in ("stored", "message"):
@@ -57,7 +57,7 @@ def feature_drift(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     both = cells(stored, "stored").union(cells(arrived, "message"))
     values = both.groupBy("feature", F.coalesce("given", F.lit(0.0)).alias("value")).agg(*counts)
 
-    def share(side: str):
+    def share(side: str) -> Column:
         return F.try_divide(f"{side}_so_far", f"{side}_in_all")
 
     cumulative = running_totals(values, ["value"], ["stored", "message"], group=["feature"])

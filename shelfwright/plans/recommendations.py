@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from shelfwright.operators.joins import lookup
+from shelfwright.functions.vectors import mean_vector
+from shelfwright.operators.joins import lookup_each
 from shelfwright.operators.neighbours import approximate_neighbours
 from shelfwright.operators.ordering import number_rows
 from shelfwright.operators.projection import literal_rows
@@ -21,6 +22,10 @@ RECOMMENDATION_SCHEMA = record(
     score=DoubleType(),
 )
 
+# How much more a review counts than its absence, and how many reviews the average taste is worth.
+CONFIDENCE = 10.0
+PRIOR_REVIEWS = 5
+
 # The factorization gathers all entries of a row or column of the matrix in one task. A user or
 # product with more than this many is entered as several, each with a share of the entries.
 ENTRIES_PER_SHARE = 100_000
@@ -33,59 +38,66 @@ def recommend_products(
 ) -> DataFrame:
     """For every user, `k` products that they have not reviewed, the most promising first.
 
-    A listing's rating is the product's average, not the reviewer's own, so a review is taken as a
-    sign of interest only (Hu, Koren and Volinsky, ICDM 2008). The best products are looked up in
-    an index of the factors, since scoring every product for every user does not scale.
+    A listing's rating is the product's average, not the user's own, so a review is taken as a sign
+    of interest only (Hu, Koren and Volinsky, ICDM 2008). The best products are looked up in an
+    index of the factors, since scoring every product for every user does not scale.
     """
-    reviewed = stage(listings.select(USER, PRODUCT).dropna().groupBy(USER, PRODUCT).count(), "matrix")
+    spark = listings.sparkSession
+    reviewed = listings.select(USER, PRODUCT).dropna().groupBy(USER, PRODUCT).count()
+    reviewed = stage(reviewed, "matrix")
     n_entries = reviewed.count()
     if n_entries == 0:
-        return literal_rows(listings.sparkSession, [], RECOMMENDATION_SCHEMA)
+        return literal_rows(spark, [], RECOMMENDATION_SCHEMA)
+
+    users, products = _shares(reviewed, USER), _shares(reviewed, PRODUCT)
+    firsts = {
+        side: shares.where("share = 0").select(side, F.struct("id", "n_shares").alias(name))
+        for side, shares, name in ((USER, users, "user"), (PRODUCT, products, "item"))
+    }
+    entries = stage(lookup_each(reviewed, firsts), "matrix")
+    in_shares = {
+        name: (F.col(f"{name}.id") + F.pmod(F.xxhash64(other), f"{name}.n_shares")).cast("int")
+        for name, other in (("user", PRODUCT), ("item", USER))
+    }
 
-    entries, users = _number_shares(reviewed, USER, PRODUCT, "user")
-    entries, products = _number_shares(entries, PRODUCT, USER, "item")
-    enable_checkpoints(listings.sparkSession)
-    per_core = n_entries / listings.sparkSession.sparkContext.defaultParallelism
+    enable_checkpoints(spark)
+    per_core = n_entries / spark.sparkContext.defaultParallelism
     n_blocks = math.ceil(n_entries / min(max(per_core, MIN_BLOCK_ENTRIES), MAX_BLOCK_ENTRIES))
-    model = ALS(
-        ratingCol="count",
-        implicitPrefs=True,
-        alpha=10.0,
-        rank=rank,
-        maxIter=n_iterations,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=seed,
-    ).fit(entries)
+    als = ALS(ratingCol="count", implicitPrefs=True, rank=rank, maxIter=n_iterations, seed=seed)
+    model = als.setAlpha(CONFIDENCE).setNumBlocks(n_blocks).fit(entries.withColumns(in_shares))
 
     # Users and products share one index, in which a user goes by a negative number.
-    user_factors = stage(_whole_factors(model.userFactors, users, USER, rank), "factors")
-    user_factors = user_factors.withColumn("id", -1 - F.col("id"))
-    product_factors = stage(_whole_factors(model.itemFactors, products, PRODUCT, rank), "factors")
-    probes = user_factors.select(USER, F.col("id").alias("probe"))
-    members = product_factors.select(PRODUCT, F.col("id").alias("member"))
-    known = lookup(lookup(reviewed, probes, USER), members, PRODUCT).select("probe", "member")
-
-    found = approximate_neighbours(user_factors, product_factors, k, excluded=known)
-    named = lookup(stage(found, "matches"), members, "member").join(probes, "probe")
-    return named.withColumnRenamed("similarity", "score").select(*RECOMMENDATION_SCHEMA.names)
-
-
-def _number_shares(
-    entries: DataFrame, side: str, other: str, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """The entries with the dense int `name` that MLlib needs, and which id each number stands for."""
-    sizes = entries.groupBy(side).agg(F.ceil(F.count("*") / ENTRIES_PER_SHARE).alias("n_shares"))
+    probes = _toward_average(_whole_factors(model.userFactors, users, USER, rank), rank)
+    probes = probes.withColumn("id", -1 - F.col("id"))
+    members = _whole_factors(model.itemFactors, products, PRODUCT, rank)
+    known = entries.selectExpr("-1 - user.id AS probe", "item.id AS member")
+    found = stage(approximate_neighbours(probes, members, k, known, lengths_vary=True), "matches")
+    names = {
+        "member": members.selectExpr("id AS member", PRODUCT),
+        "probe": probes.selectExpr("id AS probe", USER),
+    }
+    named = lookup_each(found, names).withColumnRenamed("similarity", "score")
+    return named.select(*RECOMMENDATION_SCHEMA.names)
+
+
+def _shares(entries: DataFrame, side: str) -> DataFrame:
+    """One row per share of each user or product, under the dense `id` that MLlib needs."""
+    sizes = entries.groupBy(side).agg(F.count("*").alias("n_entries"))
+    sizes = sizes.withColumn("n_shares", F.ceil(F.col("n_entries") / ENTRIES_PER_SHARE))
     shares = sizes.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-    shares = number_rows(shares, [side, "share"], "id")
-    firsts = shares.where("share = 0").select(side, "n_shares", "id")
-    number = (F.col("id") + F.pmod(F.xxhash64(other), "n_shares")).cast("int")
-    return lookup(entries, firsts, side).select(*entries.columns, number.alias(name)), shares
+    return number_rows(shares, [side, "share"], "id")
 
 
 def _whole_factors(factors: DataFrame, shares: DataFrame, side: str, rank: int) -> DataFrame:
-    """Per user or product, its first number as `id` and the mean of its shares' factors."""
-    mean = F.array(*(F.avg(F.col("features")[n]) for n in range(rank)))
-    return factors.join(shares, "id").groupBy(side).agg(
-        F.min("id").cast("long").alias("id"), mean.alias("vector")
-    )
+    """Per user or product, the `id` of its first share and the mean `vector` of all of them."""
+    wholes = factors.join(shares, "id").groupBy(side, "n_entries")
+    first = F.min("id").cast("long").alias("id")
+    return stage(wholes.agg(first, mean_vector("features", rank).alias("vector")), "factors")
+
+
+def _toward_average(users: DataFrame, rank: int) -> DataFrame:
+    """Blend each user's factors with the average user's, the more so the fewer their reviews."""
+    average = F.lit(users.agg(mean_vector("vector", rank)).first()[0])
+    trust = F.col("n_entries") / (F.col("n_entries") + PRIOR_REVIEWS)
+    blend = F.zip_with("vector", average, lambda own, usual: trust * own + (1 - trust) * usual)
+    return users.withColumn("vector", blend)

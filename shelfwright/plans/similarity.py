@@ -18,6 +18,7 @@ from shelfwright.operators.hashed_vectors import (
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.neighbours import approximate_neighbours, exact_neighbours
 from shelfwright.operators.ordering import number_rows, rank_top_k
+from shelfwright.operators.sizing import spread
 from shelfwright.operators.word_index import WordIndex, unit_weights
 from shelfwright.schemas import DESCRIPTION, PRODUCT, REVIEW
 from shelfwright.scratch import stage
@@ -32,11 +33,15 @@ def most_similar_first(*tie_breakers: str) -> list[Column | str]:
     return [rounded("similarity").desc(), *tie_breakers]
 
 
+def _documents(listings: DataFrame) -> DataFrame:
+    return spread(listings.select(PRODUCT, REVIEW, DESCRIPTION), REVIEW)
+
+
 def cosine_to_anchor(
     listings: DataFrame, anchor_id: int = DEFAULT_ANCHOR, n_buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Each document's `similarity` to the anchor product; no rows if there is no such product."""
-    documents = listings.select(PRODUCT, REVIEW, DESCRIPTION)
+    documents = _documents(listings)
     return AnchorScorer.fit(documents, anchor_id, n_buckets).score(documents).drop(DESCRIPTION)
 
 
@@ -77,7 +82,7 @@ def similar_distinct_products(
 
 def document_vectors(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Each document's sparse vectors `counts`, `tfidf` and `unit`."""
-    counted = term_counts(listings, n_buckets).select(REVIEW, PRODUCT, "counts")
+    counted = term_counts(_documents(listings), n_buckets).select(REVIEW, PRODUCT, "counts")
     return BucketIdf.fit(counted, n_buckets).weigh(counted)
 
 
@@ -110,7 +115,9 @@ def search_phrases(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE)
     """For each request, the `k` products whose descriptions best match its phrase."""
     index = WordIndex.of_products(listings)
     phrases = index.weigh_texts(requests.select("request_id", "phrase"), "phrase")
-    wanted = unit_weights(phrases, "request_id").selectExpr("request_id", "word", "weight AS wanted")
+    wanted = unit_weights(phrases, "request_id").selectExpr(
+        "request_id", "word", "weight AS wanted"
+    )
     shared = unit_weights(index.weights(), PRODUCT).join(stage(wanted, "phrases"), "word")
     return _best_matches(shared, k)
 
@@ -138,7 +145,7 @@ def _best_matches(shared_words: DataFrame, k: int, *carried: str) -> DataFrame:
 def token_vocabulary(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every token with its counts, its bucket, and how many tokens that bucket confuses."""
     # Each document lists its tokens and then its distinct ones, so both counts are plain sums.
-    lists = listings.select(F.explode(F.array(tokenize(DESCRIPTION))).alias("all"))
+    lists = _documents(listings).select(F.explode(F.array(tokenize(DESCRIPTION))).alias("all"))
     lists = lists.selectExpr("stack(2, false, all, true, array_distinct(all)) AS (once, tokens)")
     tokens = lists.select("once", F.explode("tokens").alias("token")).groupBy("token")
     tokens = tokens.agg(

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 from shelfwright.operators.forest import PriceForest
 from shelfwright.operators.projection import literal_rows
 from shelfwright.schemas import PRICE_FEATURES, REVIEW, record
-from shelfwright.scratch import scratch_folder
+from shelfwright.scratch import scratch_folder, scratch_scope
 from shelfwright.sources.models import ModelStore
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,9 @@ class TrainingReport(NamedTuple):
     test_mae: float | None
 
 
-def fit_forest(listings: DataFrame, settings: ForestSettings = ForestSettings()) -> PriceForest | None:
+def fit_forest(
+    listings: DataFrame, settings: ForestSettings = ForestSettings()
+) -> PriceForest | None:
     """A forest fitted on all listings with a finite label; None if there are none."""
     inputs = (_finite(F.coalesce(F.col(n).cast("double"), F.lit(0.0))) for n in settings.features)
     label = F.col(settings.label).cast("double")
@@ -87,7 +91,8 @@ def train_and_evaluate(
     error = _mean_error(F.col("optimized_price"), settings.label)
     test_mae = scored.where("is_test").agg(error).first()[0]
     log.info("mean absolute error on test reviews: %s", test_mae)
-    return TrainingReport(scored.select(REVIEW, "is_test", settings.label, "optimized_price"), test_mae)
+    predictions = scored.select(REVIEW, "is_test", settings.label, "optimized_price")
+    return TrainingReport(predictions, test_mae)
 
 
 def tune_depth(
@@ -100,38 +105,33 @@ def tune_depth(
     """Cross-validate each depth, then fit the best on all reviews and save it.
 
     Trees grow level by level, so a shallow forest is the top of a deep one. Each fold therefore
-    fits only the greatest depth and is judged with its trees cut off at each of the others.
+    fits only the greatest depth and is tested with its trees cut off at each of the others.
     """
     labelled = listings.where(F.isnotnull(settings.label))
     deepest = replace(settings, max_depth=max(depths))
-    trials = []
-    for fold in range(n_folds):
+
+    def try_fold(fold: int) -> list[_Trial]:
         in_fold = F.pmod(REVIEW, n_folds) == fold
-        train, test = labelled.where(~in_fold), labelled.where(in_fold)
-        forest = None if test.isEmpty() else fit_forest(train, deepest)
-        if forest is None:
-            continue
-        n_train, mean = train.agg(F.count("*"), F.avg(settings.label)).first()
-        for depth in depths:
-            test = forest.predict(test, f"_depth_{depth}", depth)
-        guesses = F.lit(mean), *(F.col(f"_depth_{depth}") for depth in depths)
-        errors = (_mean_error(guess, settings.label) for guess in guesses)
-        n_test, baseline, *maes = test.agg(F.count("*"), *errors).first()
-        trials += [(d, fold, n_train, n_test, baseline, mae) for d, mae in zip(depths, maes)]
+        with scratch_scope():
+            return _trials(labelled.where(~in_fold), labelled.where(in_fold), fold, depths, deepest)
 
+    in_thread = inheritable_thread_target(listings.sparkSession)
+    with ThreadPoolExecutor(n_folds) as pool:
+        folds = [pool.submit(in_thread(try_fold), fold) for fold in range(n_folds)]
+    trials = [trial for fold in folds for trial in fold.result()]
     best = None
     if trials:
-        best = min(sorted(depths), key=lambda d: fmean(t[-1] for t in trials if t[0] == d))
+        best = min(sorted(depths), key=lambda d: fmean(t.mae for t in trials if t.max_depth == d))
         models.save(fit_forest(labelled, replace(settings, max_depth=best)))
         log.info("saved a forest of depth %d", best)
-    rows = [(*trial, trial[0] == best) for trial in trials]
+    rows = [(*trial, trial.max_depth == best) for trial in trials]
     return literal_rows(listings.sparkSession, rows, TRIAL_SCHEMA)
 
 
 def from_mllib(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
 ) -> PriceForest:
-    """An MLlib forest in the form of every price model, by way of the node table that MLlib saves."""
+    """An MLlib forest as a price model, by way of the node table that MLlib saves."""
     folder = scratch_folder(spark, "forest")
     model.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
@@ -156,6 +156,30 @@ def from_mllib(
     return PriceForest(table)
 
 
+class _Trial(NamedTuple):
+    max_depth: int
+    fold: int
+    n_train: int
+    n_test: int
+    baseline_mae: float
+    mae: float
+
+
+def _trials(
+    train: DataFrame, test: DataFrame, fold: int, depths: Sequence[int], settings: ForestSettings
+) -> list[_Trial]:
+    forest = None if test.isEmpty() else fit_forest(train, settings)
+    if forest is None:
+        return []
+    n_train, mean = train.agg(F.count("*"), F.avg(settings.label)).first()
+    for depth in depths:
+        test = forest.predict(test, f"_depth_{depth}", depth)
+    guesses = F.lit(mean), *(F.col(f"_depth_{depth}") for depth in depths)
+    errors = (_mean_error(guess, settings.label) for guess in guesses)
+    n_test, baseline, *maes = test.agg(F.count("*"), *errors).first()
+    return [_Trial(depth, fold, n_train, n_test, baseline, mae) for depth, mae in zip(depths, maes)]
+
+
 def _finite(value: Column) -> Column:
     """MLlib accepts only finite inputs; the others fall on the same side of every threshold."""
     return F.greatest(F.least(value, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT))

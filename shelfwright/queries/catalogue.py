@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.operators.word_votes import VOTE_SCHEMA
 from shelfwright.plans import catalogue
 from shelfwright.plans.recommendations import recommend_products
 from shelfwright.queries.workspace import Workspace
@@ -37,7 +38,8 @@ def description_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department that each product's description suggests, beside the one that it has."""
     space = Workspace(spark, data_dir)
-    return catalogue.predict_departments(space.listings, space.path("classifier")).predictions
+    model = space.new_table("classifier", VOTE_SCHEMA)
+    return catalogue.predict_departments(space.listings, model).predictions
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

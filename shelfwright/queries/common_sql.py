@@ -51,7 +51,7 @@ AS_COUNT = "try_cast(regexp_replace(@, '[^0-9]', '', 'g') AS INTEGER)"
 
 
 def cleaned(export: str = "raw_listings") -> str:
-    """The tables `parsed` (every row, its text in `raw`), `judged` and `survivors`."""
+    """The tables `parsed` (every row, its text in `raw`), `flagged` and `survivors`."""
     return f"""
 parsed AS (
     SELECT * REPLACE ({each(f"{AS_DECIMAL} AS @", DECIMALS)},
@@ -59,14 +59,14 @@ parsed AS (
            string_split(category, '|') AS category_list, raw
     FROM {export} raw
 ),
-judged AS (
+flagged AS (
     SELECT *, {names_where("@ IS NULL", REQUIRED_COLUMNS)} AS bad_columns,
            len(bad_columns) = 0 AS is_complete,
            row_number() OVER (PARTITION BY review_id, is_complete ORDER BY raw) AS copy_no,
            count(*) OVER (PARTITION BY review_id, is_complete) AS n_copies
     FROM parsed
 ),
-survivors AS (SELECT * FROM judged WHERE is_complete AND copy_no = 1)"""
+survivors AS (SELECT * FROM flagged WHERE is_complete AND copy_no = 1)"""
 
 
 def id_counts(rows: str) -> str:
@@ -175,9 +175,10 @@ token_words AS (
     FROM (SELECT DISTINCT token FROM tokens)
 ),
 token_blocks AS (
-    SELECT token, n, [('0x' || digits[8 * i + 7 : 8 * i + 8] || digits[8 * i + 5 : 8 * i + 6]
-                            || digits[8 * i + 3 : 8 * i + 4] || digits[8 * i + 1 : 8 * i + 2])::UBIGINT
-                      FOR i IN range(n // 4 + 1)] AS words
+    SELECT token, n, [
+        ('0x' || digits[8 * i + 7 : 8 * i + 8] || digits[8 * i + 5 : 8 * i + 6]
+              || digits[8 * i + 3 : 8 * i + 4] || digits[8 * i + 1 : 8 * i + 2])::UBIGINT
+        FOR i IN range(n // 4 + 1)] AS words
     FROM token_words
 ),
 token_states AS MATERIALIZED (
@@ -198,7 +199,9 @@ buckets AS (
 def hashed_vectors(texts: str, n_buckets: int = 20, fitted_on: str = "true") -> str:
     """As `hashed`, and the table `entries` of each text's vector. Weights come from `fitted_on`."""
     return f"""{hashed(texts, n_buckets)},
-counts AS (SELECT id, bucket, count(*) AS term_count FROM tokens JOIN buckets USING (token) GROUP BY ALL),
+counts AS (
+    SELECT id, bucket, count(*) AS term_count FROM tokens JOIN buckets USING (token) GROUP BY ALL
+),
 weighted AS (
     SELECT *, term_count * ln(((SELECT count(*) FROM ({texts}) WHERE {fitted_on}) + 1)
         / (count(*) FILTER ({fitted_on}) OVER (PARTITION BY bucket) + 1)) AS tfidf

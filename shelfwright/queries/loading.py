@@ -47,7 +47,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries = space.new_table("dictionaries", DICTIONARY_SCHEMA)
     dictionaries.replace(space.dictionaries)
     before = collection.read().select(REVIEW, F.lit("replaced").alias("_if_stored"))
-    written = ingest.merge_export(space.export, collection, dictionaries)
+    _, written = ingest.merge_export(space.export, collection, dictionaries)
     actions = written.join(before, REVIEW, "left").select(
         REVIEW, F.coalesce("_if_stored", F.lit("inserted")).alias("action")
     )
@@ -105,7 +105,7 @@ def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_known_ids(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Encode the export with the stored dictionaries; unseen ids are counted, or fail if `strict`."""
+    """Encode the export with the stored dictionaries. If `strict`, an unseen id is an error."""
     space = Workspace(spark, data_dir)
     encoded = encoding.encode_ids(space.export.select(*RAW_IDS), space.dictionaries, strict=strict)
     n_unseen = sum((F.isnotnull(name) & F.isnull(indexed(name))).cast("int") for name in RAW_IDS)

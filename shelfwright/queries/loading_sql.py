@@ -61,13 +61,13 @@ INGEST_STAGE_COUNTS_SQL = f"""
 WITH {cleaned()}
 SELECT count(*) AS n_raw, count(*) FILTER (is_complete) AS n_complete,
        (SELECT count(*) FROM survivors) AS n_unique
-FROM judged"""
+FROM flagged"""
 
 INGEST_REJECTS_SQL = f"""
 WITH {cleaned()}
 SELECT product_id, user_id, review_id,
        CASE WHEN is_complete THEN 'duplicate' ELSE 'incomplete' END AS reason, bad_columns
-FROM judged WHERE NOT (is_complete AND copy_no = 1)"""
+FROM flagged WHERE NOT (is_complete AND copy_no = 1)"""
 
 DEDUP_REVIEWS_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY review_id) AS n_copies

@@ -59,8 +59,10 @@ def price_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger = price_ledger(spark, space.path("ledger"))
         return price_consumer(space.topic, models, ledger, space.checkpoint)
 
-    before_crash, while_down = offset_ranges(space.messages, 2)
+    before_crash, at_crash, while_down = offset_ranges(space.messages, 3)
     space.topic.deliver(before_crash)
+    new_consumer().drain()
+    space.topic.deliver(at_crash)
     drain_without_commit(new_consumer())
     space.topic.deliver(while_down)
     new_consumer().drain()
@@ -102,7 +104,8 @@ def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the messages that cannot be consumed to a table, each with the reason."""
     space = Workspace(spark, data_dir)
     rejects = space.new_table("rejects", REJECT_SCHEMA)
-    replay(space.messages, space.topic, intake.route_rejects(space.topic, rejects, space.checkpoint))
+    job = intake.route_rejects(space.topic, rejects, space.checkpoint)
+    replay(space.messages, space.topic, job)
     return rejects.read().select("msg_offset", "reason", payload_size().alias("n_bytes"))
 
 

@@ -39,7 +39,8 @@ QUALIFY row_number() OVER (ORDER BY msg_offset) > count(*) OVER () // 2 AND n_by
 
 STREAM_MESSAGE_REJECTS_SQL = f"""
 WITH {MESSAGES}
-SELECT msg_offset, reason, octet_length(msg_value) AS n_bytes FROM decoded WHERE reason IS NOT NULL"""
+SELECT msg_offset, reason, octet_length(msg_value) AS n_bytes
+FROM decoded WHERE reason IS NOT NULL"""
 
 STREAM_DROP_RETRIES_SQL = """
 SELECT min(msg_offset) AS msg_offset, sent_at, octet_length(msg_value) AS n_bytes

@@ -64,7 +64,7 @@ def retrain_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch a running consumer to a new forest halfway; `model_version` 0 is the old, 1 the new."""
+    """Switch a running consumer halfway from the saved model, version 0, to a new version 1."""
     space = Workspace(spark, data_dir)
     prices = latest_prices(spark, space.path("prices"))
     models = ModelStore(spark, space.path("models"))

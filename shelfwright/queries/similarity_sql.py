@@ -80,7 +80,8 @@ priced AS (SELECT units.*, discounted_price FROM units JOIN products ON id = pro
 matches AS (
     SELECT request_id, p.id AS product_id_indexed, sum(p.unit * a.unit) AS similarity,
            p.discounted_price, a.discounted_price AS anchor_price
-    FROM similarity_requests r JOIN priced a ON a.id = r.product_id_indexed JOIN priced p USING (word)
+    FROM similarity_requests r JOIN priced a ON a.id = r.product_id_indexed
+    JOIN priced p USING (word)
     WHERE 0 < p.discounted_price AND p.discounted_price < a.discounted_price GROUP BY ALL
 ) {_FIRST_PAGE}"""
 

@@ -11,8 +11,17 @@ from shelfwright.queries.common_sql import (
     scored,
     upserted,
 )
-from shelfwright.queries.similarity_sql import ANCHOR_SIMILARITY_RANKING_SQL, DESCRIPTION_VECTORS_SQL
-from shelfwright.schemas import DECIMALS, DOCUMENT_COLUMNS, PRICE_FEATURES, RAW_IDS, REQUIRED_COLUMNS
+from shelfwright.queries.similarity_sql import (
+    ANCHOR_SIMILARITY_RANKING_SQL,
+    DESCRIPTION_VECTORS_SQL,
+)
+from shelfwright.schemas import (
+    DECIMALS,
+    DOCUMENT_COLUMNS,
+    PRICE_FEATURES,
+    RAW_IDS,
+    REQUIRED_COLUMNS,
+)
 
 COLLECTION_SCAN_SQL = f"WITH {LISTINGS} SELECT * FROM listings"
 
@@ -26,7 +35,7 @@ CONFORM_SCHEMA_SQL = f"WITH {LISTINGS} SELECT *, NULL::FLOAT AS optimized_price
 FILTER_EQUALS_SQL = f"WITH {LISTINGS} SELECT * FROM listings WHERE product_id_indexed = 1"
 
 DROP_INCOMPLETE_SQL = f"""
-WITH {cleaned()} SELECT {each("raw.@", REQUIRED_COLUMNS)} FROM judged WHERE is_complete"""
+WITH {cleaned()} SELECT {each("raw.@", REQUIRED_COLUMNS)} FROM flagged WHERE is_complete"""
 
 _TEXT_AND_NUMBER = "SELECT review_id, '@' AS field, raw.@ AS text, @ AS number FROM parsed"
 
@@ -72,7 +81,8 @@ STREAM_UPSERT_SQL = f"WITH {MESSAGES} {upserted('SELECT * FROM valid')}"
 TOKENIZE_SQL = f"SELECT review_id_indexed, {TOKENS} AS tokens FROM stored_listings"
 
 HASHING_TF_SQL = f"""
-SELECT review_id_indexed, bucket, term_count::DOUBLE AS term_count FROM ({DESCRIPTION_VECTORS_SQL})"""
+SELECT review_id_indexed, bucket, term_count::DOUBLE AS term_count
+FROM ({DESCRIPTION_VECTORS_SQL})"""
 
 IDF_WEIGHT_SQL = f"SELECT review_id_indexed, bucket, tfidf FROM ({DESCRIPTION_VECTORS_SQL})"
 

@@ -50,7 +50,7 @@ def read_export(spark: SparkSession, path: str, file_format: str = "csv") -> Dat
 def watch_exports(
     spark: SparkSession, folder: str, file_format: str = "csv", max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of export files that arrive in `folder`, in the standard column order."""
+    """A stream of the export files that arrive in `folder`. CSV needs the usual column order."""
     reader = spark.readStream.format(file_format).schema(EXPORT_SCHEMA)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS)

@@ -18,6 +18,9 @@ class ModelStore:
         self._table = Table(spark, path, FOREST_SCHEMA)
         self._loaded: tuple[int, PriceForest] | None = None
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def save(self, forest: PriceForest) -> None:
         self._table.replace(forest.nodes)
 
@@ -28,7 +31,7 @@ class ModelStore:
         """The newest model and its version, counted from 0. It is read only when it has changed."""
         version = self._table.version() or 0
         if self._loaded is None or self._loaded[0] != version:
-            if not self._table.exists():
+            if not self.exists():
                 raise ValueError(f"there is no price model at {self._path}")
             nodes = self._table.read()
             if (self._table.version() or 0) != version:

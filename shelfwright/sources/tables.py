@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from shelfwright.filesystem import Location
 from shelfwright.operators.dedup import latest_values
-from shelfwright.operators.joins import fits_broadcast
 from shelfwright.operators.projection import conform_schema, literal_rows, union_all
+from shelfwright.operators.sizing import fits_broadcast
 
 # Reduces rows to one per key, given the key column and the column that orders them.
 Merge = Callable[[DataFrame, str, str], DataFrame]
@@ -144,7 +144,11 @@ class Table:
         return union_all(parts)
 
     def _write(
-        self, rows: DataFrame, label: str, first: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str,
+        first: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Write the next version, which supersedes those from `first` on."""
         live = self._live()

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 
 from shelfwright.filesystem import Location
 from shelfwright.operators.projection import conform_schema
+from shelfwright.operators.sizing import spread
 from shelfwright.schemas import MESSAGE_SCHEMA, record
 
 Starting = Literal["earliest", "latest"]
@@ -32,7 +33,7 @@ class Topic(Protocol):
 
 
 class FileTopic:
-    """A topic as Parquet files, with one `segment=N` folder for each write and one writer at a time.
+    """A topic as Parquet files: one `segment=N` folder per write, and one writer at a time.
 
     A segment is renamed into place when it is complete, so a stream sees all of it or nothing and
     each batch continues the offsets of the one before. This needs atomic renames, as on HDFS.
@@ -46,13 +47,11 @@ class FileTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append rows of `msg_key` and `msg_value` under new offsets, which rise with gaps."""
         offset = F.monotonically_increasing_id() + self._next_offset()
-        self.deliver(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}))
+        self._append(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}))
 
     def deliver(self, messages: DataFrame) -> None:
         """Append archived messages as they are. Their offsets must exceed those in the topic."""
-        incoming = self._root / f"_incoming-{uuid.uuid4().hex}"
-        conform_schema(messages, MESSAGE_SCHEMA).write.parquet(incoming.path)
-        incoming.rename(self._root / f"segment={self._next_segment()}")
+        self._append(spread(messages, "msg_offset"))
 
     def read(self) -> DataFrame:
         return self._segments().drop("segment")
@@ -66,6 +65,11 @@ class FileTopic:
         stream = self.spark.readStream.schema(_SEGMENTED).parquet(self._root.path)
         return stream.where(F.col("segment") >= int(pinned.names()[0])).drop("segment")
 
+    def _append(self, messages: DataFrame) -> None:
+        incoming = self._root / f"_incoming-{uuid.uuid4().hex}"
+        conform_schema(messages, MESSAGE_SCHEMA).write.parquet(incoming.path)
+        incoming.rename(self._root / f"segment={self._next_segment()}")
+
     def _segments(self) -> DataFrame:
         return self.spark.read.schema(_SEGMENTED).parquet(self._root.path)
 

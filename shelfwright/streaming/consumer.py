@@ -67,7 +67,7 @@ def stream_upsert(
 
 
 def latest_prices(spark: SparkSession, path: str) -> KeyedTable:
-    """A narrow index that holds each review's newest message alone, and the model that priced it."""
+    """A narrow index of each review's newest message alone, and of the model that priced it."""
     return KeyedTable(spark, path, LATEST_PRICE_SCHEMA, REVIEW, latest_row)
 
 

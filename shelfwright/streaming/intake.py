@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, LongType, StringType
 
 from shelfwright.operators.cleaning import drop_incomplete, parse_fields
 from shelfwright.operators.dedup import dedup_by_key
@@ -19,7 +19,8 @@ from shelfwright.sources.tables import KeyedTable, Table
 from shelfwright.sources.topics import Starting, Topic
 from shelfwright.streaming.job import StreamJob
 
-SEND_SCHEMA = record(*MESSAGE_SCHEMA, digest=BinaryType())
+# The time is stored as a number too: Spark's default Parquet timestamps cannot be skipped by range.
+SEND_SCHEMA = record(*MESSAGE_SCHEMA, sent_micros=LongType(), digest=BinaryType())
 
 # The export text of each parsed column is stored too, since it decides which copy survives.
 SOURCE_TEXT = {name: f"{name}_text" for name in ("category", *NUMBERS)}
@@ -30,7 +31,9 @@ REVIEW_SCHEMA = record(
 )
 
 
-def receive(topic: Topic, inbox: Table, checkpoint: str, starting: Starting = "latest") -> StreamJob:
+def receive(
+    topic: Topic, inbox: Table, checkpoint: str, starting: Starting = "latest"
+) -> StreamJob:
     """Append every message with a payload, by default leaving out the topic's backlog."""
     messages = skip_empty_messages(topic.subscribe(checkpoint, starting))
     return StreamJob(messages, checkpoint, inbox.append)
@@ -49,16 +52,15 @@ def drop_retries(topic: Topic, sends: Table, checkpoint: str) -> StreamJob:
     and only its digests from the batch's own span of time are read.
     """
     send = ("sent_at", "msg_key", "msg_value")
-    parts = (F.unix_micros("sent_at").cast("string"), F.sha2("msg_key", 256), F.sha2("msg_value", 256))
-    digest = F.unhex(F.sha2(F.array_join(F.array(*parts), " ", "null"), 256))
+    time = F.unix_micros("sent_at")
+    parts = F.array(time.cast("string"), F.sha2("msg_key", 256), F.sha2("msg_value", 256))
+    digest = F.unhex(F.sha2(F.array_join(parts, " ", "null"), 256))
 
     def write(batch: DataFrame, label: str) -> None:
         firsts = batch.groupBy(*send).agg(F.min("msg_offset").alias("msg_offset"))
-        firsts = firsts.withColumn("digest", digest)
+        firsts = firsts.withColumns({"sent_micros": time, "digest": digest})
         if sends.version() is not None:
-            time = F.unix_micros("sent_at")
-            span = batch.agg(F.min(time), F.max(time)).first()
-            in_span = F.col("sent_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+            in_span = F.col("sent_micros").between(*batch.agg(F.min(time), F.max(time)).first())
             firsts = firsts.join(sends.read().where(in_span), "digest", "left_anti")
         sends.append(firsts, label)
 

@@ -6,7 +6,7 @@ count, and a batch aggregates and writes only its own rows.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StringType, TimestampType
 
@@ -24,7 +24,9 @@ from shelfwright.streaming.job import StreamJob
 
 _HEALTH_COUNTS = ("n_messages", "n_empty", "n_keyless", "n_bytes", "n_late")
 HEALTH_SCHEMA = record(
-    hour_start=TimestampType(), **dict.fromkeys(_HEALTH_COUNTS, LongType()), newest_micros=LongType()
+    hour_start=TimestampType(),
+    **dict.fromkeys(_HEALTH_COUNTS, LongType()),
+    newest_micros=LongType(),
 )
 PRICE_CHANGE_SCHEMA = record(
     msg_offset=LongType(),
@@ -48,14 +50,17 @@ DEPARTMENT_SCHEMA = record(
 )
 _LAST_PRICE_SCHEMA = record(product_id_indexed=LongType(), msg_offset=LongType(), price=FloatType())
 _REVIEW_STATE_SCHEMA = record(
-    review_id_indexed=LongType(), department=StringType(), price=FloatType(), prediction=DoubleType()
+    review_id_indexed=LongType(),
+    department=StringType(),
+    price=FloatType(),
+    prediction=DoubleType(),
 )
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `topic_health` keeps: counts per UTC hour, to which each batch adds its own."""
+    """The table that `topic_health` keeps: counts per UTC hour, which each batch adds to."""
     aggregates = {**dict.fromkeys(_HEALTH_COUNTS, F.sum), "newest_micros": F.max}
     merge = partial(latest_values, aggregates=aggregates)
     return KeyedTable(spark, path, HEALTH_SCHEMA, "hour_start", merge)
@@ -78,14 +83,14 @@ def topic_health(
 
     def write(batch: DataFrame, label: str) -> None:
         newest_stored = hours.read().agg(F.max("newest_micros")).first()[0]
-        newest = F.greatest("newest_before", F.lit(newest_stored))
+        delay = F.greatest("newest_before", F.lit(newest_stored)) - F.col("micros")
         timed = preceding_max(batch, ["msg_offset"], "micros", "newest_before")
         counts = timed.groupBy(hour.alias("hour_start")).agg(
             F.count("*").alias("n_messages"),
             F.count_if(F.col("size") == 0).alias("n_empty"),
             F.count_if("is_keyless").alias("n_keyless"),
             F.sum("size").alias("n_bytes"),
-            F.count_if(newest - F.col("micros") > late_minutes * _MICROS_PER_MINUTE).alias("n_late"),
+            F.count_if(delay > late_minutes * _MICROS_PER_MINUTE).alias("n_late"),
             F.max("micros").alias("newest_micros"),
         )
         hours.upsert(counts, label=label)
@@ -155,12 +160,14 @@ def _as_bands(states: DataFrame, sign: int) -> DataFrame:
     later message had corrected it.
     """
     price = F.col("price").cast("double")
-    scale = F.when(price == 0, 0.0).otherwise(F.sign(price) * F.pow(2, F.rint(F.log2(F.abs(price)))))
+    power_of_two = F.sign(price) * F.pow(2, F.rint(F.log2(F.abs(price))))
+    scale = F.when(price == 0, 0.0).otherwise(power_of_two)
+    scaled = F.when(price == scale, 1.0).otherwise(F.try_divide(price, scale))
     return states.select(
         "department",
         scale.alias("scale"),
         F.lit(sign).alias("n_reviews"),
-        (sign * F.when(price == scale, 1.0).otherwise(F.try_divide(price, scale))).alias("scaled_price"),
+        (sign * scaled).alias("scaled_price"),
         (sign * F.col("prediction")).alias("prediction"),
     )
 
@@ -168,7 +175,7 @@ def _as_bands(states: DataFrame, sign: int) -> DataFrame:
 def _summarise(bands: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _BAND.names if name != "scale")
     in_use = bands.groupBy("department", "scale").agg(*sums).where(F.col("n_reviews") > 0)
-    n_priced: Column = F.sum(F.when(F.isnotnull("scale"), F.col("n_reviews")))
+    n_priced = F.sum(F.when(F.isnotnull("scale"), F.col("n_reviews")))
     return in_use.groupBy("department").agg(
         F.sum("n_reviews").alias("n_reviews"),
         (F.sum(F.col("scale") * F.col("scaled_price")) / n_priced).alias("avg_discounted_price"),

@@ -1,7 +1,6 @@
 """Small input tables. All rows, including the damaged ones, are made up for the tests."""
 
 import json
-import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -77,7 +76,7 @@ def export_row(review: str | None, product: str | None = "P1", **changes) -> dic
     }
 
 
-def listing(review: int, product: int | None = 0, text: str | None = "usb cable", **changes) -> dict:
+def listing(review: int, product: int | None = 0, text: str = "usb cable", **changes) -> dict:
     return {
         "review_id_indexed": review,
         "product_id_indexed": product,
@@ -143,6 +142,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         HEADER,
     ]
     files = {"a.csv": [HEADER, *lines], "b.csv": [HEADER], "c.csv": [HEADER, lines[0]]}
+    requests = [(1, "CABLE\tusb usb"), (1, ""), (None, None), (99, "new"), (3, " größe "), (7, "x")]
     return {
         "raw_listings": _awkward_export(),
         "listing_csv_lines": [
@@ -163,9 +163,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "similarity_requests": [
             {"request_id": number, "product_id_indexed": anchor, "phrase": phrase}
-            for number, (anchor, phrase) in enumerate(
-                [(1, "CABLE\tusb usb"), (1, ""), (None, None), (99, "unknown"), (3, " größe "), (7, "x")]
-            )
+            for number, (anchor, phrase) in enumerate(requests)
         ],
     }
 
@@ -222,7 +220,7 @@ def _awkward_index() -> list[dict]:
         listing(20, None, rating=5.0, discount_percentage=100.0, category_list=["a|b", None, ""]),
         listing(21, 9, rating=5.5, actual_price=None, product_name=None, category_list=["a", "b"]),
         listing(22, 9, rating=None, actual_price=1.0, discount_percentage=-1.0, category_list=[]),
-        listing(23, 10, discounted_price=None, discount_percentage=math.nextafter(20, 0) - 1e-6),
+        listing(23, 10, discounted_price=None, discount_percentage=19.999998),
         {"review_id_indexed": 24},
     ]
 

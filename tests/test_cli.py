@@ -2,9 +2,13 @@ import json
 
 import pytest
 
-from shelfwright.cli import main
+from shelfwright.cli import WATCHED, main
 from shelfwright.queries.indexing_sql import FULL_REFRESH_SQL
+from shelfwright.queries.workspace import Workspace
+from shelfwright.sources.exports import unpack_csv_lines
 from shelfwright.sources.locations import open_index
+from shelfwright.sources.tables import Table
+from shelfwright.sources.topics import FileTopic
 from tests.support import assert_same_table, run_sql
 
 
@@ -44,11 +48,24 @@ def test_the_jobs_one_after_another(spark, run, tmp_path, awkward_tables):
     run(f"refresh {loading} --topic @/topic {pricing} --checkpoint @/checkpoint")
     assert_index_is_whole()
 
-    assert json.loads(run(f"merge {loading}")) == {"n_written": expected.num_rows}
+    assert json.loads(run(f"merge {loading}"))["n_unique"] == expected.num_rows
     assert "similarity" in run("similar --collection @/c --anchor 0 --size 3")
     assert json.loads(run("train --collection @/c --model @/models"))["test_mae"] >= 0
 
 
+@pytest.mark.parametrize("what", WATCHED)
+def test_each_watcher_fills_its_table(spark, run, tmp_path, awkward_tables, what):
+    space = Workspace(spark, awkward_tables)
+    FileTopic(spark, str(tmp_path / "topic")).deliver(space.messages)
+    unpack_csv_lines(space.input("listing_csv_lines"), str(tmp_path / "exports"))
+    command = f"watch {what} --target @/table --checkpoint @/checkpoint"
+    run(command, status=1)
+    inputs = "--model %/price_model.parquet --collection %/stored_listings.parquet"
+    run(f"{command} --topic @/topic --folder @/exports {inputs}")
+    skips_the_backlog = what == "messages"
+    assert Table(spark, str(tmp_path / "table")).read().isEmpty() == skips_the_backlog
+
+
 def test_a_query_by_name(spark, run, tmp_path):
     run("query idf_weights --data % --output @/weights")
     assert spark.read.parquet(str(tmp_path / "weights")).count() == 20

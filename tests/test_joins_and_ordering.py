@@ -24,7 +24,8 @@ def skewed(spark):
 
 @pytest.fixture
 def names(spark):
-    return table(spark, [(key, f"name {key}") for key in (1, *range(3, 30))], "key int, name string")
+    rows = [(key, f"name {key}") for key in (1, *range(3, 30))]
+    return table(spark, rows, "key int, name string")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])

@@ -29,6 +29,7 @@ REASONS = {
     b'{%s,"category_list":[null,"a"],"Rating":"x"}' % ID: None,
     b'{"review_id_inde\\u0078ed":7}': None,
     b'{"review_id_indexed":1,%s}' % ID: None,
+    b'{%s,"user_name":"5","review_title":"[true]","category_list":["{}"]}' % ID: None,
     b'{%s,"user_name":"\xc3"}' % ID: "not_utf8",
     b'{%s,"user_name":"\xed\xa0\x80"}' % ID: "not_utf8",
     b" ": "not_object",
@@ -60,6 +61,9 @@ REASONS = {
     b'{%s,"rating_count":1e2}' % ID: "wrong_type",
     b'{%s,"rating_count":2147483648}' % ID: "wrong_type",
     b'{%s,"user_name":5}' % ID: "wrong_type",
+    b'{%s,"user_name":-1e999}' % ID: "wrong_type",
+    b'{%s,"user_name":1.5E-30}' % ID: "wrong_type",
+    b'{%s,"user_name":false}' % ID: "wrong_type",
     b'{%s,"user_name":{"a":1,"a":2}}' % ID: "wrong_type",
     b'{%s,"category_list":"a"}' % ID: "wrong_type",
     b'{%s,"category_list":[["a"]]}' % ID: "wrong_type",
@@ -103,9 +107,10 @@ def test_each_fault_has_its_reason(spark):
     assert reasons_for(spark, [*REASONS, None, b""]) == REASONS
 
 
-def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
+def test_randomly_damaged_payloads_get_the_reasons_of_a_strict_parser(spark):
     draw = random.Random(0)
-    pieces = [*(bytes([c]) for c in b'{}[],:"\\ 01.e-\xff'), b"null", b'"rating"', b'"user_name"', b""]
+    pieces = [bytes([character]) for character in b'{}[],:"\\ 01.e-\xff']
+    pieces += [b"null", b'"rating"', b'"user_name"', b""]
     whole = b'{"user_name":"a","rating":4.5,%s,"category_list":["a",null],"rating_count":10}' % ID
     payloads = set()
     while len(payloads) < 5000:

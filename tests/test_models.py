@@ -1,4 +1,4 @@
-"""The price forest, and the learned or estimated results, judged by their laws and on held-out rows."""
+"""The price forest, and the learned or estimated results: their laws and held-out accuracy."""
 
 import math
 import random
@@ -7,12 +7,13 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfwright.operators.dedup import product_rows
 from shelfwright.operators.forest import PriceForest
+from shelfwright.operators.word_votes import fit_votes, predict_labels
 from shelfwright.plans.catalogue import predict_departments
 from shelfwright.plans.messaging import listing_history
 from shelfwright.plans.recommendations import recommend_products
@@ -22,7 +23,8 @@ from shelfwright.queries import by_name, catalogue, dashboards, pricing
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import FOREST_SCHEMA, LISTING_SCHEMA, PRICE_FEATURES, PRODUCT, REVIEW, USER
 from shelfwright.sources.models import ModelStore
-from tests.samples import forest_nodes, frame, listing
+from shelfwright.sources.tables import Table
+from tests.samples import forest_nodes, frame, listing, table
 from tests.support import rows_of, sql_of
 
 WITHOUT_SQL = [name for name, query in by_name().items() if not sql_of(query)]
@@ -45,7 +47,8 @@ def assert_beats_the_mean(labels: list[float], priced: list) -> None:
 def test_a_feature_at_the_threshold_goes_left(spark, monkeypatch, is_shipped):
     if not is_shipped:
         monkeypatch.setattr("shelfwright.operators.forest.MAX_SHIPPED_NODES", 3)
-    forest = PriceForest(frame(spark, [n for n in forest_nodes() if n["tree_no"] < 3], FOREST_SCHEMA))
+    shallow_trees = [node for node in forest_nodes() if node["tree_no"] < 3]
+    forest = PriceForest(frame(spark, shallow_trees, FOREST_SCHEMA))
     listings = [
         listing(0, rating=4.0),
         listing(1, rating=4.5, rating_count=2**24),
@@ -77,7 +80,7 @@ def test_a_saved_forest_predicts_as_mllib_did(spark, space, tmp_path):
 
 
 def test_training_takes_any_label_and_infinite_figures(spark):
-    listings = [listing(n, actual_price=math.inf if n % 2 else 1.0, rating=n % 2) for n in range(40)]
+    listings = [listing(n, actual_price=[1.0, math.inf][n % 2], rating=n % 2) for n in range(40)]
     rows = frame(spark, [*listings, listing(40, rating=math.inf)], LISTING_SCHEMA)
     forest = fit_forest(rows, ForestSettings("rating", seed=7, features=["actual_price"]))
     assert forest.score(rows).where("optimized_price = rating").count() == 40
@@ -85,8 +88,8 @@ def test_training_takes_any_label_and_infinite_figures(spark):
 
 def test_a_trained_forest_beats_the_mean_on_test_reviews(spark, space, sample_tables):
     priced = pricing.price_model_train(spark, sample_tables)
-    labelled = space.listings.where(F.isnotnull("discounted_price"))
-    assert rows_of(priced, REVIEW, "discounted_price") == rows_of(labelled, REVIEW, "discounted_price")
+    labelled = space.listings.select(REVIEW, "discounted_price").dropna()
+    assert rows_of(priced, *labelled.columns) == rows_of(labelled)
     rows = priced.collect()
     assert all(row.is_test == (row[REVIEW] % 5 == 0) for row in rows)
     labels = [row.discounted_price for row in rows if not row.is_test]
@@ -97,7 +100,8 @@ def test_tuning_saves_the_depth_with_the_least_error(spark, space, tmp_path):
     models = ModelStore(spark, str(tmp_path))
     trials = tune_depth(space.listings, models).toPandas()
     labels = space.listings.select(REVIEW, "discounted_price").dropna().toPandas()
-    assert sorted(zip(trials.max_depth, trials.fold)) == [(d, f) for d in (2, 5, 10) for f in range(3)]
+    grid = [(depth, fold) for depth in (2, 5, 10) for fold in range(3)]
+    assert sorted(zip(trials.max_depth, trials.fold)) == grid
     for trial in trials.itertuples():
         prices, inside = labels.discounted_price.astype(float), labels[REVIEW] % 3 == trial.fold
         assert (trial.n_train, trial.n_test) == ((~inside).sum(), inside.sum())
@@ -121,7 +125,8 @@ def test_a_retrained_forest_prices_each_newest_message(spark, space, sample_tabl
 def test_a_model_swap_loses_nothing_and_names_the_model(spark, space, sample_tables):
     swapped = pricing.stream_model_swap(spark, sample_tables).collect()
     history = space.models.load().score(listing_history(space.messages))
-    by_old_model = {row[0]: row for row in rows_of(history, REVIEW, "msg_offset", "optimized_price")}
+    history = rows_of(history, REVIEW, "msg_offset", "optimized_price")
+    by_old_model = {row[0]: row for row in history}
     assert sorted(row[:2] for row in swapped) == [row[:2] for row in by_old_model.values()]
     old, new = ([row for row in swapped if row.model_version == version] for version in (0, 1))
     assert len(old) + len(new) == len(swapped)
@@ -130,8 +135,8 @@ def test_a_model_swap_loses_nothing_and_names_the_model(spark, space, sample_tab
     assert all(row.optimized_price != by_old_model[row[REVIEW]][2] for row in new)
 
 
-def test_departments_are_learned_and_the_model_is_saved(space, tmp_path):
-    predictions, accuracy = predict_departments(space.listings, str(tmp_path / "model"))
+def test_departments_are_learned_and_the_model_is_saved(spark, space, tmp_path):
+    predictions, accuracy = predict_departments(space.listings, Table(spark, str(tmp_path)))
     rows = predictions.collect()
     assert sorted(row[:1] for row in rows) == rows_of(space.listings.select(PRODUCT).distinct())
     for row in rows:
@@ -143,10 +148,19 @@ def test_departments_are_learned_and_the_model_is_saved(space, tmp_path):
     assert accuracy == pytest.approx(fmean(r.department == r.predicted_department for r in tested))
     assert accuracy >= 0.2 + max(Counter(row.department for row in tested).values()) / len(tested)
 
-    texts = space.listings.groupBy(PRODUCT).agg(F.min_by("about_product", REVIEW).alias("description"))
-    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(texts.fillna(""))
-    compared = PRODUCT, "predicted_department"
-    assert rows_of(reloaded, *compared) == rows_of(predictions, *compared)
+    texts = product_rows(space.listings, F.lower("about_product").alias("text"))
+    reloaded = predict_labels(texts, PRODUCT, "text", Table(spark, str(tmp_path)).read())
+    assert rows_of(reloaded) == rows_of(predictions, PRODUCT, "predicted_department")
+
+
+def test_a_text_without_known_words_gets_the_commonest_label(spark, as_if_large):
+    taught = [("the cable", "Wires"), ("the plug", "Wires"), ("the pan", "Pots"), (None, "Wires")]
+    examples = table(spark, taught, "text string, label string")
+    texts = table(spark, list(enumerate(["THE PAN", "unknown", "", None])), "id int, text string")
+    found = predict_labels(texts, "id", "text", fit_votes(examples, "text", "label"))
+    assert rows_of(found) == list(enumerate(["Pots", "Wires", "Wires", "Wires"]))
+    untaught = predict_labels(texts, "id", "text", fit_votes(examples.limit(0), "text", "label"))
+    assert rows_of(untaught) == list(enumerate([None] * 4))
 
 
 def test_products_lie_closest_to_their_own_cluster(spark, space, sample_tables):
@@ -186,7 +200,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, request, tables
             if row[measure] is not None:
                 prices[(row.category_list or [""])[0] or "", measure].append(row[measure])
     found = rows_of(dashboards.price_percentiles(spark, folder))
-    assert [row[:3] for row in found] == [(*g, p) for g in sorted(prices) for p in (5, 25, 50, 75, 95)]
+    wanted = [(*group, point) for group in sorted(prices) for point in (5, 25, 50, 75, 95)]
+    assert [row[:3] for row in found] == wanted
     for name, measure, percentile, n_values, price in found:
         values = np.array(prices[name, measure])
         assert n_values == len(values) and price in values
@@ -195,7 +210,7 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, request, tables
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_open_ended_queries_take_awkward_and_empty_tables(spark, awkward_tables, empty_tables, name):
+def test_awkward_and_empty_tables_stop_no_query(spark, awkward_tables, empty_tables, name):
     awkward, empty = (by_name()[name](spark, folder) for folder in (awkward_tables, empty_tables))
     assert awkward.dtypes == empty.dtypes
     assert awkward.collect()

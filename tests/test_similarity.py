@@ -19,7 +19,8 @@ from tests.support import assert_same_table, plan_of, rows_of, run_sql, sql_of
 
 
 def as_rows(spark, vectors: np.ndarray, first_id: int = 0):
-    return table(spark, list(enumerate(vectors.tolist(), first_id)), "id long, vector array<double>")
+    rows = list(enumerate(vectors.tolist(), first_id))
+    return table(spark, rows, "id long, vector array<double>")
 
 
 def unit_vectors(count: int, dimensions: int) -> np.ndarray:
@@ -88,6 +89,16 @@ def test_an_index_of_several_levels_finds_most_neighbours(spark, monkeypatch):
     assert recall(found, vectors, 10) > 0.9
 
 
+def test_long_members_are_found_from_any_direction(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.neighbours.CELL_SIZE", 20)
+    probes, members = np.split(unit_vectors(2200, 16), [200])
+    members = members * np.random.default_rng(1).lognormal(sigma=0.7, size=(len(members), 1))
+    best = np.argsort(-probes @ members.T, axis=1)[:, :5]
+    sides = as_rows(spark, probes, first_id=-200), as_rows(spark, members)
+    found = rows_of(approximate_neighbours(*sides, 5, lengths_vary=True), "probe", "member")
+    assert sum(member in best[probe] for probe, member in found) > 0.95 * best.size
+
+
 def test_excluded_members_make_way_for_others(spark):
     vectors = unit_vectors(30, 4)
     ranked = np.argsort(-vectors @ vectors[0]).tolist()
@@ -100,7 +111,8 @@ def test_excluded_members_make_way_for_others(spark):
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_every_described_product_gets_its_neighbours(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    products = [p for p in product_vectors(Workspace(spark, folder).listings).collect() if any(p.vector)]
+    vectors = product_vectors(Workspace(spark, folder).listings)
+    products = [product for product in vectors.collect() if any(product.vector)]
     place = {product.id: n for n, product in enumerate(products)}
     found = rows_of(similarity.all_product_neighbours(spark, folder))
     renumbered = [(place[product], place[other], score) for product, other, score in found]
@@ -120,7 +132,9 @@ def crowded_descriptions() -> list[str]:
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize("query", [catalogue.similar_product_pairs, catalogue.similar_product_groups])
+@pytest.mark.parametrize(
+    "query", [catalogue.similar_product_pairs, catalogue.similar_product_groups]
+)
 def test_crowded_blocks_lose_no_near_duplicate(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr("shelfwright.operators.near_duplicates.BLOCK_SIZE", 6)
     monkeypatch.setattr("shelfwright.operators.near_duplicates.TILE_SIZE", 16)

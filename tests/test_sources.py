@@ -32,7 +32,8 @@ def test_random_csv_records_are_read_back(spark, tmp_path):
         lines.append(",".join(fields)[: -1 if is_cut_short else None])
         expected.append(tuple(text or None for text in (texts + [""] * 16)[:16]))
     folder = str(tmp_path / "exports")
-    unpack_csv_lines(table(spark, list(enumerate(lines, 1)), "line_no int, line_text string"), folder)
+    archive = table(spark, list(enumerate(lines, 1)), "line_no int, line_text string")
+    unpack_csv_lines(archive, folder)
     assert rows_of(csv_scan(spark, folder)) == sorted(expected, key=nulls_first)
 
 
@@ -42,7 +43,8 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
     both = csv_scan(spark, paths)
     assert both.columns == list(EXPORT_COLUMNS)
-    assert rows_of(both, "product_id", "rating", "user_id") == [("P1", "4.5", None), ("P2", "3", None)]
+    found = rows_of(both, "product_id", "rating", "user_id")
+    assert found == [("P1", "4.5", None), ("P2", "3", None)]
     assert dict(csv_scan(spark, paths[0], schema=None).dtypes)["rating"] == "double"
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         csv_scan(spark, str(tmp_path)).collect()
@@ -50,7 +52,8 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
 
 def test_csv_fields_may_span_lines_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text('product_id,about_product\nP1,"two\nlines"\n')
-    assert rows_of(csv_scan(spark, str(tmp_path), multi_line=True), "about_product") == [("two\nlines",)]
+    export = csv_scan(spark, str(tmp_path), multi_line=True)
+    assert rows_of(export, "about_product") == [("two\nlines",)]
 
 
 def test_offsets_rise_from_one_publication_to_the_next(spark, tmp_path):
@@ -109,7 +112,8 @@ def test_a_service_gets_one_upsert_per_key(spark):
 
 def test_a_service_is_not_emptied_before_its_rows_are_read(spark, tmp_path):
     stand_in = ServiceTable(spark, "json", {"path": str(tmp_path / "documents")}, LISTING_SCHEMA)
-    stand_in.replace(frame(spark, [listing(1), listing(2), listing(3, rating=None)], LISTING_SCHEMA))
+    listings = [listing(1), listing(2), listing(3, rating=None)]
+    stand_in.replace(frame(spark, listings, LISTING_SCHEMA))
     stand_in.delete_where(F.expr(f"{REVIEW} > 1 AND rating > 0"))
     assert rows_of(stand_in.read(), REVIEW) == [(1,), (3,)]
 
