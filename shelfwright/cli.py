@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -214,6 +215,7 @@ def _report(figures: dict) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwright", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--trace", action="store_true", help="show where an input was refused")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(job: Callable, *required: str) -> argparse.ArgumentParser:
@@ -267,7 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.job(SparkSession.getActiveSession() or build_session(args.master), args)
-    except JobFailed as failure:
-        log.error("%s", failure)
+    except (JobFailed, AnalysisException, ValueError) as failure:
+        log.error("%s", str(failure).strip().partition("\n")[0], exc_info=args.trace)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.operators.projection import conform_schema, literal_rows, union_all
-from shelfwright.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
+from shelfwright.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, LINKS
 
 # Quotes are escaped by doubling them. Each file's header is checked against the columns in use.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "PERMISSIVE"}
@@ -35,7 +35,9 @@ def csv_scan(
         rows = reader.csv(path)
         if schema is None:
             return rows
-        return conform_schema(rows, schema) if rows.columns else literal_rows(spark, [], schema)
+        if not rows.columns:
+            return literal_rows(spark, [], schema)
+        return _bind_by_name(rows, schema, path)
 
     return union_all(map(scan, [paths] if isinstance(paths, str) else paths))
 
@@ -44,7 +46,15 @@ def read_export(spark: SparkSession, path: str, file_format: str = "csv") -> Dat
     """An export's 16 text columns, from CSV files or from a table that they have been landed in."""
     if file_format == "csv":
         return csv_scan(spark, path)
-    return conform_schema(spark.read.format(file_format).load(path), EXPORT_SCHEMA)
+    return _bind_by_name(spark.read.format(file_format).load(path), EXPORT_SCHEMA, path)
+
+
+def _bind_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    # Without a required column no row is complete, and a load would empty the collection.
+    lacking = [name for name in schema.names if name not in (*rows.columns, *LINKS)]
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    return conform_schema(rows, schema)
 
 
 def watch_exports(

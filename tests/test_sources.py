@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfwright.schemas import EXPORT_COLUMNS, INDEX_SCHEMA, LISTING_SCHEMA, MESSAGE_SCHEMA, REVIEW
+from shelfwright.schemas import EXPORT_SCHEMA, INDEX_SCHEMA, LISTING_SCHEMA, MESSAGE_SCHEMA, REVIEW
 from shelfwright.scratch import scratch_scope, shared_root, stage
 from shelfwright.sources.exports import csv_scan, unpack_csv_lines
 from shelfwright.sources.locations import open_collection, open_index, open_topic
@@ -41,19 +41,19 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("rating,extra,product_id\n4.5,x,P1\n")
     (tmp_path / "b.csv").write_text("product_id,extra,rating\nP2,x,3\n")
     paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
-    both = csv_scan(spark, paths)
-    assert both.columns == list(EXPORT_COLUMNS)
-    found = rows_of(both, "product_id", "rating", "user_id")
-    assert found == [("P1", "4.5", None), ("P2", "3", None)]
+    schema = EXPORT_SCHEMA[:1].add(EXPORT_SCHEMA["rating"]).add(EXPORT_SCHEMA["img_link"])
+    assert rows_of(csv_scan(spark, paths, schema)) == [("P1", "4.5", None), ("P2", "3", None)]
     assert dict(csv_scan(spark, paths[0], schema=None).dtypes)["rating"] == "double"
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_scan(spark, str(tmp_path)).collect()
+        csv_scan(spark, str(tmp_path), schema).collect()
+    with pytest.raises(ValueError, match="lacks the columns product_name, category"):
+        csv_scan(spark, paths)
 
 
 def test_csv_fields_may_span_lines_on_request(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('product_id,about_product\nP1,"two\nlines"\n')
+    (tmp_path / "a.csv").write_text(f'{HEADER}\nP1,"two\nlines"\n')
     export = csv_scan(spark, str(tmp_path), multi_line=True)
-    assert rows_of(export, "about_product") == [("two\nlines",)]
+    assert rows_of(export, "product_name") == [("two\nlines",)]
 
 
 def test_offsets_rise_from_one_publication_to_the_next(spark, tmp_path):
