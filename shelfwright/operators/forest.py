@@ -27,7 +27,11 @@ class PriceForest:
     """Binary trees whose mean is a price: go left where the feature is at most the threshold."""
 
     def __init__(self, nodes: DataFrame):
-        self.nodes = conform_schema(nodes, FOREST_SCHEMA)
+        # A walk that has reached a leaf stays there, however deep the other branches go.
+        at_leaf = {"left_node": "node_id", "right_node": "node_id", "feature_no": "0"}
+        self.nodes = conform_schema(nodes, FOREST_SCHEMA).withColumns(
+            {name: F.expr(f"if(is_leaf, {value}, {name})") for name, value in at_leaf.items()}
+        )
 
     @cached_property
     def _first_nodes(self) -> pa.Table:
@@ -68,7 +72,7 @@ def _walk_in_tasks(nodes: pa.Table, max_depth: int | None) -> Callable[..., Colu
     column = {name: nodes[name].to_numpy() for name in nodes.column_names}
     branches = np.column_stack([column["right_node"], column["left_node"]])
     children = np.searchsorted(column["node_id"], branches)
-    feature = np.where(column["is_leaf"], 0, column["feature_no"]).astype(np.int64)
+    feature = column["feature_no"].astype(np.int64)
     threshold, price = column["threshold"], column["node_price"]
 
     trees = []

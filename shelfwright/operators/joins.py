@@ -5,19 +5,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import AtomicType, IntegerType, LongType
 
 from shelfwright.operators.projection import literal_rows
 from shelfwright.operators.sizing import fits_broadcast
 from shelfwright.schemas import record
 from shelfwright.scratch import stage
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = 250_000
+# A key with more rows than this is spread over several tasks, up to more than any cluster runs.
+ROWS_PER_SALT = 25_000
+MAX_SALTS = 65_536
 # At most this many keys are salted, the largest first. Adaptive execution splits the others.
 MAX_SALTED_KEYS = 10_000
 
 TILE = ("_left_tile", "_right_tile")
+TILE_SIZE = 2048
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -41,6 +43,16 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "le
     return joined
 
 
+def row_salt(rows: DataFrame, n_salts: Column | int) -> Column:
+    """A number below `n_salts` that scatters rows, yet is the same when a task is run again.
+
+    A random number would lose or repeat rows on such a rerun. The input partition is hashed along
+    with the row so that even identical rows come apart.
+    """
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return F.pmod(F.hash(F.spark_partition_id(), *plain), n_salts)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, salts: DataFrame, how: str
 ) -> DataFrame:
@@ -49,8 +61,7 @@ def _salted_join(
         return counted.select(*side.columns, salt.alias("_salt"))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    spread = salted(rows, F.spark_partition_id() % n_salts)
+    spread = salted(rows, F.when(n_salts > 1, row_salt(rows, n_salts)).otherwise(0))
     same_type = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
     copies = salted(same_type, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
@@ -62,7 +73,7 @@ def _salt_counts(rows: DataFrame, key: str) -> DataFrame | None:
     hot = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
     if not hot:
         return None
-    salts = [(key_hash, math.ceil(count / ROWS_PER_SALT)) for key_hash, count in hot]
+    salts = [(key_hash, min(math.ceil(n / ROWS_PER_SALT), MAX_SALTS)) for key_hash, n in hot]
     schema = record(_key_hash=LongType(), _n_salts=IntegerType())
     return literal_rows(rows.sparkSession, salts, schema)
 
@@ -98,10 +109,8 @@ def tile_groups(
     return cut(left, 0), cut(right, 1)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], size: int
-) -> DataFrame:
-    """An inner many-to-many join in which no task meets much more than `size` by `size` rows."""
-    left, right = tile_groups(left, right, key, ids, (size, size))
+def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
+    """An inner many-to-many join that meets the rows of a key in squares of about `TILE_SIZE`."""
+    left, right = tile_groups(left, right, key, ids, (TILE_SIZE, TILE_SIZE))
     # Size estimates ignore the repeated slices, so a broadcast must not be left to them.
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)

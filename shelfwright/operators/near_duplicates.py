@@ -23,8 +23,6 @@ from shelfwright.scratch import stage
 # A block with more profiles than this is crowded, and is divided at most this many times.
 BLOCK_SIZE = 256
 MAX_DIVISIONS = 2
-# The side of the square of rows that one task joins.
-TILE_SIZE = 2048
 SKETCH_SLOTS = 16
 # The size of the random groups in which a crowded block first looks for links.
 HUDDLE_SIZE = 8
@@ -66,8 +64,7 @@ class NearDuplicates:
         for end, other in (("a", "b"), ("b", "text_a")):
             copies = self._copies().toDF(end, f"text_{end}")
             if tiled:
-                ids = other, f"text_{end}"
-                pairs = tiled_join(stage(pairs, "links"), copies, end, ids, TILE_SIZE)
+                pairs = tiled_join(stage(pairs, "links"), copies, end, (other, f"text_{end}"))
             else:
                 pairs = pairs.join(copies, end)
         return pairs.where("a != b OR text_a < text_b").selectExpr(
@@ -104,7 +101,7 @@ class NearDuplicates:
         left = left.selectExpr("block", "id AS a", "reach AS reach_a", "sketch AS sketch_a")
         right = right.selectExpr("block", "id AS b", "reach AS reach_b", "sketch AS sketch_b")
         if tiled:
-            met = tiled_join(left, right, "block", ("a", "b"), TILE_SIZE)
+            met = tiled_join(left, right, "block", ("a", "b"))
         else:
             met = left.join(right.hint("merge"), "block")
         bound = " + ".join(f"sketch_a[{slot}] * sketch_b[{slot}]" for slot in range(SKETCH_SLOTS))

@@ -3,12 +3,13 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.cleaning import is_complete, missing_columns, parse_fields
 from shelfwright.operators.dedup import dedup_by_key, repeated_only
 from shelfwright.operators.encoding import encode_ids, fit_dictionaries, new_entries
+from shelfwright.operators.joins import row_salt
 from shelfwright.schemas import (
     DICTIONARY_SCHEMA,
     DOCUMENT_COLUMNS,
@@ -78,12 +79,12 @@ def rejected_rows(export: DataFrame) -> DataFrame:
         {"reason": F.lit("incomplete"), "bad_columns": missing_columns()}
     )
 
-    def is_first(*group):
+    def is_first(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*EXPORT_COLUMNS)) == 1
 
     # A review's copies are ranked within salted groups, and only the groups' winners meet.
     copies = repeated_only(rows, "review_id").where(is_complete())
-    heats = copies.withColumn("_salt", F.spark_partition_id() % DUPLICATE_SALTS)
+    heats = copies.withColumn("_salt", row_salt(copies, DUPLICATE_SALTS))
     final = heats.withColumn("_salt", F.when(~is_first("review_id", "_salt"), F.col("_salt")))
     ranked = final.withColumn("_survives", F.isnull("_salt") & is_first("review_id", "_salt"))
     duplicates = ranked.where(~F.col("_survives")).select(

@@ -15,10 +15,10 @@ from shelfwright.operators.hashed_vectors import (
     hashing_tf,
     term_counts,
 )
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, tiled_join
 from shelfwright.operators.neighbours import approximate_neighbours, exact_neighbours
 from shelfwright.operators.ordering import number_rows, rank_top_k
-from shelfwright.operators.sizing import spread
+from shelfwright.operators.sizing import fits_broadcast, spread
 from shelfwright.operators.word_index import WordIndex, unit_weights
 from shelfwright.schemas import DESCRIPTION, PRODUCT, REVIEW
 from shelfwright.scratch import stage
@@ -51,7 +51,7 @@ def similar_documents(
     k: int = PAGE_SIZE,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """The `k` documents closest to the anchor, its own included. No document is shuffled."""
+    """The `k` documents closest to the anchor, its own included."""
     scored = cosine_to_anchor(listings, anchor_id, n_buckets)
     ranked = rank_top_k(scored, most_similar_first(PRODUCT, REVIEW), k)
     return ranked.select("position", *scored.columns)
@@ -115,26 +115,31 @@ def search_phrases(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE)
     """For each request, the `k` products whose descriptions best match its phrase."""
     index = WordIndex.of_products(listings)
     phrases = index.weigh_texts(requests.select("request_id", "phrase"), "phrase")
-    wanted = unit_weights(phrases, "request_id").selectExpr(
-        "request_id", "word", "weight AS wanted"
-    )
-    shared = unit_weights(index.weights(), PRODUCT).join(stage(wanted, "phrases"), "word")
-    return _best_matches(shared, k)
+    return _best_matches(_shared_words(index.weights(), phrases), k)
 
 
 def cheaper_alternatives(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """For each request, the `k` products closest to its anchor among those that cost less."""
     weights = WordIndex.of_products(listings, "discounted_price").weights()
     priced = weights.where(F.col("discounted_price") > 0)
-    anchors = priced.join(requests.select("request_id", PRODUCT), PRODUCT)
-    wanted = unit_weights(anchors, "request_id").selectExpr(
-        "request_id", "word", "weight AS wanted", "discounted_price AS anchor_price"
+    anchors = priced.join(requests.select("request_id", PRODUCT), PRODUCT).selectExpr(
+        "request_id", "word", "weight", "discounted_price AS anchor_price"
     )
-    shared = unit_weights(priced, PRODUCT).join(stage(wanted, "anchors"), "word")
-    cheaper = shared.where(F.col("discounted_price") < F.col("anchor_price"))
+    cheaper = _shared_words(priced, anchors).where("discounted_price < anchor_price")
     return _best_matches(cheaper, k, "discounted_price", "anchor_price")
 
 
+def _shared_words(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each word that a product and a request share, with its unit `weight` and `wanted` weight."""
+    offered = unit_weights(products, PRODUCT)
+    wanted = unit_weights(requests, "request_id").withColumnRenamed("weight", "wanted")
+    wanted = stage(wanted.drop("n_products"), "requested-words")
+    if fits_broadcast(wanted):
+        return offered.join(wanted, "word")
+    offered = stage(offered, "offered-words")
+    return tiled_join(offered, wanted, "word", (PRODUCT, "request_id"))
+
+
 def _best_matches(shared_words: DataFrame, k: int, *carried: str) -> DataFrame:
     similarity = F.sum(F.col("weight") * F.col("wanted")).alias("similarity")
     matches = shared_words.groupBy(PRODUCT, "request_id", *carried).agg(similarity)

@@ -135,18 +135,16 @@ def from_mllib(
     folder = scratch_folder(spark, "forest")
     model.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    is_leaf = F.col("leftChild") < 0
 
     def node_id(in_tree: str) -> Column:
-        own_or_child = F.when(is_leaf, F.col("id")).otherwise(F.col(in_tree))
-        return F.shiftleft(F.col("treeID").cast("long"), 32) + own_or_child
+        return F.shiftleft(F.col("treeID").cast("long"), 32) + F.col(in_tree)
 
     table = nodes.select(
         node_id("id").alias("node_id"),
         F.col("treeID").alias("tree_no"),
         (F.col("id") == 0).alias("is_root"),
-        is_leaf.alias("is_leaf"),
-        F.greatest("split.featureIndex", F.lit(0)).alias("feature_no"),
+        (F.col("leftChild") < 0).alias("is_leaf"),
+        F.col("split.featureIndex").alias("feature_no"),
         F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         node_id("leftChild").alias("left_node"),
         node_id("rightChild").alias("right_node"),

@@ -46,6 +46,7 @@ def as_if_large(with_settings, monkeypatch):
         }
     )
     monkeypatch.setattr("shelfwright.operators.joins.ROWS_PER_SALT", 3)
+    monkeypatch.setattr("shelfwright.operators.joins.TILE_SIZE", 3)
 
 
 @pytest.fixture(scope="session")

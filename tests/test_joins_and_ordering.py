@@ -46,9 +46,10 @@ def test_a_small_table_is_broadcast_unsalted(skewed, names):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
-def test_a_tiled_join_is_a_join(skewed):
+def test_a_tiled_join_is_a_join(skewed, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.joins.TILE_SIZE", 7)
     other = skewed.toDF("other_id", "key", "other_value").where("other_id < 40 OR key > 10")
-    tiled = tiled_join(skewed, other, "key", ("id", "other_id"), size=7)
+    tiled = tiled_join(skewed, other, "key", ("id", "other_id"))
     assert rows_of(tiled) == rows_of(skewed.join(other, "key"))
 
 

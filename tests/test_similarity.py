@@ -137,7 +137,7 @@ def crowded_descriptions() -> list[str]:
 )
 def test_crowded_blocks_lose_no_near_duplicate(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr("shelfwright.operators.near_duplicates.BLOCK_SIZE", 6)
-    monkeypatch.setattr("shelfwright.operators.near_duplicates.TILE_SIZE", 16)
+    monkeypatch.setattr("shelfwright.operators.joins.TILE_SIZE", 16)
     listings = [listing(n, n, text) for n, text in enumerate(crowded_descriptions())]
     folder = write_tables(tmp_path, {"stored_listings": listings})
     assert_same_table(query(spark, folder).toArrow(), run_sql(sql_of(query), folder))
