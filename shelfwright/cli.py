@@ -67,7 +67,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
         _models(spark, args),
         open_index(spark, args.index),
         args.checkpoint,
-        Table(spark, args.rejects, REJECT_SCHEMA) if args.rejects else None,
+        Table(spark, args.rejects or f"{args.checkpoint}/rejects", REJECT_SCHEMA),
         args.starting,
     )
     _run_stream(consumer, args.every)
@@ -234,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge, *loading)
     command(publish, "collection", "topic")
     options = command(consume, *consuming)
-    options.add_argument("--rejects", help="a table for the invalid messages")
+    options.add_argument("--rejects", help="where invalid messages go (CHECKPOINT/rejects)")
     options.add_argument("--starting", choices=("earliest", "latest"), default="earliest")
     options.add_argument("--every", help=keep_running)
     options = command(watch, "target", "checkpoint")

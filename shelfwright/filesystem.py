@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-class Location:
+class FilePath:
     """A file or folder at a path or URI that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -14,8 +14,8 @@ class Location:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> FilePath:
+        return FilePath(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)
@@ -34,7 +34,7 @@ class Location:
         if not self._system.mkdirs(self._handle):
             raise OSError(f"could not create {self.path}")
 
-    def rename(self, target: Location) -> None:
+    def rename(self, target: FilePath) -> None:
         # Hadoop would move a folder into an existing target instead of failing.
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")

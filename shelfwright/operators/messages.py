@@ -32,14 +32,19 @@ _NOT_A_STRING = r'\A(?:[{\[]|(?:true|false|"?-?Infinity"?|-?[0-9][-+.0-9eE]*)\z)
 
 
 def json_encode(rows: DataFrame, key: str = REVIEW) -> DataFrame:
-    """`msg_key` and `msg_value` for each row. Null fields are left out of the payload."""
-    text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "true"})
+    """`msg_key` and `msg_value` for each row. Null fields are left out of the payload.
+
+    JSON has no NaN or infinity, and Spark would write them as strings that no consumer accepts.
+    NaN is left out like null, and an infinity becomes a number that is too large for any float.
+    """
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (FloatType, DoubleType))]
+    fields = (F.expr(f"nanvl(`{n}`, NULL) AS `{n}`") if n in floats else n for n in rows.columns)
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     if floats:
-        # Spark writes an infinity as a string. A number beyond any float reads back as one.
         is_infinite = reduce(or_, (F.abs(name) == float("inf") for name in floats))
-        quoted = f'("(?:{"|".join(floats)})":)"(-?)Infinity"'
-        text = F.when(is_infinite, F.regexp_replace(text, quoted, r"$1$2\1e999")).otherwise(text)
+        quoted = f'(?<name>"(?:{"|".join(floats)})":)"(?<sign>-?)Infinity"'
+        as_numbers = F.regexp_replace(text, quoted, "${name}${sign}1e999")
+        text = F.when(is_infinite, as_numbers).otherwise(text)
     return rows.select(
         F.col(key).cast("string").cast("binary").alias("msg_key"),
         text.cast("binary").alias("msg_value"),

@@ -18,8 +18,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly work per row, share out by a unique `key` what a few files hold.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly work per row, share out what a few files hold, by `keys` or whole rows.
 
     A Parquet row group cannot be split, so a mid-sized table in one file would occupy one core.
     Large tables and streams are returned as they are.
@@ -29,5 +29,5 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_mid_sized = MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * MAX_SPREAD_BYTES_PER_CORE
     if is_mid_sized and 0 < len(rows.inputFiles()) <= cores // 2:
-        return rows.repartition(cores, key)
+        return rows.repartition(cores, *(keys or rows.columns))
     return rows

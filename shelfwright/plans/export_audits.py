@@ -10,6 +10,7 @@ from shelfwright.operators.cleaning import clean_export
 from shelfwright.operators.dedup import repeated_only
 from shelfwright.operators.encoding import ENTRY, decode_ids, fit_dictionaries, id_values
 from shelfwright.operators.projection import literal_rows
+from shelfwright.operators.sizing import spread
 from shelfwright.schemas import NUMBERS, RAW_IDS, REQUIRED_COLUMNS, REVIEW, record
 
 # A figure that parsing cannot misread: an optional rupee sign, digits in Western or Indian
@@ -24,7 +25,7 @@ SKETCH_PRECISION = 15
 
 def column_profile(export: DataFrame) -> DataFrame:
     """Per text column: nulls, empties, distinct values, longest value and the type that fits."""
-    cells = export.unpivot([], export.columns, "column_name", "value")
+    cells = spread(export).unpivot([], export.columns, "column_name", "value")
     value = F.col("value")
     shape = F.when(value.rlike(INTEGER), "integer").when(value.rlike(DECIMAL), "decimal")
     values = cells.groupBy(
@@ -74,7 +75,7 @@ def number_outcomes(export: DataFrame) -> DataFrame:
         )
         return F.struct(outcome.alias("outcome"), value.alias("value")).alias(name)
 
-    figures = export.select(*map(classified, NUMBERS))
+    figures = spread(export.select(*NUMBERS)).select(*map(classified, NUMBERS))
     cells = figures.unpivot([], figures.columns, "column_name", "cell")
     return cells.groupBy("column_name", "cell.outcome").agg(
         F.count("*").alias("n_values"),

@@ -80,10 +80,15 @@ def similar_distinct_products(
     return ranked.select("position", PRODUCT, "similarity")
 
 
-def document_vectors(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Each document's sparse vectors `counts`, `tfidf` and `unit`."""
-    counted = term_counts(_documents(listings), n_buckets).select(REVIEW, PRODUCT, "counts")
-    return BucketIdf.fit(counted, n_buckets).weigh(counted)
+def document_weights(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> BucketIdf:
+    """The bucket weights of a collection, in which every review is a document."""
+    return BucketIdf.fit(term_counts(_documents(listings), n_buckets), n_buckets)
+
+
+def document_vectors(listings: DataFrame, idf: BucketIdf | None = None) -> DataFrame:
+    """Each document's sparse vectors `counts`, `tfidf` and `unit`, under given or own weights."""
+    idf = idf or document_weights(listings)
+    return idf.weigh(term_counts(_documents(listings), idf.n_buckets)).drop(DESCRIPTION)
 
 
 def product_vectors(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:

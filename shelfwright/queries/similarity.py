@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.hashed_vectors import BucketIdf, term_counts, vector_entries
+from shelfwright.operators.hashed_vectors import vector_entries
 from shelfwright.plans import similarity
 from shelfwright.plans.similarity import DEFAULT_ANCHOR, PAGE_SIZE, WIDE_BUCKETS
 from shelfwright.queries.workspace import Workspace
@@ -64,7 +64,7 @@ def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each hash bucket's inverse document frequency."""
     space = Workspace(spark, data_dir)
-    return space.store("idf", BucketIdf.fit(term_counts(space.listings)).as_table(spark))
+    return space.store("idf", similarity.document_weights(space.listings).as_table(spark))
 
 
 def description_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

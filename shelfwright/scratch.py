@@ -8,9 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.filesystem import Location
+from shelfwright.filesystem import FilePath
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[FilePath] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     path = f"{shared_root(spark).rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
-        made.append(Location(spark, path))
+        made.append(FilePath(spark, path))
     return path
 
 
@@ -47,7 +47,7 @@ def scratch_scope() -> Iterator[None]:
     For work whose results are written elsewhere by then. Outside a scope scratch folders stay,
     since the DataFrames that a job returns may still read them.
     """
-    made: list[Location] = []
+    made: list[FilePath] = []
     token = _made_in_scope.set(made)
     try:
         yield

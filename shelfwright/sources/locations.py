@@ -34,8 +34,9 @@ def open_index(
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic in a folder or at `kafka://host:port/topic?option=value`."""
+    """The topic at `folder?option=value` or at `kafka://host:port/topic?option=value`."""
     url = urlsplit(location)
+    options = dict(parse_qsl(url.query))
     if url.scheme == "kafka":
-        return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
-    return FileTopic(spark, location)
+        return KafkaTopic(spark, url.netloc, url.path.strip("/"), options)
+    return FileTopic(spark, location.partition("?")[0], options)

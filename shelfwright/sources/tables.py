@@ -7,7 +7,7 @@ write goes to a new folder, which counts only once Spark has marked it successfu
     0000000005-0000000005-<label>-03b1d6c2/        the rows that version 5 added
 
 A write may carry a label, such as a stream's batch id, and is skipped if that label has been
-written before. A table takes one writer at a time.
+written before. A table takes one writer at a time; a write that another has overtaken fails.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.filesystem import Location
+from shelfwright.filesystem import FilePath
 from shelfwright.operators.dedup import latest_values
 from shelfwright.operators.projection import conform_schema, literal_rows, union_all
 from shelfwright.operators.sizing import fits_broadcast
@@ -35,6 +35,10 @@ MAX_LIVE_FOLDERS = 16
 _FOLDER = re.compile(r"(\d{10})-(\d{10})-([\w.-]*)-[0-9a-f]{8}")
 
 
+class ConcurrentWrite(OSError):
+    """A write was withdrawn, since the table had changed while it was under way."""
+
+
 class DocumentStore(Protocol):
     """What the jobs need of a collection or an index, whether in files or in a service."""
 
@@ -65,7 +69,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.schema = schema
-        self._root = Location(spark, path)
+        self._root = FilePath(spark, path)
         self._made: list[_Folder] = []
 
     def exists(self) -> bool:
@@ -163,6 +167,9 @@ class Table:
             rows = conform_schema(rows, self.schema)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._root.path}/{name}", partitionBy=list(partition_by) or None)
+        if any(f.last >= last and f.name != name and self._succeeded(f) for f in self._folders()):
+            (self._root / name).remove()
+            raise ConcurrentWrite(f"another job wrote to {self._root.path} in the meantime")
         if first < last:
             self._remove_own_folders(except_for=[*live, *self._last_labelled()])
         self._made.append(_Folder(last, first, label, name))

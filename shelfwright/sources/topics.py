@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelfwright.filesystem import Location
+from shelfwright.filesystem import FilePath
 from shelfwright.operators.projection import conform_schema
 from shelfwright.operators.sizing import spread
 from shelfwright.schemas import MESSAGE_SCHEMA, record
@@ -37,11 +37,16 @@ class FileTopic:
 
     A segment is renamed into place when it is complete, so a stream sees all of it or nothing and
     each batch continues the offsets of the one before. This needs atomic renames, as on HDFS.
+
+    `options` go to Spark's file source. A limit such as `maxBytesPerTrigger` cuts segments into
+    batches in no particular order. That keeps the order of each key's messages where a segment has
+    one message per key, as a published collection has, but not the order across keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self._root = Location(spark, path)
+        self._options = options or {}
+        self._root = FilePath(spark, path)
         self._root.make_folder()
 
     def publish(self, messages: DataFrame) -> None:
@@ -59,10 +64,11 @@ class FileTopic:
     def subscribe(self, checkpoint: str, starting: Starting = "latest") -> DataFrame:
         if starting not in ("earliest", "latest"):
             raise ValueError(f"start at 'earliest' or 'latest', not {starting!r}")
-        pinned = Location(self.spark, checkpoint) / "first-segment"
+        pinned = FilePath(self.spark, checkpoint) / "first-segment"
         if not pinned.names():
             (pinned / str(self._next_segment() if starting == "latest" else 0)).make_folder()
-        stream = self.spark.readStream.schema(_SEGMENTED).parquet(self._root.path)
+        reader = self.spark.readStream.schema(_SEGMENTED).options(**self._options)
+        stream = reader.parquet(self._root.path)
         return stream.where(F.col("segment") >= int(pinned.names()[0])).drop("segment")
 
     def _append(self, messages: DataFrame) -> None:

@@ -51,9 +51,10 @@ def price_consumer(
         index.upsert(scored, sequence="msg_offset", label=label)
 
     def upsert_or_reject(decoded: DataFrame, label: str) -> None:
-        with cached(decoded):
-            rejects.append(rejected(decoded), label)
-            upsert(decoded, label)
+        bytes_if_invalid = F.when(F.isnotnull("reason"), F.col("msg_value"))
+        with cached(decoded.withColumn("msg_value", bytes_if_invalid)) as decoded_once:
+            rejects.append(rejected(decoded_once), label)
+            upsert(decoded_once, label)
 
     stream = json_decode(topic.subscribe(checkpoint, starting))
     return StreamJob(stream, checkpoint, upsert if rejects is None else upsert_or_reject)

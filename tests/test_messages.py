@@ -132,6 +132,11 @@ def test_listings_survive_the_round_trip(spark):
     assert rows_of(accepted(json_decode(json_encode(sent)))) == rows_of(sent)
 
 
+def test_nan_is_sent_as_absent(spark):
+    sent = frame(spark, [{REVIEW: 1, "rating": math.nan, "actual_price": 4.2}], LISTING_SCHEMA)
+    assert json.loads(json_encode(sent).first().msg_value) == {REVIEW: 1, "actual_price": 4.2}
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_each_stored_document_is_published_once(spark, request, tables):
     folder = request.getfixturevalue(tables)

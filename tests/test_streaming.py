@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfwright.operators.messages import REJECT_SCHEMA, payload_size
+from shelfwright.operators.messages import REJECT_SCHEMA, json_encode, payload_size
 from shelfwright.plans.messaging import publish_collection
 from shelfwright.plans.refresh import full_refresh
 from shelfwright.queries import indexing_sql, messaging_sql
 from shelfwright.queries.workspace import Workspace
-from shelfwright.schemas import DICTIONARY_SCHEMA, MESSAGE_SCHEMA
+from shelfwright.schemas import DICTIONARY_SCHEMA, MESSAGE_SCHEMA, USER
 from shelfwright.sources.exports import watch_exports
+from shelfwright.sources.locations import open_topic
 from shelfwright.sources.tables import KeyedTable
 from shelfwright.streaming import intake, monitors
 from shelfwright.streaming.consumer import price_consumer
@@ -127,6 +128,15 @@ def test_publishing_twice_changes_nothing(space, assert_result):
     assert_result(index, messaging_sql.PRICE_STREAM_SQL)
 
 
+def test_a_later_publication_wins_even_in_small_batches(spark, space, assert_result):
+    index, topic = space.new_index(), open_topic(spark, space.path("topic?maxFilesPerTrigger=2"))
+    for listings in (space.listings.withColumn(USER, F.lit(-1)), space.listings):
+        topic.publish(json_encode(listings.repartition(3)))
+    price_consumer(topic, space.models, index, space.checkpoint).drain()
+    assert index.version() == 2
+    assert_result(index, messaging_sql.PRICE_STREAM_SQL)
+
+
 def test_a_refresh_discards_what_a_stopped_one_left_unread(space, assert_result):
     collection, index = space.new_collection(), space.new_index(space.index_documents)
     dictionaries = space.new_table("ids", DICTIONARY_SCHEMA)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -11,7 +12,7 @@ from shelfwright.queries import loading, steps
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import PRODUCT, REVIEW, record
 from shelfwright.sources.shards import ShardedTable
-from shelfwright.sources.tables import KeyedTable, Table
+from shelfwright.sources.tables import ConcurrentWrite, KeyedTable, Table
 from tests.samples import table
 from tests.support import plan_of, rows_of
 
@@ -58,6 +59,21 @@ def test_a_failed_write_changes_nothing(keyed, rows):
     assert rows_of(keyed.read()) == [(1, "a", "b"), (2, "c", "d")]
 
 
+def test_an_overtaken_write_is_withdrawn(spark, tmp_path, keyed, rows, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_after_a_rival(writer, *arguments, **options):
+        monkeypatch.undo()
+        KeyedTable(spark, str(tmp_path), SCHEMA, "key").upsert(rows((1, "rival", None)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_rival)
+    with pytest.raises(ConcurrentWrite):
+        keyed.upsert(rows((2, "late", None)), label="late")
+    assert rows_of(keyed.read()) == [(1, "rival", None)]
+    assert not keyed.has_label("late")
+
+
 def test_a_folder_without_its_marker_is_ignored(spark, tmp_path, keyed, rows):
     keyed.replace(rows((1, "a", "b")))
     keyed.replace(rows((2, "c", "d")), "stopped")
