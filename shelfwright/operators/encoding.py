@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators.joins import lookup_each
 from shelfwright.operators.ordering import number_rows
 from shelfwright.schemas import DICTIONARY_SCHEMA, RAW_IDS, indexed
+from shelfwright.scratch import stage
 
 ENTRY = ["id_column", "raw_id"]
 
@@ -21,6 +22,12 @@ def id_values(rows: DataFrame, columns: Sequence[str] = RAW_IDS) -> DataFrame:
     return rows.unpivot([], list(columns), *ENTRY).where(F.isnotnull("raw_id"))
 
 
+def index_values(encoded: DataFrame, columns: Sequence[str] = RAW_IDS) -> DataFrame:
+    """One (`id_column`, `id_index`) row for every non-null index in encoded rows."""
+    indexes = encoded.select(*(F.col(indexed(name)).alias(name) for name in columns))
+    return id_values(indexes, columns).toDF("id_column", "id_index")
+
+
 def _id_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return id_values(rows, columns).groupBy(*ENTRY).agg(F.count("*").alias("n_rows"))
 
@@ -46,8 +53,7 @@ def new_entries(
     """
     taken = dictionaries.select("id_column", "id_index")
     if in_use is not None:
-        used = in_use.select(*(F.col(indexed(name)).alias(name) for name in columns))
-        taken = taken.union(id_values(used, columns))
+        taken = taken.union(index_values(in_use, columns))
     last = taken.agg(
         *(F.max(F.when(F.col("id_column") == name, F.col("id_index"))) for name in columns)
     ).first()
@@ -87,3 +93,19 @@ def decode_ids(
 ) -> DataFrame:
     """Add the raw id behind each index, null where the dictionary has none."""
     return lookup_each(rows, {indexed(name): _dictionary(dictionaries, name) for name in columns})
+
+
+def translate_ids(
+    rows: DataFrame, old: DataFrame, new: DataFrame, columns: Sequence[str] = RAW_IDS
+) -> DataFrame:
+    """Replace `old` indexes by `new` ones, or by null where either dictionary lacks the id."""
+    moves = old.select(*ENTRY, "id_index").join(new.selectExpr(*ENTRY, "id_index AS target"), ENTRY)
+    moves = stage(moves.drop("raw_id"), "id-moves")
+
+    def moves_of(name: str) -> DataFrame:
+        own = moves.where(F.col("id_column") == name).select("id_index", "target")
+        return own.toDF(indexed(name), f"_new_{name}")
+
+    moved = lookup_each(rows, {indexed(name): moves_of(name) for name in columns})
+    renumbered = moved.withColumns({indexed(name): F.col(f"_new_{name}") for name in columns})
+    return renumbered.select(*rows.columns)

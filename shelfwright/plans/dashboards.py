@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfwright.functions.compare import rounded
 from shelfwright.functions.parsing import CATEGORY_SEPARATOR, department
 from shelfwright.operators.dedup import product_rows
+from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordering import rank_top_k, running_totals
 from shelfwright.schemas import PRODUCT, REVIEW, USER
+from shelfwright.scratch import stage
 
 PRICES = ("discounted_price", "optimized_price")
 
@@ -50,6 +52,15 @@ def product_summary(documents: DataFrame) -> DataFrame:
     return summary.select(*before, "median_price", max_price, avg_price)
 
 
+def price_outliers(documents: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The reviews whose price is over `factor` times above or below their product's median."""
+    priced = documents.select(REVIEW, PRODUCT, "discounted_price")
+    compared = lookup(priced, stage(_median_prices(priced), "medians"), PRODUCT, "inner")
+    price, median = F.col("discounted_price").cast("double"), F.col("median_price")
+    outliers = compared.where((price > factor * median) | (factor * price < median))
+    return outliers.select(*priced.columns, "median_price")
+
+
 def _median_prices(reviews: DataFrame) -> DataFrame:
     """The exact median per product. Spark's `median` would hold a product's prices in one task."""
     priced = reviews.selectExpr(PRODUCT, "double(discounted_price) AS price").dropna()

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.compare import names_where
+from shelfwright.operators.encoding import index_values, translate_ids
 from shelfwright.operators.forest import PriceForest
+from shelfwright.operators.projection import union_all
 from shelfwright.schemas import DOCUMENT_COLUMNS, REVIEW
 from shelfwright.sources.tables import DocumentStore
 
@@ -51,6 +53,29 @@ def rescore(index: DocumentStore, forest: PriceForest) -> None:
     index.upsert(forest.score(index.read()).select(REVIEW, "optimized_price"))
 
 
+def renumber(index: DocumentStore, old: DataFrame, new: DataFrame) -> None:
+    """Move the index from the `old` dictionaries to the `new` ones that a full load has fitted.
+
+    Unlike a purge, this keeps documents searchable until the consumer has caught up. Reviews that
+    the load no longer has are dropped. It must be run only once for each load.
+    """
+    index.replace(translate_ids(index.read(), old, new).where(F.isnotnull(REVIEW)))
+
+
+def dictionary_coverage(dictionaries: DataFrame, *encoded: DataFrame) -> DataFrame:
+    """Per id column, its entries, those that no encoded table uses, and used indexes it lacks."""
+    used = union_all(map(index_values, encoded)).withColumn("is_entry", F.lit(False))
+    entries = dictionaries.select("id_column", "id_index", F.lit(True).alias("is_entry"))
+    indexes = used.union(entries).groupBy("id_column", "id_index").agg(
+        F.bool_or("is_entry").alias("is_known"), F.bool_and("is_entry").alias("is_unused")
+    )
+    return indexes.groupBy("id_column").agg(
+        F.count_if("is_known").alias("n_entries"),
+        F.count_if("is_unused").alias("n_unused"),
+        F.count_if(~F.col("is_known")).alias("n_unknown"),
+    )
+
+
 def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The documents of `after`, each with its `action`: inserted, updated or unchanged."""
     old = before.select(REVIEW, F.struct(*after.columns).alias("_old"))

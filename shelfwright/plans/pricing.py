@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfwright.functions.compare import names_where
 from shelfwright.functions.parsing import department
 from shelfwright.operators.dedup import product_rows
 from shelfwright.operators.forest import PriceForest, price_features
@@ -42,6 +43,21 @@ def sweep_discounts(
     return scored.select(PRODUCT, "trial_discount", "optimized_price")
 
 
+def absence_impact(listings: DataFrame, forest: PriceForest) -> DataFrame:
+    """Per model input, how far prices move when a message leaves it out and it counts as 0."""
+    priced = forest.predict(listings.select(*forest.features), "whole")
+    present = names_where({name: F.isnotnull(name) for name in forest.features})
+    trials = priced.withColumn("feature", F.explode(present)).withColumns(
+        {name: F.when(F.col("feature") != name, F.col(name)) for name in forest.features}
+    )
+    shift = F.col("partial") - F.col("whole")
+    return forest.predict(trials, "partial").groupBy("feature").agg(
+        F.count("*").alias("n_reviews"),
+        F.avg(shift).alias("avg_shift"),
+        F.avg(F.abs(shift)).alias("avg_absolute_shift"),
+    )
+
+
 def feature_drift(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per model input, its absences on each side and their exact Kolmogorov-Smirnov distance."""
 

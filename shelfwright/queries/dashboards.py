@@ -34,3 +34,8 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of asked and optimized prices in each department."""
     return dashboards.price_percentiles(Workspace(spark, data_dir).index_documents)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews priced far from their product's median, most likely from a misread figure."""
+    return dashboards.price_outliers(Workspace(spark, data_dir).index_documents)

@@ -48,3 +48,9 @@ SELECT user_id_indexed, count(*) AS n_reviews, count(DISTINCT product_id_indexed
        avg(rating) AS avg_rating,
        first(department ORDER BY n_in_department DESC, department) AS top_department
 FROM reviews GROUP BY user_id_indexed"""
+
+PRICE_OUTLIERS_SQL = """
+SELECT review_id_indexed, product_id_indexed, discounted_price,
+       median(discounted_price::DOUBLE) OVER (PARTITION BY product_id_indexed) AS median_price
+FROM search_index WHERE product_id_indexed IS NOT NULL
+QUALIFY discounted_price > 3 * median_price OR 3 * discounted_price::DOUBLE < median_price"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.encoding import decode_ids
+from shelfwright.operators.cleaning import clean_export
+from shelfwright.operators.encoding import decode_ids, fit_dictionaries
 from shelfwright.operators.projection import union_all
 from shelfwright.plans import index_upkeep, refresh
 from shelfwright.queries.workspace import Workspace
@@ -102,6 +103,21 @@ def rescore_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select(REVIEW, "previous_price", "optimized_price")
 
 
+def renumber_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index under the ids that a full load of the export gives, instead of purged."""
+    space = Workspace(spark, data_dir)
+    index = space.new_index(space.index_documents)
+    index_upkeep.renumber(index, space.dictionaries, fit_dictionaries(clean_export(space.export)))
+    return index.read()
+
+
+def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dictionary entries are out of use, and how many ids in use cannot be decoded."""
+    space = Workspace(spark, data_dir)
+    encoded = space.listings, space.index_documents
+    return index_upkeep.dictionary_coverage(space.dictionaries, *encoded)
+
+
 def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the index's prices as a table under the shop's own ids."""
     space = Workspace(spark, data_dir)

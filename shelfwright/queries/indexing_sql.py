@@ -9,7 +9,7 @@ from shelfwright.queries.common_sql import (
     names_where,
     scored,
 )
-from shelfwright.schemas import DOCUMENT_COLUMNS, LISTING_COLUMNS
+from shelfwright.schemas import DOCUMENT_COLUMNS, LISTING_COLUMNS, RAW_IDS
 
 FULL_REFRESH_SQL = f"""
 WITH RECURSIVE {cleaned()}, {id_counts("survivors")}, {encoded("survivors", "id_counts")},
@@ -69,3 +69,25 @@ SELECT review_id_indexed, product_id, user_id, review_id, optimized_price
 FROM search_index LEFT JOIN product_dictionary USING (product_id_indexed)
 LEFT JOIN user_dictionary USING (user_id_indexed)
 LEFT JOIN review_dictionary USING (review_id_indexed)"""
+
+RENUMBER_INDEX_SQL = f"""
+WITH {cleaned()}, {id_counts("survivors")},
+named AS (
+    SELECT * EXCLUDE ({each("@_indexed", RAW_IDS)})
+    FROM search_index LEFT JOIN product_dictionary USING (product_id_indexed)
+    LEFT JOIN user_dictionary USING (user_id_indexed)
+    LEFT JOIN review_dictionary USING (review_id_indexed)
+),
+{encoded("named", "id_counts")}
+SELECT {each("@", LISTING_COLUMNS)}, optimized_price
+FROM encoded WHERE review_id_indexed IS NOT NULL"""
+
+_COVERAGE_OF_COLUMN = """
+SELECT '@_id' AS id_column, count(entry) AS n_entries, count(*) - count(used) AS n_unused,
+       count(*) - count(entry) AS n_unknown
+FROM (SELECT @_id_indexed AS entry FROM @_dictionary)
+FULL JOIN (SELECT @_id_indexed AS used FROM stored_listings
+           UNION SELECT @_id_indexed FROM search_index) ON entry = used
+WHERE coalesce(entry, used) IS NOT NULL HAVING count(*) > 0"""
+
+DICTIONARY_COVERAGE_SQL = each(_COVERAGE_OF_COLUMN, ("product", "user", "review"), " UNION ALL ")

@@ -28,6 +28,12 @@ def discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.sweep_discounts(space.listings, space.models.load())
 
 
+def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a partial message distorts a review's price, for each input that it may lack."""
+    space = Workspace(spark, data_dir)
+    return pricing.absence_impact(space.listings, space.models.load())
+
+
 def price_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How differently the model's inputs are distributed on the topic and in the collection."""
     space = Workspace(spark, data_dir)

@@ -41,3 +41,16 @@ WITH {MESSAGES},
 n_stored AS (SELECT nullif(count(*), 0) FROM stored_listings),
 n_sent AS (SELECT nullif(count(*), 0) FROM valid)
 {each(_DRIFT_OF_FEATURE, PRICE_FEATURES, " UNION ALL ")}"""
+
+_WITHOUT_FEATURE = "SELECT * REPLACE (NULL AS @), '@' FROM stored_listings WHERE @ IS NOT NULL"
+
+MISSING_FEATURE_IMPACT_SQL = f"""
+WITH RECURSIVE trials AS (
+    SELECT *, NULL AS feature FROM stored_listings
+    UNION ALL {each(_WITHOUT_FEATURE, PRICE_FEATURES, " UNION ALL ")}
+),
+{scored("trials")}
+SELECT p.feature, count(*) AS n_reviews, avg(p.prediction - w.prediction) AS avg_shift,
+       avg(abs(p.prediction - w.prediction)) AS avg_absolute_shift
+FROM scored p JOIN scored w USING (review_id_indexed)
+WHERE p.feature IS NOT NULL AND w.feature IS NULL GROUP BY p.feature"""
