@@ -1 +1,5 @@
-"""DataFrame transformations that the jobs are composed of."""
+"""DataFrame transformations that the jobs are composed of.
+
+The few functions that run in Python workers are nested and use only NumPy and Arrow. They are then
+sent along with the job, so executors need not have this package installed.
+"""

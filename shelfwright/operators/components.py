@@ -68,6 +68,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
             a, b = numbers.reshape(2, -1)
             nodes = encoded.dictionary
             root = np.arange(len(nodes))
+            # Hang each edge's higher root below its lower one, then flatten the trees.
             while (a != b).any():
                 np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
                 while (root != root[root]).any():

@@ -62,7 +62,8 @@ def _salted_join(
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     spread = salted(rows, F.when(n_salts > 1, row_salt(rows, n_salts)).otherwise(0))
-    same_type = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    # Equal numbers of different widths have different hashes.
+    same_type = table.withColumn(key, F.col(key).try_cast(dict(rows.dtypes)[key]))
     copies = salted(same_type, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 

@@ -34,8 +34,8 @@ _LONGEST = -(2**63)
 
 def exact_neighbours(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each probe's true `k` best members. The work is probes times members, spread over tiles."""
-    in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (probes, members))
-    return _top(_best_in_cells(*in_one_cell, k), k)
+    probes = probes.withColumns({"cell": F.lit(0), "skip": F.array("id")})
+    return _top(_best_in_cells(probes, members.withColumn("cell", F.lit(0)), k), k)
 
 
 def approximate_neighbours(
@@ -67,8 +67,11 @@ def approximate_neighbours(
     skips = None if excluded is None else stage(_skips(excluded, filed), "exclusions")
 
     def search(visits: DataFrame) -> DataFrame:
-        visits = visits if skips is None else visits.join(skips, ["id", "cell"], "left")
-        return _best_in_cells(visits, filed, k)
+        skip = F.array("id")
+        if skips is not None:
+            visits = visits.join(skips, ["id", "cell"], "left")
+            skip = F.concat(skip, F.coalesce("skip", F.array()))
+        return _best_in_cells(visits.withColumn("skip", skip), filed, k)
 
     # What a probe finds in its first cell sets the bar for the others, which then return little.
     first = stage(_top(search(seekers.select("id", "vector", _home())), k), "first-cell")
@@ -147,7 +150,7 @@ def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
         probes.select(
             *common,
             optional("bar", F.lit(-math.inf)).alias("bar"),
-            F.concat(optional("skip", F.array()), F.array("id")).cast("array<long>").alias("skip"),
+            optional("skip", F.array()).cast("array<long>").alias("skip"),
         ),
         members.select(*common),
         "cell",
@@ -174,6 +177,7 @@ def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
             pc.list_flatten(side["vector"]).to_numpy().reshape(side.num_rows, -1)
             for side in (probes, members)
         )
+        # The places in the score matrix of the pairs to skip, in row order.
         skip = probes["skip"].combine_chunks()
         skipped = pc.index_in(pc.list_flatten(skip), members["id"])
         skip_row = pc.list_parent_indices(skip).filter(skipped.is_valid()).to_numpy()
@@ -189,6 +193,7 @@ def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
             chosen = scores > bars[start : start + step]
             too_many = np.count_nonzero(chosen, axis=1) > k
             if too_many.any():
+                # The whole part is the rounded score, and the fraction favours the lower id.
                 ranks = np.rint(scores[too_many] * 10.0**decimals) - tie_breaker
                 chosen[too_many] = ranks >= np.partition(ranks, -k, axis=1)[:, -k, None]
             row, column = np.divmod(np.flatnonzero(chosen), len(right))

@@ -10,6 +10,7 @@ from shelfwright.operators.cleaning import is_complete, missing_columns, parse_f
 from shelfwright.operators.dedup import dedup_by_key, repeated_only
 from shelfwright.operators.encoding import encode_ids, fit_dictionaries, new_entries
 from shelfwright.operators.joins import row_salt
+from shelfwright.operators.sizing import fits_broadcast
 from shelfwright.schemas import (
     DICTIONARY_SCHEMA,
     DOCUMENT_COLUMNS,
@@ -110,6 +111,9 @@ def _stage_reviews(export: DataFrame) -> tuple[DataFrame, LoadReport]:
 
 
 def _documents(reviews: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Reviews with encoded ids. The ids take the three lookups alone, so texts move only once."""
+    """The reviews with encoded ids."""
+    if fits_broadcast(dictionaries):
+        return encode_ids(reviews, dictionaries).select(*DOCUMENT_COLUMNS)
+    # The ids go through the three shuffles alone, so that the texts move only once.
     codes = encode_ids(reviews.select(*RAW_IDS), dictionaries)
-    return reviews.join(codes, "review_id").select(*DOCUMENT_COLUMNS)
+    return reviews.join(codes, "review_id", "left").select(*DOCUMENT_COLUMNS)

@@ -44,7 +44,7 @@ def assert_beats_the_mean(labels: list[float], priced: list) -> None:
 
 
 @pytest.mark.parametrize("is_shipped", [True, False])
-def test_a_feature_at_the_threshold_goes_left(spark, monkeypatch, is_shipped):
+def test_a_feature_at_the_threshold_goes_left(spark, as_if_large, monkeypatch, is_shipped):
     if not is_shipped:
         monkeypatch.setattr("shelfwright.operators.forest.MAX_SHIPPED_NODES", 3)
     shallow_trees = [node for node in forest_nodes() if node["tree_no"] < 3]

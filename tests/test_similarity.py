@@ -89,6 +89,13 @@ def test_an_index_of_several_levels_finds_most_neighbours(spark, monkeypatch):
     assert recall(found, vectors, 10) > 0.9
 
 
+@pytest.mark.parametrize("first_id", [0, 10, 20])
+def test_a_small_index_is_exact_even_for_its_leaders(spark, first_id):
+    rows = as_rows(spark, unit_vectors(10, 4), first_id)
+    found, exact = (search(rows, rows, 3) for search in (approximate_neighbours, exact_neighbours))
+    assert rows_of(found.drop("similarity")) == rows_of(exact.drop("similarity"))
+
+
 def test_long_members_are_found_from_any_direction(spark, monkeypatch):
     monkeypatch.setattr("shelfwright.operators.neighbours.CELL_SIZE", 20)
     probes, members = np.split(unit_vectors(2200, 16), [200])
