@@ -137,7 +137,7 @@ def _route(points: DataFrame) -> DataFrame:
 
 
 def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each probe row, only the `k` best members in each tile of its `cell`.
+    """For each probe row, the `k` best members in each tile of its `cell`, and few others.
 
     A probe may have a `bar` below which matches are of no use, and an array of members to `skip`.
     """
@@ -163,14 +163,28 @@ def _best_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
 def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
     """A function from one tile, in which the members are the rows without a bar, to its matches."""
-    decimals, step_size = SCORE_DECIMALS, SCORES_PER_STEP
+    tie, step_size = 10.0**-SCORE_DECIMALS, SCORES_PER_STEP
     schema = pa.schema({"probe": pa.int64(), "member": pa.int64(), "similarity": pa.float64()})
 
+    def choose(scores: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """A mask of at most `2 * k` scores per row that holds the `k` best above the row's bar."""
+        width = scores.shape[1]
+        if width >= 4 * k and np.isneginf(bars).any():
+            # The k-th highest peak of some stretches of a row cannot exceed its k-th best score.
+            peaks = np.maximum.reduceat(scores, np.arange(0, width, width // (4 * k)), axis=1)
+            bars = np.maximum(bars, np.partition(peaks, -k, axis=1)[:, -k])
+        chosen = scores > bars[:, None] - tie
+        too_many = np.count_nonzero(chosen, axis=1) > 2 * k
+        if too_many.any():
+            # The whole part is the rounded score, and the fraction favours the lower id.
+            ranks = np.rint(scores[too_many] / tie) - np.arange(width) / width
+            chosen[too_many] = ranks >= np.partition(ranks, -k, axis=1)[:, -k, None]
+        return chosen
+
     def search(tile: pa.Table) -> pa.Table:
         probes, members = tile.filter(tile["bar"].is_valid()), tile.filter(tile["bar"].is_null())
-        found = [schema.empty_table()]
         if not probes.num_rows or not members.num_rows:
-            return found[0]
+            return schema.empty_table()
         members = members.sort_by("id")
         probe_ids, member_ids = probes["id"].to_numpy(), members["id"].to_numpy()
         left, right = (
@@ -182,20 +196,13 @@ def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
         skipped = pc.index_in(pc.list_flatten(skip), members["id"])
         skip_row = pc.list_parent_indices(skip).filter(skipped.is_valid()).to_numpy()
         skip_column = skipped.drop_null().to_numpy()
-        bars = probes["bar"].to_numpy()[:, None] - 10.0**-decimals
-        tie_breaker = np.arange(len(right)) / len(right)
 
-        step = max(1, step_size // len(right))
+        found, bars, step = [], probes["bar"].to_numpy(), max(1, step_size // len(right))
         for start in range(0, len(left), step):
             scores = left[start : start + step] @ right.T
             here = slice(*np.searchsorted(skip_row, [start, start + step]))
             scores[skip_row[here] - start, skip_column[here]] = -np.inf
-            chosen = scores > bars[start : start + step]
-            too_many = np.count_nonzero(chosen, axis=1) > k
-            if too_many.any():
-                # The whole part is the rounded score, and the fraction favours the lower id.
-                ranks = np.rint(scores[too_many] * 10.0**decimals) - tie_breaker
-                chosen[too_many] = ranks >= np.partition(ranks, -k, axis=1)[:, -k, None]
+            chosen = choose(scores, bars[start : start + step])
             row, column = np.divmod(np.flatnonzero(chosen), len(right))
             matches = [probe_ids[start + row], member_ids[column], scores[row, column]]
             found.append(pa.table(matches, schema=schema))
