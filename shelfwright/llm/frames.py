@@ -1,6 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
+import os
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a public vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
+    return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
+
+
+def row_key() -> Column:
+    """A hash that tells documents apart even where their ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of `rows` has."""
     taken = {column.lower() for column in rows.columns}
@@ -34,6 +47,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

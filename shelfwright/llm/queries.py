@@ -8,8 +8,24 @@ can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.llm import contamination, language, secret_scan
-from shelfwright.llm.frames import in_fold, read_documents, read_table
+from shelfwright.llm import (
+    bpe,
+    contamination,
+    language,
+    lattice,
+    likelihood,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    toxicity,
+)
+from shelfwright.llm.frames import in_fold, read_documents, read_table, tokenizer_file
+
+# Public vocabulary files, looked for in `TOKENIZER_DIR`.
+BPE_FILE = "word_bpe_49k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+TOXICITY_THRESHOLD = 0.3
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +72,56 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word spans covered by passages of 50 words or more that several documents have.
+
+    Deduplication keeps the spans that are marked `is_first` and cuts out the others.
+    """
+    spans = repeats.repeated_spans(read_documents(spark, data_dir))
+    n_words = (F.col("end_word") - F.col("start_word")).alias("n_words")
+    return spans.select("doc_id", "start_word", "end_word", n_words, "is_first")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether to keep it."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    judged = quality.classify_quality(read_documents(spark, data_dir), trusted)
+    return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of those that are not `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its BPE tokens and the digests of their ids and decoded text."""
+    encoder = bpe.load_encoder(tokenizer_file(BPE_FILE))
+    return bpe.encode(read_documents(spark, data_dir), encoder, ["packed_ids", "decoded"]).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from the six sevenths that are not `held_out`."""
+    pieces, held_out = lattice.read_pieces(tokenizer_file(PIECES_FILE)), in_fold(2, 7)
+    scores = likelihood.score_documents(read_documents(spark, data_dir), pieces, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the least id that links of up to four bits lead to."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

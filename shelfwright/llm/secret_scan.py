@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.frames import bounded_sample
+from shelfwright.llm.frames import bounded_sample, let
 from shelfwright.llm.texts import whole_text
 
 # By kind: a pattern, the group that is the secret and ends the match, and its least length.
@@ -151,7 +151,7 @@ def find_secrets(
 
     by_pattern = [spans_of(regex, group, long_enough(n)) for regex, group, n in PATTERNS.values()]
     by_model = spans_of(f"{TOKEN_CHARACTER}{{{min_length},}}", 0, looks_random)
-    by_kind = _let(
+    by_kind = let(
         F.array(*by_pattern),
         lambda known: F.concat(known, F.array(F.array_except(by_model, F.flatten(known)))),
     )
@@ -190,10 +190,10 @@ def redact(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
         # An array is sliced in constant time, whereas a string is walked from its start.
         characters = F.split(whole_text(text), "")
         parts = F.struct(characters.alias("characters"), covered.alias("covered"))
-        rebuilt = _let(parts, lambda part: rebuild(part["characters"], spans, part["covered"]))
+        rebuilt = let(parts, lambda part: rebuild(part["characters"], spans, part["covered"]))
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
-    return _let(secrets, replace)
+    return let(secrets, replace)
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -212,7 +212,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
             ),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _pack(match: Column) -> Column:
@@ -239,18 +239,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         steps = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
         return F.aggregate(steps, numbers, double)
 
-    return _let(values, scan)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(values, scan)
 
 
 def _transitions(token: Column) -> Column:
     """Each character's state and the one before it, as `previous * N_STATES + next`."""
     characters = F.filter(F.split(token, ""), lambda character: character != "")
-    return _let(
+    return let(
         F.transform(characters, lambda character: F.position(character, F.lit(ALPHABET))),
         lambda states: F.transform(
             states, lambda state, n: F.coalesce(F.get(states, n - 1), F.lit(0)) * N_STATES + state

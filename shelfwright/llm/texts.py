@@ -18,6 +18,8 @@ from shelfwright.llm.arrays import offsets_of, owners_of, run_offsets
 
 # A kernel sees about this much text at once, plus one text, which bounds its working memory.
 SLICE_BYTES = 2**20
+# What a row counts for besides its text, so that the rows of a slice are bounded too.
+ROW_BYTES = 64
 # The size of the Arrow batches, unless the session names one. Spark's default suits narrow rows.
 BATCH_BYTES = 2**23
 
@@ -60,6 +62,10 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def hashes(self) -> np.ndarray:
+        """What Spark's `xxhash64` gives for each text, as unsigned numbers."""
+        return np.array([xxhash.xxh64_intdigest(text, HASH_SEED) for text in self], np.uint64)
+
     def ascii_lower(self) -> "Texts":
         return Texts(self.data.lower(), self.offsets)
 
@@ -110,8 +116,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         spellings, numbers = self.distinct()
-        hashes = [xxhash.xxh64_intdigest(word, HASH_SEED) for word in Texts.of(spellings)]
-        return np.array(hashes, np.uint64)[numbers]
+        return Texts.of(spellings).hashes()[numbers]
 
 
 class Shared:
@@ -178,7 +183,7 @@ def _prepare(fields: str) -> tuple[StructType, pa.Schema]:
 
 def _slices(columns, slice_bytes: int) -> Iterator[slice]:
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-    borders = run_offsets(offsets_of(sizes)[:-1] // slice_bytes).tolist()
+    borders = run_offsets(offsets_of(sizes + ROW_BYTES)[:-1] // slice_bytes).tolist()
     return map(slice, borders, borders[1:])
 
 
