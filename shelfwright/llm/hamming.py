@@ -127,8 +127,8 @@ def group_bits(correlation: np.ndarray, n_parts: int) -> list[list[int]]:
 def spanning_links(codes: DataFrame, max_distance: int) -> DataFrame:
     """Edges (`a`, `b`) that connect the distinct `code`s just as all pairs within the distance do.
 
-    Every candidate is verified, but each task returns a spanning forest of the links that it finds
-    rather than the pairs. `codes` is read several times and should be a stored table.
+    Every candidate is verified, but rather than the pairs a task returns an edge from each code to
+    the least that its links lead to. `codes` is read several times and should be a stored table.
     """
     if not 0 <= max_distance < N_BITS:
         raise ValueError(f"the distance must lie between 0 and {N_BITS - 1}")

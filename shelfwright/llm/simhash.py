@@ -67,10 +67,11 @@ def drop_near_duplicates(
     never_null = F.coalesce("doc_id", F.lit(0))
     firsts = roots.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     firsts = firsts.select(F.col("key").alias(key), never_null.alias(number))
-    kept = docs.withColumns({key: row_key(), number: never_null}).join(firsts, [key, number], "semi")
+    keyed = docs.withColumns({key: row_key(), number: never_null})
+    kept = keyed.join(firsts, [key, number], "semi")
 
-    plain = (docs[n] for n, field in enumerate(docs.schema) if isinstance(field.dataType, AtomicType))
-    repeats = Window.partitionBy(key, number).orderBy(F.xxhash64(*plain))
+    plain = (f.name.replace("`", "``") for f in docs.schema if isinstance(f.dataType, AtomicType))
+    repeats = Window.partitionBy(key, number).orderBy(F.xxhash64(*(f"`{name}`" for name in plain)))
     single = kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
     return single.drop(key, number, place)
 
