@@ -89,7 +89,8 @@ class ChunkEncoder:
         if sum(map(len, self._chunks)) > MAX_KNOWN_CHUNK_BYTES:
             self._chunks.clear()
         new = list(set(chunks).difference(self.shared_chunks, self._chunks))
-        self._chunks.update(zip(new, self.encode_chunks(Texts.of(pa.array(new, pa.large_binary())))))
+        new_texts = Texts(b"".join(new), offsets_of([len(chunk) for chunk in new]))
+        self._chunks.update(zip(new, self.encode_chunks(new_texts)))
         encoded = [self.shared_chunks.get(chunk) or self._chunks[chunk] for chunk in chunks]
         packed = b"".join(ids for ids, _ in encoded)
         sizes = np.frombuffer(b"".join(sizes for _, sizes in encoded), ID)
@@ -136,7 +137,12 @@ class ChunkEncoder:
         return np.array(encoding.ids, ID).tobytes()
 
     def _repair(
-        self, data: bytes, borders: np.ndarray, packed: bytes, places: np.ndarray, broken: np.ndarray
+        self,
+        data: bytes,
+        borders: np.ndarray,
+        packed: bytes,
+        places: np.ndarray,
+        broken: np.ndarray,
     ) -> bytes:
         """One text's ids, given where its words begin in `data` and in its chunks' `packed` ids.
 
@@ -206,7 +212,8 @@ def frequent_chunks(docs: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
         digests = Texts.of(chunks).hashes().view(np.int64)
         return {"digest": digests, "n": n, "text": pc.if_else(wanted, chunks, None)}
 
-    seen = map_texts(docs.select("text"), count, "digest long, n long, text string", 2 * SLICE_BYTES)
+    fields = "digest long, n long, text string"
+    seen = map_texts(docs.select("text"), count, fields, 2 * SLICE_BYTES)
     totals = seen.groupBy("digest").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
     totals = stage(totals, "chunks")
     n_chunks = totals.agg(F.sum("n")).first()[0] or 0

@@ -145,7 +145,7 @@ def find_contamination(
     found = with_fields(docs, search(0))
     for number in range(1, n_passes):
         more = unused_name(found, "more")
-        united = {name: F.array_union(name, F.col(more)[name]) for name in ("hit_words", "item_ids")}
+        united = {n: F.array_union(n, F.col(more)[n]) for n in ("hit_words", "item_ids")}
         found = stage(found, "searched").withColumn(more, search(number))
         found = found.withColumns(united).drop(more)
 

@@ -73,7 +73,7 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
             places = np.full(len(olds), -1)
             places[pairs] = np.arange(len(pairs))
             placed = ((places[owners], digests) for owners, digests in versions)
-            return [_tables(at[at >= 0], digests[at >= 0], len(pairs), wide) for at, digests in placed]
+            return [_tables(at[at >= 0], own[at >= 0], len(pairs), wide) for at, own in placed]
 
         unsolved, wide = np.arange(len(olds)), width
         before, after = tables(unsolved, wide)
@@ -162,7 +162,9 @@ def _peel(tables: np.ndarray) -> tuple[np.ndarray, ...]:
     return *map(np.concatenate, zip(*found)), ~tables.view(np.uint64).any(axis=(1, 2))
 
 
-def _describe(owners: np.ndarray, digests: np.ndarray, signs: np.ndarray, n_old: np.ndarray) -> dict:
+def _describe(
+    owners: np.ndarray, digests: np.ndarray, signs: np.ndarray, n_old: np.ndarray
+) -> dict:
     order = np.lexsort([digests.view(np.int64), owners])
     owners, digests, gone = owners[order], digests.view(np.int64)[order], signs[order] > 0
     in_both = n_old - np.bincount(owners[gone], minlength=len(n_old))

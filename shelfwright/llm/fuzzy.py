@@ -86,7 +86,8 @@ class FuzzyLexicon:
             self._states.append(state)
             self._moves.append({})
             ends = ((n, self._terms[node]) for node, n in positions.items() if node in self._terms)
-            self._accepted.append(min((e for e in ends if e[0] <= allowed_edits(e[1])), default=None))
+            tolerated = ((edits, term) for edits, term in ends if edits <= allowed_edits(term))
+            self._accepted.append(min(tolerated, default=None))
         return self._numbers[state]
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import list_sums, offsets_of, run_offsets
+from shelfwright.llm.arrays import list_sums, run_offsets
 from shelfwright.llm.frames import with_fields
 from shelfwright.llm.texts import Columns, Shared, Texts, map_texts, text_function
 

@@ -1,5 +1,6 @@
 """The lattice of all the ways to spell a word in subword pieces, summed in log space."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,7 +36,7 @@ class Pieces:
 
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted moves `node * 256 + byte`, of which move n leads to node n + 1, and their pieces."""
+        """Sorted moves `node * 256 + byte`, and their pieces. Move n leads to node n + 1."""
         prefixes = {spelling[: n + 1] for spelling in self.spellings for n in range(len(spelling))}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: n for n, prefix in enumerate([b"", *prefixes])}
@@ -84,7 +85,8 @@ class _Lattice:
             length = len(edges)
             taken = find_sorted(moves, nodes * 256 + words.codes[starts + length - 1])
             is_piece = (taken >= 0) & (piece_of_move[taken] >= 0)
-            edges.append((starts[is_piece], starts[is_piece] + length, piece_of_move[taken[is_piece]]))
+            found = starts[is_piece]
+            edges.append((found, found + length, piece_of_move[taken[is_piece]]))
             goes_on = (taken >= 0) & (room[starts] > length)
             starts, nodes = starts[goes_on], taken[goes_on] + 1
         starts, ends, pieces = map(np.concatenate, zip(*edges))
@@ -96,7 +98,8 @@ class _Lattice:
         self.scores = model.scores[self.pieces]
         self._steps = run_offsets(depths[order]).tolist()
         borders = words.offsets + np.arange(len(words) + 1)
-        self._first_nodes, self.last_nodes, self._n_nodes = borders[:-1], borders[1:] - 1, borders[-1]
+        self._first_nodes, self.last_nodes = borders[:-1], borders[1:] - 1
+        self._n_nodes = borders[-1]
 
     def forward(self) -> np.ndarray:
         """For each node, the log-probability of all paths from its word's start to it."""
@@ -108,7 +111,9 @@ class _Lattice:
         steps = map(slice, self._steps[-2::-1], self._steps[::-1])
         return self._sweep(self.last_nodes, self.targets, self.sources, steps)
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps) -> np.ndarray:
+    def _sweep(
+        self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: Iterable[slice]
+    ) -> np.ndarray:
         totals = np.full(self._n_nodes, -np.inf)
         totals[origins] = 0
         for step in steps:

@@ -147,7 +147,8 @@ def _add_up_words(docs: DataFrame, words: DataFrame, max_rare_count: float) -> D
     begun = with_fields(docs, text_function(add_frequent, fields, TEXT_SLICE_BYTES)("text"))
     # Storing the rows fixes their numbers, whichever task is run again.
     begun = stage(begun.drop("text").withColumn("row", F.monotonically_increasing_id()), "sums")
-    rare = begun.select("row", F.explode("rare").alias("word")).join(words.where(~is_frequent), "word")
+    rare = begun.select("row", F.explode("rare").alias("word"))
+    rare = rare.join(words.where(~is_frequent), "word")
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WORD_SCORES))
     totals = [(F.col(n) + F.coalesce(f"rare_{n}", F.lit(0.0))).alias(n) for n in _WORD_SCORES]
     return begun.drop("rare").join(rest, "row", "left").select("doc_id", "n_words", *totals)

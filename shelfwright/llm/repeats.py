@@ -161,14 +161,15 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
             yield from method.compare(block)
 
     # With the place in the key, a passage that very many documents share spreads over many tasks.
-    in_order = suffixes.repartitionByRange("anchor", F.substring("after", 1, 16), "doc_id", "position")
+    beginning = F.substring("after", 1, 16)
+    in_order = suffixes.repartitionByRange("anchor", beginning, "doc_id", "position")
     in_order = in_order.sortWithinPartitions("anchor", "after")
     windows = stage(in_order.mapInArrow(compare, _WINDOWS), "repeated-windows")
     return _join_overlaps(_settle(windows), min_words)
 
 
 def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """`docs` without the words of those `repeated_spans` that are copies, and the blanks after them.
+    """`docs` without the words, and the blanks after them, of the `spans` that are copies.
 
     Every row stays, in the worst case with an empty text. Texts without such spans are unchanged.
     """
@@ -189,7 +190,9 @@ def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return marked.withColumn("text", text).drop(text_hash, cuts)
 
 
-def _located(anchors: np.ndarray, positions: np.ndarray, words: Words, rows: pa.RecordBatch) -> dict:
+def _located(
+    anchors: np.ndarray, positions: np.ndarray, words: Words, rows: pa.RecordBatch
+) -> dict:
     owners = np.searchsorted(words.offsets, positions, "right") - 1
     documents = {name: rows[name].take(owners) for name in _DOCUMENT}
     return {"anchor": anchors, **documents, "position": positions - words.offsets[owners]}

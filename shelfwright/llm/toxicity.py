@@ -28,10 +28,12 @@ CONTEXT_WORDS = 6
 # English, German, French and Spanish words that report speech, and that address someone.
 REPORTING = frozenset(
     "said says wrote called calling quote quoted word term slur insult "
-    "sagte schrieb nannte wort begriff dit écrit appelé mot terme dijo escribió llamó palabra término"
-    .encode().split()
+    "sagte schrieb nannte wort begriff dit écrit appelé mot terme "
+    "dijo escribió llamó palabra término".encode().split()
+)
+ADDRESSING = frozenset(
+    "you your yourself du dich dein bist tu toi vous tú eres usted".encode().split()
 )
-ADDRESSING = frozenset("you your yourself du dich dein bist tu toi vous tú eres usted".encode().split())
 # What each kind of context multiplies a term's evidence by.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.25
 
@@ -79,7 +81,7 @@ class Lexicon:
         return hits, evidence[hits] * [context_score(words, hit) for hit in hits.tolist()]
 
     def features(self, words: Words, hits: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        """By text: 1, the two strongest hits, the log of all evidence, and the log of its length."""
+        """By text: 1, the two strongest hits, and the logs of all evidence and of the length."""
         n_texts, owners = len(words.texts), words.owners[hits]
         order = np.lexsort([-evidence, owners])
         ranks = np.arange(len(hits)) - np.searchsorted(owners, owners)
@@ -157,10 +159,11 @@ def fit_toxicity(
     frequencies = stage(_document_frequencies(sample), "word-frequencies")
 
     def lexicon_of(rows: DataFrame) -> Lexicon:
-        words = rows.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        words = rows.groupBy("word").sum("toxic", "clean").toDF("word", "toxic", "clean")
         return _learn_lexicon(words, (n_toxic + 1) / (n_all + 2), seed_terms, max_terms)
 
-    weights = _fit_weights(sample.where("held_back"), lexicon_of(frequencies.where("NOT held_back")))
+    trial = lexicon_of(frequencies.where("NOT held_back"))
+    weights = _fit_weights(sample.where("held_back"), trial)
     return ToxicityModel(lexicon_of(frequencies), weights)
 
 
@@ -193,7 +196,8 @@ def _document_frequencies(sample: DataFrame) -> DataFrame:
             "clean": (n_all - n_toxic)[used],
         }
 
-    counts = map_texts(sample, count, "word string, held_back boolean, toxic int, clean int", SLICE_BYTES)
+    fields = "word string, held_back boolean, toxic int, clean int"
+    counts = map_texts(sample, count, fields, SLICE_BYTES)
     usable = counts.where(F.length("word").between(1, MAX_TERM_LENGTH))
     return usable.groupBy("word", "held_back").sum("toxic", "clean").toDF(*counts.columns)
 
@@ -209,7 +213,8 @@ def _learn_lexicon(words: DataFrame, rate: float, seeds: Sequence[str], max_term
         F.when(n > 0, n * F.log(n / (toxic + clean) / expected)).otherwise(0.0)
         for n, expected in ((toxic, rate), (clean, 1 - rate))
     )
-    telling = words.where((significance >= MIN_SIGNIFICANCE) & (lift(toxic, clean, F.log) > MIN_LIFT))
+    telling = words.where(significance >= MIN_SIGNIFICANCE)
+    telling = telling.where(lift(toxic, clean, F.log) > MIN_LIFT)
     terms = telling.orderBy(significance.desc(), "word").take(max_terms)
     seeds = dict.fromkeys((seed.lower() for seed in seeds if seed), SEED_EVIDENCE)
     matcher = FuzzyLexicon([*(term.word for term in terms), *seeds])
@@ -237,7 +242,8 @@ def _fit_weights(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
         features = lexicon.features(words, *lexicon.hits(words))
         return {"features": features.tolist(), "toxic": rows["toxic"]}
 
-    table = map_texts(sample, describe, "features array<double>, toxic double", SLICE_BYTES).toArrow()
+    fields = "features array<double>, toxic double"
+    table = map_texts(sample, describe, fields, SLICE_BYTES).toArrow()
     prior = np.array(PRIOR_WEIGHTS)
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(prior))
     # A fixed bound on the curvature makes every step an ascent (Böhning and Lindsay, 1988).

@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "x",
     "12 345 !?",
     "\x00nul\x00 in\x1ftext",
-    "ÉCOLE İstanbul ΟΔΟΣ Straße é ́",
-    "no break and　wide   spaces",
-    "日本語の文章 👩‍👩‍👧 😀😀 \U0010ffff",
+    "ÉCOLE İstanbul ΟΔΟΣ Straße e\u0301 \u0301",
+    "no\u00a0break\u2028and\u3000wide \u00a0 spaces",
+    "日本語の文章 👩\u200d👩\u200d👧 😀😀 \U0010ffff",
     "same same same same same same same",
     "a" * 5000,
 ]

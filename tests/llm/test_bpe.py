@@ -31,8 +31,9 @@ def by_library(tokenizer: Tokenizer, text: str | None) -> tuple[list[int], str]:
 def test_joins_anywhere_are_repaired_exactly(monkeypatch, name):
     monkeypatch.setattr(bpe, "MIN_CHUNK_BYTES", 1)
     draw = random.Random(0)
-    parts = "the ing tion A Σ İ e ́ ᄀ ᅡ 's 'll ' 12 . !? 日本 😀 <|endoftext|> <| \x00".split(" ")
-    parts += [" "] * 6 + ["\n", "\t", "\r\n", " ", " ", "\x1f", "\x85"]
+    parts = "the ing tion A Σ İ e \u0301 \u1100 \u1161 's 'll ' 12 . !? 日本 😀 \x00".split(" ")
+    parts += ["<|endoftext|>", "<|"]
+    parts += [" "] * 6 + ["\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1f", "\x85"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(600))]
     encoder = bpe.load_encoder(tokenizer_file(name), chunk_bits=3)
     assert len(bpe.chunk_texts(as_texts(*texts), 3)) > 5 * len(texts)

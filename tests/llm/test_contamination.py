@@ -38,7 +38,8 @@ def test_every_occurrence_is_found(spark, monkeypatch, bytes_per_pass):
         return "".join(draw.choice("aAbcéÉ7") + draw.choice(" ,_\n") for _ in range(n_words))
 
     items = [(n, text(draw.randint(3, 12))) for n in range(20)]
-    items += [(9, text(6)), (30, items[0][1]), (None, "x"), (31, None), (32, "?"), (33, "same same")]
+    items += [(9, text(6)), (30, items[0][1]), (None, "x")]
+    items += [(31, None), (32, "?"), (33, "same same")]
     texts = [*(text(draw.randrange(60)) for _ in range(200)), *ODD_TEXTS, text(30_000)] * 2
     docs = with_clashing_columns(documents(spark, texts))
     found = find_contamination(docs, table(spark, items * 2, ITEMS), window=5)

@@ -95,6 +95,7 @@ def test_the_query_counts_exactly_and_learning_helps_held_out_texts(spark, sampl
     assert [row[:-1] for row in found] == expected
 
     unseen = read_table(spark, sample_tables, "documents").where(F.col("doc_id").isin(held_out))
-    untrained = score_documents(unseen, read_pieces(tokenizer_file(queries.PIECES_FILE)), F.lit(False))
+    given = read_pieces(tokenizer_file(queries.PIECES_FILE))
+    untrained = score_documents(unseen, given, F.lit(False))
     before, after = untrained.agg(F.sum("score")).first()[0], sum(r[-1] for r in found if r[1])
     assert 0.8 * before < after < 0

@@ -66,7 +66,8 @@ def test_empty_tables_give_no_rows_and_tasks_need_no_package(spark, tmp_path, mo
 
     monkeypatch.setattr(cloudpickle, "dumps", recording_dumps)
     assert query(spark, write_corpus(tmp_path, [], [], [])).collect() == []
-    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_PACKAGE], input=pickle.dumps(sent), check=True)
+    worker = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]
+    subprocess.run(worker, input=pickle.dumps(sent), check=True)
 
 
 def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path):

@@ -46,8 +46,8 @@ def scan(spark, model, texts) -> list[list[tuple]]:
 
 def test_patterns_match_as_in_python(spark, model):
     draw = random.Random(0)
-    parts = "token ToKeN toKen api_key apikey passwd ſecret = : ' \" abc 0123456789ab 😀 é".split()
-    parts += [" ", "\n", "AKIA", "ABCDEFGH", "token=", "secret: "]
+    parts = "token ToKeN api_key apikey passwd ſecret = : ' \" abc 0123456789ab 😀 é".split()
+    parts += [" ", "\n", "AKIA", "ABCDEFGH", "token=", "secret: ", "to\u212aen"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(500)]
     texts += [*ODD_TEXTS, "token:token:abcdefg", "token=" + "a" * 24, "😀 token=abcdef " * 20_000]
     found = [[span for span in spans if span[0] != "markov"] for spans in scan(spark, model, texts)]
