@@ -41,7 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     redacted = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+        unchanged = F.when(F.size("secrets") == 0, F.col("document.n_chars"))
+        length = unchanged.otherwise(F.length("text"))
         document = document.withField("n_chars", length)
     return redacted.select(document.alias("document")).select("document.*")
 
