@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +28,23 @@ class FilePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this location."""
-        return self._system.getContentSummary(self._handle).getLength()
+    def read_text(self) -> str:
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all. It must not exist yet."""
+        draft = FilePath(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft._handle)
+        stream.write(text.encode())
+        stream.close()
+        draft.rename(self)
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._system.setTimes(self._handle, epoch_millis, -1)
 
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._handle):
@@ -36,7 +52,9 @@ class FilePath:
 
     def rename(self, target: FilePath) -> None:
         # Hadoop would move a folder into an existing target instead of failing.
-        if target.exists() or not self._system.rename(self._handle, target._handle):
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove(self) -> None:

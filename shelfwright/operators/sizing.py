@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 MIN_SPREAD_BYTES = 2**20
 # With this much input per core, the files hold enough row groups to keep the cores busy.
 MAX_SPREAD_BYTES_PER_CORE = 2**26
+# Spark gives a source of unknown size more bytes than this.
+_UNKNOWN_BYTES = 2**56
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,6 +15,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that `rows` are computed from, as far as it is known."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

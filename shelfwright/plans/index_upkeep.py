@@ -13,7 +13,8 @@ from shelfwright.functions.compare import names_where
 from shelfwright.operators.encoding import index_values, translate_ids
 from shelfwright.operators.forest import PriceForest
 from shelfwright.operators.projection import union_all
-from shelfwright.schemas import DOCUMENT_COLUMNS, REVIEW
+from shelfwright.schemas import DICTIONARY_SCHEMA, DOCUMENT_COLUMNS, REVIEW
+from shelfwright.sources.shards import KeyedTable
 from shelfwright.sources.tables import DocumentStore
 
 log = logging.getLogger(__name__)
@@ -53,13 +54,17 @@ def rescore(index: DocumentStore, forest: PriceForest) -> None:
     index.upsert(forest.score(index.read()).select(REVIEW, "optimized_price"))
 
 
-def renumber(index: DocumentStore, old: DataFrame, new: DataFrame) -> None:
+def renumber(index: KeyedTable, old: DataFrame, new: DataFrame) -> None:
     """Move the index from the `old` dictionaries to the `new` ones that a full load has fitted.
 
     Unlike a purge, this keeps documents searchable until the consumer has caught up. Reviews that
-    the load no longer has are dropped. It must be run only once for each load.
+    the load no longer has are dropped. The write is labelled with a digest of the new dictionaries,
+    so an index that has their ids already is left alone.
     """
-    index.replace(translate_ids(index.read(), old, new).where(F.isnotnull(REVIEW)))
+    digest = new.agg(F.bit_xor(F.xxhash64(*DICTIONARY_SCHEMA.names))).first()[0]
+    label = f"dictionaries.{digest}"
+    if not index.has_label(label):
+        index.replace(translate_ids(index.read(), old, new).where(F.isnotnull(REVIEW)), label)
 
 
 def dictionary_coverage(dictionaries: DataFrame, *encoded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwright.operators.projection import union_all
 from shelfwright.plans import index_upkeep, refresh
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import DICTIONARY_SCHEMA, PRICE_FEATURES, PRODUCT, RAW_IDS, REVIEW, USER
-from shelfwright.sources.tables import KeyedTable
+from shelfwright.sources.shards import KeyedTable
 
 IMPOSSIBLE_FIGURES = "rating > 5 OR discounted_price > actual_price"
 

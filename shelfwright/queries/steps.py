@@ -8,6 +8,7 @@ from shelfwright.operators import cleaning, dedup, encoding, forest, messages, o
 from shelfwright.operators.hashed_vectors import term_counts, vector_entries
 from shelfwright.plans import similarity
 from shelfwright.plans.messaging import listing_history, publish_collection
+from shelfwright.queries.replay import replay
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import (
     DECIMALS,
@@ -19,9 +20,8 @@ from shelfwright.schemas import (
     REVIEW,
     indexed,
 )
-from shelfwright.sources.shards import ShardedTable
+from shelfwright.sources.locations import open_index
 from shelfwright.streaming import consumer, intake
-from shelfwright.streaming.replay import replay
 
 
 def collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def collection_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_partitioned_write(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
     """How many documents each shard holds once the index is spread by a hash of the review."""
     space = Workspace(spark, data_dir)
-    shards = ShardedTable(spark, space.path("shards"), REVIEW, n_shards)
-    shards.replace(space.index_documents)
-    return shards.read().groupBy("shard").agg(F.count("*").alias("n_documents"))
+    index = open_index(spark, space.path(f"index?shards={n_shards}"))
+    index.replace(space.index_documents)
+    return index.read_shards().groupBy("shard").agg(F.count("*").alias("n_documents"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

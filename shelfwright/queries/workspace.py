@@ -3,17 +3,17 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from shelfwright.operators.encoding import as_dictionaries
 from shelfwright.operators.projection import union_all
 from shelfwright.schemas import (
-    DOCUMENT_SCHEMA,
     EXPORT_SCHEMA,
     INDEX_SCHEMA,
     LISTING_SCHEMA,
     MESSAGE_SCHEMA,
     RAW_IDS,
+    STORED_SCHEMA,
     indexed,
     record,
 )
@@ -23,8 +23,13 @@ from shelfwright.sources.models import ModelStore
 from shelfwright.sources.tables import DocumentStore, Table
 from shelfwright.sources.topics import FileTopic
 
-STORED_SCHEMA = record(*DOCUMENT_SCHEMA, object_id=StringType())
 REQUEST_SCHEMA = record(request_id=LongType(), product_id_indexed=LongType(), phrase=StringType())
+RATING_SCHEMA = record(
+    rating_id=LongType(),
+    user_id_indexed=LongType(),
+    product_id_indexed=LongType(),
+    stars=IntegerType(),
+)
 
 
 class Workspace:
@@ -68,6 +73,10 @@ class Workspace:
     def requests(self) -> DataFrame:
         return self.input("similarity_requests", REQUEST_SCHEMA)
 
+    @property
+    def ratings(self) -> DataFrame:
+        return self.input("user_ratings", RATING_SCHEMA)
+
     @property
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self._input_path("price_model"))

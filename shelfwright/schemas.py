@@ -88,12 +88,20 @@ LISTING_COLUMNS = tuple(LISTING_SCHEMA.names)
 DOCUMENT_SCHEMA = record(*(field for field in LISTING_SCHEMA if field.name not in LINKS))
 DOCUMENT_COLUMNS = tuple(DOCUMENT_SCHEMA.names)
 
+# A document with the store's own key, by which a sharded collection is spread.
+STORE_KEY = "object_id"
+STORED_SCHEMA = record(*DOCUMENT_SCHEMA, object_id=StringType())
+
 INDEX_SCHEMA = record(*LISTING_SCHEMA, optimized_price=FloatType())
 
 MESSAGE_SCHEMA = record(
     msg_offset=LongType(), sent_at=TimestampType(), msg_key=BinaryType(), msg_value=BinaryType()
 )
 
+# A subscriber also gets this integer column. Offsets are ordered within a partition only.
+PARTITION = "msg_partition"
+RECEIVED_SCHEMA = record(*MESSAGE_SCHEMA, msg_partition=IntegerType())
+
 # The dictionaries of all id columns in one table, so that they change together.
 DICTIONARY_SCHEMA = record(id_column=StringType(), raw_id=StringType(), id_index=LongType())
 

@@ -5,32 +5,46 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwright.schemas import DOCUMENT_SCHEMA, INDEX_SCHEMA, REVIEW
+from shelfwright.schemas import DOCUMENT_SCHEMA, INDEX_SCHEMA, REVIEW, STORE_KEY, STORED_SCHEMA
 from shelfwright.sources.services import elastic_index, mongo_collection
-from shelfwright.sources.tables import DocumentStore, KeyedTable
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.tables import DocumentStore
 from shelfwright.sources.topics import FileTopic, KafkaTopic, Topic
 
+# By URL scheme, the Maven package that `spark-submit --packages` must be given.
+CONNECTOR_PACKAGES = {
+    "kafka": "org.apache.spark:spark-sql-kafka-0-10_2.13",
+    "mongodb": "org.mongodb.spark:mongo-spark-connector_2.13",
+    "es": "org.elasticsearch:elasticsearch-spark-30_2.13",
+}
+
 
 def open_collection(spark: SparkSession, location: str) -> DocumentStore:
-    """The collection in a folder or at `mongodb://host:port/database.collection?option=value`."""
+    """The collection in a folder or at `mongodb://host:port/database.collection?option=value`.
+
+    A new `folder?shards=16` is spread over so many shards by the store's own key, and remembers it.
+    """
     url = urlsplit(location)
     if url.scheme in ("mongodb", "mongodb+srv"):
         database, _, name = url.path.strip("/").partition(".")
         return mongo_collection(spark, url._replace(path="/").geturl(), database, name)
-    return KeyedTable(spark, location, DOCUMENT_SCHEMA, REVIEW)
+    path, n_shards = _folder_and_shards(location)
+    schema, key = (STORED_SCHEMA, STORE_KEY) if n_shards else (DOCUMENT_SCHEMA, REVIEW)
+    return KeyedTable(spark, path, schema, key, n_shards=n_shards)
 
 
 def open_index(
     spark: SparkSession, location: str, schema: StructType | None = INDEX_SCHEMA
 ) -> DocumentStore:
-    """The search index in a folder or at `es://host:port/index?option=value`.
+    """The search index in a `folder?shards=16` or at `es://host:port/index?option=value`.
 
     Without a `schema`, an index in a folder keeps whatever columns it has.
     """
     url = urlsplit(location)
     if url.scheme == "es":
         return elastic_index(spark, url.netloc, url.path.strip("/"), **dict(parse_qsl(url.query)))
-    return KeyedTable(spark, location, schema, REVIEW)
+    path, n_shards = _folder_and_shards(location)
+    return KeyedTable(spark, path, schema, REVIEW, n_shards=n_shards)
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -40,3 +54,9 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     if url.scheme == "kafka":
         return KafkaTopic(spark, url.netloc, url.path.strip("/"), options)
     return FileTopic(spark, location.partition("?")[0], options)
+
+
+def _folder_and_shards(location: str) -> tuple[str, int | None]:
+    path, _, options = location.partition("?")
+    n_shards = dict(parse_qsl(options)).get("shards")
+    return path, n_shards and int(n_shards)

@@ -1,35 +1,176 @@
-"""A collection spread over separately readable shards by a hash of one column."""
+"""The layout of the collection, the index and the streams' state: shards by a hash of the key."""
+
+import math
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from shelfwright.operators.dedup import latest_values
+from shelfwright.operators.projection import conform_schema, literal_rows
+from shelfwright.operators.sizing import fits_broadcast, input_bytes
+from shelfwright.schemas import record
+from shelfwright.sources.tables import Table, Version
+
+# Reduces rows to one per key, given the key column and the column that orders them.
+Merge = Callable[[DataFrame, str, str], DataFrame]
+
+# Unless their number is fixed, a whole table is written in a shard for each so many input bytes.
+SHARD_BYTES = 2**27
+MAX_SHARDS = 2**14
+# More folders of waiting updates than this are merged into one.
+MAX_WAITING_FOLDERS = 16
+
 
-from shelfwright.sources.tables import Table
+class KeyedTable(Table):
+    """One row per key, in shards that are read and rewritten separately.
 
+    The key and the number of shards are stored, and hold for whoever opens the table later. Small
+    upserts wait beside the shards for as long as their keys can be broadcast, so that reading never
+    shuffles a large table; beyond that they are merged into the shards that they touch. `merge`
+    combines a key's rows. By default a null in an update keeps the stored value.
+    """
 
-class ShardedTable:
-    """Rows in `n_shards` partition folders. A row's shard depends on its `key` alone."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None,
+        key: str,
+        merge: Merge = latest_values,
+        n_shards: int | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        if n_shards is not None and not 0 < n_shards <= MAX_SHARDS:
+            raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
+        stored = self._current().sharding
+        self.key = stored.get("key", key)
+        self._fixed_shards = stored.get("fixed") or n_shards
+        self._merge = merge
+        if self.key != key:
+            self.schema = self._stored_schema()
 
-    def __init__(self, spark: SparkSession, path: str, key: str, n_shards: int):
-        if n_shards < 1:
-            raise ValueError("a table needs at least one shard")
-        self.key = key
-        self.n_shards = n_shards
-        self._table = Table(spark, path)
+    def upsert(self, rows: DataFrame, sequence: str | None = None, label: str = "") -> None:
+        """Insert new keys and update known ones. Rows may repeat a key only with a `sequence`."""
+        if self.has_label(label):
+            return
+        if self.schema is not None:
+            rows = conform_schema(rows, self.schema, also=[sequence] if sequence else [])
+        key = F.coalesce(self.key, F.raise_error(f"cannot upsert a row without {self.key}"))
+        rows = rows.withColumn(self.key, key)
+        self.append(self._merge(rows, self.key, sequence) if sequence else rows, label)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write without a shuffle, so that the number of shards does not limit the tasks."""
-        sharded = rows.withColumn("shard", self._shard_of(F.col(self.key)))
-        self._table.replace(sharded, partition_by=[] if rows.isEmpty() else ["shard"])
+    def delete_where(self, condition: Column) -> None:
+        """Delete the rows for which `condition` is true, rewriting only the shards that had any."""
+        version, rows = self._begin(self.read())
+        if shards := self._shards_of(rows.where(condition), version):
+            kept = self._rows(version, shards).where(~F.coalesce(condition, F.lit(False)))
+            self._commit(self._rewritten(version, kept, shards))
 
-    def read(self) -> DataFrame:
-        """All rows, each with the `shard` that it is read from."""
-        return self._table.read()
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in `wanted`, from those keys' shards alone."""
+        version, keys = self._current(), wanted.select(self.key).distinct()
+        shards = self._shards_of(keys, version)
+        stored = self._base(version, shards).unionByName(self._updates(version, shards))
+        return self._merged(stored.join(keys, self.key, "semi"), version)
 
     def lookup(self, value: object) -> DataFrame:
-        """The rows with one key, read from that key's shard only."""
-        rows = self.read()
-        wanted = F.lit(value).cast(rows.schema[self.key].dataType)
-        return rows.where((F.col("shard") == self._shard_of(wanted)) & (F.col(self.key) == wanted))
+        """The row with one key, if there is one, from that key's shard alone."""
+        version = self._current()
+        wanted = literal_rows(self.spark, [(value,)], record(self._schema_of(version)[self.key]))
+        return self._rows(version, self._shards_of(wanted, version)).where(F.col(self.key) == value)
+
+    def read_shards(self) -> DataFrame:
+        """All rows, each with the `shard` that holds it."""
+        version = self._current()
+        return self._rows(version).withColumn("shard", self._shard(len(_shard_folders(version))))
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromJson(self._current().schema)
+
+    def _shard(self, n_shards: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), n_shards).cast("int")
+
+    def _shards_of(self, rows: DataFrame, version: Version) -> list[int]:
+        n_shards = len(_shard_folders(version))
+        if n_shards == 1:
+            return [0]
+        keys = conform_schema(rows, record(self._schema_of(version)[self.key]))
+        return [shard for (shard,) in keys.select(self._shard(n_shards)).distinct().collect()]
+
+    def _is_in(self, version: Version, shards: Collection[int]) -> Column:
+        listed = ", ".join(map(str, [-1, *shards]))
+        return F.expr(f"pmod(xxhash64(`{self.key}`), {len(_shard_folders(version))}) IN ({listed})")
+
+    def _base(self, version: Version, shards: Collection[int] | None) -> DataFrame:
+        folders = _shard_folders(version)
+        chosen = range(len(folders)) if shards is None else shards
+        paths = [f"{folders[shard]}/shard={shard}" for shard in chosen if folders[shard]]
+        return self._scan(paths, self._schema_of(version)).withColumn("_version", F.lit(-1))
+
+    def _updates(self, version: Version, shards: Collection[int] | None = None) -> DataFrame:
+        schema = record(*self._schema_of(version), _version=LongType())
+        updates = self._scan(version.folders, schema)
+        return updates if shards is None else updates.where(self._is_in(version, shards))
+
+    def _merged(self, rows: DataFrame, version: Version) -> DataFrame:
+        return self._merge(rows, self.key, "_version").select(*self._schema_of(version).names)
+
+    def _rows(self, version: Version, shards: Collection[int] | None = None) -> DataFrame:
+        base = self._base(version, shards)
+        if not version.folders:
+            return base.drop("_version")
+        updates = self._updates(version, shards)
+        keys = updates.select(self.key)
+        if fits_broadcast(base) or not fits_broadcast(keys):
+            return self._merged(base.union(updates), version)
+        touched, untouched = (base.join(keys, self.key, how) for how in ("semi", "anti"))
+        merged = self._merged(touched.unionByName(updates), version)
+        return merged.unionByName(untouched.drop("_version"))
+
+    def _replaced(self, version: Version, rows: DataFrame) -> Version:
+        by_size = min(max(math.ceil(input_bytes(rows) / SHARD_BYTES), 1), MAX_SHARDS)
+        folders = self._write_shards(rows, self._fixed_shards or by_size)
+        sharding = {"key": self.key, "fixed": self._fixed_shards, "folders": folders}
+        return version._replace(folders=[], sharding=sharding)
+
+    def _appended(self, version: Version, rows: DataFrame) -> Version:
+        if not any([*_shard_folders(version), *version.folders]):
+            return self._replaced(version, rows)
+        number = F.lit(version.number + 1).cast("long")
+        version = super()._appended(version, rows.withColumn("_version", number))
+        updates = self._updates(version)
+        if not fits_broadcast(updates.select(self.key)):
+            shards = self._shards_of(updates, version)
+            merged = self._rows(version, shards)
+            return self._rewritten(version._replace(folders=[]), merged, shards)
+        if len(version.folders) > MAX_WAITING_FOLDERS:
+            merged = self._merged(updates, version).withColumn("_version", number)
+            return version._replace(folders=[self._write(merged)])
+        return version
+
+    def _rewritten(self, version: Version, rows: DataFrame, shards: Collection[int]) -> Version:
+        """The version in which `rows` are all that some shards hold."""
+        folders = list(_shard_folders(version))
+        if len(shards) == len(folders):
+            return self._replaced(version, rows)
+        written = self._write_shards(rows, len(folders))
+        for shard in shards:
+            folders[shard] = written[shard]
+        others = self._updates(version).where(~self._is_in(version, shards))
+        waiting = [self._write(others)] if version.folders else []
+        return version._replace(folders=waiting, sharding=version.sharding | {"folders": folders})
+
+    def _write_shards(self, rows: DataFrame, n_shards: int) -> list[str | None]:
+        """By shard, the new folder if it got any rows. A large shard is written by many tasks."""
+        if n_shards == 1:
+            return [self._write(rows, "shard=0")]
+        placed = rows.withColumn("shard", self._shard(n_shards)).hint("rebalance", "shard")
+        folder = self._write(placed, partition_by="shard")
+        filled = set((self._root / folder).names())
+        return [folder if f"shard={shard}" in filled else None for shard in range(n_shards)]
+
 
-    def _shard_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), self.n_shards).cast("int")
+def _shard_folders(version: Version) -> list[str | None]:
+    return version.sharding.get("folders", [None])

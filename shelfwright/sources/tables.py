@@ -1,38 +1,26 @@
-"""Parquet tables that can be replaced, appended to and upserted while they are being read.
+"""Parquet tables whose writes are atomic and safe to repeat.
 
-A job cannot overwrite the files it reads, and a stopped job must not leave half a table. So every
-write goes to a new folder, which counts only once Spark has marked it successful::
-
-    0000000000-0000000004--9f2c1e7a/               versions 0 to 4 as a whole
-    0000000005-0000000005-<label>-03b1d6c2/        the rows that version 5 added
-
-A write may carry a label, such as a stream's batch id, and is skipped if that label has been
-written before. A table takes one writer at a time; a write that another has overtaken fails.
+A job cannot overwrite the files that it reads, and a stopped job must not leave half a table. So a
+write goes to a new folder, and takes effect when a small file in `_versions/` lists it. A write may
+carry a label `writer.number`, such as a stream's batch, and is skipped if that was its writer's
+last. Nothing is ever removed unless `remove_superseded` is called.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.filesystem import FilePath
-from shelfwright.operators.dedup import latest_values
-from shelfwright.operators.projection import conform_schema, literal_rows, union_all
-from shelfwright.operators.sizing import fits_broadcast
-
-# Reduces rows to one per key, given the key column and the column that orders them.
-Merge = Callable[[DataFrame, str, str], DataFrame]
-
-# Above this many folders in use, the newest are merged into one.
-MAX_LIVE_FOLDERS = 16
+from shelfwright.operators.projection import conform_schema, literal_rows
 
-_FOLDER = re.compile(r"(\d{10})-(\d{10})-([\w.-]*)-[0-9a-f]{8}")
+_FOLDER = re.compile(r"rows-[0-9a-f]{32}")
 
 
 class ConcurrentWrite(OSError):
@@ -42,6 +30,8 @@ class ConcurrentWrite(OSError):
 class DocumentStore(Protocol):
     """What the jobs need of a collection or an index, whether in files or in a service."""
 
+    key: str
+
     def exists(self) -> bool: ...
 
     def read(self, schema: StructType | None = None) -> DataFrame: ...
@@ -53,11 +43,14 @@ class DocumentStore(Protocol):
     def delete_where(self, condition: Column) -> None: ...
 
 
-class _Folder(NamedTuple):
-    last: int
-    first: int
-    label: str
-    name: str
+class Version(NamedTuple):
+    """A state of a table. `sharding` belongs to `KeyedTable`."""
+
+    number: int
+    schema: dict | None
+    folders: list[str]
+    labels: dict[str, str]
+    sharding: dict
 
 
 class Table:
@@ -70,176 +63,114 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._root = FilePath(spark, path)
-        self._made: list[_Folder] = []
+        self._versions = self._root / "_versions"
+        self._newest = Version(-1, None, [], {}, {})
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been written, if only an empty table."""
-        return bool(self._live()) or self._is_foreign()
+        return self.version() is not None or self._is_foreign()
+
+    def version(self) -> int | None:
+        """The number of the last write, from 0; None before the first."""
+        number = self._current().number
+        return number if number >= 0 else None
+
+    def has_label(self, label: str) -> bool:
+        """Whether this is the label of its writer's last successful write."""
+        return label in self._current().labels.values()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows; later writes do not change them. Fields not stored are null."""
-        rows = self._combine(self._parts(self._live()))
+        version = self._current()
+        if version.number < 0 and (self.schema is None or self._is_foreign()):
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            rows = reader.parquet(self._root.path)
+        else:
+            rows = self._rows(version)
         return rows if schema is None else conform_schema(rows, schema)
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the table's whole contents."""
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make `rows` the table's whole contents. They may be read from the table itself."""
         if not self.has_label(label):
-            self._write(rows, label, first=0, partition_by=partition_by)
+            version, rows = self._begin(rows, keeps_schema=False)
+            self._commit(self._replaced(version, rows), label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`, at a cost that does not depend on the table's size."""
         if not self.has_label(label):
-            self._write(rows, label)
-            self._merge_newest()
+            version, rows = self._begin(rows)
+            self._commit(self._appended(version, rows), label)
+
+    def unused_folders(self) -> list[str]:
+        """The superseded and unfinished folders, which may be removed while no job is running."""
+        used = self._folders_in_use(self._current())
+        names = filter(_FOLDER.fullmatch, self._root.names())
+        return [f"{self._root.path}/{name}" for name in names if name not in used]
 
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which `condition` is true, not null, and keep the schema."""
-        self.replace(self.read().where(~F.coalesce(condition, F.lit(False))))
+    def remove_superseded(self) -> None:
+        """Remove the unused folders that this object wrote. Earlier reads may then fail."""
+        for name in self._made - self._folders_in_use(self._current()):
+            (self._root / name).remove()
+            self._made.remove(name)
 
-    def version(self) -> int | None:
-        """The number of the last write, from 0; None before the first."""
-        live = self._live()
-        return live[-1].last if live else None
+    def _rows(self, version: Version) -> DataFrame:
+        if version.sharding:
+            raise ValueError(f"{self._root.path} has a key, and must be opened with it")
+        return self._scan(version.folders, self._schema_of(version))
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has succeeded."""
-        return bool(label) and any(
-            folder.label == label and self._succeeded(folder) for folder in self._folders()
-        )
+    def _replaced(self, version: Version, rows: DataFrame) -> Version:
+        return version._replace(folders=[self._write(rows)], sharding={})
 
-    def unused_folders(self) -> list[str]:
-        """The superseded and unfinished folders, which may be removed while no job is running."""
-        kept = [*self._live(), *self._last_labelled()]
-        return [f"{self._root.path}/{f.name}" for f in self._folders() if f not in kept]
+    def _appended(self, version: Version, rows: DataFrame) -> Version:
+        return version._replace(folders=[*version.folders, self._write(rows)])
 
-    def _folders(self) -> list[_Folder]:
-        """All version folders, newest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, self._root.names()))
-        return sorted((_Folder(int(m[2]), int(m[1]), m[3], m[0]) for m in matches), reverse=True)
+    def _folders_in_use(self, version: Version) -> set[str]:
+        return {*version.folders, *version.sharding.get("folders", ())}
+
+    def _current(self) -> Version:
+        number = self._newest.number
+        if number < 0:
+            number = max(map(int, filter(str.isdigit, self._versions.names())), default=-1)
+        while (self._versions / str(number + 1)).exists():
+            number += 1
+        if number > self._newest.number:
+            self._newest = Version(**json.loads((self._versions / str(number)).read_text()))
+        return self._newest
 
     def _is_foreign(self) -> bool:
         names = self._root.names()
         return any(not _FOLDER.fullmatch(name) and name[0] not in "._" for name in names)
 
-    def _succeeded(self, folder: _Folder) -> bool:
-        return folder in self._made or (self._root / f"{folder.name}/_SUCCESS").exists()
-
-    def _live(self) -> list[_Folder]:
-        """The folders that together hold the current rows, oldest first."""
-        live: list[_Folder] = []
-        for folder in self._folders():
-            if (not live or folder.last < live[0].first) and self._succeeded(folder):
-                live.insert(0, folder)
-        return live
-
-    def _last_labelled(self) -> list[_Folder]:
-        """The folder, if any, that tells a restarted stream that its last batch is stored."""
-        labelled = (f for f in self._folders() if f.label and self._succeeded(f))
-        return [folder] if (folder := next(labelled, None)) else []
-
-    def _parts(self, folders: list[_Folder]) -> list[DataFrame]:
-        paths = [f"{self._root.path}/{folder.name}" for folder in folders]
-        if not paths and self.schema is not None and not self._is_foreign():
-            return [literal_rows(self.spark, [], self.schema)]
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return [reader.parquet(path) for path in paths or [self._root.path]]
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        return union_all(parts)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        first: int | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Write the next version, which supersedes those from `first` on."""
-        live = self._live()
-        if not live and self._is_foreign():
-            raise ValueError(f"{self._root.path} holds other files; choose an empty folder")
-        last = live[-1].last + 1 if live else 0
-        first = last if first is None else first
-        name = f"{first:010d}-{last:010d}-{label}-{uuid.uuid4().hex[:8]}"
-        if not _FOLDER.fullmatch(name):
-            raise ValueError(f"a label is made of letters, digits, '_', '.' and '-': {label!r}")
-        if self.schema is not None:
-            rows = conform_schema(rows, self.schema)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._root.path}/{name}", partitionBy=list(partition_by) or None)
-        if any(f.last >= last and f.name != name and self._succeeded(f) for f in self._folders()):
-            (self._root / name).remove()
-            raise ConcurrentWrite(f"another job wrote to {self._root.path} in the meantime")
-        if first < last:
-            self._remove_own_folders(except_for=[*live, *self._last_labelled()])
-        self._made.append(_Folder(last, first, label, name))
-
-    def _remove_own_folders(self, except_for: list[_Folder]) -> None:
-        """Remove what this object wrote and had superseded even before its latest write."""
-        for folder in [folder for folder in self._made if folder not in except_for]:
-            (self._root / folder.name).remove()
-            self._made.remove(folder)
-
-    def _merge_newest(self) -> None:
-        """Merge the newest folders, leaving alone any that outweighs all that came after it.
-
-        A row is thus rewritten only a logarithmic number of times as the table grows.
-        """
-        live = self._live()
-        if len(live) <= MAX_LIVE_FOLDERS:
-            return
-        sizes = [(self._root / folder.name).size() for folder in live]
-        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        newest = live[next(outweighed, len(live) - 2) :]
-        self._write(self._combine(self._parts(newest)), "", first=newest[0].first)
-
-
-class KeyedTable(Table):
-    """One row per key. An upsert writes only its own rows; reading applies them by `merge`.
-
-    By default a null in an update keeps the stored value.
-    """
+    def _schema_of(self, version: Version) -> StructType:
+        return self.schema or StructType.fromJson(version.schema)
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None,
-        key: str,
-        merge: Merge = latest_values,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = key
-        self._merge = merge
-
-    def upsert(self, rows: DataFrame, sequence: str | None = None, label: str = "") -> None:
-        """Insert new keys and update known ones. Rows may repeat a key only with a `sequence`."""
-        if self.has_label(label):
-            return
-        if self.schema is not None:
-            rows = conform_schema(rows, self.schema, also=[sequence] if sequence else [])
-        key = F.coalesce(self.key, F.raise_error(f"cannot upsert a row without {self.key}"))
-        rows = rows.withColumn(self.key, key)
-        self.append(self._merge(rows, self.key, sequence) if sequence else rows, label)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`; only these are merged."""
-        keys = wanted.select(self.key).distinct()
-        return self._combine([p.join(keys, self.key, "semi") for p in self._parts(self._live())])
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        schema = parts[0].schema
-        base, *updates = (
-            conform_schema(part, schema).withColumn("_version", F.lit(version))
-            for version, part in enumerate(parts)
-        )
-        updates = union_all(updates)
-        keys = updates.select(self.key)
-        if fits_broadcast(base) or not fits_broadcast(keys):
-            return self._merge(base.union(updates), self.key, "_version").select(*schema.names)
-        # Few updates to a large table: the rows that they leave alone need no shuffle.
-        touched, untouched = (base.join(keys, self.key, how) for how in ("semi", "anti"))
-        merged = self._merge(touched.unionByName(updates), self.key, "_version")
-        return untouched.unionByName(merged).select(*schema.names)
+    def _begin(self, rows: DataFrame, keeps_schema: bool = True) -> tuple[Version, DataFrame]:
+        """The version that a write builds on, and its rows in the table's schema."""
+        version = self._current()
+        if version.number < 0 and self._is_foreign():
+            raise ValueError(f"{self._root.path} holds other files; choose an empty folder")
+        if version.number < 0 or not keeps_schema:
+            version = version._replace(schema=(self.schema or rows.schema).jsonValue())
+        return version, conform_schema(rows, self._schema_of(version))
+
+    def _write(self, rows: DataFrame, subfolder: str = "", partition_by: str | None = None) -> str:
+        name = f"rows-{uuid.uuid4().hex}"
+        self._made.add(name)
+        rows.write.parquet(f"{self._root.path}/{name}/{subfolder}", partitionBy=partition_by)
+        return name
+
+    def _commit(self, version: Version, label: str = "") -> None:
+        labels = version.labels | ({label.rpartition(".")[0]: label} if label else {})
+        version = version._replace(number=version.number + 1, labels=labels)
+        try:
+            (self._versions / str(version.number)).create_text(json.dumps(version._asdict()))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"another job wrote to {self._root.path} meanwhile") from error
+        self._newest = version

@@ -11,13 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfwright.operators.projection import literal_rows
-from shelfwright.queries.workspace import REQUEST_SCHEMA, STORED_SCHEMA
+from shelfwright.queries.workspace import RATING_SCHEMA, REQUEST_SCHEMA
 from shelfwright.schemas import (
     EXPORT_COLUMNS,
     EXPORT_SCHEMA,
     FOREST_SCHEMA,
     INDEX_SCHEMA,
     MESSAGE_SCHEMA,
+    STORED_SCHEMA,
     record,
 )
 
@@ -32,6 +33,7 @@ SCHEMAS = {
     "review_dictionary": record(review_id_indexed=LongType(), review_id=StringType()),
     "price_model": FOREST_SCHEMA[:-1],
     "similarity_requests": REQUEST_SCHEMA,
+    "user_ratings": RATING_SCHEMA,
 }
 HEADER = ",".join(EXPORT_COLUMNS)
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -143,6 +145,7 @@ def awkward_rows() -> dict[str, list[dict]]:
     ]
     files = {"a.csv": [HEADER, *lines], "b.csv": [HEADER], "c.csv": [HEADER, lines[0]]}
     requests = [(1, "CABLE\tusb usb"), (1, ""), (None, None), (99, "new"), (3, " größe "), (7, "x")]
+    ratings = [(1, 1, 5), (1, 1, 4), (1, 1, 1), (None, 1, 2), (2, None, 5), (9, 9, 3), (1, 2, 40)]
     return {
         "raw_listings": _awkward_export(),
         "listing_csv_lines": [
@@ -165,6 +168,7 @@ def awkward_rows() -> dict[str, list[dict]]:
             {"request_id": number, "product_id_indexed": anchor, "phrase": phrase}
             for number, (anchor, phrase) in enumerate(requests)
         ],
+        "user_ratings": [dict(zip(RATING_SCHEMA.names, (n, *r))) for n, r in enumerate(ratings)],
     }
 
 

@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from shelfwright.plans.index_upkeep import purge_indexes
+from shelfwright.filesystem import FilePath
+from shelfwright.operators.encoding import fit_dictionaries
+from shelfwright.plans.index_upkeep import purge_indexes, renumber
 from shelfwright.queries import loading, steps
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import PRODUCT, REVIEW, record
-from shelfwright.sources.shards import ShardedTable
-from shelfwright.sources.tables import ConcurrentWrite, KeyedTable, Table
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.tables import ConcurrentWrite, Table
 from tests.samples import table
 from tests.support import plan_of, rows_of
 
@@ -24,6 +27,13 @@ def keyed(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), SCHEMA, "key")
 
 
+@pytest.fixture
+def sharded(spark, tmp_path):
+    filled = KeyedTable(spark, str(tmp_path), SCHEMA, "key", n_shards=4)
+    filled.replace(spark.range(100).selectExpr("id AS key", "'old' AS x", "'old' AS y"))
+    return filled
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: table(spark, list(values), "key long, x string, y string")
@@ -74,45 +84,95 @@ def test_an_overtaken_write_is_withdrawn(spark, tmp_path, keyed, rows, monkeypat
     assert not keyed.has_label("late")
 
 
-def test_a_folder_without_its_marker_is_ignored(spark, tmp_path, keyed, rows):
+def test_a_write_that_stops_before_its_commit_is_ignored(spark, tmp_path, keyed, rows):
     keyed.replace(rows((1, "a", "b")))
-    keyed.replace(rows((2, "c", "d")), "stopped")
-    (unfinished,) = tmp_path.glob("*stopped*")
-    (unfinished / "_SUCCESS").unlink()
+    (first,) = tmp_path.glob("rows-*")
+    with mock.patch.object(FilePath, "rename", side_effect=OSError("made-up outage")):
+        with pytest.raises(OSError, match="made-up outage"):
+            keyed.replace(rows((2, "c", "d")), "stopped")
     reopened = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
     assert rows_of(reopened.read()) == [(1, "a", "b")]
     assert not reopened.has_label("stopped")
-    assert reopened.unused_folders() == [str(unfinished)]
+    assert reopened.unused_folders() == [str(f) for f in tmp_path.glob("rows-*") if f != first]
 
 
 def test_many_upserts_keep_few_folders(keyed, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfwright.sources.tables.MAX_LIVE_FOLDERS", 3)
+    monkeypatch.setattr("shelfwright.sources.shards.MAX_WAITING_FOLDERS", 3)
     draw = random.Random(0)
     expected = {key: (key, f"{draw.random()}", "first") for key in range(2000)}
     keyed.replace(rows(*expected.values()))
-    (large_first_version,) = tmp_path.iterdir()
+    (large_first_version,) = tmp_path.glob("rows-*")
     for batch in range(10):
         key, y = draw.randrange(3), draw.choice([None, f"y{batch}"])
-        keyed.upsert(rows((key, f"x{batch}", y)), label=f"batch-{batch}")
+        keyed.upsert(rows((key, f"x{batch}", y)), label=f"stream.{batch}")
         expected[key] = (key, f"x{batch}", y or expected[key][2])
+    keyed.remove_superseded()
     assert rows_of(keyed.read()) == sorted(expected.values())
-    assert keyed.has_label("batch-9")
+    assert keyed.has_label("stream.9")
     assert large_first_version.exists()
-    assert len(list(tmp_path.iterdir())) <= 7
+    assert len(list(tmp_path.glob("rows-*"))) <= 4
 
 
-def test_only_folders_of_this_run_are_removed(spark, keyed, rows, tmp_path):
+def test_only_folders_of_this_run_are_removed_and_only_on_request(spark, keyed, rows, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA, "key").replace(rows((1, "a", "b")))
-    (of_earlier_run,) = tmp_path.iterdir()
-    keyed.upsert(rows((2, "c", "d")), label="last-batch")
-    for _ in range(3):
-        keyed.replace(keyed.read())
-    assert of_earlier_run.exists()
-    assert str(of_earlier_run) in keyed.unused_folders()
-    assert keyed.has_label("last-batch")
+    (of_earlier_run,) = tmp_path.glob("rows-*")
+    keyed.upsert(rows((2, "c", "d")), label="stream.7")
+    slow_reader = keyed.read()
+    for n in range(3):
+        keyed.replace(keyed.read(), f"other.{n}")
+    assert rows_of(slow_reader) == [(1, "a", "b"), (2, "c", "d")]
+    keyed.remove_superseded()
+    assert keyed.unused_folders() == [str(of_earlier_run)]
+    assert keyed.has_label("stream.7")
     assert rows_of(keyed.read()) == [(1, "a", "b"), (2, "c", "d")]
 
 
+def test_a_large_upsert_is_merged_once_instead_of_at_every_read(spark, sharded, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    sharded.upsert(spark.range(50, 150).selectExpr("id AS key", "'new' AS x"))
+    assert "Exchange" not in plan_of(sharded.read())
+    expected = [(n, "new" if n >= 50 else "old", "old" if n < 100 else None) for n in range(150)]
+    assert rows_of(sharded.read()) == expected
+
+
+def test_writes_leave_the_other_shards_alone(sharded, rows, with_settings):
+    def files() -> set[str]:
+        return {file for file in sharded.read().inputFiles() if "shard=" in file}
+
+    before = files()
+    sharded.upsert(rows(*((n, "new", None) for n in range(40))))
+    sharded.delete_where(F.expr("x = 'new' AND key >= 39"))
+    assert len(before) == 4 and len(before & files()) == 3
+    expected = [(n, "new" if n < 40 else "old", "old") for n in range(100) if n != 39]
+    assert rows_of(sharded.read()) == expected
+
+    sharded.replace(sharded.read())
+    before = files()
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sharded.upsert(rows((100, "x", "y")))
+    assert len(before & files()) == 3
+    assert rows_of(sharded.read()) == [*expected, (100, "x", "y")]
+
+
+def test_the_shards_multiply_as_a_table_grows(spark, keyed, rows, as_if_large, monkeypatch):
+    monkeypatch.setattr("shelfwright.sources.shards.SHARD_BYTES", 20_000)
+    keyed.upsert(rows((-1, "a", "b")))
+    keyed.upsert(spark.range(3000).selectExpr("id AS key", "sha(string(id)) AS x"))
+    few = keyed.read_keys(rows((-1, None, None)))
+    assert rows_of(few) == [(-1, "a", "b")] and keyed.read().count() == 3001
+    assert 4 * len(few.inputFiles()) < len(keyed.read().inputFiles())
+
+
+def test_renumbering_twice_equals_renumbering_once(spark, sample_tables):
+    space = Workspace(spark, sample_tables)
+    index, new = space.new_index(space.index_documents), fit_dictionaries(space.export)
+    renumber(index, space.dictionaries, new)
+    once = rows_of(index.read())
+    index.upsert(index.read(), label="consumer.0")
+    renumber(space.new_index(), space.dictionaries, new)
+    assert once and rows_of(index.read()) == once
+
+
 def test_few_updates_do_not_shuffle_a_large_table(spark, keyed, rows, with_settings):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     keyed.replace(spark.range(5000).selectExpr("id AS key", "sha(string(id)) AS x", "'old' AS y"))
@@ -141,14 +201,12 @@ def test_a_purge_reports_each_index_and_leaves_it_usable(spark, tmp_path, rows):
     assert rows_of(filled.read()) == [(3, "e", None)]
 
 
-def test_a_lookup_reads_one_shard(spark, tmp_path):
-    shards = ShardedTable(spark, str(tmp_path), "id", 4)
-    shards.replace(spark.range(100))
-    found = shards.lookup(42)
-    (home,) = [row.shard for row in shards.read().where("id = 42").collect()]
+def test_a_lookup_reads_one_shard_of_the_stored_layout(spark, tmp_path, sharded):
+    (home,) = [row.shard for row in sharded.read_shards().where("key = 42").collect()]
     for file in Path(tmp_path).glob(f"*/shard=[!{home}]/*.parquet"):
         file.write_bytes(b"made-up damage")
-    assert rows_of(found) == [(42, home)]
+    mistaken = KeyedTable(spark, str(tmp_path), None, "x", n_shards=7)
+    assert rows_of(mistaken.lookup(42)) == [(42, "old", "old")]
 
 
 def test_rising_keys_spread_evenly_over_shards(spark, sample_tables, empty_tables):
