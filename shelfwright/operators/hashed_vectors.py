@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,13 @@ def _multiplied(rows: DataFrame, vector: str, factors: np.ndarray, name: str) ->
     return product.transform(rows)
 
 
+def _by_bucket(table: DataFrame) -> pa.Table:
+    stored = table.limit(MAX_BUCKETS + 1).toArrow()
+    if not 0 < stored.num_rows <= MAX_BUCKETS:
+        raise ValueError(f"stored weights must have from 1 to {MAX_BUCKETS} buckets")
+    return stored.sort_by("bucket")
+
+
 @dataclass(frozen=True, eq=False)
 class BucketIdf:
     """How many documents there are, and how many of them have a token in each bucket."""
@@ -91,7 +99,7 @@ class BucketIdf:
     @classmethod
     def from_table(cls, table: DataFrame) -> BucketIdf:
         """The weights that `as_table` gave."""
-        stored = table.orderBy("bucket").limit(MAX_BUCKETS).toArrow()
+        stored = _by_bucket(table)
         return cls(stored["n_documents"][0].as_py(), stored["document_frequency"].to_numpy())
 
     @property
@@ -130,6 +138,18 @@ class AnchorScorer:
         found = idf.weigh(term_counts(first, n_buckets)).select("unit").collect()
         return cls(idf, found[0]["unit"].toArray() if found else None)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> AnchorScorer:
+        """The scorer that `as_table` gave."""
+        anchor = _by_bucket(table)["anchor"]
+        return cls(BucketIdf.from_table(table), None if anchor.null_count else anchor.to_numpy())
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The weights, and each bucket's entry of the `anchor` vector."""
+        entries = [] if self.anchor is None else enumerate(self.anchor.tolist())
+        anchor = literal_rows(spark, entries, record(IDF_SCHEMA["bucket"], anchor=DoubleType()))
+        return self.idf.as_table(spark).join(anchor, "bucket", "left")
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `similarity` to rows with a description. Without an anchor, no row is returned."""
         if self.anchor is None:

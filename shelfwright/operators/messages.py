@@ -15,9 +15,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from shelfwright.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA, REVIEW, record
+from shelfwright.operators.projection import conform_schema
+from shelfwright.schemas import LISTING_SCHEMA, RECEIVED_SCHEMA, REVIEW, record
 
-REJECT_SCHEMA = record(*MESSAGE_SCHEMA, reason=StringType())
+REJECT_SCHEMA = record(*RECEIVED_SCHEMA, reason=StringType())
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -92,7 +93,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The invalid ones of decoded messages, as they arrived and with their reason."""
-    return decoded.where(F.isnotnull("reason")).select(*REJECT_SCHEMA.names)
+    return conform_schema(decoded.where(F.isnotnull("reason")), REJECT_SCHEMA)
 
 
 def _text() -> Column:

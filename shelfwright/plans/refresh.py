@@ -23,13 +23,13 @@ def full_refresh(
     """Load an export, empty the index, and fill it again through the topic.
 
     A load renumbers every id, so nothing keyed by the old numbers may stay: not in the index, and
-    not in messages that a stopped run left unread. These are consumed before the index is emptied.
+    not in messages that a stopped run left unread. These are skipped before the index is emptied.
     """
     # Without a usable model, fail now rather than after the index has been emptied.
     models.load()
     report = load_export(export, collection, dictionaries)
     consumer = price_consumer(topic, models, index, checkpoint, starting="latest")
-    consumer.drain()
+    consumer.skip_backlog()
     index.delete_where(F.lit(True))
     publish_collection(collection, topic)
     consumer.drain()

@@ -6,17 +6,16 @@ A query on archived messages replays them in parts, with a stop and a restart be
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.hashed_vectors import AnchorScorer
 from shelfwright.operators.messages import REJECT_SCHEMA, payload_size
 from shelfwright.plans import messaging
 from shelfwright.plans.similarity import DEFAULT_ANCHOR
+from shelfwright.queries.replay import drain_without_commit, offset_ranges, replay, split_after
 from shelfwright.queries.workspace import Workspace
-from shelfwright.schemas import DOCUMENT_SCHEMA, REVIEW
+from shelfwright.schemas import DOCUMENT_SCHEMA, PARTITION, REVIEW
 from shelfwright.sources.exports import watch_exports
 from shelfwright.streaming import intake, monitors
 from shelfwright.streaming.consumer import price_consumer, price_ledger
 from shelfwright.streaming.job import StreamJob
-from shelfwright.streaming.replay import drain_without_commit, offset_ranges, replay, split_after
 
 
 def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +121,7 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     hours = monitors.health_table(spark, space.path("hours"))
     replay(space.messages, space.topic, monitors.topic_health(space.topic, hours, space.checkpoint))
-    return hours.read().drop("newest_micros")
+    return hours.read()
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     events = space.new_table("events", monitors.PRICE_CHANGE_SCHEMA)
     job = monitors.price_changes(space.topic, events, space.checkpoint)
     replay(space.messages, space.topic, job)
-    return events.read()
+    return events.read().drop(PARTITION)
 
 
 def stream_department_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +147,10 @@ def stream_anchor_similarity(
 ) -> DataFrame:
     """Each arriving listing's similarity to a product, under weights fitted on the collection."""
     space = Workspace(spark, data_dir)
-    scorer = AnchorScorer.fit(space.listings, anchor_id)
     scores = space.new_table("scores", monitors.SIMILARITY_SCHEMA)
-    job = monitors.anchor_similarity(space.topic, scorer, scores, space.checkpoint)
+    job = monitors.anchor_similarity(
+        space.topic, space.listings, anchor_id, scores, space.checkpoint
+    )
     replay(space.messages, space.topic, job)
     return scores.read()
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.plans import pricing, training
 from shelfwright.plans.messaging import listing_history
+from shelfwright.queries.replay import offset_ranges, replay
 from shelfwright.queries.workspace import Workspace
-from shelfwright.sources.models import ModelStore
+from shelfwright.sources.models import ModelStore, pinned_model
 from shelfwright.streaming.consumer import latest_prices, price_consumer
-from shelfwright.streaming.replay import offset_ranges, replay
 
 
 def price_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,8 @@ def retrain_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on the collection and price each review's newest message with it."""
     space = Workspace(spark, data_dir)
     prices = latest_prices(spark, space.path("prices"))
-    forest = training.fit_forest(space.listings)
-    if forest is not None:
-        models = ModelStore(spark, space.path("models"))
-        models.save(forest)
+    models = pinned_model(spark, space.checkpoint, lambda: training.fit_forest(space.listings))
+    if models.exists():
         consumer = price_consumer(space.topic, models, prices, space.checkpoint)
         replay(space.messages, space.topic, consumer)
     return prices.read().drop("model_version")

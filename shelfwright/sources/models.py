@@ -1,5 +1,7 @@
 """Saved price models."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from shelfwright.operators.forest import PriceForest
@@ -38,3 +40,16 @@ class ModelStore:
                 return self.current()
             self._loaded = version, PriceForest(nodes)
         return self._loaded
+
+
+def pinned_model(
+    spark: SparkSession, checkpoint: str, obtain: Callable[[], PriceForest | None]
+) -> ModelStore:
+    """The model that is kept with a stream's checkpoint, and so stays the same across restarts.
+
+    `obtain` loads or trains it, and is called only while the checkpoint has none.
+    """
+    pinned = ModelStore(spark, f"{checkpoint}/model")
+    if not pinned.exists() and (forest := obtain()) is not None:
+        pinned.save(forest)
+    return pinned

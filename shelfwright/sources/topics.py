@@ -1,5 +1,8 @@
 """Topics of keyed messages: on Kafka, or in a folder where there is no broker."""
 
+import json
+import re
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -11,16 +14,16 @@ from pyspark.sql.types import LongType
 
 from shelfwright.filesystem import FilePath
 from shelfwright.operators.projection import conform_schema
-from shelfwright.operators.sizing import spread
-from shelfwright.schemas import MESSAGE_SCHEMA, record
+from shelfwright.schemas import MESSAGE_SCHEMA, PARTITION, RECEIVED_SCHEMA, record
 
 Starting = Literal["earliest", "latest"]
 
 _SEGMENTED = record(*MESSAGE_SCHEMA, segment=LongType())
+_PART = re.compile(r"part-(\d+)-.*")
 
 
 class Topic(Protocol):
-    """Messages are read as `MESSAGE_SCHEMA`, and those of one key arrive in offset order."""
+    """Messages are read as `RECEIVED_SCHEMA`. A batch continues each partition's offsets."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows of `msg_key` and `msg_value`."""
@@ -33,14 +36,11 @@ class Topic(Protocol):
 
 
 class FileTopic:
-    """A topic as Parquet files: one `segment=N` folder per write, and one writer at a time.
+    """A topic of one partition as Parquet files, in a folder per write and with a single writer.
 
-    A segment is renamed into place when it is complete, so a stream sees all of it or nothing and
-    each batch continues the offsets of the one before. This needs atomic renames, as on HDFS.
-
-    `options` go to Spark's file source. A limit such as `maxBytesPerTrigger` cuts segments into
-    batches in no particular order. That keeps the order of each key's messages where a segment has
-    one message per key, as a published collection has, but not the order across keys.
+    A folder is renamed into place when it is complete, which needs atomic renames, as on HDFS. Its
+    files hold consecutive offsets and are dated in that order, the order in which Spark's file
+    source takes them. Limits among the `options`, such as `maxFilesPerTrigger`, thus keep it.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
@@ -51,15 +51,15 @@ class FileTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows of `msg_key` and `msg_value` under new offsets, which rise with gaps."""
-        offset = F.monotonically_increasing_id() + self._next_offset()
+        offset = F.monotonically_increasing_id() + self._end()["offset"]
         self._append(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}))
 
     def deliver(self, messages: DataFrame) -> None:
         """Append archived messages as they are. Their offsets must exceed those in the topic."""
-        self._append(spread(messages, "msg_offset"))
+        self._append(messages.repartitionByRange("msg_offset"))
 
     def read(self) -> DataFrame:
-        return self._segments().drop("segment")
+        return _received(self.spark.read.schema(_SEGMENTED).parquet(self._root.path))
 
     def subscribe(self, checkpoint: str, starting: Starting = "latest") -> DataFrame:
         if starting not in ("earliest", "latest"):
@@ -69,38 +69,49 @@ class FileTopic:
             (pinned / str(self._next_segment() if starting == "latest" else 0)).make_folder()
         reader = self.spark.readStream.schema(_SEGMENTED).options(**self._options)
         stream = reader.parquet(self._root.path)
-        return stream.where(F.col("segment") >= int(pinned.names()[0])).drop("segment")
+        return _received(stream.where(F.col("segment") >= int(pinned.names()[0])))
 
     def _append(self, messages: DataFrame) -> None:
-        incoming = self._root / f"_incoming-{uuid.uuid4().hex}"
-        conform_schema(messages, MESSAGE_SCHEMA).write.parquet(incoming.path)
+        """Add messages whose offsets rise from each Spark partition to the next."""
+        incoming, end = self._root / f"_incoming-{uuid.uuid4().hex}", self._end()
+        writer = conform_schema(messages, MESSAGE_SCHEMA).write.option("maxRecordsPerFile", 0)
+        writer.parquet(incoming.path)
+        written = self.spark.read.schema(MESSAGE_SCHEMA).parquet(incoming.path)
+        first, last = written.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if first is not None:
+            if end["is_filled"] and first < end["offset"]:
+                raise ValueError(f"offset {first} does not follow those in {self._root.path}")
+            end |= {"offset": last + 1, "is_filled": True}
+
+        parts = filter(None, map(_PART.fullmatch, incoming.names()))
+        for part in sorted(parts, key=lambda match: int(match[1])):
+            end["millis"] = max(end["millis"] + 1, time.time_ns() // 10**6)
+            (incoming / part[0]).set_modified(end["millis"])
+        (incoming / "_end").create_text(json.dumps(end))
         incoming.rename(self._root / f"segment={self._next_segment()}")
 
-    def _segments(self) -> DataFrame:
-        return self.spark.read.schema(_SEGMENTED).parquet(self._root.path)
-
-    def _segment_numbers(self) -> list[int]:
+    def _next_segment(self) -> int:
         names = (name for name in self._root.names() if name.startswith("segment="))
-        return sorted(int(name.removeprefix("segment=")) for name in names)
+        return max((int(name.removeprefix("segment=")) for name in names), default=-1) + 1
+
+    def _end(self) -> dict:
+        """The next free offset, the date of the last file, and whether there is any message."""
+        last = self._next_segment() - 1
+        if last < 0:
+            return {"offset": 0, "millis": 0, "is_filled": False}
+        return json.loads((self._root / f"segment={last}/_end").read_text())
 
-    def _next_segment(self) -> int:
-        return max(self._segment_numbers(), default=-1) + 1
 
-    def _next_offset(self) -> int:
-        for number in reversed(self._segment_numbers()):
-            segment = self._segments().where(F.col("segment") == number)
-            last = segment.agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+def _received(segments: DataFrame) -> DataFrame:
+    return segments.drop("segment").withColumn(PARTITION, F.lit(0))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector, which must be on the class path.
 
-    Offsets are ordered within a partition only. That suffices for the jobs that follow reviews,
-    since the review is the key; jobs that compare offsets across keys need a single partition.
+    Offsets are ordered within a partition only. The review is the key, so each review's messages
+    are in order; the jobs that compare messages of different reviews do so by partition.
     """
 
     spark: SparkSession
@@ -126,5 +137,6 @@ class KafkaTopic:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """The connector's records under the names of `MESSAGE_SCHEMA`."""
-        return records.select("offset", "timestamp", "key", "value").toDF(*MESSAGE_SCHEMA.names)
+        """The connector's records under the names of `RECEIVED_SCHEMA`."""
+        fields = records.select("offset", "timestamp", "key", "value", "partition")
+        return fields.toDF(*RECEIVED_SCHEMA.names)

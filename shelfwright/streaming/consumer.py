@@ -11,7 +11,8 @@ from shelfwright.operators.messages import accepted, json_decode, rejected
 from shelfwright.schemas import REVIEW, record
 from shelfwright.scratch import cached
 from shelfwright.sources.models import ModelStore
-from shelfwright.sources.tables import DocumentStore, KeyedTable, Table
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.tables import DocumentStore, Table
 from shelfwright.sources.topics import Starting, Topic
 from shelfwright.streaming.job import StreamJob
 
@@ -36,8 +37,9 @@ def price_consumer(
     """Decode, score and upsert each batch. Invalid messages go to `rejects`; empty ones nowhere.
 
     Each batch is priced by the model that is newest when it starts, so saving a model switches a
-    running consumer over. Besides listing fields and `optimized_price`, an index may have the
-    columns `last_offset`, `model_version` and `n_applied` to record where its prices came from.
+    running consumer over, unless it is given a `pinned_model`. Besides listing fields and
+    `optimized_price`, an index may have the columns `last_offset`, `model_version` and `n_applied`
+    to record where its prices came from.
     """
 
     def upsert(decoded: DataFrame, label: str) -> None:

@@ -1,6 +1,6 @@
 """Streams that store what arrives: messages, rejects, first sends and export rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
@@ -9,18 +9,22 @@ from shelfwright.operators.dedup import dedup_by_key
 from shelfwright.operators.messages import json_decode, rejected, skip_empty_messages
 from shelfwright.schemas import (
     DOCUMENT_SCHEMA,
-    MESSAGE_SCHEMA,
     NUMBERS,
+    PARTITION,
     RAW_IDS,
+    RECEIVED_SCHEMA,
     REQUIRED_COLUMNS,
     record,
 )
-from shelfwright.sources.tables import KeyedTable, Table
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.tables import Table
 from shelfwright.sources.topics import Starting, Topic
 from shelfwright.streaming.job import StreamJob
 
-# The time is stored as a number too: Spark's default Parquet timestamps cannot be skipped by range.
-SEND_SCHEMA = record(*MESSAGE_SCHEMA, sent_micros=LongType(), digest=BinaryType())
+# The hour is stored as a number, by which Parquet can skip row groups and pages.
+SEND_SCHEMA = record(*RECEIVED_SCHEMA, sent_hour=LongType(), digest=BinaryType())
+# A batch with more hours than this is compared with all sends.
+MAX_LISTED_HOURS = 10_000
 
 # The export text of each parsed column is stored too, since it decides which copy survives.
 SOURCE_TEXT = {name: f"{name}_text" for name in ("category", *NUMBERS)}
@@ -49,7 +53,7 @@ def drop_retries(topic: Topic, sends: Table, checkpoint: str) -> StreamJob:
     """Append the first message of each send; a retry repeats its time, key and payload.
 
     A watermark would let late retries through or drop late sends. The table is the memory instead,
-    and only its digests from the batch's own span of time are read.
+    and only its digests from the hours that occur in the batch are read.
     """
     send = ("sent_at", "msg_key", "msg_value")
     time = F.unix_micros("sent_at")
@@ -57,16 +61,27 @@ def drop_retries(topic: Topic, sends: Table, checkpoint: str) -> StreamJob:
     digest = F.unhex(F.sha2(F.array_join(parts, " ", "null"), 256))
 
     def write(batch: DataFrame, label: str) -> None:
-        firsts = batch.groupBy(*send).agg(F.min("msg_offset").alias("msg_offset"))
-        firsts = firsts.withColumns({"sent_micros": time, "digest": digest})
+        firsts = dedup_by_key(batch, send, ["msg_offset", PARTITION])
+        firsts = firsts.withColumns({"sent_hour": _sent_hour(), "digest": digest})
         if sends.version() is not None:
-            in_span = F.col("sent_micros").between(*batch.agg(F.min(time), F.max(time)).first())
-            firsts = firsts.join(sends.read().where(in_span), "digest", "left_anti")
-        sends.append(firsts, label)
+            firsts = firsts.join(sends_of_same_hours(sends, batch), "digest", "left_anti")
+        sends.append(firsts.sortWithinPartitions("sent_hour"), label)
 
     return StreamJob(topic.subscribe(checkpoint, "earliest"), checkpoint, write)
 
 
+def sends_of_same_hours(sends: Table, messages: DataFrame) -> DataFrame:
+    """The stored sends that any of `messages` could be a retry of."""
+    hours = messages.select(_sent_hour()).distinct().take(MAX_LISTED_HOURS + 1)
+    if len(hours) > MAX_LISTED_HOURS:
+        return sends.read()
+    return sends.read().where(F.col("sent_hour").isin([hour for (hour,) in hours]))
+
+
+def _sent_hour() -> Column:
+    return F.floor(F.unix_seconds("sent_at") / 3600)
+
+
 def _first_copy(rows: DataFrame, key: str, _arrival: str | None = None) -> DataFrame:
     """Per review, the row whose export text sorts first, no matter when it arrived."""
     order = [SOURCE_TEXT.get(name, name) for name in REQUIRED_COLUMNS if name != key]

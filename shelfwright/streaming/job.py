@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +26,10 @@ class StreamJob:
         """Process what has arrived since the checkpoint, then stop."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
+    def skip_backlog(self) -> None:
+        """Move the checkpoint past what has arrived, without reading or storing any of it."""
+        replace(self, write_batch=lambda batch, label: None).drain()
+
     @contextmanager
     def running(self, interval: str = "0 seconds") -> Iterator[StreamingQuery]:
         """Keep processing inside the block, starting a batch at most once per `interval`."""

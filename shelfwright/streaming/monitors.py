@@ -1,34 +1,40 @@
 """Streams that watch the topic: its health, price changes, department prices and similarity.
 
 What they remember lies in tables rather than behind a watermark, so no message is too late to
-count, and a batch aggregates and writes only its own rows.
+count. A batch reads only the shards that hold its keys, and writes only its own rows.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StringType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampType,
+)
 
 from shelfwright.functions.parsing import department
 from shelfwright.operators.dedup import latest_row, latest_values
 from shelfwright.operators.hashed_vectors import AnchorScorer
 from shelfwright.operators.messages import accepted, json_decode, payload_size
 from shelfwright.operators.ordering import preceding_max
-from shelfwright.schemas import PRODUCT, REVIEW, record
+from shelfwright.schemas import PARTITION, PRODUCT, REVIEW, record
 from shelfwright.scratch import stage
 from shelfwright.sources.models import ModelStore
-from shelfwright.sources.tables import KeyedTable, Table
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.tables import Table
 from shelfwright.sources.topics import Topic
 from shelfwright.streaming.job import StreamJob
 
 _HEALTH_COUNTS = ("n_messages", "n_empty", "n_keyless", "n_bytes", "n_late")
-HEALTH_SCHEMA = record(
-    hour_start=TimestampType(),
-    **dict.fromkeys(_HEALTH_COUNTS, LongType()),
-    newest_micros=LongType(),
-)
+HEALTH_SCHEMA = record(hour_start=TimestampType(), **dict.fromkeys(_HEALTH_COUNTS, LongType()))
 PRICE_CHANGE_SCHEMA = record(
+    msg_partition=IntegerType(),
     msg_offset=LongType(),
     product_id_indexed=LongType(),
     previous_offset=LongType(),
@@ -48,7 +54,9 @@ DEPARTMENT_SCHEMA = record(
     avg_optimized_price=DoubleType(),
     bands=ArrayType(_BAND),
 )
-_LAST_PRICE_SCHEMA = record(product_id_indexed=LongType(), msg_offset=LongType(), price=FloatType())
+_NEWEST_SCHEMA = record(msg_partition=IntegerType(), micros=LongType())
+_SERIES = record(product_id_indexed=LongType(), msg_partition=IntegerType())
+_LAST_PRICE_SCHEMA = record(series=_SERIES, msg_offset=LongType(), price=FloatType())
 _REVIEW_STATE_SCHEMA = record(
     review_id_indexed=LongType(),
     department=StringType(),
@@ -61,8 +69,7 @@ _MICROS_PER_MINUTE = 60_000_000
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `topic_health` keeps: counts per UTC hour, which each batch adds to."""
-    aggregates = {**dict.fromkeys(_HEALTH_COUNTS, F.sum), "newest_micros": F.max}
-    merge = partial(latest_values, aggregates=aggregates)
+    merge = partial(latest_values, aggregates=dict.fromkeys(_HEALTH_COUNTS, F.sum))
     return KeyedTable(spark, path, HEALTH_SCHEMA, "hour_start", merge)
 
 
@@ -71,9 +78,11 @@ def topic_health(
 ) -> StreamJob:
     """Count messages, bytes, and empty, keyless and late messages by the hour they were sent in.
 
-    A message is late if one with a lower offset was sent over `late_minutes` after it.
+    A message is late if an earlier one of its partition was sent over `late_minutes` after it.
     """
+    newest = Table(hours.spark, f"{checkpoint}/newest-times", _NEWEST_SCHEMA)
     messages = topic.subscribe(checkpoint, "earliest").select(
+        PARTITION,
         "msg_offset",
         F.unix_micros("sent_at").alias("micros"),
         F.isnull("msg_key").alias("is_keyless"),
@@ -82,43 +91,48 @@ def topic_health(
     hour = F.timestamp_micros(F.col("micros") - F.pmod("micros", 60 * _MICROS_PER_MINUTE))
 
     def write(batch: DataFrame, label: str) -> None:
-        newest_stored = hours.read().agg(F.max("newest_micros")).first()[0]
-        delay = F.greatest("newest_before", F.lit(newest_stored)) - F.col("micros")
-        timed = preceding_max(batch, ["msg_offset"], "micros", "newest_before")
-        counts = timed.groupBy(hour.alias("hour_start")).agg(
+        # The stored times have no offset, and so come before their partitions' messages.
+        times = batch.unionByName(newest.read(), allowMissingColumns=True)
+        timed = preceding_max(times, ["msg_offset"], "micros", "newest_before", group=[PARTITION])
+        delay = F.col("newest_before") - F.col("micros")
+        counts = timed.dropna(subset="msg_offset").groupBy(hour.alias("hour_start")).agg(
             F.count("*").alias("n_messages"),
             F.count_if(F.col("size") == 0).alias("n_empty"),
             F.count_if("is_keyless").alias("n_keyless"),
             F.sum("size").alias("n_bytes"),
             F.count_if(delay > late_minutes * _MICROS_PER_MINUTE).alias("n_late"),
-            F.max("micros").alias("newest_micros"),
         )
         hours.upsert(counts, label=label)
+        newest.replace(times.groupBy(PARTITION).agg(F.max("micros").alias("micros")), label)
 
     return StreamJob(messages, checkpoint, write)
 
 
 def price_changes(topic: Topic, events: Table, checkpoint: str) -> StreamJob:
-    """Append an event whenever a message asks another price than its product's previous one."""
+    """Append an event whenever a message asks another price than its product's previous one.
+
+    Partitions have no order among each other, so the previous one is that of the same partition.
+    """
     last_prices = KeyedTable(
-        events.spark, f"{checkpoint}/last-prices", _LAST_PRICE_SCHEMA, PRODUCT, latest_row
+        events.spark, f"{checkpoint}/last-prices", _LAST_PRICE_SCHEMA, "series", latest_row
     )
     listings = accepted(json_decode(topic.subscribe(checkpoint, "earliest")))
-    prices = listings.select(PRODUCT, "msg_offset", F.col("discounted_price").alias("price"))
+    priced = listings.dropna(subset=[PRODUCT, "discounted_price"])
+    prices = priced.select(F.struct(*_SERIES.names), "msg_offset", "discounted_price")
 
     def write(batch: DataFrame, label: str) -> None:
         batch = stage(batch, "prices")
         quotes = batch.unionByName(last_prices.read_keys(batch))
-        quotes = quotes.withColumn("quote", F.struct("msg_offset", "price"))
-        paired = preceding_max(quotes, ["msg_offset"], "quote", "previous", group=[PRODUCT])
-        changes = paired.where(F.col("price") != F.col("previous.price")).select(
-            "msg_offset", PRODUCT, "previous.msg_offset", "previous.price", "price"
+        quotes = quotes.select("series.*", F.struct("msg_offset", "price").alias("quote"))
+        paired = preceding_max(quotes, ["quote.msg_offset"], "quote", "previous", _SERIES.names)
+        changes = paired.where(F.col("quote.price") != F.col("previous.price")).select(
+            PARTITION, "quote.msg_offset", PRODUCT, "previous.*", "quote.price"
         )
         # The events come first: they can only be worked out from the prices before the batch.
         events.append(changes.toDF(*PRICE_CHANGE_SCHEMA.names), label)
         last_prices.upsert(batch, "msg_offset", label)
 
-    return StreamJob(prices.dropna(), checkpoint, write)
+    return StreamJob(prices.toDF(*_LAST_PRICE_SCHEMA.names), checkpoint, write)
 
 
 def department_prices(
@@ -185,10 +199,16 @@ def _summarise(bands: DataFrame) -> DataFrame:
 
 
 def anchor_similarity(
-    topic: Topic, scorer: AnchorScorer, scores: Table, checkpoint: str
+    topic: Topic, listings: DataFrame, anchor_id: int, scores: Table, checkpoint: str
 ) -> StreamJob:
-    """Append each valid message's similarity to the anchor, under weights that stay as fitted."""
-    listings = accepted(json_decode(topic.subscribe(checkpoint, "earliest")))
-    return StreamJob(
-        scorer.score(listings).select(*SIMILARITY_SCHEMA.names), checkpoint, scores.append
-    )
+    """Append each valid message's similarity to the anchor.
+
+    The weights and the anchor's vector are fitted on `listings` at the first start. They are kept
+    with the checkpoint, so scores stay comparable however the collection changes afterwards.
+    """
+    fitted = Table(scores.spark, f"{checkpoint}/scorer")
+    if not fitted.exists():
+        fitted.replace(AnchorScorer.fit(listings, anchor_id).as_table(scores.spark))
+    arriving = accepted(json_decode(topic.subscribe(checkpoint, "earliest")))
+    scored = AnchorScorer.from_table(fitted.read()).score(arriving)
+    return StreamJob(scored.select(*SIMILARITY_SCHEMA.names), checkpoint, scores.append)

@@ -1,5 +1,8 @@
 """Streams that are stopped at the worst moments must end with the result of an unbroken run."""
 
+import re
+from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -7,19 +10,38 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfwright.operators.messages import REJECT_SCHEMA, json_encode, payload_size
-from shelfwright.plans.messaging import publish_collection
+from shelfwright.plans.messaging import listing_history, publish_collection
 from shelfwright.plans.refresh import full_refresh
-from shelfwright.queries import indexing_sql, messaging_sql
+from shelfwright.queries import by_name, indexing_sql, messaging_sql
+from shelfwright.queries.replay import drain_without_commit, offset_ranges, replay
 from shelfwright.queries.workspace import Workspace
-from shelfwright.schemas import DICTIONARY_SCHEMA, MESSAGE_SCHEMA, USER
+from shelfwright.schemas import DICTIONARY_SCHEMA, MESSAGE_SCHEMA, RECEIVED_SCHEMA, REVIEW, USER
 from shelfwright.sources.exports import watch_exports
 from shelfwright.sources.locations import open_topic
-from shelfwright.sources.tables import KeyedTable
+from shelfwright.sources.models import pinned_model
+from shelfwright.sources.shards import KeyedTable
+from shelfwright.sources.topics import FileTopic
 from shelfwright.streaming import intake, monitors
 from shelfwright.streaming.consumer import price_consumer
-from shelfwright.streaming.replay import drain_without_commit, offset_ranges, replay
+from shelfwright.streaming.job import StreamJob
 from tests.samples import HEADER, frame, message
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, sql_of
+
+ORDERED_STREAMS = """
+    score_message_stream price_stream_restart stream_upsert retrain_and_stream stream_model_swap
+    stream_department_prices stream_price_changes stream_drop_retries stream_topic_health
+""".split()
+
+
+@pytest.fixture
+def file_by_file(as_if_large, with_settings, monkeypatch):
+    """Deliveries of two files each, read one file per batch. Gives the mock that counts batches."""
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    limited = partial(FileTopic, options={"maxFilesPerTrigger": "1"})
+    monkeypatch.setattr("shelfwright.queries.workspace.FileTopic", limited)
+    run = StreamJob._run_batch
+    with mock.patch.object(StreamJob, "_run_batch", autospec=True, side_effect=run) as batches:
+        yield batches
 
 
 @pytest.fixture
@@ -59,7 +81,7 @@ def test_the_consumer_neither_loses_nor_repeats(space, assert_result):
     replay_with_crashes(space, consumer, between_writes=True)
     assert_result(index, messaging_sql.SCORE_MESSAGE_STREAM_SQL)
     assert_result(rejects, messaging_sql.STREAM_MESSAGE_REJECTS_SQL)
-    assert rejects.read().drop("reason").exceptAll(space.messages).isEmpty()
+    assert rejects.read().drop("reason").exceptAll(space.topic.read()).isEmpty()
 
 
 def test_retries_are_known_after_a_crash(space, assert_result):
@@ -137,6 +159,76 @@ def test_a_later_publication_wins_even_in_small_batches(spark, space, assert_res
     assert_result(index, messaging_sql.PRICE_STREAM_SQL)
 
 
+@pytest.mark.parametrize("name", ORDERED_STREAMS)
+def test_batches_of_one_file_change_no_result(spark, awkward_tables, file_by_file, name):
+    query = by_name()[name]
+    result = query(spark, awkward_tables)
+    assert file_by_file.call_count >= 4
+    if sql_of(query):
+        assert_same_table(result.toArrow(), run_sql(sql_of(query), awkward_tables))
+    else:
+        history = listing_history(Workspace(spark, awkward_tables).messages)
+        newest = {row[0]: row for row in rows_of(history, REVIEW, "msg_offset", "discounted_price")}
+        assert rows_of(result, REVIEW, "last_offset", "discounted_price") == list(newest.values())
+
+
+def test_the_documented_batch_limit_gives_consecutive_offsets(spark, space, as_if_large):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    option, value = re.search(r"shop/topic\?(\w+)=(\w+)", readme).groups()
+    space.topic.deliver(space.messages.orderBy(F.xxhash64("msg_offset")))
+    for limit, n_batches in ((value, 1), ("1", 4)):
+        topic, batches = open_topic(spark, space.path(f"topic?{option}={limit}")), []
+        stream = topic.subscribe(space.path(limit), "earliest").select("msg_offset")
+        StreamJob(stream, space.path(limit), lambda rows, _: batches.append(rows_of(rows))).drain()
+        assert len(batches) == n_batches
+        assert sum(batches, []) == rows_of(space.messages, "msg_offset")
+    with pytest.raises(ValueError, match="does not follow"):
+        space.topic.deliver(space.messages)
+
+
+def test_offsets_are_compared_within_a_partition(spark, space):
+    def asking(partition: int, offset: int, minutes: int, price: int) -> dict:
+        payload = {"review_id_indexed": 1, "product_id_indexed": 1, "discounted_price": price}
+        return message(offset, payload, minutes) | {"msg_partition": partition}
+
+    folder = space.path("partitioned")
+    hours = monitors.health_table(spark, space.path("hours"))
+    events = space.new_table("events", monitors.PRICE_CHANGE_SCHEMA)
+    first = [asking(0, 0, 50, 10), asking(1, 7, 0, 20)]
+    batches = first, [asking(0, 8, 5, 10), asking(1, 8, 5, 30)]
+    for batch in batches:
+        frame(spark, batch, RECEIVED_SCHEMA).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(RECEIVED_SCHEMA).parquet(folder)
+        topic = mock.Mock(**{"subscribe.return_value": stream})
+        monitors.topic_health(topic, hours, space.path("health")).drain()
+        monitors.price_changes(topic, events, space.path("changes")).drain()
+    assert rows_of(hours.read(), "n_messages", "n_late") == [(4, 1)]
+    assert rows_of(events.read()) == [(1, 8, 1, 7, 20, 30)]
+
+
+def test_a_late_message_does_not_widen_the_search_for_retries(spark, space):
+    sends = space.new_table("sends", intake.SEND_SCHEMA)
+    hourly = frame(spark, [message(n, b"x", 60 * n) for n in range(200)], MESSAGE_SCHEMA)
+    replay(hourly, space.topic, intake.drop_retries(space.topic, sends, space.checkpoint), n_runs=1)
+    compared = intake.sends_of_same_hours(sends, hourly.where("msg_offset IN (0, 199)"))
+    assert "PushedFilters: [In(sent_hour" in plan_of(compared)
+    assert rows_of(compared, "msg_offset") == [(0,), (199,)]
+
+
+def test_a_restart_keeps_the_model_and_the_weights(spark, space, assert_result):
+    scores, index = space.new_table("scores", monitors.SIMILARITY_SCHEMA), space.new_index()
+    index.replace(space.index_documents)
+    obtain = mock.Mock(side_effect=[space.models.load(), AssertionError("obtained again")])
+    collections = space.listings, space.listings.withColumn("about_product", F.lit("changed"))
+    for part, listings in zip(offset_ranges(space.messages, 2), collections):
+        space.topic.deliver(part)
+        models = pinned_model(spark, space.checkpoint, obtain)
+        price_consumer(space.topic, models, index, space.checkpoint).drain()
+        monitors.anchor_similarity(space.topic, listings, 1, scores, space.path("scoring")).drain()
+    assert_result(index, messaging_sql.SCORE_MESSAGE_STREAM_SQL)
+    assert_result(scores, messaging_sql.STREAM_ANCHOR_SIMILARITY_SQL)
+
+
 def test_a_refresh_discards_what_a_stopped_one_left_unread(space, assert_result):
     collection, index = space.new_collection(), space.new_index(space.index_documents)
     dictionaries = space.new_table("ids", DICTIONARY_SCHEMA)
