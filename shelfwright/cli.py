@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright import queries
-from shelfwright.operators.hashed_vectors import DEFAULT_BUCKETS, AnchorScorer
+from shelfwright.operators.hashed_vectors import DEFAULT_BUCKETS
 from shelfwright.operators.messages import REJECT_SCHEMA
 from shelfwright.plans import index_upkeep, ingest, messaging, similarity, training
 from shelfwright.plans.refresh import full_refresh
-from shelfwright.schemas import DICTIONARY_SCHEMA, LISTING_SCHEMA, MESSAGE_SCHEMA
+from shelfwright.schemas import DICTIONARY_SCHEMA, LISTING_SCHEMA, RECEIVED_SCHEMA
 from shelfwright.scratch import scratch_scope
 from shelfwright.session import build_session
 from shelfwright.sources.exports import read_export, watch_exports
-from shelfwright.sources.locations import open_collection, open_index, open_topic
-from shelfwright.sources.models import ModelStore
+from shelfwright.sources.locations import (
+    CONNECTOR_PACKAGES,
+    open_collection,
+    open_index,
+    open_topic,
+)
+from shelfwright.sources.models import ModelStore, pinned_model
 from shelfwright.sources.tables import DocumentStore, Table
 from shelfwright.streaming import intake, monitors
 from shelfwright.streaming.consumer import price_consumer
@@ -44,6 +49,14 @@ class JobFailed(Exception):
     """A job could not do what was asked, for a reason that needs no stack trace."""
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Store the records of CSV files as they are, and describe their columns."""
+    target = Table(spark, args.target)
+    ingest.land_csv(args.folder, target, args.infer_types, args.multi_line)
+    for column in ingest.describe_columns(target.read()).collect():
+        _report(column.asDict())
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the collection with a cleaned export, numbering all ids afresh."""
     _report(ingest.load_export(*_load_arguments(spark, args))._asdict())
@@ -62,9 +75,10 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Price the listings that arrive on the topic and upsert them into the index."""
+    models = _models(spark, args)
     consumer = price_consumer(
         open_topic(spark, args.topic),
-        _models(spark, args),
+        pinned_model(spark, args.checkpoint, models.load) if args.pin_model else models,
         open_index(spark, args.index),
         args.checkpoint,
         Table(spark, args.rejects or f"{args.checkpoint}/rejects", REJECT_SCHEMA),
@@ -156,7 +170,7 @@ def _watcher(spark: SparkSession, args: Namespace) -> StreamJob:
     topic = open_topic(spark, args.topic)
     match args.what:
         case "messages":
-            return intake.receive(topic, table(MESSAGE_SCHEMA), checkpoint)
+            return intake.receive(topic, table(RECEIVED_SCHEMA), checkpoint)
         case "rejects":
             return intake.route_rejects(topic, table(REJECT_SCHEMA), checkpoint)
         case "sends":
@@ -170,9 +184,8 @@ def _watcher(spark: SparkSession, args: Namespace) -> StreamJob:
             summary = table(monitors.DEPARTMENT_SCHEMA)
             return monitors.department_prices(topic, _models(spark, args), summary, checkpoint)
         case _:
-            scorer = AnchorScorer.fit(_collection(spark, args).read(), args.anchor)
-            scores = table(monitors.SIMILARITY_SCHEMA)
-            return monitors.anchor_similarity(topic, scorer, scores, checkpoint)
+            listings, scores = _collection(spark, args).read(), table(monitors.SIMILARITY_SCHEMA)
+            return monitors.anchor_similarity(topic, listings, args.anchor, scores, checkpoint)
 
 
 def _run_stream(job: StreamJob, interval: str | None) -> None:
@@ -192,7 +205,7 @@ def _models(spark: SparkSession, args: Namespace) -> ModelStore:
 
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DocumentStore, Table]:
     return (
-        read_export(spark, args.source, args.format),
+        read_export(spark, args.source, args.format, args.multi_line),
         open_collection(spark, args.collection),
         Table(spark, args.dictionaries, DICTIONARY_SCHEMA),
     )
@@ -213,7 +226,9 @@ def _report(figures: dict) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfwright", description=__doc__)
+    needs = "; ".join(f"{scheme}:// needs {name}" for scheme, name in CONNECTOR_PACKAGES.items())
+    spanning = "let quoted CSV fields span lines"
+    parser = argparse.ArgumentParser(prog="shelfwright", description=__doc__, epilog=needs)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--trace", action="store_true", help="show where an input was refused")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -225,16 +240,21 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{name}", required=True)
         if "source" in required:
             options.add_argument("--format", default="csv", help="the export's file format")
+            options.add_argument("--multi-line", action="store_true", help=spanning)
         return options
 
     loading = "source", "collection", "dictionaries"
     consuming = "topic", "model", "index", "checkpoint"
     keep_running = "keep running, with a batch at an interval such as '10 seconds'"
+    options = command(land, "folder", "target")
+    options.add_argument("--infer-types", action="store_true", help="take any columns, typed")
+    options.add_argument("--multi-line", action="store_true", help=spanning)
     command(load, *loading)
     command(merge, *loading)
     command(publish, "collection", "topic")
     options = command(consume, *consuming)
     options.add_argument("--rejects", help="where invalid messages go (CHECKPOINT/rejects)")
+    options.add_argument("--pin-model", action="store_true", help="keep the first start's model")
     options.add_argument("--starting", choices=("earliest", "latest"), default="earliest")
     options.add_argument("--every", help=keep_running)
     options = command(watch, "target", "checkpoint")

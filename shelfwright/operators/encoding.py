@@ -75,10 +75,18 @@ def _dictionary(dictionaries: DataFrame, id_column: str) -> DataFrame:
 
 
 def encode_ids(
-    rows: DataFrame, dictionaries: DataFrame, columns: Sequence[str] = RAW_IDS, strict: bool = False
+    rows: DataFrame,
+    dictionaries: DataFrame,
+    columns: Sequence[str] = RAW_IDS,
+    strict: bool = False,
+    unique: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each id's index. An id that its dictionary lacks gets null, or fails a `strict` job."""
-    encoded = lookup_each(rows, {name: _dictionary(dictionaries, name) for name in columns})
+    """Add each id's index. An id that its dictionary lacks gets null, or fails a `strict` job.
+
+    Naming the columns that are `unique` spares the search for their hot keys.
+    """
+    tables = {name: _dictionary(dictionaries, name) for name in columns}
+    encoded = lookup_each(rows, tables, unique=unique)
     if not strict:
         return encoded
     is_unseen = {name: F.isnotnull(name) & F.isnull(indexed(name)) for name in columns}

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +31,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return lookup_each(rows, {key: table}, how)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """A `lookup` for each of several columns of `rows`. Counting their keys repeats no join."""
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: str = "left",
+    unique: Collection[str] = (),
+) -> DataFrame:
+    """A `lookup` for each of several columns of `rows`. Counting their keys repeats no join.
+
+    The columns that are known to be `unique` have no hot key and are not counted.
+    """
     joined = rows
     for key, table in tables.items():
-        salts = None if fits_broadcast(table) else _salt_counts(rows, key)
+        salts = None if key in unique or fits_broadcast(table) else _salt_counts(rows, key)
         if salts is None:
             joined = joined.join(table, key, how)
         else:
@@ -93,11 +101,10 @@ def tile_groups(
     sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
     slices = (F.ceil(F.count_if(F.col("_side") == side) / size) for side, size in enumerate(sizes))
     counts = sides.groupBy(key).agg(F.array(*slices).alias("_slices"))
-    crowded = counts.where(F.array_max("_slices") > 1)
+    crowded = stage(counts.where(F.array_max("_slices") > 1), "crowded-keys")
     if crowded.isEmpty():
         whole = {name: F.lit(0) for name in TILE}
         return left.withColumns(whole), right.withColumns(whole)
-    crowded = stage(crowded, "crowded-keys")
 
     def cut(rows: DataFrame, side: int) -> DataFrame:
         own, other = (F.greatest(F.col("_slices")[n], F.lit(1)) for n in (side, 1 - side))

@@ -206,8 +206,8 @@ def _by_next_word(entries: DataFrame, floor: float) -> DataFrame:
 
 def _crowded_blocks(entries: DataFrame) -> DataFrame | None:
     sizes = entries.groupBy("block").agg(F.count("*").alias("size"))
-    crowded = sizes.where(F.col("size") > BLOCK_SIZE)
-    return None if crowded.isEmpty() else stage(crowded, "crowded-blocks")
+    crowded = stage(sizes.where(F.col("size") > BLOCK_SIZE), "crowded-blocks")
+    return None if crowded.isEmpty() else crowded
 
 
 def _worth_dividing(crowded: DataFrame, parts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading a shop export into the collection, in full or on top of what is there."""
 
 import logging
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,11 @@ from shelfwright.schemas import (
     DICTIONARY_SCHEMA,
     DOCUMENT_COLUMNS,
     EXPORT_COLUMNS,
+    EXPORT_SCHEMA,
     RAW_IDS,
     REQUIRED_COLUMNS,
     REVIEW,
+    STORE_KEY,
 )
 from shelfwright.scratch import scratch_scope, stage
 from shelfwright.sources.exports import csv_scan
@@ -51,9 +54,37 @@ def load_export(export: DataFrame, collection: DocumentStore, dictionaries: Tabl
     return report
 
 
-def load_csv_export(folder: str, collection: DocumentStore, dictionaries: Table) -> LoadReport:
+def load_csv_export(
+    folder: str, collection: DocumentStore, dictionaries: Table, multi_line: bool = False
+) -> LoadReport:
     """`load_export` for the CSV files in a folder."""
-    return load_export(csv_scan(dictionaries.spark, folder), collection, dictionaries)
+    export = csv_scan(dictionaries.spark, folder, multi_line=multi_line)
+    return load_export(export, collection, dictionaries)
+
+
+def land_csv(
+    folder: str, target: Table, infer_types: bool = False, multi_line: bool = False
+) -> None:
+    """Replace `target` with the uncleaned records of CSV files, as export text or as inferred."""
+    schema = None if infer_types else EXPORT_SCHEMA
+    target.replace(csv_scan(target.spark, folder, schema, multi_line))
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column its type, and how many records, nulls and values of several lines there are."""
+
+    def description(name: str, kind: str) -> Column:
+        value = F.col(f"`{name.replace('`', '``')}`")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("inferred_type"),
+            F.count("*").alias("n_records"),
+            F.count_if(F.isnull(value)).alias("n_null"),
+            F.count_if(value.cast("string").contains("\n")).alias("n_multiline"),
+        )
+
+    described = rows.agg(F.array(*starmap(description, rows.dtypes)).alias("columns"))
+    return described.select(F.inline("columns"))
 
 
 def merge_export(
@@ -68,7 +99,13 @@ def merge_export(
     with scratch_scope():
         dictionaries.append(new_entries(reviews, dictionaries.read(), in_use=collection.read()))
     extended = dictionaries.read()
-    collection.upsert(_documents(reviews, extended))
+    documents = _documents(reviews, extended)
+    if collection.key == STORE_KEY:
+        # A review that is stored already keeps its key, whoever gave it.
+        stored = collection.read().select(REVIEW, F.col(STORE_KEY).alias("_stored_key"))
+        documents = documents.join(stored, REVIEW, "left")
+        documents = documents.withColumn(STORE_KEY, F.coalesce("_stored_key", STORE_KEY))
+    collection.upsert(documents)
     log.info("merged into the collection: %s", report)
     return report, encode_ids(reviews.select("review_id"), extended, ["review_id"]).select(REVIEW)
 
@@ -111,9 +148,11 @@ def _stage_reviews(export: DataFrame) -> tuple[DataFrame, LoadReport]:
 
 
 def _documents(reviews: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """The reviews with encoded ids."""
+    """The reviews with encoded ids, and with a store key for a collection that has one."""
     if fits_broadcast(dictionaries):
-        return encode_ids(reviews, dictionaries).select(*DOCUMENT_COLUMNS)
-    # The ids go through the three shuffles alone, so that the texts move only once.
-    codes = encode_ids(reviews.select(*RAW_IDS), dictionaries)
-    return reviews.join(codes, "review_id", "left").select(*DOCUMENT_COLUMNS)
+        encoded = encode_ids(reviews, dictionaries)
+    else:
+        # The ids go through the three shuffles alone, so that the texts move only once.
+        codes = encode_ids(reviews.select(*RAW_IDS), dictionaries, unique=["review_id"])
+        encoded = reviews.join(codes, "review_id", "left")
+    return encoded.select(*DOCUMENT_COLUMNS, F.sha2("review_id", 224).alias(STORE_KEY))

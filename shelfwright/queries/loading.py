@@ -16,11 +16,12 @@ from shelfwright.schemas import (
     PRODUCT,
     RAW_IDS,
     REVIEW,
+    STORE_KEY,
     USER,
     indexed,
 )
 from shelfwright.sources import exports
-from shelfwright.sources.shards import ShardedTable
+from shelfwright.sources.locations import open_collection
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,20 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CSV files as a table of text, keeping what can be read of damaged records."""
     space = Workspace(spark, data_dir)
-    return space.store("landed", exports.csv_scan(spark, _csv_folder(space)))
+    landed = space.new_table("landed")
+    ingest.land_csv(_csv_folder(space), landed)
+    return landed.read()
+
+
+def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land CSV files with inferred types and records of several lines, and describe each column."""
+    space = Workspace(spark, data_dir)
+    lines, landed = space.input("listing_csv_lines"), space.new_table("landed")
+    if lines.isEmpty():
+        return ingest.describe_columns(lines).limit(0)
+    exports.unpack_csv_files(lines, space.path("exports"))
+    ingest.land_csv(space.path("exports"), landed, infer_types=True, multi_line=True)
+    return ingest.describe_columns(landed.read())
 
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +107,19 @@ def listing_lookup(spark: SparkSession, data_dir: str, **values: object) -> Data
 def hash_sharded_write(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
     """Spread the collection over shards by the store's own key, and show where each row went."""
     space = Workspace(spark, data_dir)
-    shards = ShardedTable(spark, space.path("shards"), "object_id", n_shards)
-    shards.replace(space.stored_documents)
-    return shards.read().select("object_id", REVIEW, PRODUCT, "shard")
+    collection = open_collection(spark, space.path(f"collection?shards={n_shards}"))
+    collection.replace(space.stored_documents)
+    return collection.read_shards().select(STORE_KEY, REVIEW, PRODUCT, "shard")
+
+
+def ingest_sharded_collection(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
+    """Load the export into a filled collection, which tells the load how it is sharded."""
+    space = Workspace(spark, data_dir)
+    folder = space.path("collection")
+    open_collection(spark, f"{folder}?shards={n_shards}").replace(space.stored_documents)
+    collection = open_collection(spark, folder)
+    ingest.load_export(space.export, collection, space.new_table("dictionaries", DICTIONARY_SCHEMA))
+    return collection.read_shards()
 
 
 def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

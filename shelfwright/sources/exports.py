@@ -1,20 +1,32 @@
 """Shop exports as CSV files with a header."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shelfwright.operators.projection import conform_schema, literal_rows, union_all
-from shelfwright.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, LINKS
+from shelfwright.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, LINKS, record
 
-# Quotes are escaped by doubling them. Each file's header is checked against the columns in use.
-CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "PERMISSIVE"}
+# Quotes are escaped by doubling them.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Without quotes, and with Unicode non-characters as separator, a record is its whole line.
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\ufdd0\ufdd1"}
 
 # A record that breaks off right after a field's opening quote.
 _ENDS_ON_OPENING_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"\z'
+_BLANK = r"\A\s*\z"
+
+# The types that a column may be inferred to have, narrowest first, and how their values look.
+_INFERRED = {
+    "int": r"\A[-+]?[0-9]+\z",
+    "bigint": r"\A[-+]?[0-9]+\z",
+    "double": r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z",
+}
 
 
 def csv_scan(
@@ -26,53 +38,77 @@ def csv_scan(
     """Read CSV files, binding the schema's columns by header name; without one, infer the types.
 
     Short records are filled with nulls, extra fields are ignored and an unclosed quote runs to the
-    end of its line. Each path may have its own column order, but the files under one path must
-    agree or the read fails. `multi_line` lets fields span lines, which makes files unsplittable.
+    end of its line. Each file may have its own column order. `multi_line` lets quoted fields span
+    lines instead, which makes files unsplittable.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, inferSchema=schema is None)
-
-    def scan(path: str) -> DataFrame:
-        rows = reader.csv(path)
-        if schema is None:
-            return rows
-        if not rows.columns:
-            return literal_rows(spark, [], schema)
-        return _bind_by_name(rows, schema, path)
-
-    return union_all(map(scan, [paths] if isinstance(paths, str) else paths))
-
-
-def read_export(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    by_header = _files_by_header(spark, paths)
+    names = [name for header in by_header for name in header]
+    wanted = schema or record(**dict.fromkeys(names, StringType()))
+
+    def scan(header: tuple[str, ...]) -> DataFrame:
+        reader = spark.read.option("recursiveFileLookup", True)
+        if multi_line:
+            reader = reader.options(**CSV_OPTIONS, header=True, multiLine=True)
+            rows = reader.schema(_text_fields(len(header))).csv(paths)
+        else:
+            rows = reader.options(**_WHOLE_LINES).schema("line string").csv(paths)
+        if len(by_header) > 1:
+            rows = rows.where(F.col("_metadata.file_path").isin(by_header[header]))
+        rows = _without_blank_lines(rows) if multi_line else _split_fields(rows, len(header))
+        rows = rows.toDF(*header)
+        return _bind_by_name(rows, schema, by_header[header][0]) if schema else rows.to(wanted)
+
+    rows = union_all(map(scan, by_header)) if by_header else literal_rows(spark, [], wanted)
+    return rows if schema else infer_types(rows)
+
+
+def infer_types(texts: DataFrame) -> DataFrame:
+    """Cast each column to the first of int, bigint and double that all its values fit, if any."""
+    if not texts.columns:
+        return texts
+    plain = texts.toDF(*(f"c{n}" for n in range(len(texts.columns))))
+
+    def first_fitting(name: str) -> Column:
+        def fits(kind: str) -> Column:
+            is_one = F.col(name).rlike(_INFERRED[kind]) & F.isnotnull(F.col(name).try_cast(kind))
+            return F.bool_and(F.when(F.isnotnull(name), is_one))
+
+        return F.coalesce(*(F.when(fits(kind), kind) for kind in _INFERRED), F.lit("string"))
+
+    kinds = plain.agg(*map(first_fitting, plain.columns)).first()
+    typed = (F.col(name).cast(kind) for name, kind in zip(plain.columns, kinds))
+    return plain.select(*typed).toDF(*texts.columns)
+
+
+def read_export(
+    spark: SparkSession, path: str, file_format: str = "csv", multi_line: bool = False
+) -> DataFrame:
     """An export's 16 text columns, from CSV files or from a table that they have been landed in."""
     if file_format == "csv":
-        return csv_scan(spark, path)
+        return csv_scan(spark, path, multi_line=multi_line)
     return _bind_by_name(spark.read.format(file_format).load(path), EXPORT_SCHEMA, path)
 
 
-def _bind_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
-    # Without a required column no row is complete, and a load would empty the collection.
-    lacking = [name for name in schema.names if name not in (*rows.columns, *LINKS)]
-    if lacking:
-        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
-    return conform_schema(rows, schema)
-
-
 def watch_exports(
     spark: SparkSession, folder: str, file_format: str = "csv", max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the export files that arrive in `folder`. CSV needs the usual column order."""
-    reader = spark.readStream.format(file_format).schema(EXPORT_SCHEMA)
-    if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+    """A stream of the export files that arrive in `folder`. CSV needs the usual header."""
+    reader = spark.readStream.format(file_format)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
+    if file_format != "csv":
+        return reader.schema(EXPORT_SCHEMA).load(folder)
+    # The one column is named as the whole header, so Spark checks each file's against it.
+    reader = reader.schema(record(**{",".join(EXPORT_COLUMNS): StringType()}))
+    lines = reader.options(**_WHOLE_LINES, enforceSchema=False).load(folder).toDF("line")
+    return _split_fields(lines, len(EXPORT_COLUMNS)).toDF(*EXPORT_COLUMNS)
 
 
 def unpack_csv_lines(lines: DataFrame, folder: str) -> None:
-    """Turn an archive of export lines (`line_no`, `line_text`) back into CSV files.
+    """Write an archive of export lines (`line_no`, `line_text`), unchanged, as CSV files.
 
-    A record never spans lines and all exports share one header, so the original files need not be
+    Where no record spans lines and all exports share one header, the original files need not be
     reassembled: each task writes the lines that it holds, behind a header of its own.
     """
     header = ",".join(EXPORT_COLUMNS)
@@ -83,9 +119,51 @@ def unpack_csv_lines(lines: DataFrame, folder: str) -> None:
                 yield pa.record_batch([[header]], batch.schema)
             yield batch
 
-    # Spark's reader would take a last, opening quote for the text of a field that is in fact empty.
-    line = F.col("line_text")
-    closing = F.when(line.endswith('"') & line.rlike(_ENDS_ON_OPENING_QUOTE), '"').otherwise("")
-    records = lines.where(F.col("line_no") > 1).select(F.concat(line, closing).alias("line"))
+    records = lines.where(F.col("line_no") > 1).select("line_text")
     files = records.mapInArrow(with_header, records.schema)
     files.write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def unpack_csv_files(lines: DataFrame, folder: str) -> None:
+    """Reassemble each `file_name` of such an archive, as records that span lines need it."""
+    named = lines.select(F.sha2("file_name", 256).alias("file"), "line_no", "line_text")
+    in_order = named.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder)
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """This reads each file's first split, and collects no more rows than Spark has listed files."""
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", F.monotonically_increasing_id().alias("n"), "value")
+    filled = lines.where(~F.col("value").rlike(_BLANK))
+    files = defaultdict(list)
+    for path, line in sorted(filled.groupBy("file_path").agg(F.min_by("value", "n")).collect()):
+        files[tuple(next(csv.reader([line])))].append(path)
+    return files
+
+
+def _text_fields(count: int) -> str:
+    return ", ".join(f"c{n} string" for n in range(count))
+
+
+def _split_fields(lines: DataFrame, count: int) -> DataFrame:
+    # Spark's parser would take a last, opening quote for the text of a field that is in fact empty.
+    line = F.col("line")
+    closing = F.when(line.endswith('"') & line.rlike(_ENDS_ON_OPENING_QUOTE), '"').otherwise("")
+    fields = F.from_csv(F.concat(line, closing), _text_fields(count), CSV_OPTIONS)
+    # A generator keeps the optimizer from parsing a line again for each filter on its fields.
+    return lines.select(F.inline(F.array(fields)))
+
+
+def _without_blank_lines(rows: DataFrame) -> DataFrame:
+    first, *others = rows.columns
+    is_alone = F.isnull(F.coalesce(F.lit(None), *others))
+    return rows.where(~(F.col(first).rlike(_BLANK).eqNullSafe(True) & is_alone))
+
+
+def _bind_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    # Without a required column no row is complete, and a load would empty the collection.
+    lacking = [name for name in schema.names if name not in (*rows.columns, *LINKS)]
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    return conform_schema(rows, schema)

@@ -9,6 +9,8 @@ from shelfwright.sources.exports import unpack_csv_lines
 from shelfwright.sources.locations import open_index
 from shelfwright.sources.tables import Table
 from shelfwright.sources.topics import FileTopic
+from shelfwright.streaming.intake import review_table
+from shelfwright.streaming.monitors import health_table
 from tests.support import assert_same_table, run_sql
 
 
@@ -35,7 +37,7 @@ def test_the_jobs_one_after_another(spark, run, tmp_path, awkward_tables):
 
     assert json.loads(run(f"load {loading}"))["n_unique"] == expected.num_rows
     run("publish --collection @/c --topic @/topic")
-    run(f"consume --topic @/topic {pricing} --checkpoint @/checkpoint --rejects @/rejects")
+    run(f"consume --topic @/topic {pricing} --checkpoint @/checkpoint --rejects @/bad --pin-model")
     assert_index_is_whole()
 
     run("delete --index @/index --where review_id_indexed>2")
@@ -63,7 +65,15 @@ def test_each_watcher_fills_its_table(spark, run, tmp_path, awkward_tables, what
     inputs = "--model %/price_model.parquet --collection %/stored_listings.parquet"
     run(f"{command} --topic @/topic --folder @/exports {inputs}")
     skips_the_backlog = what == "messages"
-    assert Table(spark, str(tmp_path / "table")).read().isEmpty() == skips_the_backlog
+    open_table = {"exports": review_table, "health": health_table}.get(what, Table)
+    assert open_table(spark, str(tmp_path / "table")).read().isEmpty() == skips_the_backlog
+
+
+def test_files_are_landed_with_inferred_types(run, tmp_path):
+    (tmp_path / "a.csv").write_text('count,note\n7,"two\nlines"\n')
+    printed = run("land --folder @/a.csv --target @/landed --infer-types --multi-line")
+    count, note = map(json.loads, printed.splitlines())
+    assert (count["inferred_type"], note["n_multiline"]) == ("int", 1)
 
 
 def test_a_query_by_name(spark, run, tmp_path):

@@ -12,6 +12,7 @@ from shelfwright.queries import audits, loading
 from shelfwright.queries.audits_sql import DISTINCT_IDS_SQL
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import DICTIONARY_SCHEMA, EXPORT_SCHEMA, PRODUCT, RAW_IDS, REVIEW
+from shelfwright.sources.locations import open_collection
 from tests.samples import export_row, frame, table
 from tests.support import plan_of, rows_of, run_sql
 
@@ -54,6 +55,23 @@ def test_a_merge_stopped_halfway_is_finished_by_a_rerun(spark, space, awkward_ta
         assert (rows_of(collection.read()), rows_of(dictionaries.read())) == (unbroken, extended)
 
 
+def test_a_sharded_collection_keeps_its_layout_and_its_keys(spark, space, awkward_tables):
+    loaded = loading.ingest_sharded_collection(spark, awkward_tables, n_shards=3)
+    plain = loading.ingest_listings(spark, awkward_tables)
+    assert rows_of(loaded, *plain.columns) == rows_of(plain)
+    assert loaded.select("object_id").dropna().distinct().count() == plain.count()
+    assert {file.split("/")[-2] for file in loaded.inputFiles()} == {f"shard={n}" for n in range(3)}
+
+    collection = open_collection(spark, space.path("sharded?shards=3"))
+    collection.replace(space.stored_documents)
+    dictionaries = space.new_table("ids", DICTIONARY_SCHEMA)
+    dictionaries.replace(space.dictionaries)
+    merge_export(space.export, collection, dictionaries)
+    keys = rows_of(collection.read(), REVIEW, "object_id")
+    assert len(dict(keys)) == len(keys)
+    assert set(keys) > set(rows_of(space.stored_documents, REVIEW, "object_id"))
+
+
 def test_ids_are_numbered_as_by_mllib(spark, as_if_large):
     draw = random.Random(0)
     ids = [("".join(draw.choices("aB19 ", k=draw.randrange(4))),) for _ in range(500)]

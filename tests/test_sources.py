@@ -5,17 +5,17 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfwright.schemas import EXPORT_SCHEMA, INDEX_SCHEMA, LISTING_SCHEMA, MESSAGE_SCHEMA, REVIEW
+from shelfwright.queries.loading import csv_infer_schema
+from shelfwright.schemas import EXPORT_SCHEMA, INDEX_SCHEMA, LISTING_SCHEMA, RECEIVED_SCHEMA, REVIEW
 from shelfwright.scratch import scratch_scope, shared_root, stage
-from shelfwright.sources.exports import csv_scan, unpack_csv_lines
+from shelfwright.sources.exports import csv_scan
 from shelfwright.sources.locations import open_collection, open_index, open_topic
 from shelfwright.sources.services import ServiceTable
 from shelfwright.sources.topics import FileTopic, KafkaTopic
-from tests.samples import HEADER, START, frame, listing, table
+from tests.samples import HEADER, START, frame, listing, table, write_tables
 from tests.support import nulls_first, rows_of
 
 
@@ -31,10 +31,8 @@ def test_random_csv_records_are_read_back(spark, tmp_path):
         is_cut_short = quoted[-1] and draw.random() < 0.5
         lines.append(",".join(fields)[: -1 if is_cut_short else None])
         expected.append(tuple(text or None for text in (texts + [""] * 16)[:16]))
-    folder = str(tmp_path / "exports")
-    archive = table(spark, list(enumerate(lines, 1)), "line_no int, line_text string")
-    unpack_csv_lines(archive, folder)
-    assert rows_of(csv_scan(spark, folder)) == sorted(expected, key=nulls_first)
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert rows_of(csv_scan(spark, str(tmp_path))) == sorted(expected, key=nulls_first)
 
 
 def test_csv_columns_are_bound_by_name(spark, tmp_path):
@@ -44,8 +42,7 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     schema = EXPORT_SCHEMA[:1].add(EXPORT_SCHEMA["rating"]).add(EXPORT_SCHEMA["img_link"])
     assert rows_of(csv_scan(spark, paths, schema)) == [("P1", "4.5", None), ("P2", "3", None)]
     assert dict(csv_scan(spark, paths[0], schema=None).dtypes)["rating"] == "double"
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_scan(spark, str(tmp_path), schema).collect()
+    assert rows_of(csv_scan(spark, str(tmp_path), None)) == [(3.0, "x", "P2"), (4.5, "x", "P1")]
     with pytest.raises(ValueError, match="lacks the columns product_name, category"):
         csv_scan(spark, paths)
 
@@ -56,6 +53,26 @@ def test_csv_fields_may_span_lines_on_request(spark, tmp_path):
     assert rows_of(export, "product_name") == [("two\nlines",)]
 
 
+def test_types_are_inferred_from_all_files(spark, tmp_path):
+    files = {
+        "a": ["small,large,real,text,none", '1,2,3,"two', "", 'lines",""', " ", "-4,,5"],
+        "b": ["large,small,real,text,none", "3000000000,6,.5,7"],
+    }
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    folder = write_tables(tmp_path, {"listing_csv_lines": lines[::-1]})
+    assert rows_of(csv_infer_schema(spark, folder)) == [
+        ("large", "bigint", 3, 1, 0),
+        ("none", "string", 3, 3, 0),
+        ("real", "double", 3, 0, 0),
+        ("small", "int", 3, 0, 0),
+        ("text", "string", 3, 1, 1),
+    ]
+
+
 def test_offsets_rise_from_one_publication_to_the_next(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path))
     assert topic.read().collect() == []
@@ -74,9 +91,9 @@ def test_kafka_options_and_columns(spark):
         "maxOffsetsPerTrigger": "5",
     }
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    messages = KafkaTopic.as_messages(table(spark, [(b"k", b"v", 0, 7, START)], columns))
-    assert messages.schema == MESSAGE_SCHEMA
-    assert rows_of(messages, "msg_offset", "msg_key", "msg_value") == [(7, b"k", b"v")]
+    messages = KafkaTopic.as_messages(table(spark, [(b"k", b"v", 3, 7, START)], columns))
+    assert messages.schema == RECEIVED_SCHEMA
+    assert rows_of(messages.drop("sent_at")) == [(7, b"k", b"v", 3)]
 
 
 def test_a_collection_url_names_database_and_collection(spark):
