@@ -1,10 +1,11 @@
 """The members with the greatest dot product with each probe, exactly or approximately.
 
 Probes and members are rows of (`id`, `vector`), and results are rows of (`probe`, `member`,
-`similarity`, `position`). Nothing is its own neighbour, and ties go to the lower id.
+`similarity`, `position`). Ties go to the lower id.
 """
 
 import math
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.compare import SCORE_DECIMALS, rounded
-from shelfwright.functions.vectors import direction, length
+from shelfwright.functions.vectors import direction, distance, length, mean_vector
 from shelfwright.operators.joins import TILE, lookup, tile_groups
-from shelfwright.operators.ordering import rank_top_k
+from shelfwright.operators.ordering import rank_top_k, running_totals
 from shelfwright.scratch import stage
 
 # The most probes and members that one group holds, and the scores that it computes at a time.
@@ -27,69 +28,127 @@ SCORES_PER_STEP = 2**18
 CELL_SIZE = 1024
 FAN_OUT = 512
 MIN_CELLS_PROBED = 12
+MIN_CELLS_PER_BAND = 6
 
-# The cell of the longest members. Every other cell is named by the id of its leader.
-_LONGEST = -(2**63)
+# For up to this many probes, reading all members costs less than filing them in cells.
+MAX_SCANNING_PROBES = 512
 
 
 def exact_neighbours(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each probe's true `k` best members. The work is probes times members, spread over tiles."""
-    probes = probes.withColumns({"cell": F.lit(0), "skip": F.array("id")})
-    return _top(_best_in_cells(probes, members.withColumn("cell", F.lit(0)), k), k)
+    """Each probe's true `k` best members other than itself.
+
+    A probe searches its own cell, and then only those where a member could do better: none can
+    beat the dot product with its cell's centre by more than the probe's length times the radius.
+    """
+    points = _points(probes, _first_copies(members, k + 1))
+    if points.where("is_probe").count() <= MAX_SCANNING_PROBES:
+        in_one_cell = points.withColumn("cell", F.lit(0))
+        return _top(_search(in_one_cell.where("is_probe"), in_one_cell.where("is_member"), k), k)
+    seekers, filed = _file(points)
+    first = stage(_top(_search(seekers.withColumn("cell", _home()), filed, k), k), "first-cell")
+    others = _search(cells_within_reach(_with_bars(seekers, first, k), filed), filed, k)
+    return _top(first.drop("position").union(others), k)
+
+
+def cells_within_reach(seekers: DataFrame, filed: DataFrame) -> DataFrame:
+    """The `seekers`, with each `cell` but their first in which a member may reach their `bar`."""
+    size = filed.select(F.size("vector")).first()[0]
+    centres = stage(filed.groupBy("cell").agg(mean_vector("vector", size).alias("centre")), "cells")
+    radii = lookup(filed, centres, "cell").groupBy("cell", "centre")
+    balls = radii.agg(F.array_append("centre", F.max(distance("vector", "centre"))).alias("vector"))
+    # With the length and the radius as a further dimension, the bound is itself a dot product.
+    reach = F.array_append("vector", length("vector")).alias("vector")
+    reachable = _best_in_cells(
+        seekers.select("id", reach, "bar", F.lit(0).alias("cell")),
+        stage(balls, "cells").selectExpr("cell AS id", "vector", "0 AS cell"),
+        TILE_SIZES[1],
+    )
+    visits = seekers.join(reachable.selectExpr("probe AS id", "member AS cell"), "id")
+    return stage(visits.where(F.col("cell") != F.get("cells", 0)).drop("cells"), "visits")
 
 
 def approximate_neighbours(
-    probes: DataFrame,
-    members: DataFrame,
-    k: int,
-    excluded: DataFrame | None = None,
-    lengths_vary: bool = False,
+    probes: DataFrame, members: DataFrame, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """About nine in ten of each probe's `k` best members, for work that is nearly linear.
 
-    Members are filed in cells around leaders drawn from among them, and a probe searches only the
-    cells of its closest leaders. The (`probe`, `member`) pairs in `excluded` are never returned.
-
-    Cells go by direction. Where `lengths_vary`, the longest members can be best from any
-    direction. They get as much of the work as the cells do, and every probe searches them first.
+    Members are filed by direction, in cells around leaders drawn from among them, and a probe
+    searches only the cells of its closest leaders. The (`probe`, `member`) pairs in `excluded` are
+    never returned. Without them, a probe skips the member that has its own id.
     """
-    routed = _route(stage(_points(probes, members, k), "points"))
-    seekers = routed.where("is_probe")
-    filed = routed.where("is_member").select("id", "vector", _home())
-    may_do_better = F.lit(True)
-    if lengths_vary:
-        longest = filed.select(length("vector").alias("length")).orderBy(F.desc("length"))
-        cutoff = F.lit(longest.limit(MIN_CELLS_PROBED * CELL_SIZE).agg(F.min("length")).first()[0])
-        cell = F.when(length("vector") > cutoff, _LONGEST).otherwise(F.col("cell"))
-        filed = filed.withColumn("cell", cell)
-        seekers = seekers.withColumn("cells", F.array_prepend("cells", _LONGEST))
-        may_do_better = F.isnull("bar") | (F.col("bar") <= length("vector") * cutoff)
+    members = _first_copies(members, k + 1, excluded)
+    seekers, filed = _file(_points(probes, members))
     skips = None if excluded is None else stage(_skips(excluded, filed), "exclusions")
-
-    def search(visits: DataFrame) -> DataFrame:
-        skip = F.array("id")
-        if skips is not None:
-            visits = visits.join(skips, ["id", "cell"], "left")
-            skip = F.concat(skip, F.coalesce("skip", F.array()))
-        return _best_in_cells(visits.withColumn("skip", skip), filed, k)
-
     # What a probe finds in its first cell sets the bar for the others, which then return little.
-    first = stage(_top(search(seekers.select("id", "vector", _home())), k), "first-cell")
-    bars = first.where(F.col("position") == k).selectExpr("probe AS id", "similarity AS bar")
-    hopeful = seekers.join(bars, "id", "left").where(may_do_better)
-    other_cells = F.explode(F.slice("cells", 2, F.size("cells"))).alias("cell")
-    others = search(hopeful.select("id", "vector", "bar", other_cells))
+    first = _search(seekers.withColumn("cell", _home()), filed, k, skips)
+    first = stage(_top(first, k), "first-cell")
+    other_cells = F.explode(F.slice("cells", 2, F.size("cells")))
+    others = _search(_with_bars(seekers, first, k).withColumn("cell", other_cells), filed, k, skips)
     return _top(first.drop("position").union(others), k)
 
 
-def _points(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def neighbours_by_length(
+    probes: DataFrame, members: DataFrame, k: int, excluded: DataFrame | None = None
+) -> DataFrame:
+    """`approximate_neighbours` for members of any lengths, which can be best from any direction.
+
+    Bands of lengths are indexed apart and searched from the longest down. A probe stops as soon as
+    its length times a band's greatest cannot reach its `k`-th best.
+    """
+    step = F.ceil(4 * F.log2(length("vector") + sys.float_info.min))
+    bands, n_banded, n_open = [[]], 0, 0
+    for number, size in sorted(members.groupBy(step).count().collect(), reverse=True):
+        # Each band is as large as all before it together, so there are only a few.
+        if n_open >= max(n_banded, MIN_CELLS_PER_BAND * CELL_SIZE):
+            bands, n_banded, n_open = [*bands, []], n_banded + n_open, 0
+        bands[-1].append(number)
+        n_open += size
+
+    found = approximate_neighbours(probes, members.where(step.isin(bands[0])), k, excluded)
+    for band in bands[1:]:
+        found = stage(found, "longer-members")
+        out_of_reach = F.col("bar") > length("vector") * 2 ** (band[0] / 4)
+        hopeful = _with_bars(probes, found, k).where(~out_of_reach.eqNullSafe(True))
+        if hopeful.isEmpty():
+            break
+        more = approximate_neighbours(hopeful, members.where(step.isin(band)), k, excluded)
+        found = _top(found.union(more).drop("position"), k)
+    return found
+
+
+def _first_copies(members: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+    """Of equal vectors, `count` and as many more as any one probe excludes of them.
+
+    Since ties go to the lower id, further copies would never be chosen.
+    """
+    if excluded is None:
+        return rank_top_k(members, ["id"], count, group=["vector"])
+    copies = members.select("id", "vector", F.xxhash64("vector").alias("kind"), F.lit(1).alias("n"))
+    crowded = stage(copies.groupBy("kind").count().where(F.col("count") > count), "copies")
+    if crowded.isEmpty():
+        return members
+    kinds = lookup(excluded, copies.selectExpr("id AS member", "kind"), "member", "inner")
+    most = kinds.groupBy("kind", "probe").count().groupBy("kind").agg(F.max("count").alias("most"))
+    numbered = running_totals(copies, ["id"], ["n"], group=["kind"])
+    numbered = lookup(numbered, stage(most, "copies"), "kind")
+    return numbered.where(F.col("n_so_far") <= count + F.zeroifnull("most"))
+
+
+def _points(probes: DataFrame, members: DataFrame) -> DataFrame:
     """Probes and members in one table, so that what is both is routed once."""
-    # Since ties go to the lower id, further copies of one vector would never be chosen.
-    members = rank_top_k(members, ["id"], k + 1, group=["vector"])
     roles = probes.selectExpr("id", "vector", "true AS is_probe", "false AS is_member")
     roles = roles.union(members.selectExpr("id", "vector", "false", "true"))
     flags = (F.bool_or(role).alias(role) for role in ("is_probe", "is_member"))
-    return roles.groupBy("id", "vector").agg(*flags)
+    points = roles.groupBy("id", "vector").agg(*flags)
+    # A probe and a member may have the same id, as a user and a product do.
+    return stage(points.withColumn("point", F.monotonically_increasing_id()), "points")
+
+
+def _file(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes with their closest `cells`, and the members with their own `cell`."""
+    routed = _route(points)
+    seekers = routed.where("is_probe").select("id", "vector", "cells")
+    return seekers, routed.where("is_member").select("id", "vector", _home())
 
 
 def _skips(excluded: DataFrame, filed: DataFrame) -> DataFrame:
@@ -99,6 +158,19 @@ def _skips(excluded: DataFrame, filed: DataFrame) -> DataFrame:
     return lists.toDF("id", "cell", "skip")
 
 
+def _search(
+    visits: DataFrame, filed: DataFrame, k: int, skips: DataFrame | None = None
+) -> DataFrame:
+    if skips is None:
+        return _best_in_cells(visits.withColumn("skip", F.array("id")), filed, k)
+    return _best_in_cells(visits.join(skips, ["id", "cell"], "left"), filed, k)
+
+
+def _with_bars(probes: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    bars = found.where(F.col("position") == k).selectExpr("probe AS id", "similarity AS bar")
+    return probes.join(bars, "id", "left")
+
+
 def _home() -> Column:
     return F.get("cells", 0).alias("cell")
 
@@ -126,13 +198,13 @@ def _route(points: DataFrame) -> DataFrame:
         # Measured in 20 dimensions, this growth keeps the recall steady as the cells multiply.
         n_probed = max(MIN_CELLS_PROBED, math.ceil(0.3 * math.log2(n_cells) ** 2))
         closest = _best_in_cells(
-            routed.select("id", "vector", F.explode("cells").alias("cell")),
+            routed.selectExpr("point AS id", "vector", "explode(cells) AS cell"),
             leaders.select("id", direction("vector").alias("vector"), _home()),
             n_probed,
         )
         in_order = F.sort_array(F.collect_list(F.struct("position", "member")))["member"]
-        cells = _top(closest, n_probed).groupBy("probe").agg(in_order).toDF("id", "cells")
-        routed = stage(points.join(cells, "id"), "routes")
+        cells = _top(closest, n_probed).groupBy("probe").agg(in_order).toDF("point", "cells")
+        routed = stage(points.join(cells, "point"), "routes")
     return routed
 
 

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.compare import rounded
+from shelfwright.functions.compare import fingerprint, rounded
 from shelfwright.functions.text import tokenize
 from shelfwright.operators.dedup import product_rows
 from shelfwright.operators.hashed_vectors import (
@@ -15,11 +15,12 @@ from shelfwright.operators.hashed_vectors import (
     hashing_tf,
     term_counts,
 )
-from shelfwright.operators.joins import lookup, tiled_join
+from shelfwright.operators.joins import lookup
 from shelfwright.operators.neighbours import approximate_neighbours, exact_neighbours
 from shelfwright.operators.ordering import number_rows, rank_top_k
-from shelfwright.operators.sizing import fits_broadcast, spread
+from shelfwright.operators.sizing import spread
 from shelfwright.operators.word_index import WordIndex, unit_weights
+from shelfwright.operators.word_search import WordSearch
 from shelfwright.schemas import DESCRIPTION, PRODUCT, REVIEW
 from shelfwright.scratch import stage
 
@@ -102,11 +103,10 @@ def product_vectors(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Da
 def answer_requests(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """For each request, the `k` other products closest to its anchor; unknown anchors get none."""
     vectors = product_vectors(listings)
-    anchors = requests.select("request_id", F.col(PRODUCT).alias("id"))
-    found = exact_neighbours(vectors.join(anchors, "id", "semi"), vectors, k)
-    matches = F.collect_list(F.struct("position", F.col("member").alias(PRODUCT), "similarity"))
-    pages = stage(found.groupBy("probe").agg(matches).toDF("id", "page"), "pages")
-    return lookup(anchors, pages, "id", "inner").select("request_id", F.inline("page"))
+    asked = requests.select("request_id", F.col(PRODUCT).alias("query"))
+    anchors = vectors.join(asked.selectExpr("query AS id").distinct(), "id")
+    found = exact_neighbours(anchors, vectors, k).withColumnRenamed("probe", "query")
+    return _answers(asked, found, "position", F.col("member").alias(PRODUCT), "similarity")
 
 
 def product_neighbours(listings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
@@ -119,37 +119,32 @@ def product_neighbours(listings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 def search_phrases(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """For each request, the `k` products whose descriptions best match its phrase."""
     index = WordIndex.of_products(listings)
-    phrases = index.weigh_texts(requests.select("request_id", "phrase"), "phrase")
-    return _best_matches(_shared_words(index.weights(), phrases), k)
+    asked = requests.select("request_id", "phrase", fingerprint("phrase").alias("query"))
+    phrases = index.weigh_texts(asked.select("query", "phrase").distinct(), "phrase")
+    wanted = unit_weights(phrases, "query").selectExpr("query", "word", "weight wanted", "1 budget")
+    offered = unit_weights(index.weights(), PRODUCT).select(PRODUCT, "word", "weight", F.lit(0))
+    found = WordSearch(offered.toDF("id", "word", "weight", "cost"), wanted, k).best()
+    return _answers(asked, found, "position", F.col("id").alias(PRODUCT), "similarity")
 
 
 def cheaper_alternatives(listings: DataFrame, requests: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """For each request, the `k` products closest to its anchor among those that cost less."""
     weights = WordIndex.of_products(listings, "discounted_price").weights()
-    priced = weights.where(F.col("discounted_price") > 0)
-    anchors = priced.join(requests.select("request_id", PRODUCT), PRODUCT).selectExpr(
-        "request_id", "word", "weight", "discounted_price AS anchor_price"
-    )
-    cheaper = _shared_words(priced, anchors).where("discounted_price < anchor_price")
-    return _best_matches(cheaper, k, "discounted_price", "anchor_price")
-
-
-def _shared_words(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each word that a product and a request share, with its unit `weight` and `wanted` weight."""
-    offered = unit_weights(products, PRODUCT)
-    wanted = unit_weights(requests, "request_id").withColumnRenamed("weight", "wanted")
-    wanted = stage(wanted.drop("n_products"), "requested-words")
-    if fits_broadcast(wanted):
-        return offered.join(wanted, "word")
-    offered = stage(offered, "offered-words")
-    return tiled_join(offered, wanted, "word", (PRODUCT, "request_id"))
-
-
-def _best_matches(shared_words: DataFrame, k: int, *carried: str) -> DataFrame:
-    similarity = F.sum(F.col("weight") * F.col("wanted")).alias("similarity")
-    matches = shared_words.groupBy(PRODUCT, "request_id", *carried).agg(similarity)
-    ranked = rank_top_k(matches, most_similar_first(PRODUCT), k, group=["request_id"])
-    return ranked.select("request_id", "position", PRODUCT, "similarity", *carried)
+    priced = unit_weights(weights.where(F.col("discounted_price") > 0), PRODUCT)
+    offered = priced.selectExpr(f"{PRODUCT} AS id", "word", "weight", "discounted_price AS cost")
+    asked = requests.select("request_id", F.col(PRODUCT).alias("query"))
+    wanted = offered.toDF("query", "word", "wanted", "budget")
+    found = WordSearch(offered, wanted.join(asked.select("query").distinct(), "query"), k).best()
+    names = {"id": PRODUCT, "cost": "discounted_price", "budget": "anchor_price"}
+    columns = "position", PRODUCT, "similarity", "discounted_price", "anchor_price"
+    return _answers(asked, found.withColumnsRenamed(names), *columns)
+
+
+def _answers(requests: DataFrame, found: DataFrame, *columns: Column | str) -> DataFrame:
+    """What was found once for each `query`, for every request that asks it."""
+    pages = found.groupBy("query").agg(F.collect_list(F.struct(*columns)).alias("page"))
+    answered = lookup(requests, stage(pages, "pages"), "query", "inner")
+    return answered.select("request_id", F.inline("page"))
 
 
 def token_vocabulary(listings: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -2,14 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import IDF
 
+from shelfwright.operators import neighbours
 from shelfwright.operators.components import connected_components, label_groups
 from shelfwright.operators.hashed_vectors import BucketIdf, term_counts
-from shelfwright.operators.neighbours import approximate_neighbours, exact_neighbours
+from shelfwright.operators.neighbours import (
+    approximate_neighbours,
+    exact_neighbours,
+    neighbours_by_length,
+)
+from shelfwright.operators.word_search import WordSearch
 from shelfwright.plans.similarity import product_vectors, token_vocabulary
 from shelfwright.queries import catalogue, similarity
 from shelfwright.queries.workspace import Workspace
@@ -102,7 +109,7 @@ def test_long_members_are_found_from_any_direction(spark, monkeypatch):
     members = members * np.random.default_rng(1).lognormal(sigma=0.7, size=(len(members), 1))
     best = np.argsort(-probes @ members.T, axis=1)[:, :5]
     sides = as_rows(spark, probes, first_id=-200), as_rows(spark, members)
-    found = rows_of(approximate_neighbours(*sides, 5, lengths_vary=True), "probe", "member")
+    found = rows_of(neighbours_by_length(*sides, 5), "probe", "member")
     assert sum(member in best[probe] for probe, member in found) > 0.95 * best.size
 
 
@@ -114,6 +121,48 @@ def test_excluded_members_make_way_for_others(spark):
     found = approximate_neighbours(probe, members, 3, excluded)
     assert rows_of(found, "position", "member") == list(enumerate(ranked[20:23], 1))
 
+    equal = as_rows(spark, np.repeat(vectors[:1], 30, axis=0))
+    excluded = table(spark, [(-1, member) for member in range(4)], "probe long, member long")
+    found = approximate_neighbours(probe, equal, 3, excluded)
+    assert rows_of(found, "member") == [(4,), (5,), (6,)]
+
+
+def test_many_exact_searches_skip_most_cells(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.neighbours.CELL_SIZE", 20)
+    visits, within_reach = [], neighbours.cells_within_reach
+
+    def recorded(*arguments):
+        visits.append(within_reach(*arguments))
+        return visits[0]
+
+    monkeypatch.setattr(neighbours, "cells_within_reach", recorded)
+    distinct = unit_vectors(2000, 4)
+    vectors = np.concatenate([distinct, distinct[:3].repeat(100, axis=0), np.zeros((2, 4))])
+    scores = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(scores, -np.inf)
+    rows = as_rows(spark, vectors)
+    found = rows_of(exact_neighbours(rows, rows, 5), "probe", "position", "member")
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [member for _, _, member in found] == best.ravel().tolist()
+    assert visits[0].count() < len(vectors) * (len(distinct) / 20) / 4
+
+
+@pytest.mark.parametrize("query", [similarity.phrase_search, similarity.cheaper_alternatives])
+def test_a_common_word_does_not_pair_all_requests_and_products(spark, tmp_path, query):
+    draw = random.Random(0)
+    texts = [f"{'the ' * (n % 3)}k{draw.randrange(15)} w{draw.randrange(200)}" for n in range(1500)]
+    listings = [listing(n, n, t, discounted_price=draw.randrange(99)) for n, t in enumerate(texts)]
+    requests = [
+        {"request_id": n, "product_id_indexed": n % 1500, "phrase": phrase}
+        for n, phrase in enumerate([*texts, *["the"] * 500])
+    ]
+    folder = write_tables(tmp_path, {"stored_listings": listings, "similarity_requests": requests})
+    real = WordSearch._score
+    with mock.patch.object(WordSearch, "_score", autospec=True, side_effect=real) as score:
+        assert_same_table(query(spark, folder).toArrow(), run_sql(sql_of(query), folder))
+    n_scored = sum(call.args[1].count() for call in score.call_args_list)
+    assert n_scored < 0.1 * len(listings) * len(requests)
+
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_every_described_product_gets_its_neighbours(spark, request, tables):
