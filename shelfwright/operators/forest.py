@@ -1,20 +1,22 @@
 """Pricing with a regression forest that is stored as a table of nodes."""
 
+import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.joins import lookup
 from shelfwright.operators.projection import conform_schema
 from shelfwright.schemas import FOREST_SCHEMA, LISTING_SCHEMA, PRICE_FEATURES
-from shelfwright.scratch import stage
 
-# A forest up to this size, about 40 MB of arrays, is sent to every task. A larger one is joined.
-MAX_SHIPPED_NODES = 1_000_000
+# A forest goes to the tasks in groups of whole trees, of about 40 MB each and 2 GB in all.
+NODES_PER_GROUP = 1_000_000
+MAX_NODES = 50 * NODES_PER_GROUP
 
 
 def price_features() -> list[Column]:
@@ -34,17 +36,24 @@ class PriceForest:
         )
 
     @cached_property
-    def _first_nodes(self) -> pa.Table:
-        """All nodes if the forest can be shipped, or else one more than that."""
-        nodes = self.nodes.limit(MAX_SHIPPED_NODES + 1).toArrow()
+    def _groups(self) -> list[pa.Table]:
+        """The nodes, in groups of whole trees."""
+        nodes = self.nodes.limit(NODES_PER_GROUP + 1).toArrow()
         if nodes.num_rows == 0:
             raise ValueError("the price model has no trees")
-        return nodes
+        if nodes.num_rows <= NODES_PER_GROUP:
+            return [nodes]
+        n_nodes = self.nodes.count()
+        if n_nodes > MAX_NODES:
+            raise ValueError(f"a forest of {n_nodes} nodes does not fit into a task's memory")
+        n_groups = math.ceil(n_nodes / NODES_PER_GROUP)
+        groups = (self.nodes.where(F.pmod("tree_no", n_groups) == n) for n in range(n_groups))
+        return [nodes for group in groups if (nodes := group.toArrow()).num_rows]
 
     @cached_property
     def features(self) -> tuple[str, ...]:
         """The columns that `feature_no` counts: those saved with it, or the standard ones."""
-        return tuple(self._first_nodes["feature_order"][0].as_py() or PRICE_FEATURES)
+        return tuple(self._groups[0]["feature_order"][0].as_py() or PRICE_FEATURES)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add or replace `optimized_price`, the prediction as a float."""
@@ -54,15 +63,12 @@ class PriceForest:
     def predict(self, rows: DataFrame, name: str, max_depth: int | None = None) -> DataFrame:
         """Add the prediction as the double `name`, if asked from trees cut off at `max_depth`."""
         inputs = [F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in self.features]
-        if self._first_nodes.num_rows <= MAX_SHIPPED_NODES:
-            return rows.withColumn(name, _walk_in_tasks(self._first_nodes, max_depth)(*inputs))
-        keyed = rows.withColumn("_inputs", F.array(*inputs))
-        prices = _walk_by_joins(keyed.select("_inputs").distinct(), self.nodes, max_depth)
-        priced = lookup(keyed, prices, "_inputs")
-        return priced.withColumn(name, F.col("_price")).drop("_inputs", "_price")
+        n_trees = sum(pc.sum(group["is_root"]).as_py() for group in self._groups)
+        sums = (_sum_of_trees(group, max_depth)(*inputs) for group in self._groups)
+        return rows.withColumn(name, reduce(add, sums) / n_trees)
 
 
-def _walk_in_tasks(nodes: pa.Table, max_depth: int | None) -> Callable[..., Column]:
+def _sum_of_trees(nodes: pa.Table, max_depth: int | None) -> Callable[..., Column]:
     """A function that takes a whole Arrow batch down each tree, one level at a time.
 
     Only the feature columns leave the JVM. The same forest as nested CASE expressions exceeds the
@@ -95,20 +101,6 @@ def _walk_in_tasks(nodes: pa.Table, max_depth: int | None) -> Callable[..., Colu
                 goes_left = values.take(row_start + feature.take(node)) <= threshold.take(node)
                 node = children.take(2 * node + goes_left)
             total += price.take(node)
-        return pa.array(total / len(trees))
+        return pa.array(total)
 
     return forest_price
-
-
-def _walk_by_joins(inputs: DataFrame, nodes: DataFrame, max_depth: int | None) -> DataFrame:
-    """`_price` for each distinct `_inputs`, with one join to the nodes per level of the trees."""
-    roots = nodes.where("is_root").agg(F.collect_list("node_id")).scalar()
-    walkers = inputs.withColumn("_roots", roots).selectExpr("_inputs", "explode(_roots) AS node_id")
-    goes_left = F.get("_inputs", "feature_no") <= F.col("threshold")
-    onward = F.when(goes_left, F.col("left_node")).otherwise(F.col("right_node"))
-    depth = 0
-    while True:
-        reached = stage(lookup(walkers, nodes.drop("feature_order"), "node_id"), "forest-level")
-        if depth == max_depth or reached.where(~F.col("is_leaf")).isEmpty():
-            return reached.groupBy("_inputs").agg(F.avg("node_price").alias("_price"))
-        walkers, depth = reached.select("_inputs", onward.alias("node_id")), depth + 1

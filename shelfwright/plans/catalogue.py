@@ -90,20 +90,17 @@ def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add `cluster`. There are fewer clusters than asked for only if there are fewer vectors."""
     # At single precision, vectors that differ only by rounding are the same point.
     point = F.col("vector").cast("array<float>")
-    plenty = 100 * n_clusters
-    n_distinct = vectors.select(F.xxhash64(point)).distinct().limit(plenty).count()
-    k = min(n_clusters, n_distinct)
+    k = min(n_clusters, vectors.select(F.xxhash64(point)).distinct().count())
     if k < 2:
         return vectors.withColumn("cluster", F.lit(0))
     # MLlib fails if its initial sampling finds fewer than k points; each step finds at least one.
-    n_steps = 2 if n_distinct == plenty else k
-    k_means = KMeans(predictionCol="cluster", k=k, initSteps=n_steps, maxIter=100, tol=5e-3)
+    k_means = KMeans(predictionCol="cluster", k=k, initSteps=k, maxIter=100, tol=5e-3)
     points = vectors.withColumn("features", array_to_vector(point))
     for attempt in range(MAX_CLUSTERING_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+            return model.transform(points)
+    raise ValueError(f"k-means keeps leaving one of {k} clusters empty; choose another seed")
 
 
 class DepartmentReport(NamedTuple):

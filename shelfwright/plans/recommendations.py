@@ -1,19 +1,23 @@
-"""Products to suggest to each user, from who has reviewed what."""
+"""Products to suggest to each user, and the stars that a user would give a product."""
 
-import math
+import logging
+from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
-from shelfwright.functions.vectors import mean_vector
-from shelfwright.operators.joins import lookup_each
-from shelfwright.operators.neighbours import approximate_neighbours
-from shelfwright.operators.ordering import number_rows
-from shelfwright.operators.projection import literal_rows
+from shelfwright.functions.vectors import array_sum
+from shelfwright.operators.factorization import MatrixSide, gram_matrix
+from shelfwright.operators.joins import lookup, lookup_each
+from shelfwright.operators.neighbours import neighbours_by_length
+from shelfwright.operators.projection import literal_rows, union_all
 from shelfwright.schemas import PRODUCT, USER, record
-from shelfwright.scratch import enable_checkpoints, stage
+from shelfwright.scratch import stage
+from shelfwright.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 RECOMMENDATION_SCHEMA = record(
     user_id_indexed=LongType(),
@@ -21,83 +25,130 @@ RECOMMENDATION_SCHEMA = record(
     product_id_indexed=LongType(),
     score=DoubleType(),
 )
+# `side` is the name of an id column, or "mean" for the one row that holds the overall mean. A
+# user's or product's vector is its bias followed by its factors.
+RATING_MODEL_SCHEMA = record(side=StringType(), id=LongType(), vector=ArrayType(DoubleType()))
 
-# How much more a review counts than its absence, and how many reviews the average taste is worth.
-CONFIDENCE = 10.0
+# How much more a review counts than its absence, and how many reviews popularity is worth.
+CONFIDENCE = 3.0
 PRIOR_REVIEWS = 5
-
-# The factorization gathers all entries of a row or column of the matrix in one task. A user or
-# product with more than this many is entered as several, each with a share of the entries.
-ENTRIES_PER_SHARE = 100_000
-# The matrix is cut into one block per core, as far as that leaves blocks within these sizes.
-MIN_BLOCK_ENTRIES, MAX_BLOCK_ENTRIES = 20_000, 10_000_000
+# The ridge penalties of the factors of interest, and of the biases and factors of ratings.
+INTEREST_PENALTY = 15.0
+BIAS_PENALTY, TASTE_PENALTY = 2.0, 5.0
 
 
 def recommend_products(
-    listings: DataFrame, k: int = 10, rank: int = 16, n_iterations: int = 8, seed: int = 0
+    listings: DataFrame, k: int = 10, rank: int = 12, n_iterations: int = 4, seed: int = 0
 ) -> DataFrame:
     """For every user, `k` products that they have not reviewed, the most promising first.
 
     A listing's rating is the product's average, not the user's own, so a review is taken as a sign
-    of interest only (Hu, Koren and Volinsky, ICDM 2008). The best products are looked up in an
-    index of the factors, since scoring every product for every user does not scale.
+    of interest only (Hu, Koren and Volinsky, ICDM 2008). The score blends the factorization with
+    the share of users who reviewed the product, the more so the fewer reviews the user has. The
+    best products are looked up in an index, since scoring every one for every user does not scale.
     """
-    spark = listings.sparkSession
-    reviewed = listings.select(USER, PRODUCT).dropna().groupBy(USER, PRODUCT).count()
-    reviewed = stage(reviewed, "matrix")
-    n_entries = reviewed.count()
-    if n_entries == 0:
-        return literal_rows(spark, [], RECOMMENDATION_SCHEMA)
-
-    users, products = _shares(reviewed, USER), _shares(reviewed, PRODUCT)
-    firsts = {
-        side: shares.where("share = 0").select(side, F.struct("id", "n_shares").alias(name))
-        for side, shares, name in ((USER, users, "user"), (PRODUCT, products, "item"))
-    }
-    entries = stage(lookup_each(reviewed, firsts), "matrix")
-    in_shares = {
-        name: (F.col(f"{name}.id") + F.pmod(F.xxhash64(other), f"{name}.n_shares")).cast("int")
-        for name, other in (("user", PRODUCT), ("item", USER))
-    }
+    pairs = listings.select(USER, PRODUCT).dropna()
+    reviewed = stage(pairs.groupBy(USER, PRODUCT).count(), "matrix")
+    if reviewed.isEmpty():
+        return literal_rows(listings.sparkSession, [], RECOMMENDATION_SCHEMA)
+    by_user, by_product = MatrixSide(reviewed, USER, PRODUCT), MatrixSide(reviewed, PRODUCT, USER)
+
+    def refit(side: MatrixSide, others: DataFrame) -> DataFrame:
+        # The Gram matrix stands for all the pairs without a review.
+        prior = gram_matrix(others, rank) + INTEREST_PENALTY * np.eye(rank)
+        extra = CONFIDENCE * F.col("count")
+        return side.solve(others, F.col("vector"), extra, extra + 1, prior)
+
+    users = refit(by_user, by_product.random_factors(rank, seed))
+    products = refit(by_product, users)
+    for _ in range(1, n_iterations):
+        users = refit(by_user, products)
+        products = refit(by_product, users)
 
-    enable_checkpoints(spark)
-    per_core = n_entries / spark.sparkContext.defaultParallelism
-    n_blocks = math.ceil(n_entries / min(max(per_core, MIN_BLOCK_ENTRIES), MAX_BLOCK_ENTRIES))
-    als = ALS(ratingCol="count", implicitPrefs=True, rank=rank, maxIter=n_iterations, seed=seed)
-    model = als.setAlpha(CONFIDENCE).setNumBlocks(n_blocks).fit(entries.withColumns(in_shares))
-
-    # Users and products share one index, in which a user goes by a negative number.
-    probes = _toward_average(_whole_factors(model.userFactors, users, USER, rank), rank)
-    probes = probes.withColumn("id", -1 - F.col("id"))
-    members = _whole_factors(model.itemFactors, products, PRODUCT, rank)
-    known = entries.selectExpr("-1 - user.id AS probe", "item.id AS member")
-    found = stage(approximate_neighbours(probes, members, k, known, lengths_vary=True), "matches")
-    names = {
-        "member": members.selectExpr("id AS member", PRODUCT),
-        "probe": probes.selectExpr("id AS probe", USER),
-    }
-    named = lookup_each(found, names).withColumnRenamed("similarity", "score")
-    return named.select(*RECOMMENDATION_SCHEMA.names)
+    trust = F.col("n_entries") / (F.col("n_entries") + PRIOR_REVIEWS)
+    taste = F.transform("vector", lambda value: value * trust / (1 + CONFIDENCE))
+    popularity = F.col("n_entries") / by_user.sizes.count()
+    probes = users.join(by_user.sizes, "id").select("id", F.array_append(taste, 1 - trust))
+    members = products.join(by_product.sizes, "id")
+    members = members.select("id", F.array_append("vector", popularity))
+    probes, members = (stage(side.toDF("id", "vector"), "vectors") for side in (probes, members))
+    known = reviewed.select(USER, PRODUCT).toDF("probe", "member")
+    found = neighbours_by_length(probes, members, k, known)
+    found = found.select("probe", "position", "member", "similarity")
+    return found.toDF(*RECOMMENDATION_SCHEMA.names)
 
 
-def _shares(entries: DataFrame, side: str) -> DataFrame:
-    """One row per share of each user or product, under the dense `id` that MLlib needs."""
-    sizes = entries.groupBy(side).agg(F.count("*").alias("n_entries"))
-    sizes = sizes.withColumn("n_shares", F.ceil(F.col("n_entries") / ENTRIES_PER_SHARE))
-    shares = sizes.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-    return number_rows(shares, [side, "share"], "id")
+class RatingReport(NamedTuple):
+    """Every rating's predicted stars, and the test error of the model and of the product means."""
 
+    predictions: DataFrame
+    test_rmse: float | None
+    baseline_rmse: float | None
 
-def _whole_factors(factors: DataFrame, shares: DataFrame, side: str, rank: int) -> DataFrame:
-    """Per user or product, the `id` of its first share and the mean `vector` of all of them."""
-    wholes = factors.join(shares, "id").groupBy(side, "n_entries")
-    first = F.min("id").cast("long").alias("id")
-    return stage(wholes.agg(first, mean_vector("features", rank).alias("vector")), "factors")
 
+def predict_ratings(
+    ratings: DataFrame, model: Table, rank: int = 4, n_iterations: int = 4, seed: int = 0
+) -> RatingReport:
+    """Learn how users rate products, save the `model`, and add `role` and `predicted_stars`.
 
-def _toward_average(users: DataFrame, rank: int) -> DataFrame:
-    """Blend each user's factors with the average user's, the more so the fewer their reviews."""
-    average = F.lit(users.agg(mean_vector("vector", rank)).first()[0])
-    trust = F.col("n_entries") / (F.col("n_entries") + PRIOR_REVIEWS)
-    blend = F.zip_with("vector", average, lambda own, usual: trust * own + (1 - trust) * usual)
-    return users.withColumn("vector", blend)
+    Ratings without `stars` from 1 to 5 are unlabelled. Of the others, those whose `rating_id` is
+    divisible by 5 are held out to test the model.
+    """
+    role = (
+        F.when(~F.col("stars").between(1, 5).eqNullSafe(True), "unlabelled")
+        .when(F.col("rating_id") % 5 == 0, "test")
+        .otherwise("train")
+    )
+    ratings = ratings.withColumn("role", role)
+    training = ratings.where("role = 'train'")
+    mean = training.agg(F.avg("stars")).first()[0]
+    model.replace(_fit_ratings(training, mean, rank, n_iterations, seed))
+    predictions = stage(predict_stars(ratings, model.read()), "predicted-stars")
+
+    def rmse(guess: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(guess - F.col("stars"), 2)))
+
+    means = stage(training.groupBy(PRODUCT).agg(F.avg("stars").alias("usual")), "product-means")
+    tested = lookup(predictions.where("role = 'test'"), means, PRODUCT)
+    guesses = F.col("predicted_stars"), F.coalesce("usual", F.lit(mean))
+    errors = tested.agg(*map(rmse, guesses)).first()
+    log.info("root mean squared error on test ratings: %s, of the product means: %s", *errors)
+    return RatingReport(predictions, *errors)
+
+
+def predict_stars(pairs: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `predicted_stars`. An unknown or null user or product counts as an average one."""
+    mean = model.where("side = 'mean'").first()["vector"][0]
+    vectors = {
+        side: model.where(F.col("side") == side).select("id", "vector").toDF(side, name)
+        for side, name in ((USER, "_user"), (PRODUCT, "_product"))
+    }
+    agreement = F.zip_with(_factors("_user"), _factors("_product"), lambda a, b: a * b)
+    parts = F.col("_user")[0], F.col("_product")[0], array_sum(agreement)
+    stars = F.lit(mean).cast("double") + sum(map(F.zeroifnull, parts))
+    bounded = F.when(stars < 1, 1.0).when(stars > 5, 5.0).otherwise(stars)
+    return lookup_each(pairs, vectors).select(*pairs.columns, bounded.alias("predicted_stars"))
+
+
+def _factors(vector: str) -> Column:
+    return F.slice(vector, 2, F.array_size(vector))
+
+
+def _fit_ratings(
+    training: DataFrame, mean: float | None, rank: int, n_iterations: int, seed: int
+) -> DataFrame:
+    overall = literal_rows(training.sparkSession, [("mean", None, [mean])], RATING_MODEL_SCHEMA)
+    if mean is None:
+        return overall
+    pairs = training.dropna(subset=[USER, PRODUCT]).groupBy(USER, PRODUCT)
+    entries = stage(pairs.agg(F.count("*").alias("n"), F.avg("stars").alias("stars")), "matrix")
+    sides = {USER: MatrixSide(entries, USER, PRODUCT), PRODUCT: MatrixSide(entries, PRODUCT, USER)}
+    prior = np.diag([BIAS_PENALTY] + [TASTE_PENALTY] * rank)
+    inputs, weight = F.array_prepend(_factors("vector"), 1.0), F.col("n")
+    unexplained = weight * (F.col("stars") - mean - F.col("vector")[0])
+
+    start = sides[PRODUCT].random_factors(rank, seed)
+    fitted = {PRODUCT: start.withColumn("vector", F.array_prepend("vector", 0.0))}
+    for own, other in ((USER, PRODUCT), (PRODUCT, USER)) * n_iterations:
+        fitted[own] = sides[own].solve(fitted[other], inputs, weight, unexplained, prior)
+    return union_all([overall, *(rows.withColumn("side", F.lit(n)) for n, rows in fitted.items())])

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.word_votes import VOTE_SCHEMA
 from shelfwright.plans import catalogue
-from shelfwright.plans.recommendations import recommend_products
+from shelfwright.plans.recommendations import (
+    RATING_MODEL_SCHEMA,
+    predict_ratings,
+    recommend_products,
+)
 from shelfwright.queries.workspace import Workspace
 
 
@@ -45,3 +49,9 @@ def department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each user that they have not reviewed, by matrix factorization."""
     return recommend_products(Workspace(spark, data_dir).listings)
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that a model of users' strictness and tastes expects for every rating."""
+    space = Workspace(spark, data_dir)
+    return predict_ratings(space.ratings, space.new_table("model", RATING_MODEL_SCHEMA)).predictions

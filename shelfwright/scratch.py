@@ -25,12 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterations cut their lineage in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path below the shared folder."""
     path = f"{shared_root(spark).rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"

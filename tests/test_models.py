@@ -12,11 +12,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfwright.operators.dedup import product_rows
+from shelfwright.operators.factorization import MatrixSide
 from shelfwright.operators.forest import PriceForest
 from shelfwright.operators.word_votes import fit_votes, predict_labels
 from shelfwright.plans.catalogue import predict_departments
 from shelfwright.plans.messaging import listing_history
-from shelfwright.plans.recommendations import recommend_products
+from shelfwright.plans.recommendations import predict_ratings, recommend_products
 from shelfwright.plans.similarity import product_vectors
 from shelfwright.plans.training import ForestSettings, fit_forest, from_mllib, tune_depth
 from shelfwright.queries import by_name, catalogue, dashboards, pricing
@@ -24,6 +25,7 @@ from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import FOREST_SCHEMA, LISTING_SCHEMA, PRICE_FEATURES, PRODUCT, REVIEW, USER
 from shelfwright.sources.models import ModelStore
 from shelfwright.sources.tables import Table
+from shelfwright.streaming.job import StreamJob
 from tests.samples import forest_nodes, frame, listing, table
 from tests.support import rows_of, sql_of
 
@@ -43,10 +45,9 @@ def assert_beats_the_mean(labels: list[float], priced: list) -> None:
     assert error <= fmean(abs(mean - row.discounted_price) for row in known) / 2
 
 
-@pytest.mark.parametrize("is_shipped", [True, False])
-def test_a_feature_at_the_threshold_goes_left(spark, as_if_large, monkeypatch, is_shipped):
-    if not is_shipped:
-        monkeypatch.setattr("shelfwright.operators.forest.MAX_SHIPPED_NODES", 3)
+@pytest.mark.parametrize("nodes_per_group", [100, 3])
+def test_a_feature_at_the_threshold_goes_left(spark, tmp_path, monkeypatch, nodes_per_group):
+    monkeypatch.setattr("shelfwright.operators.forest.NODES_PER_GROUP", nodes_per_group)
     shallow_trees = [node for node in forest_nodes() if node["tree_no"] < 3]
     forest = PriceForest(frame(spark, shallow_trees, FOREST_SCHEMA))
     listings = [
@@ -61,6 +62,13 @@ def test_a_feature_at_the_threshold_goes_left(spark, as_if_large, monkeypatch, i
     assert prices == pytest.approx([62 / 3, 72 / 3, 82 / 3, 61 / 3, 61 / 3])
     assert forest.predict(rows, "price", max_depth=0).first().price == pytest.approx(48 / 3)
 
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
+    stream = forest.predict(stream, "price")
+    priced = Table(spark, str(tmp_path / "priced"))
+    StreamJob(stream, str(tmp_path / "checkpoint"), priced.append).drain()
+    assert rows_of(priced.read(), REVIEW, "price") == list(enumerate(prices))
+
 
 def test_a_store_without_a_model_says_so(spark, tmp_path):
     with pytest.raises(ValueError, match="no price model"):
@@ -112,6 +120,13 @@ def test_tuning_saves_the_depth_with_the_least_error(spark, space, tmp_path):
     assert errors.min() <= trials.baseline_mae.mean() / 2
     assert models.load().features == PRICE_FEATURES
 
+    nodes = {node.node_id: node for node in models.load().nodes.collect()}
+    level, depth = [node for node in nodes.values() if node.is_root], 0
+    while inner := [node for node in level if not node.is_leaf]:
+        level = [nodes[child] for node in inner for child in (node.left_node, node.right_node)]
+        depth += 1
+    assert depth == errors.idxmin()
+
 
 def test_a_retrained_forest_prices_each_newest_message(spark, space, sample_tables):
     priced = pricing.retrain_and_stream(spark, sample_tables)
@@ -174,8 +189,7 @@ def test_products_lie_closest_to_their_own_cluster(spark, space, sample_tables):
     assert (distances <= to_means.min(axis=1) + 1e-12).mean() >= 0.95
 
 
-def test_recommendations_find_held_out_reviews(spark, monkeypatch):
-    monkeypatch.setattr("shelfwright.plans.recommendations.ENTRIES_PER_SHARE", 40)
+def test_recommendations_find_held_out_reviews(spark):
     draw = random.Random(0)
     guest, bestseller = 2**40, 2**41
     held_out, reviewed = set(), {(guest, product) for product in range(97)}
@@ -191,6 +205,61 @@ def test_recommendations_find_held_out_reviews(spark, monkeypatch):
     assert len(suggested & held_out) >= 0.9 * len(held_out)
 
 
+@pytest.mark.parametrize("entries_per_task", [1000, 5])
+def test_splitting_an_id_does_not_change_its_factors(
+    spark, as_if_large, with_settings, monkeypatch, entries_per_task
+):
+    monkeypatch.setattr("shelfwright.operators.factorization.ENTRIES_PER_TASK", entries_per_task)
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    vectors, sizes = np.random.default_rng(0).normal(size=(60, 3)), [60, 1, 9, 2, 2]
+    entries = [(own, other) for own, size in enumerate(sizes) for other in range(size)]
+    side = MatrixSide(table(spark, entries, "a long, b long"), "a", "b")
+    others = table(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    found = side.solve(others, F.col("vector"), F.lit(2.0), F.lit(3.0), np.eye(3))
+    used = [vectors[:size] for size in sizes]
+    expected = [np.linalg.solve(np.eye(3) + 2 * x.T @ x, 3 * x.sum(axis=0)) for x in used]
+    np.testing.assert_allclose([vector for _, vector in rows_of(found)], expected)
+
+
+def test_a_bestseller_stays_first_when_its_work_is_split(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.factorization.ENTRIES_PER_TASK", 20)
+    draw = random.Random(0)
+    reviewed = [(user, product) for user in range(300) for product in draw.sample(range(1, 90), 3)]
+    reviewed += [(user, 0) for user in range(60, 300)]
+    found = recommend_products(table(spark, reviewed, f"{USER} long, {PRODUCT} long"), k=1)
+    assert rows_of(found, USER, PRODUCT)[:60] == [(user, 0) for user in range(60)]
+
+
+def test_recommendations_match_popularity_on_held_out_reviews(spark, space):
+    pairs = rows_of(space.listings.select(USER, PRODUCT).distinct())
+    random.Random(0).shuffle(pairs)
+    n_reviews = Counter(user for user, _ in pairs)
+    held_out = {pair for pair in dict(pairs).items() if n_reviews[pair[0]] > 1}
+    known = set(pairs) - held_out
+    by_popularity = [product for product, _ in Counter(p for _, p in sorted(known)).most_common(50)]
+    popular = {
+        pair
+        for user in n_reviews
+        for pair in [(user, p) for p in by_popularity if (user, p) not in known][:10]
+    }
+    found = recommend_products(table(spark, sorted(known), f"{USER} long, {PRODUCT} long"))
+    assert len(held_out & set(rows_of(found, USER, PRODUCT))) >= len(held_out & popular) > 0
+
+
+def test_predicted_stars_beat_the_product_means(spark, space, tmp_path):
+    predictions, error, baseline = predict_ratings(space.ratings, Table(spark, str(tmp_path)))
+    assert rows_of(predictions, *space.ratings.columns) == rows_of(space.ratings)
+    rows = predictions.toPandas()
+    train, test = (rows[rows.role == role] for role in ("train", "test"))
+    assert list(rows.role == "unlabelled") == list(~rows.stars.between(1, 5))
+    assert (test.rating_id % 5 == 0).all() and (train.rating_id % 5 != 0).all()
+    assert rows.predicted_stars.between(1, 5).all()
+    assert rows.groupby([USER, PRODUCT], dropna=False).predicted_stars.nunique().max() == 1
+    means = test[PRODUCT].map(train.groupby(PRODUCT).stars.mean()).fillna(train.stars.mean())
+    errors = [((guess - test.stars) ** 2).mean() ** 0.5 for guess in (test.predicted_stars, means)]
+    assert [error, baseline] == pytest.approx(errors) and error <= 0.9 * baseline
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_percentiles_are_within_one_percent_of_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
