@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, compared with that statement."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwright.queries import by_name
 from tests.support import assert_same_table, plan_of, run_sql, sql_of
@@ -17,10 +18,17 @@ def check(spark, name: str, folder: str):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_tables, name):
-    plan = plan_of(check(spark, name, sample_tables))
+def test_on_sample_tables(spark, sample_tables, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    plans.append(plan_of(check(spark, name, sample_tables)))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
+        assert not any(slow_operator in plan for plan in plans)
 
 
 @pytest.mark.parametrize("name", EXACT)
