@@ -8,6 +8,7 @@ The ids are exactly those of the `tokenizers` library.
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from shelfwright.llm.arrays import GOLDEN, offsets_of
 from shelfwright.llm.frames import with_fields
-from shelfwright.llm.texts import Columns, Shared, Texts, map_texts, text_function
+from shelfwright.llm.texts import Columns, Texts, map_texts, share, text_function
 from shelfwright.scratch import stage
 
 # Chunks hold 2**CHUNK_BITS bytes on average, and all but a text's last at least MIN_CHUNK_BYTES.
@@ -28,7 +29,7 @@ MIN_CHUNK_BYTES = 64
 # The corpus's most frequent chunks are broadcast: at most this many, of at most this size.
 MAX_SHARED_CHUNKS = 2**13
 MAX_SHARED_BYTES = 2**12
-# A task forgets the other chunks, or the words, that it has encoded once it knows this many.
+# A worker remembers about this much of the other chunks, and this many words.
 MAX_KNOWN_CHUNK_BYTES = 2**23
 MAX_KNOWN_WORDS = 400_000
 WORDS_PER_CALL = 2000
@@ -53,17 +54,21 @@ def chunk_texts(texts: Texts, bits: int = CHUNK_BITS) -> Texts:
 
 
 def word_borders(texts: Texts) -> np.ndarray:
-    """The places inside the texts that no token can span: before a blank that a word follows.
+    """The places inside the texts that no token can span.
 
+    These lie before a blank that a word follows, and between a letter and a comma or full stop.
     What could begin white space or a special token does not count as a word.
     """
     codes = texts.codes
     begins_word = np.arange(256) > 0x20
     begins_word[[ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-    is_blank = np.append((codes == 0x20) | (codes == 0x0A), False)
-    is_blank[texts.offsets] = is_blank[texts.offsets - 1] = False
-    blanks = np.flatnonzero(is_blank)
-    return blanks[begins_word[codes[blanks + 1]]]
+    is_letter = np.array([bytes([code]).isalpha() for code in range(256)])
+    is_gap = bytes(code in b" \n,." for code in range(256))
+    inner_gaps = np.append(np.frombuffer(texts.data.translate(is_gap), bool), False)
+    inner_gaps[texts.offsets] = inner_gaps[texts.offsets - 1] = False
+    gaps = np.flatnonzero(inner_gaps)
+    is_blank = codes[gaps] <= 0x20
+    return gaps[np.where(is_blank, begins_word[codes[gaps + 1]], is_letter[codes[gaps - 1]])]
 
 
 class ChunkEncoder:
@@ -167,9 +172,10 @@ class ChunkEncoder:
         return b"".join([*parts, reused(done, n_words)])
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        if len(self._words) > MAX_KNOWN_WORDS:
+            # The words that came first are mostly the frequent ones.
+            self._words = dict(islice(self._words.items(), MAX_KNOWN_WORDS // 2))
         known = self._words
-        if len(known) > MAX_KNOWN_WORDS:
-            known.clear()
         new = [word for word in words if word not in known]
         for start in range(0, len(new), WORDS_PER_CALL):
             some = new[start : start + WORDS_PER_CALL]
@@ -226,7 +232,7 @@ def encode(docs: DataFrame, encoder: ChunkEncoder, outputs: Sequence[str] = ("id
     These are `ids`, `packed_ids` (as little-endian unsigned 32-bit integers) and `decoded` (the
     ids turned back into text). Nothing is added, cut off or padded; the spelling of a special token
     becomes that token. A null or empty text has no ids. The corpus's frequent chunks are encoded
-    once and broadcast; every task also reuses the chunks that it has recently met.
+    once and broadcast; every worker also reuses the chunks that it has recently met.
     """
 
     def encode_once(chunks: Texts, rows: pa.RecordBatch) -> Columns:
@@ -242,12 +248,12 @@ def encode(docs: DataFrame, encoder: ChunkEncoder, outputs: Sequence[str] = ("id
 
     fields = ", ".join(["n_tokens long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     sent = ChunkEncoder(encoder.definition, encoder.chunk_bits)
-    plain = Shared(docs.sparkSession, sent)
+    plain = share(docs.sparkSession, sent)
     frequent = frequent_chunks(docs, encoder.chunk_bits)
     encoded = map_texts(frequent, encode_once, "chunk binary, ids binary, sizes binary").toArrow()
     chunks, ids, sizes = encoded.to_pydict().values()
     sent.shared_chunks = dict(zip(chunks, zip(ids, sizes)))
-    primed = Shared(docs.sparkSession, sent)
+    primed = share(docs.sparkSession, sent)
     return with_fields(docs, text_function(encode_texts, fields, SLICE_BYTES)("text"))
 
 
@@ -256,7 +262,7 @@ def decode(rows: DataFrame, encoder: ChunkEncoder) -> DataFrame:
 
     Special tokens are kept. Null and unknown ids are skipped.
     """
-    shared = Shared(rows.sparkSession, ChunkEncoder(encoder.definition))
+    shared = share(rows.sparkSession, ChunkEncoder(encoder.definition))
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import as_lists, offsets_of, ranges, row_hashes
 from shelfwright.llm.frames import unused_name, with_fields
-from shelfwright.llm.texts import Columns, Shared, Texts, text_function, whole_text
+from shelfwright.llm.texts import Columns, Texts, share, text_function, whole_text
 from shelfwright.scratch import stage
 
 # Every ASCII character but the digits and lower-case letters ends a word.
@@ -138,7 +138,7 @@ def find_contamination(
     def search(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
         item_ids, texts = (column.combine_chunks() for column in share.toArrow().columns)
-        index = Shared(docs.sparkSession, BenchmarkIndex(item_ids, Texts.of(texts), window))
+        index = share(docs.sparkSession, BenchmarkIndex(item_ids, Texts.of(texts), window))
         fields = "n_words long, hit_words array<int>, item_ids array<string>"
         return text_function(lambda batch: index.value.scan(batch), fields)("text")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import list_sums, run_offsets
 from shelfwright.llm.frames import with_fields
-from shelfwright.llm.texts import Columns, Shared, Texts, map_texts, text_function
+from shelfwright.llm.texts import Columns, Texts, map_texts, share, text_function
 
 UNDETERMINED = "und"
 # The most languages times buckets. It bounds the broadcast matrix at 128 MiB.
@@ -135,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only `text` is read. A tie goes to the language that sorts first. A null text, a text without
     letters, and any text under a model that learned nothing get `und` and a score of 0.
     """
-    shared = Shared(docs.sparkSession, model)
+    shared = share(docs.sparkSession, model)
     fields = "lang_pred string, score double"
     predict = text_function(lambda texts: shared.value.predict(texts), fields, SLICE_BYTES)
     return with_fields(docs, predict("text"))

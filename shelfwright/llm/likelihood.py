@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import as_lists, find_sorted, list_sums
 from shelfwright.llm.frames import with_fields
 from shelfwright.llm.lattice import Pieces
-from shelfwright.llm.texts import Columns, Shared, Texts, map_texts, text_function
+from shelfwright.llm.texts import Columns, Texts, map_texts, share, text_function
 from shelfwright.scratch import stage
 
 # A word that makes up more than one in this many is broadcast, so there are fewer than this many
@@ -96,7 +96,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _expected_counts(training: DataFrame, pieces: Pieces) -> np.ndarray:
-    model = Shared(training.sparkSession, pieces)
+    model = share(training.sparkSession, pieces)
 
     def count(words: Texts, rows: pa.RecordBatch) -> Columns:
         counts = model.value.expected_counts(words, rows["n_training"].to_numpy())
@@ -108,7 +108,7 @@ def _expected_counts(training: DataFrame, pieces: Pieces) -> np.ndarray:
 
 
 def _score_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    model = Shared(words.sparkSession, pieces)
+    model = share(words.sparkSession, pieces)
 
     def sum_lattices(spelled: Texts) -> Columns:
         return {"total": model.value.log_likelihoods(spelled)}
@@ -128,7 +128,7 @@ def _add_up_words(docs: DataFrame, words: DataFrame, max_rare_count: float) -> D
     is_frequent = F.col("n_all") > max_rare_count
     frequent = words.where(is_frequent).select("word", *_WORD_SCORES).toArrow().sort_by("word")
     hashes, *scores = (column.to_numpy() for column in frequent.columns)
-    table = Shared(docs.sparkSession, (hashes, [np.append(column, 0.0) for column in scores]))
+    table = share(docs.sparkSession, (hashes, [np.append(column, 0.0) for column in scores]))
 
     def add_frequent(texts: Texts) -> Columns:
         known, columns = table.value

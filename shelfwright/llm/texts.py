@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -119,15 +119,17 @@ class Words:
         return Texts.of(spellings).hashes()[numbers]
 
 
-class Shared:
-    """A broadcast of an object of this package, whose class the workers may be unable to import."""
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object of this package, whose class the workers may be unable to import.
 
-    def __init__(self, spark: SparkSession, value):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    A worker unpacks it once, so whatever the object caches lasts from one task to the next.
+    """
 
-    @cached_property
-    def value(self):
-        return pickle.loads(self._pickled.value)
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
 
 
 def whole_text(text: Column | str = "text") -> Column:

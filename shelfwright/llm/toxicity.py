@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import as_lists, run_offsets
 from shelfwright.llm.frames import bounded_sample, with_fields
 from shelfwright.llm.fuzzy import FuzzyLexicon
-from shelfwright.llm.texts import Columns, Shared, Texts, Words, map_texts, text_function
+from shelfwright.llm.texts import Columns, Texts, Words, map_texts, share, text_function
 from shelfwright.scratch import stage
 
 # Inside a word, these stand in for letters.
@@ -172,7 +172,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only `text` is read. A null or empty text has the score of any text without such words.
     """
-    shared = Shared(docs.sparkSession, model)
+    shared = share(docs.sparkSession, model)
     fields = "score double, toxic_words array<string>"
     score = text_function(lambda texts: shared.value.score(texts), fields, SLICE_BYTES)
     return with_fields(docs, score("text"))
