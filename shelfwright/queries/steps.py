@@ -15,6 +15,7 @@ from shelfwright.schemas import (
     DESCRIPTION,
     INDEX_SCHEMA,
     LINKS,
+    PARTITION,
     PRODUCT,
     RAW_IDS,
     REVIEW,
@@ -108,7 +109,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that a consumer finds on the topic once the collection is published."""
     space = Workspace(spark, data_dir)
     publish_collection(space.collection, space.topic)
-    return listing_history(space.topic.read()).drop("msg_offset", "sent_at")
+    return listing_history(space.topic.read()).drop("msg_offset", "sent_at", PARTITION)
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
