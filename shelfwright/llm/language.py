@@ -90,8 +90,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every row that has a `lang` and a letter in its `text`; repeats count each time.
 
-    Tasks add up their own counts, so the shuffle and the driver see at most one row per language
-    and bucket from each. More than `MAX_WEIGHTS` languages times buckets are refused.
+    Tasks add up their own counts, so each shuffles at most one row per language and bucket.
+    More than `MAX_WEIGHTS` languages times buckets are refused.
     """
     n_buckets = 1 << hasher.bits
     most = MAX_WEIGHTS // n_buckets
