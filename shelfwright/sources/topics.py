@@ -18,6 +18,10 @@ from shelfwright.schemas import MESSAGE_SCHEMA, PARTITION, RECEIVED_SCHEMA, reco
 
 Starting = Literal["earliest", "latest"]
 
+# Unless a topic's options set another limit, a backlog is read in batches of this size.
+BATCH_BYTES_PER_CORE = 2**27
+BATCH_MESSAGES_PER_CORE = 500_000
+
 _SEGMENTED = record(*MESSAGE_SCHEMA, segment=LongType())
 _PART = re.compile(r"part-(\d+)-.*")
 
@@ -67,7 +71,12 @@ class FileTopic:
         pinned = FilePath(self.spark, checkpoint) / "first-segment"
         if not pinned.names():
             (pinned / str(self._next_segment() if starting == "latest" else 0)).make_folder()
+        names = {name.lower() for name in self._options}
+        if "latestfirst" in names:
+            raise ValueError("latestFirst would let old messages overwrite new ones")
         reader = self.spark.readStream.schema(_SEGMENTED).options(**self._options)
+        if not names & {"maxfilespertrigger", "maxbytespertrigger"}:
+            reader = reader.option("maxBytesPerTrigger", _cores(self.spark) * BATCH_BYTES_PER_CORE)
         stream = reader.parquet(self._root.path)
         return _received(stream.where(F.col("segment") >= int(pinned.names()[0])))
 
@@ -102,6 +111,10 @@ class FileTopic:
         return json.loads((self._root / f"segment={last}/_end").read_text())
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _received(segments: DataFrame) -> DataFrame:
     return segments.drop("segment").withColumn(PARTITION, F.lit(0))
 
@@ -128,7 +141,10 @@ class KafkaTopic:
         return self.as_messages(self.spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, checkpoint: str, starting: Starting = "latest") -> DataFrame:
-        options = self.connection(subscribe=self.name, startingOffsets=starting)
+        limit = str(_cores(self.spark) * BATCH_MESSAGES_PER_CORE)
+        options = self.connection(
+            subscribe=self.name, startingOffsets=starting, maxOffsetsPerTrigger=limit
+        )
         return self.as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def connection(self, **settings: str) -> dict[str, str]:
