@@ -136,8 +136,8 @@ def find_contamination(
     n_passes = max(1, math.ceil((size or 0) / BENCHMARK_BYTES_PER_PASS))
 
     def search(number: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
-        item_ids, texts = (column.combine_chunks() for column in share.toArrow().columns)
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
+        item_ids, texts = (column.combine_chunks() for column in some.toArrow().columns)
         index = share(docs.sparkSession, BenchmarkIndex(item_ids, Texts.of(texts), window))
         fields = "n_words long, hit_words array<int>, item_ids array<string>"
         return text_function(lambda batch: index.value.scan(batch), fields)("text")
