@@ -44,12 +44,14 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         if n_shards is not None and not 0 < n_shards <= MAX_SHARDS:
             raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
-        stored = self._current().sharding
-        self.key = stored.get("key", key)
-        self._fixed_shards = stored.get("fixed") or n_shards
+        stored = self._current()
+        if stored.folders and not stored.sharding:
+            raise ValueError(f"{path} holds a table without a key")
+        self.key = stored.sharding.get("key", key)
+        self._fixed_shards = stored.sharding.get("fixed") or n_shards
         self._merge = merge
         if self.key != key:
-            self.schema = self._stored_schema()
+            self.schema = StructType.fromJson(stored.schema)
 
     def upsert(self, rows: DataFrame, sequence: str | None = None, label: str = "") -> None:
         """Insert new keys and update known ones. Rows may repeat a key only with a `sequence`."""
@@ -86,9 +88,6 @@ class KeyedTable(Table):
         version = self._current()
         return self._rows(version).withColumn("shard", self._shard(len(_shard_folders(version))))
 
-    def _stored_schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
-
     def _shard(self, n_shards: int) -> Column:
         return F.pmod(F.xxhash64(self.key), n_shards).cast("int")
 

@@ -190,6 +190,14 @@ def test_other_files_are_read_but_never_written_to(spark, tmp_path, rows):
     assert rows_of(plain.read()) == [(1, "a", "b")]
 
 
+def test_keyed_and_plain_tables_are_not_mistaken_for_each_other(spark, tmp_path, sharded, rows):
+    with pytest.raises(ValueError, match="has a key"):
+        Table(spark, str(tmp_path)).read()
+    Table(spark, str(tmp_path / "plain")).append(rows((1, "a", "b")))
+    with pytest.raises(ValueError, match="without a key"):
+        KeyedTable(spark, str(tmp_path / "plain"), SCHEMA, "key")
+
+
 def test_a_purge_reports_each_index_and_leaves_it_usable(spark, tmp_path, rows):
     filled, absent = (KeyedTable(spark, str(tmp_path / n), None, "key") for n in ("a", "b"))
     filled.replace(rows((1, None, None), (2, "c", "d")))
