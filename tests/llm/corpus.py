@@ -34,6 +34,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their results and working columns.
 CLASHING = "result key score ids keep count row document word anchor place verdict a.b".split()
+CLASHING += ["more", "reused", "words"]
 
 
 def words_of(text: str | None) -> list[str]:
