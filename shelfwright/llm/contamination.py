@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents by Wu-Manber search (Wu and Manber, 1994) over words."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import as_lists, offsets_of, ranges, row_hashes
 from shelfwright.llm.frames import unused_name, with_fields
+from shelfwright.llm.sparse_join import sparse_lookup
 from shelfwright.llm.texts import Columns, Texts, share, text_function, whole_text
+from shelfwright.operators.projection import union_all
 from shelfwright.scratch import stage
 
 # Every ASCII character but the digits and lower-case letters ends a word.
@@ -121,13 +124,16 @@ def find_contamination(
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
     Each `window` consecutive words of an item are searched for; a shorter item is searched for
-    whole, and one without words is not. The documents are not shuffled. The columns are:
+    whole, and one without words is not. The columns are:
 
     - `n_words`, zero for a null text;
     - `hit_words` and `n_hit`: the positions, from 0, of the words inside any occurrence;
     - `item_ids`: the distinct ids of the items that occur, as sorted strings; an item with a null
       id hits words but is not listed;
     - `contaminated`: whether some words, and at least `min_percent` of them, are hit.
+
+    A benchmark that fits one pass shuffles no document. Each further pass reads `docs` again and
+    stores only its hits, which are joined back by a hash of the text.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -142,13 +148,7 @@ def find_contamination(
         fields = "n_words long, hit_words array<int>, item_ids array<string>"
         return text_function(lambda batch: index.value.scan(batch), fields)("text")
 
-    found = with_fields(docs, search(0))
-    for number in range(1, n_passes):
-        more = unused_name(found, "more")
-        united = {n: F.array_union(n, F.col(more)[n]) for n in ("hit_words", "item_ids")}
-        found = stage(found, "searched").withColumn(more, search(number))
-        found = found.withColumns(united).drop(more)
-
+    found = _search_in_passes(docs, search, n_passes)
     n_hit = F.size("hit_words").cast("long")
     return found.withColumns(
         {
@@ -158,3 +158,21 @@ def find_contamination(
             "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")),
         }
     )
+
+
+def _search_in_passes(docs: DataFrame, search: Callable[[int], Column], n_passes: int) -> DataFrame:
+    """`docs` with the fields of `search(0)`, whose lists are united with those of later passes."""
+    if n_passes == 1:
+        return with_fields(docs, search(0))
+    key, lists = F.xxhash64(whole_text()), ("hit_words", "item_ids")
+
+    def hits_of(number: int) -> DataFrame:
+        found = with_fields(docs.select(key.alias("key"), "text"), search(number))
+        hits = found.where(F.size("hit_words") > 0).select("key", *lists)
+        return stage(hits.dropDuplicates(["key"]), "benchmark-hits")
+
+    hits, more = union_all([hits_of(n) for n in range(1, n_passes)]), unused_name(docs, "more")
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+    supplied = sparse_lookup(docs, key, hits.groupBy("key").agg(gathered.alias(more)), hits)
+    united = {name: F.coalesce(F.array_union(name, F.col(more)[name]), name) for name in lists}
+    return with_fields(supplied, search(0)).withColumns(united).drop(more)
