@@ -1,12 +1,14 @@
 """Byte-pair encoding that reuses the tokens of chunks which documents have in common.
 
 A rolling hash cuts the texts where their content says so, so equal passages give equal chunks
-wherever they stand. Each chunk is encoded on its own and remembered. A cut may fall inside a word,
-so the text around it is encoded again, ever more widely, until both ends agree with the chunks.
-The ids are exactly those of the `tokenizers` library.
+wherever they stand. The chunks of the whole corpus are counted by their digests; each shared one is
+encoded once, and its ids are joined to the documents that have it. A cut may fall inside a word, so
+the text around it is encoded again, ever more widely, until both ends agree with the chunks. The
+ids are exactly those of the `tokenizers` library.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import islice
 from pathlib import Path
@@ -14,23 +16,24 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from shelfwright.llm.arrays import GOLDEN, offsets_of
-from shelfwright.llm.frames import with_fields
+from shelfwright.llm.frames import row_key, unused_name, with_fields
+from shelfwright.llm.sparse_join import may_be_among, sparse_lookup
 from shelfwright.llm.texts import Columns, Texts, map_texts, share, text_function
+from shelfwright.operators.joins import lookup
 from shelfwright.scratch import stage
 
 # Chunks hold 2**CHUNK_BITS bytes on average, and all but a text's last at least MIN_CHUNK_BYTES.
 CHUNK_BITS = 10
 MIN_CHUNK_BYTES = 64
-# The corpus's most frequent chunks are broadcast: at most this many, of at most this size.
-MAX_SHARED_CHUNKS = 2**13
-MAX_SHARED_BYTES = 2**12
-# A worker remembers about this much of the other chunks, and this many words.
-MAX_KNOWN_CHUNK_BYTES = 2**23
+WINDOW_BYTES = 8
+# A worker remembers the ids of about this many words.
 MAX_KNOWN_WORDS = 400_000
 WORDS_PER_CALL = 2000
 SLICE_BYTES = 2**21
@@ -45,10 +48,14 @@ _SEPARABILITY_PROBE = "It's 12  o'clock,\n\n naïve \t WORDS (日本語) - end.
 
 
 def chunk_texts(texts: Texts, bits: int = CHUNK_BITS) -> Texts:
-    """Cut between characters wherever the hash of the last eight bytes starts with `bits` zeros."""
-    n_windows = max(len(texts.data) - 8, 0)
+    """Cut between characters wherever the hash of the last eight bytes starts with `bits` zeros.
+
+    A text's chunks do not depend on the texts beside it.
+    """
+    n_windows = max(len(texts.data) - WINDOW_BYTES, 0)
     windows = np.ndarray(n_windows, "<u8", texts.data, strides=(1,))
-    cuts = np.flatnonzero(windows * GOLDEN < 1 << 64 - bits) + 8
+    cuts = np.flatnonzero(windows * GOLDEN < 1 << 64 - bits) + WINDOW_BYTES
+    cuts = cuts[cuts - texts.offsets[_owners(texts, cuts)] >= WINDOW_BYTES]
     cuts = np.union1d(cuts[texts.codes[cuts] & 0xC0 != 0x80], texts.offsets)
     return Texts(texts.data, np.union1d(cuts[1:][np.diff(cuts) >= MIN_CHUNK_BYTES], texts.offsets))
 
@@ -72,13 +79,11 @@ def word_borders(texts: Texts) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """A tokenizer, given as its JSON `definition`, with the chunks and words it has encoded."""
+    """A tokenizer, given as its JSON `definition`, with the words that it has encoded."""
 
     def __init__(self, definition: str, chunk_bits: int = CHUNK_BITS):
         self.definition = definition
         self.chunk_bits = chunk_bits
-        self.shared_chunks: dict[bytes, Encoded] = {}
-        self._chunks: dict[bytes, Encoded] = {}
         self._words: dict[bytes, bytes] = {}
 
     @cached_property
@@ -88,15 +93,13 @@ class ChunkEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: Texts) -> Texts:
-        """Each text's packed ids."""
-        chunks = chunk_texts(texts, self.chunk_bits)
-        if sum(map(len, self._chunks)) > MAX_KNOWN_CHUNK_BYTES:
-            self._chunks.clear()
-        new = list(set(chunks).difference(self.shared_chunks, self._chunks))
-        new_texts = Texts(b"".join(new), offsets_of([len(chunk) for chunk in new]))
-        self._chunks.update(zip(new, self.encode_chunks(new_texts)))
-        encoded = [self.shared_chunks.get(chunk) or self._chunks[chunk] for chunk in chunks]
+    def encode(self, texts: Texts, shared: Mapping[bytes, Encoded] | None = None) -> Texts:
+        """Each text's packed ids. The chunks whose digests are in `shared` are taken from there."""
+        chunks, known = chunk_texts(texts, self.chunk_bits), dict(shared or {})
+        digests = list(map(xxh3_128_digest, chunks))
+        new = {digest: chunk for digest, chunk in zip(digests, chunks) if digest not in known}
+        known.update(zip(new, self.encode_chunks(Texts.joined(new.values()))))
+        encoded = [known[digest] for digest in digests]
         packed = b"".join(ids for ids, _ in encoded)
         sizes = np.frombuffer(b"".join(sizes for _, sizes in encoded), ID)
 
@@ -111,7 +114,7 @@ class ChunkEncoder:
             self._repair(texts.data, borders[a : b + 1], packed, places[a : b + 1], words - a)
             for a, b, words in zip(limits, limits[1:], by_text)
         ]
-        return Texts(b"".join(repaired), offsets_of([len(ids) for ids in repaired]))
+        return Texts.joined(repaired)
 
     def encode_chunks(self, chunks: Texts) -> list[Encoded]:
         """Encode each chunk as if it were a whole text."""
@@ -200,61 +203,79 @@ def load_encoder(path: str, chunk_bits: int = CHUNK_BITS) -> ChunkEncoder:
     """
     definition = Path(path).read_text(encoding="utf-8")
     trial, probe = ChunkEncoder(definition), _SEPARABILITY_PROBE.encode()
-    if trial.encode(Texts.of(pa.array([probe]))).data != trial.encode_directly(probe):
+    if trial.encode(Texts.joined([probe])).data != trial.encode_directly(probe):
         raise ValueError(f"the tokenizer in {path} does not encode words independently")
     return ChunkEncoder(definition, chunk_bits)
 
 
-def frequent_chunks(docs: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
-    """The `text` of the repeated chunks that each make up 1 / `MAX_SHARED_CHUNKS` of all or more.
+def encode(
+    docs: DataFrame, encoder: ChunkEncoder, outputs: Sequence[str] = ("ids",), min_uses: int = 2
+) -> DataFrame:
+    """Add to (`doc_id`, `text`) the `n_tokens` and the chosen `outputs`.
 
-    All chunks are counted, by their digests. To keep that shuffle small, a chunk's text goes along
-    only from a slice that holds it twice; any chunk that this misses is encoded by its tasks.
-    """
+    These are `ids`, `packed_ids` (as little-endian unsigned 32-bit integers) and `decoded` (the
+    ids turned back into text). Nothing is added, cut off or padded; the spelling of a special token
+    becomes that token. A null or empty text has no ids, and a `doc_id` may be null or repeated.
 
-    def count(texts: Texts, _: pa.RecordBatch) -> Columns:
-        chunks, n = pc.value_counts(chunk_texts(texts, chunk_bits).to_arrow()).flatten()
-        wanted = (n.to_numpy() > 1) & (pc.binary_length(chunks).to_numpy() <= MAX_SHARED_BYTES)
-        digests = Texts.of(chunks).hashes().view(np.int64)
-        return {"digest": digests, "n": n, "text": pc.if_else(wanted, chunks, None)}
+    Every chunk that occurs `min_uses` times or more is encoded once for the whole corpus. Only the
+    documents with such a chunk are shuffled, so a higher `min_uses` trades shuffling for encoding
+    and gives the same ids. `docs` is read several times and should be a stored table.
+    """
+    sent = share(docs.sparkSession, ChunkEncoder(encoder.definition, encoder.chunk_bits))
+    keyed = docs.select(row_key().alias("key"), "text")
+    shared, uses = find_shared_chunks(keyed, encoder.chunk_bits, min_uses)
+    reused, column = F.collect_list(F.struct("digest", "ids", "sizes")), unused_name(docs, "reused")
+    placed = lookup(uses, encode_shared_chunks(keyed, shared, sent), "digest", "inner")
+    supplied = sparse_lookup(docs, row_key(), placed.groupBy("key").agg(reused.alias(column)), uses)
+
+    def assemble(texts: Texts, chunks: pa.ListArray) -> Columns:
+        digests, *compressed = (field.to_pylist() for field in chunks.flatten().flatten())
+        encoded = zip(*(map(zlib.decompress, field) for field in compressed))
+        packed = sent.value.encode(texts, dict(zip(digests, encoded)))
+        offsets = (packed.offsets // ID.itemsize).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(packed.data, "<i4"))
+        columns = {"n_tokens": np.diff(offsets), "ids": ids, "packed_ids": packed.to_arrow()}
+        return columns | ({"decoded": sent.value.decode(ids)} if "decoded" in outputs else {})
 
-    fields = "digest long, n long, text string"
-    seen = map_texts(docs.select("text"), count, fields, 2 * SLICE_BYTES)
-    totals = seen.groupBy("digest").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
-    totals = stage(totals, "chunks")
-    n_chunks = totals.agg(F.sum("n")).first()[0] or 0
-    return totals.where(F.col("n") >= n_chunks / MAX_SHARED_CHUNKS).select("text").dropna()
+    fields = ", ".join(["n_tokens long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
+    tokens = text_function(assemble, fields, SLICE_BYTES)("text", beside=[column])
+    return with_fields(supplied, tokens).drop(column)
 
 
-def encode(docs: DataFrame, encoder: ChunkEncoder, outputs: Sequence[str] = ("ids",)) -> DataFrame:
-    """Add `n_tokens` and the chosen `outputs`, without shuffling the documents.
+def find_shared_chunks(
+    keyed: DataFrame, chunk_bits: int = CHUNK_BITS, min_uses: int = 2
+) -> tuple[DataFrame, DataFrame]:
+    """The chunks that occur `min_uses` times or more in the rows (`key`, `text`).
 
-    These are `ids`, `packed_ids` (as little-endian unsigned 32-bit integers) and `decoded` (the
-    ids turned back into text). Nothing is added, cut off or padded; the spelling of a special token
-    becomes that token. A null or empty text has no ids. The corpus's frequent chunks are encoded
-    once and broadcast; every worker also reuses the chunks that it has recently met.
+    Both tables are (`digest`, `key`): the first names one row that has the chunk, the second all.
     """
 
-    def encode_once(chunks: Texts, rows: pa.RecordBatch) -> Columns:
-        ids, sizes = zip(*plain.value.encode_chunks(chunks))
-        return {"chunk": rows["text"], "ids": ids, "sizes": sizes}
+    def list_chunks(texts: Texts, rows: pa.RecordBatch) -> Columns:
+        chunks = chunk_texts(texts, chunk_bits)
+        keys = rows["key"].take(_owners(texts, chunks.offsets[:-1]))
+        return {"digest": list(map(xxh3_128_digest, chunks)), "key": keys}
 
-    def encode_texts(texts: Texts) -> Columns:
-        packed = primed.value.encode(texts)
-        offsets = (packed.offsets // ID.itemsize).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(packed.data, "<i4"))
-        columns = {"n_tokens": np.diff(offsets), "ids": ids, "packed_ids": packed.to_arrow()}
-        return columns | ({"decoded": primed.value.decode(ids)} if "decoded" in outputs else {})
+    seen = stage(map_texts(keyed, list_chunks, "digest binary, key long"), "chunks")
+    counts = seen.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("n"))
+    shared = stage(counts.where(F.col("n") >= min_uses).drop("n"), "shared-chunks")
+    uses = lookup(seen, shared.select("digest"), "digest", "semi").distinct()
+    return shared, stage(uses, "chunk-uses")
 
-    fields = ", ".join(["n_tokens long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
-    sent = ChunkEncoder(encoder.definition, encoder.chunk_bits)
-    plain = share(docs.sparkSession, sent)
-    frequent = frequent_chunks(docs, encoder.chunk_bits)
-    encoded = map_texts(frequent, encode_once, "chunk binary, ids binary, sizes binary").toArrow()
-    chunks, ids, sizes = encoded.to_pydict().values()
-    sent.shared_chunks = dict(zip(chunks, zip(ids, sizes)))
-    primed = share(docs.sparkSession, sent)
-    return with_fields(docs, text_function(encode_texts, fields, SLICE_BYTES)("text"))
+
+def encode_shared_chunks(keyed: DataFrame, shared: DataFrame, encoder: Broadcast) -> DataFrame:
+    """(`digest`, `ids`, `sizes`): each chunk of `shared`, cut from the row named and encoded."""
+
+    def encode_wanted(texts: Texts, rows: pa.RecordBatch) -> Columns:
+        digests = set(rows["wanted"].flatten().to_pylist())
+        cut = chunk_texts(texts, encoder.value.chunk_bits)
+        chunks = {digest: chunk for chunk in cut if (digest := xxh3_128_digest(chunk)) in digests}
+        encoded = encoder.value.encode_chunks(Texts.joined(chunks.values()))
+        ids, sizes = ([zlib.compress(pair[n], level=1) for pair in encoded] for n in (0, 1))
+        return {"digest": list(chunks), "ids": ids, "sizes": sizes}
+
+    wanted = shared.groupBy("key").agg(F.collect_list("digest").alias("wanted"))
+    sources = keyed.where(may_be_among(shared)).dropDuplicates(["key"]).join(wanted, "key")
+    return map_texts(sources, encode_wanted, "digest binary, ids binary, sizes binary")
 
 
 def decode(rows: DataFrame, encoder: ChunkEncoder) -> DataFrame:
@@ -271,6 +292,10 @@ def decode(rows: DataFrame, encoder: ChunkEncoder) -> DataFrame:
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def _owners(texts: Texts, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(texts.offsets, places, "right") - 1
+
+
 def _with_borders(inner: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Merge two ascending lists of places that have none in common."""
     ends = np.unique(ends)

@@ -1,7 +1,7 @@
 """Running vectorised code on the texts of a DataFrame, a few megabytes at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -47,6 +47,10 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(array) + 1, 8 * array.offset)
         return cls(data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0])
 
+    @classmethod
+    def joined(cls, texts: Collection[bytes]) -> "Texts":
+        return cls(b"".join(texts), offsets_of([len(text) for text in texts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -142,20 +146,27 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function of one or more texts that returns a struct with the DDL `fields`.
 
-    `kernel` takes a `Texts` for each argument and returns, by field, one value per text.
+    `kernel` takes a `Texts` for each argument, then an Arrow array for each column that is passed
+    `beside` them, and returns, by field, one value per text.
     """
     schema, arrow_schema = _prepare(fields)
 
-    def apply_kernel(*columns: pa.Array) -> pa.Array:
-        results = [
-            _as_batch(kernel(*(Texts.of(column[rows]) for column in columns)), arrow_schema)
-            for rows in _slices(columns, slice_bytes)
-        ]
-        return pa.concat_batches(results).to_struct_array()
+    def call(*texts: Column | str, beside: Collection[Column | str] = ()) -> Column:
+        n_texts = len(texts)
+
+        def apply_kernel(*columns: pa.Array) -> pa.Array:
+            results = []
+            for rows in _slices(columns[:n_texts], slice_bytes):
+                parts = [column[rows] for column in columns]
+                result = kernel(*map(Texts.of, parts[:n_texts]), *parts[n_texts:])
+                results.append(_as_batch(result, arrow_schema))
+            return pa.concat_batches(results).to_struct_array()
+
+        # Otherwise the optimizer runs the kernel a second time for a filter on its result.
+        function = F.arrow_udf(apply_kernel, schema).asNondeterministic()
+        return function(*map(whole_text, texts), *beside)
 
-    # Otherwise the optimizer runs the kernel a second time for a filter on its result.
-    function = F.arrow_udf(apply_kernel, schema).asNondeterministic()
-    return lambda *texts: function(*map(whole_text, texts))
+    return call
 
 
 def map_texts(

@@ -1,16 +1,20 @@
 import json
 import random
+import zlib
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from shelfwright.llm import bpe, queries
 from shelfwright.llm.frames import tokenizer_file
-from shelfwright.llm.texts import Texts
+from shelfwright.llm.texts import Texts, share
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, sha256, with_clashing_columns
 from tests.samples import table
 from tests.support import rows_of
@@ -41,15 +45,64 @@ def test_joins_anywhere_are_repaired_exactly(monkeypatch, name):
     assert found == [by_library(encoder.tokenizer, text)[0] for text in texts]
 
 
+def test_chunks_do_not_depend_on_the_neighbouring_texts(monkeypatch):
+    monkeypatch.setattr(bpe, "MIN_CHUNK_BYTES", 4)
+    texts = [*(prose(random.Random(n), n) for n in range(100)), *ODD_TEXTS]
+    one_by_one = [chunk for text in texts for chunk in bpe.chunk_texts(as_texts(text), 3)]
+    assert list(bpe.chunk_texts(as_texts(*texts), 3)) == one_by_one
+
+
 def test_a_shifted_passage_is_not_encoded_again():
     passage = prose(random.Random(0), 5000)
     encoder = bpe.load_encoder(tokenizer_file(queries.BPE_FILE), chunk_bits=8)
-    encoder.encode(as_texts(passage))
+    chunks = bpe.chunk_texts(as_texts(passage), 8)
+    shared = dict(zip(map(xxh3_128_digest, chunks), encoder.encode_chunks(chunks)))
     with mock.patch.object(encoder, "encode_chunks", wraps=encoder.encode_chunks) as encode_chunks:
-        encoder.encode(as_texts(f"Something new. {passage} The end."))
+        encoder.encode(as_texts(f"Something new. {passage} The end."), shared)
     assert len(encode_chunks.call_args.args[0].data) < len(passage) / 10
 
 
+def test_every_shared_chunk_is_encoded_once_however_rare_it_is(spark, as_if_large):
+    draw = random.Random(0)
+    pairs = [prose(draw, 300) for _ in range(20)] * 2
+    texts = [*(f"{prose(draw, 200)} {text}" for text in pairs), *[prose(draw, 99)] * 30, None]
+    uses = Counter(map(xxh3_128_digest, bpe.chunk_texts(as_texts(*texts), 8)))
+    keyed = documents(spark, texts).toDF("key", "text").repartition(4, "key")
+    encoder = share(spark, bpe.load_encoder(tokenizer_file(queries.BPE_FILE), chunk_bits=8))
+    shared, _ = bpe.find_shared_chunks(keyed, 8)
+    encoded = rows_of(bpe.encode_shared_chunks(keyed, shared, encoder), "digest")
+    assert len(encoded) > 40
+    assert sorted(bytes(digest) for (digest,) in encoded) == sorted(d for d in uses if uses[d] > 1)
+
+
+def test_hot_chunks_and_repeated_rows_without_ids_are_all_encoded(spark, as_if_large):
+    copy, single = prose(random.Random(0), 800), prose(random.Random(1), 800)
+    rows = [(None, copy)] * 20 + [(1, copy), (1, single), (2, None), (None, None)]
+    encoder = bpe.load_encoder(tokenizer_file(queries.BPE_FILE))
+    found = bpe.encode(table(spark, rows, "doc_id long, text string"), encoder).collect()
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    assert all(row.ids == by_library(encoder.tokenizer, row.text)[0] for row in found)
+
+
+def test_documents_take_their_shared_chunks_from_the_join(spark, monkeypatch):
+    encode_shared_chunks = bpe.encode_shared_chunks
+
+    # The ids of the shared chunks are deliberately corrupted, to see where they end up.
+    @F.udf("binary")
+    def zeroed(ids):
+        return zlib.compress(bytes(len(zlib.decompress(ids))))
+
+    def corrupted(*arguments):
+        return encode_shared_chunks(*arguments).withColumn("ids", zeroed("ids"))
+
+    monkeypatch.setattr(bpe, "encode_shared_chunks", corrupted)
+    encoder = bpe.load_encoder(tokenizer_file(queries.BPE_FILE))
+    docs = documents(spark, ["three times"] * 3 + ["only twice"] * 2)
+    found = rows_of(bpe.encode(docs, encoder, min_uses=3), "doc_id", "ids")
+    twice = by_library(encoder.tokenizer, "only twice")[0]
+    assert [ids for _, ids in found] == [[0, 0]] * 3 + [twice] * 2
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_a_corpus_is_encoded_and_decoded_as_by_the_library(spark, name):
     draw = random.Random(0)
@@ -57,8 +110,6 @@ def test_a_corpus_is_encoded_and_decoded_as_by_the_library(spark, name):
     texts = [*ODD_TEXTS, *(f"{prose(draw, n)} {shared}" for n in range(9)), prose(draw, 50_000)]
     docs = with_clashing_columns(documents(spark, texts))
     encoder = bpe.load_encoder(tokenizer_file(name))
-    frequent = bpe.frequent_chunks(docs).collect()
-    assert frequent and all(row.text in shared for row in frequent)
     found = rows_of(bpe.decode(bpe.encode(docs, encoder), encoder), "doc_id", "ids", "decoded")
     assert [row[1:] for row in found] == [by_library(encoder.tokenizer, text) for text in texts]
 
