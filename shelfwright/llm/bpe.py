@@ -34,9 +34,9 @@ CHUNK_BITS = 10
 MIN_CHUNK_BYTES = 64
 WINDOW_BYTES = 8
 # A worker remembers the ids of about this many words.
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 300_000
 WORDS_PER_CALL = 2000
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**19
 
 ID = np.dtype("<u4")
 OUTPUTS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
