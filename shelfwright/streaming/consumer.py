@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType
 
 from shelfwright.operators.dedup import latest_row, latest_values
 from shelfwright.operators.messages import accepted, json_decode, rejected
 from shelfwright.schemas import REVIEW, record
-from shelfwright.scratch import cached
+from shelfwright.scratch import cached, stage
 from shelfwright.sources.models import ModelStore
 from shelfwright.sources.shards import KeyedTable
 from shelfwright.sources.tables import DocumentStore, Table
@@ -65,8 +65,31 @@ def price_consumer(
 def stream_upsert(
     stream: DataFrame, target: DocumentStore, checkpoint: str, sequence: str = "msg_offset"
 ) -> StreamJob:
-    """Upsert the rows of any stream, applying the updates of one key in `sequence` order."""
-    return StreamJob(stream, checkpoint, lambda rows, label: target.upsert(rows, sequence, label))
+    """Upsert a stream so that each field ends with its non-null value of the highest `sequence`.
+
+    Unlike a topic, the stream may arrive in any order. The `sequence` of every value applied is
+    kept with the checkpoint, so the target needs no column for it, and a value that comes after a
+    newer one is left out. Values that the target had before the stream are always replaced.
+    """
+    key = target.key
+    fields = [name for name in stream.columns if name != key]
+    stamps = {f"{name}_sequence": F.when(F.isnotnull(name), F.col(sequence)) for name in fields}
+    stamped = stream.withColumns(stamps)
+    schema = stamped.select(key, *stamps).schema
+    highest = partial(latest_values, aggregates=dict.fromkeys(stamps, F.max))
+    applied = KeyedTable(stream.sparkSession, f"{checkpoint}/applied", schema, key, highest)
+
+    def unless_outdated(name: str, stamp: str) -> Column:
+        return F.when(F.col(stamp) < F.col("_applied")[stamp], None).otherwise(F.col(name))
+
+    def write(batch: DataFrame, label: str) -> None:
+        newest = stage(highest(batch, key, sequence), "newest-values")
+        known = applied.read_keys(newest).select(key, F.struct(*stamps).alias("_applied"))
+        updates = newest.join(known, key, "left").select(key, *map(unless_outdated, fields, stamps))
+        target.upsert(updates.toDF(key, *fields), label=label)
+        applied.upsert(newest, label=label)
+
+    return StreamJob(stamped, checkpoint, write)
 
 
 def latest_prices(spark: SparkSession, path: str) -> KeyedTable:

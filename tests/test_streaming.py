@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators.messages import REJECT_SCHEMA, json_encode, payload_size
 from shelfwright.plans.messaging import listing_history, publish_collection
 from shelfwright.plans.refresh import full_refresh
-from shelfwright.queries import by_name, indexing_sql, messaging_sql
+from shelfwright.queries import by_name, indexing_sql, messaging_sql, steps_sql
 from shelfwright.queries.replay import drain_without_commit, offset_ranges, replay
 from shelfwright.queries.workspace import Workspace
 from shelfwright.schemas import DICTIONARY_SCHEMA, MESSAGE_SCHEMA, RECEIVED_SCHEMA, REVIEW, USER
@@ -22,9 +22,9 @@ from shelfwright.sources.models import pinned_model
 from shelfwright.sources.shards import KeyedTable
 from shelfwright.sources.topics import FileTopic
 from shelfwright.streaming import intake, monitors
-from shelfwright.streaming.consumer import price_consumer
+from shelfwright.streaming.consumer import price_consumer, stream_upsert
 from shelfwright.streaming.job import StreamJob
-from tests.samples import HEADER, frame, message
+from tests.samples import HEADER, frame, message, table
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, sql_of
 
 ORDERED_STREAMS = """
@@ -172,6 +172,34 @@ def test_batches_of_one_file_change_no_result(spark, awkward_tables, file_by_fil
         assert rows_of(result, REVIEW, "last_offset", "discounted_price") == list(newest.values())
 
 
+def test_a_late_update_fills_gaps_but_overwrites_nothing_newer(spark, space):
+    columns, folder = "id long, version long, name string, price int", space.path("updates")
+    target = KeyedTable(spark, space.path("target"), None, "id")
+    target.replace(table(spark, [(1, 99, "stored", 1), (2, 99, "stored", 2)], columns))
+    batches = [
+        [(1, 5, "five", None), (1, 1, None, 10)],
+        [(1, 3, "three", 30), (2, 3, None, 20)],
+        [(1, 2, "two", 20), (3, 0, "new", None)],
+    ]
+    for rows in batches:
+        table(spark, rows, columns).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(columns).parquet(folder)
+        job = stream_upsert(stream, target, space.checkpoint, "version")
+        drain_without_commit(job)
+        job.drain()
+    assert rows_of(target.read()) == [(1, 5, "five", 30), (2, 3, "stored", 20), (3, 0, "new", None)]
+
+
+def test_scattered_offsets_give_the_index_of_an_ordered_stream(spark, space, assert_result):
+    folder, index = space.path("scattered"), space.new_index(space.index_documents)
+    listings = listing_history(space.messages)
+    listings.repartition(3, "msg_offset").write.parquet(folder)
+    stream = spark.readStream.schema(listings.schema).option("maxFilesPerTrigger", 1)
+    stream_upsert(stream.parquet(folder), index, space.checkpoint).drain()
+    assert index.version() == 3
+    assert_result(index, steps_sql.STREAM_UPSERT_SQL)
+
+
 def test_the_documented_batch_limit_gives_consecutive_offsets(spark, space, as_if_large):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     option, value = re.search(r"shop/topic\?(\w+)=(\w+)", readme).groups()
