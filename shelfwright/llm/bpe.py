@@ -10,7 +10,6 @@ ids are exactly those of the `tokenizers` library.
 import zlib
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 from xxhash import xxh3_128_digest
 
-from shelfwright.llm.arrays import GOLDEN, offsets_of
+from shelfwright.llm.arrays import GOLDEN, offsets_of, ranges
 from shelfwright.llm.frames import row_key, unused_name, with_fields
 from shelfwright.llm.sparse_join import may_be_among, sparse_lookup
 from shelfwright.llm.texts import Columns, Texts, map_texts, share, text_function
+from shelfwright.llm.word_cache import WordCache, WordIds
 from shelfwright.operators.joins import lookup
 from shelfwright.scratch import stage
 
@@ -33,9 +33,7 @@ from shelfwright.scratch import stage
 CHUNK_BITS = 10
 MIN_CHUNK_BYTES = 64
 WINDOW_BYTES = 8
-# A worker remembers the ids of about this many words.
-MAX_KNOWN_WORDS = 300_000
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 128
 SLICE_BYTES = 2**19
 
 ID = np.dtype("<u4")
@@ -84,7 +82,6 @@ class ChunkEncoder:
     def __init__(self, definition: str, chunk_bits: int = CHUNK_BITS):
         self.definition = definition
         self.chunk_bits = chunk_bits
-        self._words: dict[bytes, bytes] = {}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -120,8 +117,9 @@ class ChunkEncoder:
         """Encode each chunk as if it were a whole text."""
         borders = _with_borders(word_borders(chunks), chunks.offsets)
         words = Texts(chunks.data, borders).to_arrow().dictionary_encode()
-        spelled = pa.array(self._encode_words(list(Texts.of(words.dictionary))), pa.large_binary())
-        ids = Texts.of(spelled.take(words.indices))
+        found, counts = self._words.ids_of(Texts.of(words.dictionary), self._encode_words)
+        spelled = Texts(found.astype(ID).tobytes(), offsets_of(counts) * ID.itemsize)
+        ids = Texts.of(spelled.to_arrow().take(words.indices))
         sizes = (np.diff(ids.offsets) // ID.itemsize).astype(ID).tobytes()
         firsts = np.searchsorted(borders, chunks.offsets)
         return list(zip(Texts(ids.data, ids.offsets[firsts]), Texts(sizes, firsts * ID.itemsize)))
@@ -174,20 +172,35 @@ class ChunkEncoder:
                 reach *= 2
         return b"".join([*parts, reused(done, n_words)])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._words) > MAX_KNOWN_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._words = dict(islice(self._words.items(), MAX_KNOWN_WORDS // 2))
-        known = self._words
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(
-                [word.decode() for word in some], is_pretokenized=True, add_special_tokens=False
-            )
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID.itemsize
-            known.update(zip(some, Texts(np.array(encoding.ids, ID).tobytes(), offsets)))
-        return [known[word] for word in words]
+    def _encode_words(self, words: pa.Array) -> WordIds:
+        words = words.view(pa.large_string())
+        only_letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, 1))
+        is_plain = np.asarray(pc.and_(pc.starts_with(words, " "), only_letters))
+        order, spellings = np.argsort(is_plain), words.to_numpy(zero_copy_only=False)
+        ids, (starts, counts) = [], np.zeros((2, len(words)), np.int64)
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = order[first : first + WORDS_PER_CALL]
+            encoding = self._encode_each(spellings[some].tolist(), is_plain[some].all())
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            starts[some], counts[some] = len(ids) + offsets[:-1], np.diff(offsets)
+            ids += encoding.ids
+        return np.array(ids, ID)[ranges(starts, counts)], counts
+
+    def _encode_each(self, words: list[str], are_plain: bool) -> Encoding:
+        """An encoding whose `word_ids` are the places in `words`.
+
+        Plain words, each a blank and letters, are a third faster to encode as one text. That is
+        accepted only if the tokenizer split it into as many words again.
+        """
+        if are_plain:
+            encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+            if len(encoding) and encoding.token_to_word(len(encoding) - 1) == len(words) - 1:
+                return encoding
+        return self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+
+    @cached_property
+    def _words(self) -> WordCache:
+        return WordCache(max(self.tokenizer.get_vocab().values()))
 
     @cached_property
     def _tokens(self) -> pa.Array:

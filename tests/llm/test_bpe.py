@@ -45,6 +45,16 @@ def test_joins_anywhere_are_repaired_exactly(monkeypatch, name):
     assert found == [by_library(encoder.tokenizer, text)[0] for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_of_every_letter_keep_their_own_ids(name):
+    letters = [chr(point) for point in range(0x20000) if chr(point).isalpha()]
+    texts = [f" {a}{b}" for a, b in zip(letters, letters[1:])]
+    encoder = bpe.load_encoder(tokenizer_file(name))
+    expected = [encoder.encode_directly(text.encode()) for text in texts]
+    for _ in ("new", "remembered"):
+        assert list(encoder.encode(as_texts(*texts))) == expected
+
+
 def test_chunks_do_not_depend_on_the_neighbouring_texts(monkeypatch):
     monkeypatch.setattr(bpe, "MIN_CHUNK_BYTES", 4)
     texts = [*(prose(random.Random(n), n) for n in range(100)), *ODD_TEXTS]
