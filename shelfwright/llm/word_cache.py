@@ -9,8 +9,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from shelfwright.llm.arrays import offsets_of, ranges, row_hashes, scramble
 from shelfwright.llm.texts import Texts
 
-# With ids of 16 bits a slot has 64 bytes, so the table has 64 MiB.
-N_SLOTS = 2**20
+# With ids of 16 bits a slot has 64 bytes, so the table has 32 MiB.
+N_SLOTS = 2**19
 # A word with more bytes or ids than these is encoded afresh in each batch.
 MAX_WORD_BYTES = 32
 MAX_IDS = 15
