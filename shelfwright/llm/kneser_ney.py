@@ -5,10 +5,14 @@ weights of all its n-grams of every order. The weight is the logarithm of what t
 backing off, plus that of the back-off weight which it has as the next token's context. All n-grams
 that end at one token thus share their last two tokens, and the table is sharded by those.
 
-An n-gram is a long with 16 bits for each token, the last token lowest.
+A word outside the vocabulary is predicted in two steps: the token of its shape by the n-grams, and
+then all its bytes by a model of how the rare words of the training text are spelled.
+
+An n-gram is a long with 20 bits for each token, the last token lowest.
 """
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,26 +21,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import find_sorted, offsets_of, owners_of, run_offsets
-from shelfwright.llm.texts import Columns, Texts, map_texts
+from shelfwright.llm.arrays import find_sorted, list_sums, offsets_of, owners_of, run_offsets
+from shelfwright.llm.spelling import WEIGHT_UNIT, SpellingModel
+from shelfwright.llm.texts import Columns, Texts, map_texts, share
 from shelfwright.operators.projection import union_all
 from shelfwright.scratch import stage
 
-TOKEN_BITS = 16
+TOKEN_BITS = 20
 MAX_ORDER = 3
 # Id 0 fills the places before a text's start. The vocabulary's own ids follow these.
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
-MAX_WORD_BYTES = 32
 # The discounts of counts 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Weights are whole multiples of this many nats, so that their sums do not depend on the order.
-WEIGHT_UNIT = 2.0**-20
 
 MIN_SHARDS = 16
 GRAMS_PER_SHARD = 1_000_000
 # One task joins a shard with the n-grams of about this much text.
 TEXT_BYTES_PER_JOIN = 2**25
-# At most 2**16 rows, so that a row's number fits beside an n-gram.
+# At most 2**16 rows, so that a row's number fits beside that of an n-gram.
 SLICE_BYTES = 2**22
 
 _CHARACTER_CLASS = np.arange(256, dtype=np.uint8)
@@ -59,11 +61,15 @@ class Vocabulary:
     def n_ids(self) -> int:
         return FIRST_WORD + len(self.tokens)
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each between `START` and `END`, and each text's offset."""
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, Texts, np.ndarray]:
+        """The ids of all texts, each between `START` and `END`, and each text's offset.
+
+        Then the different words, and for each id the one that it leaves to be spelled, or -1.
+        """
         words = texts.words()
         spellings, numbers = words.distinct()
-        known = pc.coalesce(*(pc.index_in(a, self.tokens) for a in (spellings, _shapes(spellings))))
+        own, shape = (pc.index_in(a, self.tokens) for a in (spellings, _shapes(spellings)))
+        known = pc.coalesce(own, shape)
         word_ids = (known.fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD)[numbers]
         repeats = (numbers[1:] == numbers[:-1]) & (words.owners[1:] == words.owners[:-1])
         word_ids[2:][repeats[1:] & repeats[:-1]] = UNKNOWN
@@ -71,39 +77,51 @@ class Vocabulary:
         offsets = offsets_of(words.counts + 2)
         ids = np.full(offsets[-1], END, np.int64)
         ids[offsets[:-1]] = START
-        ids[np.arange(len(words)) + 2 * words.owners + 1] = word_ids
-        return ids, offsets
+        places = np.arange(len(words)) + 2 * words.owners + 1
+        ids[places] = word_ids
 
-    def grams(self, texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each predicted token, and the number of its text."""
-        ids, offsets = self.encode(texts)
-        predicted, grams = ids != START, ids
-        for _ in range(order - 1):
-            grams = ids | (np.roll(grams, 1) << TOKEN_BITS) * predicted
-        return grams[predicted], owners_of(offsets)[predicted]
+        is_rare = own.fill_null(-1).to_numpy() < 0
+        spelled = np.full(len(ids), -1, np.int32)
+        spelled[places] = np.where(is_rare[numbers] | (word_ids == UNKNOWN), numbers, -1)
+        return ids, offsets, Texts.of(spellings), spelled
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A weight for each token id, and a table (`gram`, `weight`) of the longer n-grams."""
+    """A weight for each token id, a table (`gram`, `weight`) of longer n-grams, and spellings."""
 
     vocabulary: Vocabulary
     order: int
     token_weights: np.ndarray
     gram_weights: DataFrame
+    spelling: SpellingModel
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 4096, min_count: int = 5
+        cls,
+        trusted: DataFrame,
+        order: int = 3,
+        vocabulary_size: int | None = None,
+        min_count: int = 5,
     ) -> "KneserNey":
-        """Train on the `text` of every row, which is read twice. No rows give a uniform model."""
-        if not 2 <= order <= MAX_ORDER or vocabulary_size > 2**TOKEN_BITS - FIRST_WORD:
-            raise ValueError("the order must be 2 or 3, and token ids must fit into 16 bits")
+        """Train on the `text` of every row, which is read twice. No rows give a uniform model.
+
+        Every word and shape that occurs `min_count` times is a token, unless a `vocabulary_size`
+        asks for fewer. The spelling is learned from all other words, each counted once.
+        """
+        if not 2 <= order <= MAX_ORDER:
+            raise ValueError("the order must be 2 or 3")
         trusted = trusted.select("text")
-        vocabulary = _fit_vocabulary(trusted, vocabulary_size, min_count)
+        totals = stage(_token_counts(trusted), "token-counts")
+        frequent = totals.where(F.col("n") >= min_count)
+        if vocabulary_size is not None:
+            frequent = frequent.orderBy(F.desc("n"), "token").limit(vocabulary_size)
+        vocabulary = _collect_vocabulary(frequent)
+        rare = totals.where("is_word").join(frequent, "token", "anti")
+        spelling = SpellingModel.fit(rare.select(F.col("token").cast("string").alias("text")))
 
         def count(texts: Texts, _: pa.RecordBatch) -> Columns:
-            grams, n = np.unique(vocabulary.grams(texts, order)[0], return_counts=True)
+            grams, n = np.unique(_grams(vocabulary.encode(texts)[0], order), return_counts=True)
             return {"gram": grams, "n": n}
 
         seen = map_texts(trusted, count, "gram long, n long").groupBy("gram").sum("n")
@@ -119,38 +137,50 @@ class KneserNey:
         # Id 0 is the empty context of every token. A text has as many ends as starts.
         token_weights = learned + learned[0] + floor
         token_weights[END] += learned[START]
-        # Unknown words share the probability of their token, as if they were a second vocabulary.
+        # Rare shapes and repeats share one token's probability, like a second vocabulary.
         token_weights[UNKNOWN] += floor
-        return cls(vocabulary, order, token_weights, weights.where(~is_token))
+        return cls(vocabulary, order, token_weights, weights.where(~is_token), spelling)
 
     def perplexities(self, rows: DataFrame) -> DataFrame:
-        """(`key`, `n_tokens`, `perplexity`) for each long `key` of the rows, over its `text`s.
+        """(`key`, `n_tokens`, `perplexity`, `oddest_word`) for each long `key`, over its `text`s.
 
-        Each word and the text's end count as a token. A task sorts its n-grams, packs them by shard
-        into about three bytes each, and sends them to be joined with that shard of the model. Every
-        shard is copied as often as it takes to bound the size of a join.
+        Each word and the text's end count as a token. The perplexity includes all spellings, and
+        `oddest_word` is the cost of the dearest one in nats. A task sorts its n-grams, packs them
+        by shard into a few bytes each, and sends them to be joined with that shard of the model.
+        Every shard is copied as often as it takes to bound the size of a join.
         """
-        vocabulary, order, token_weights = self.vocabulary, self.order, self.token_weights
+        order, token_weights = self.order, self.token_weights
+        shared = share(rows.sparkSession, (self.vocabulary, self.spelling))
         n_shards = max(MIN_SHARDS, math.ceil(self.gram_weights.count() / GRAMS_PER_SHARD))
         n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_copies = n_bytes // (n_shards * TEXT_BYTES_PER_JOIN) + 1
 
         def request(texts: Texts, batch: pa.RecordBatch) -> Columns:
-            grams, owners = vocabulary.grams(texts, order)
-            entries = np.sort((grams << 16 | owners).view(np.uint64))
-            shards = _shard((entries >> 16).view(np.int64), n_shards).astype(np.uint16)
+            vocabulary, spelling = shared.value
+            ids, offsets, spellings, spelled = vocabulary.encode(texts)
+            costs = np.append(-spelling.weigh(spellings), 0)[spelled]
+            by_text = list_sums(costs, offsets), np.maximum.reduceat(costs, offsets[:-1])
+
+            grams, owners = _grams(ids, order), owners_of(offsets)[ids != START]
+            shards = _shard(grams, n_shards).astype(np.uint16)
             by_shard = np.argsort(shards, kind="stable")
             runs = run_offsets(shards[by_shard])
+            packed = [_pack_uses(grams[at], owners[at]) for at in np.split(by_shard, runs[1:-1])]
             return {
                 "shard": shards[by_shard[runs[:-1]]],
-                "keys": [batch["key"].to_numpy().tobytes()] * (len(runs) - 1),
-                "entries": [_pack(part) for part in np.split(entries[by_shard], runs[1:-1])],
+                "keys": [batch["key"].to_numpy().tobytes()] * len(packed),
+                "grams": [distinct for distinct, _ in packed],
+                "entries": [entries for _, entries in packed],
+                # Sent to one shard only, so that they are counted once.
+                "spellings": [np.array(by_text).tobytes()] + [None] * (len(packed) - 1),
             }
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             return _join_shard(requests, shard, token_weights, order)
 
-        fields = "shard long, keys binary, entries array<binary>"
+        fields = (
+            "shard long, keys binary, grams array<binary>, entries array<binary>, spellings binary"
+        )
         requests = map_texts(rows.select("key", "text"), request, fields, SLICE_BYTES)
         requests = requests.withColumn("copy", F.spark_partition_id() % n_copies)
         shards = self.gram_weights.select(
@@ -159,10 +189,13 @@ class KneserNey:
             F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy"),
         )
         joined = requests.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-        sums = joined.applyInArrow(answer, "key long, weight long, n long")
+        sums = joined.applyInArrow(answer, "key long, weight long, n long, oddest long")
         mean = F.sum(F.col("weight").cast("double")) / F.sum("n")
-        perplexity = F.exp(-mean * WEIGHT_UNIT).alias("perplexity")
-        return sums.groupBy("key").agg(F.sum("n").alias("n_tokens"), perplexity)
+        # A text of one very long word would overflow.
+        perplexity = F.least(F.exp(-mean * WEIGHT_UNIT), F.lit(sys.float_info.max))
+        oddest = (F.max("oddest") * WEIGHT_UNIT).alias("oddest_word")
+        n_tokens = F.sum("n").alias("n_tokens")
+        return sums.groupBy("key").agg(n_tokens, perplexity.alias("perplexity"), oddest)
 
 
 def _shapes(spellings: pa.Array) -> pa.Array:
@@ -176,26 +209,41 @@ def _shapes(spellings: pa.Array) -> pa.Array:
     return Texts(shapes.tobytes(), np.arange(len(words) + 1) * 6).to_arrow()
 
 
-def _fit_vocabulary(trusted: DataFrame, size: int, min_count: int) -> Vocabulary:
+def _token_counts(trusted: DataFrame) -> DataFrame:
     def count(texts: Texts, _: pa.RecordBatch) -> Columns:
         spellings, numbers = texts.words().distinct()
-        tokens = pa.concat_arrays([spellings, _shapes(spellings)])
-        return {"token": tokens, "n": np.tile(np.bincount(numbers), 2)}
+        return {
+            "token": pa.concat_arrays([spellings, _shapes(spellings)]),
+            "is_word": np.repeat([True, False], len(spellings)),
+            "n": np.tile(np.bincount(numbers), 2),
+        }
 
-    seen = map_texts(trusted, count, "token binary, n long")
-    totals = seen.where(F.length("token") <= MAX_WORD_BYTES).groupBy("token").sum("n")
-    frequent = totals.toDF("token", "n").where(F.col("n") >= min_count)
-    tokens = frequent.orderBy(F.desc("n"), "token").limit(size).toArrow()["token"]
+    seen = map_texts(trusted, count, "token binary, is_word boolean, n long")
+    return seen.groupBy("token", "is_word").agg(F.sum("n").alias("n"))
+
+
+def _collect_vocabulary(frequent: DataFrame) -> Vocabulary:
+    if frequent.count() > 2**TOKEN_BITS - FIRST_WORD:
+        raise ValueError(f"token ids must fit into {TOKEN_BITS} bits; raise min_count")
+    tokens = frequent.toArrow().sort_by([("n", "descending"), ("token", "ascending")])["token"]
     return Vocabulary(tokens.combine_chunks().cast(pa.large_binary()))
 
 
+def _grams(ids: np.ndarray, order: int) -> np.ndarray:
+    """The longest n-gram that ends at each predicted token."""
+    predicted, grams = ids != START, ids
+    for _ in range(order - 1):
+        grams = ids | (np.roll(grams, 1) << TOKEN_BITS) * predicted
+    return grams[predicted]
+
+
 def _suffix(gram, order: int):
     return gram % 2 ** (TOKEN_BITS * order)
 
 
 def _shard(gram, n_shards: int):
     """The shard of a column or an array of n-grams, by a Lehmer hash of their last two tokens."""
-    return _suffix(gram, 2) * 1_583_458_089 % (2**31 - 1) % n_shards
+    return _suffix(gram, 2) % (2**31 - 1) * 1_583_458_089 % (2**31 - 1) % n_shards
 
 
 def _adjusted_counts(seen: DataFrame, order: int) -> DataFrame:
@@ -247,6 +295,12 @@ def _weights(counts: DataFrame, order: int, uniform: float) -> DataFrame:
     return union_all(terms).groupBy("gram").agg(weight.alias("weight"))
 
 
+def _pack_uses(grams: np.ndarray, owners: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """The different n-grams, and for each use the number of its n-gram above that of its text."""
+    distinct, numbers = np.unique(grams, return_inverse=True)
+    return _pack(distinct.view(np.uint64)), _pack(np.sort(numbers << 16 | owners).view(np.uint64))
+
+
 def _pack(ascending: np.ndarray) -> list[bytes]:
     """The count, and each byte of the gaps between the values compressed as a plane of its own."""
     planes = np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
@@ -263,17 +317,21 @@ def _unpack(packed: list[bytes]) -> np.ndarray:
 def _join_shard(
     requests: pa.Table, shard: pa.Table, token_weights: np.ndarray, order: int
 ) -> pa.Table:
-    """For each requesting document, the number and total weight of its tokens in one shard."""
+    """By document, the total weight and number of its tokens in one shard, and its oddest word."""
     shard = shard.sort_by("gram")
     known, weights = shard["gram"].to_numpy(), np.append(shard["weight"].to_numpy(), 0)
-    sums = [np.zeros((3, 0), np.int64)]
-    for keys, packed in zip(requests["keys"], requests["entries"]):
-        keys, entries = np.frombuffer(keys.as_py(), np.int64), _unpack(packed.as_py())
-        grams, owners = (entries >> 16).view(np.int64), entries.astype(np.uint16)
+    sums = [np.zeros((4, 0), np.int64)]
+    for request in zip(*requests.select(["keys", "grams", "entries", "spellings"]).columns):
+        keys, grams, entries, spellings = (field.as_py() for field in request)
+        keys = np.frombuffer(keys, np.int64)
+        grams, entries = _unpack(grams).view(np.int64), _unpack(entries).view(np.int64)
         totals = token_weights[_suffix(grams, 1)]
         for length in range(2, order + 1):
             long_enough = grams >= 2 ** (TOKEN_BITS * (length - 1))
             totals += weights[find_sorted(known, _suffix(grams, length))] * long_enough
+        totals, owners = totals[entries >> 16], entries.astype(np.uint16)
         weight, n = (np.bincount(owners, amounts, len(keys)) for amounts in (totals, None))
-        sums.append(np.array([keys, weight.astype(np.int64), n])[:, n > 0])
-    return pa.table(list(np.hstack(sums)), ["key", "weight", "n"])
+        cost, oddest = np.frombuffer(spellings or bytes(2 * keys.nbytes), np.int64).reshape(2, -1)
+        found = np.array([keys, weight.astype(np.int64) - cost, n, oddest])
+        sums.append(found[:, (n > 0) | (cost > 0)])
+    return pa.table(list(np.hstack(sums)), ["key", "weight", "n", "oddest"])

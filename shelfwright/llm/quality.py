@@ -29,6 +29,9 @@ def classify_quality(
     the limits: a language's is `slack` times their `quantile`. The share that is rejected thus
     follows how much junk there is, and a document at the limit is kept.
 
+    Rare words pay for their spelling. So that one key or address does not sink good prose, a
+    document's limit also allows for its dearest spelling, up to what its other words may cost.
+
     A null language, or one with fewer than `min_calibration_documents`, gets the limit of all
     languages together. Without any such documents the limit is null and rejects nothing. A null
     or blank text has the perplexity of an immediate end, and is never kept. A null id is never
@@ -49,7 +52,10 @@ def classify_quality(
     overall = limits.where("lang IS NULL").agg(F.max("quantile")).first()[0]
     own = limits.where(F.col("n_documents") >= min_calibration_documents).drop("n_documents")
 
-    limit = slack * F.coalesce("quantile", F.lit(overall)) * F.exp(ALLOWANCE / F.col("n_tokens"))
+    usual = slack * F.coalesce("quantile", F.lit(overall))
+    other_words = F.greatest(F.col("n_tokens") - 2, F.lit(0))
+    allowance = ALLOWANCE + F.least("oddest_word", other_words * F.log(usual))
+    limit = usual * F.exp(allowance / F.col("n_tokens"))
     keep = (F.col("n_tokens") > 1) & F.coalesce(F.col("perplexity") <= limit, F.lit(True))
     verdict = F.struct("perplexity", limit.alias("max_perplexity"), keep.alias("keep"))
     key, result = unused_name(docs, "key"), unused_name(docs, "verdict")

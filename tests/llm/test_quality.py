@@ -2,6 +2,8 @@
 
 import math
 import random
+import string
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +14,7 @@ from shelfwright.llm import kneser_ney, queries
 from shelfwright.llm.kneser_ney import END, UNKNOWN, KneserNey
 from shelfwright.llm.quality import classify_quality, language_quantiles
 from shelfwright.llm.texts import Texts
-from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns, words_of
 from tests.samples import table
 from tests.support import rows_of
 
@@ -45,6 +47,30 @@ class TextbookModel:
         return (seen[token] - discounts[min(seen[token], 3)] + freed * lower) / seen.total()
 
 
+class TextbookSpelling:
+    """Witten-Bell byte trigrams by their recursive definition."""
+
+    def __init__(self, words: set[str]):
+        self.followers = defaultdict(Counter)
+        for word in words:
+            for context, byte in self.steps(word):
+                for start in range(3):
+                    self.followers[context[start:]][byte] += 1
+
+    @staticmethod
+    def steps(word: str) -> list[tuple[bytes, int]]:
+        padded = f"  {word} ".encode()
+        return [(padded[n - 2 : n], padded[n]) for n in range(2, len(padded))]
+
+    def probability(self, context: bytes, byte: int) -> float:
+        lower = self.probability(context[1:], byte) if context else 1 / 256
+        seen = self.followers[context]
+        return (seen[byte] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    def cost(self, word: str) -> float:
+        return -sum(math.log(self.probability(*step)) for step in self.steps(word))
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_sharded_perplexities_equal_the_textbook_recursion(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_JOIN", 300)
@@ -62,14 +88,42 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, monkeypatch, o
     context = tokens(trusted[0])[1:order]
     assert sum(textbook.probability(context, token) for token in outcomes) == pytest.approx(1)
 
-    def perplexity(ids: tuple) -> float:
+    known = {token.decode() for token in model.vocabulary.tokens.to_pylist()}
+    speller = TextbookSpelling({word for text in trusted for word in words_of(text)} - known)
+    assert sum(speller.probability(b"ba", byte) for byte in range(256)) == pytest.approx(1)
+
+    def spellings(text: str | None) -> list[float]:
+        words = zip(words_of(text), tokens(text)[1:-1], strict=True)
+        return [speller.cost(word) for word, n in words if word not in known or n == UNKNOWN]
+
+    def perplexity(text: str | None) -> float:
+        ids = tokens(text)
         each = [textbook.probability(ids[:n][1 - order :], ids[n]) for n in range(1, len(ids))]
-        spelling = ids.count(UNKNOWN) * math.log(len(outcomes))
-        return math.exp((spelling - np.log(each).sum()) / len(each))
+        spelling = ids.count(UNKNOWN) * math.log(len(outcomes)) + sum(spellings(text))
+        mean = (spelling - np.log(each).sum()) / len(each)
+        return math.exp(min(mean, math.log(sys.float_info.max)))
 
     found = model.perplexities(documents(spark, texts).withColumnRenamed("doc_id", "key"))
-    expected = [perplexity(tokens(text)) for text in texts]
+    expected = [perplexity(text) for text in texts]
     assert [row[2] for row in rows_of(found)] == pytest.approx(expected, rel=1e-5)
+    oddest = [max(spellings(text), default=0) for text in texts]
+    assert [row[3] for row in rows_of(found)] == pytest.approx(oddest, rel=1e-5)
+
+
+def test_every_frequent_word_is_a_token(spark):
+    words = [f"w{n}" for n in range(70_000)] + ["long" * 20]
+    model = KneserNey.fit(documents(spark, [" ".join(words)] * 5))
+    assert {word.encode() for word in words} <= set(model.vocabulary.tokens.to_pylist())
+    highest_ids = words[9000:10_000]
+    texts = documents(spark, [" ".join(highest_ids), " ".join(reversed(highest_ids))])
+    seen, unseen = rows_of(model.perplexities(texts.withColumnRenamed("doc_id", "key")))
+    assert seen[2] < 2 and unseen[2] > len(words)
+
+
+def test_too_many_tokens_are_refused_instead_of_dropped(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "TOKEN_BITS", 3)
+    with pytest.raises(ValueError, match="raise min_count"):
+        KneserNey.fit(documents(spark, ["a b c d e"] * 5))
 
 
 def test_quantiles_by_language_and_overall(spark):
@@ -93,6 +147,28 @@ def test_junk_goes_and_clean_documents_stay_among_odd_rows(spark):
     assert found == sorted((is_clean, is_clean, "own key") for *_, is_clean in rows)
 
 
+def test_gibberish_goes_but_one_odd_word_sinks_no_prose(spark):
+    draw = random.Random(0)
+
+    # The gibberish and the key-like word are made up for the test.
+    def gibberish(letters: str, lengths: list[int]) -> str:
+        return " ".join("".join(draw.choices(letters, k=length)) for length in lengths)
+
+    clean = [prose(draw, 80) for _ in range(220)]
+    clean += [prose(draw, 3), f"{prose(draw, 60)} {gibberish(string.hexdigits, [40])}"]
+    junk = [
+        gibberish(string.ascii_lowercase, [4, 6, 8] * 30),
+        gibberish(string.ascii_lowercase, [6] * 5),
+        gibberish(string.ascii_lowercase, [60]),
+        gibberish("asdfghjkl", [4, 6, 8] * 30),
+        " ".join("".join(draw.sample(w, len(w))) for w in clean[0].split() if w.isalpha()),
+        f"{prose(draw, 20)} {gibberish(string.ascii_lowercase, [5000])}",
+    ]
+    docs = documents(spark, clean + junk).selectExpr("*", "'aa' AS lang")
+    judged = classify_quality(docs, spark.range(200).toDF("doc_id"))
+    assert rows_of(judged, "doc_id", "keep") == [(n, n < len(clean)) for n in range(docs.count())]
+
+
 def test_the_query_agrees_with_the_labels(spark, sample_tables):
     keep = dict(rows_of(queries.quality_verdicts(spark, sample_tables), "doc_id", "keep"))
     labels = read_rows(sample_tables, "labels")
