@@ -95,3 +95,18 @@ def test_the_query_on_the_sample_tables(spark, sample_tables):
     found = rows_of(queries.secret_findings(spark, sample_tables))
     assert [row[:5] for row in found] == sorted(map(expected, read_rows(sample_tables)))
     assert sum(sha256(row[5]) != row[4] for row in found) <= 0.01 * len(found)
+
+
+def test_the_query_on_spans_counted_by_hand(spark, tmp_path):
+    spans = {
+        None: "",
+        "token=abcde " + "a" * 23 + " AKIA" + "Z" * 15: "",
+        "😀\0'Api_Key' : 'a.b=c-'": "assign:15:21",
+        "token:token:abcdefg": "",
+        "PASSWD=AKIA" + "0" * 24: "assign:7:35,access:7:35,hex:11:35",
+        "é\r\nsecret=" + "f" * 24 + " " + "f" * 24: "assign:10:34,hex:10:34,hex:35:59",
+    }
+    documents(spark, list(spans)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [row[1:5] for row in rows_of(queries.secret_findings(spark, str(tmp_path)))]
+    kinds = "assign", "access", "hex"
+    assert found == [(*map(listed.count, kinds), sha256(listed)) for listed in spans.values()]
