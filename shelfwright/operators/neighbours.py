@@ -7,6 +7,7 @@ Probes and members are rows of (`id`, `vector`), and results are rows of (`probe
 import math
 import sys
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.compare import SCORE_DECIMALS, rounded
-from shelfwright.functions.vectors import direction, distance, length, mean_vector
+from shelfwright.functions.vectors import array_sum, direction, distance, length, mean_vector
 from shelfwright.operators.joins import TILE, lookup, tile_groups
 from shelfwright.operators.ordering import rank_top_k, running_totals
+from shelfwright.operators.projection import union_all
 from shelfwright.scratch import stage
 
 # The most probes and members that one group holds, and the scores that it computes at a time.
@@ -92,28 +94,97 @@ def neighbours_by_length(
 ) -> DataFrame:
     """`approximate_neighbours` for members of any lengths, which can be best from any direction.
 
-    Bands of lengths are indexed apart and searched from the longest down. A probe stops as soon as
-    its length times a band's greatest cannot reach its `k`-th best.
+    Bands of lengths are searched from the longest down. A probe is settled as soon as no member
+    that is left can reach its `k`-th best. A band is indexed only if both it and the open probes
+    are many; otherwise comparing them all costs less, and is exact.
     """
-    step = F.ceil(4 * F.log2(length("vector") + sys.float_info.min))
-    bands, n_banded, n_open = [[]], 0, 0
-    for number, size in sorted(members.groupBy(step).count().collect(), reverse=True):
-        # Each band is as large as all before it together, so there are only a few.
-        if n_open >= max(n_banded, MIN_CELLS_PER_BAND * CELL_SIZE):
-            bands, n_banded, n_open = [*bands, []], n_banded + n_open, 0
-        bands[-1].append(number)
-        n_open += size
-
-    found = approximate_neighbours(probes, members.where(step.isin(bands[0])), k, excluded)
-    for band in bands[1:]:
-        found = stage(found, "longer-members")
-        out_of_reach = F.col("bar") > length("vector") * 2 ** (band[0] / 4)
-        hopeful = _with_bars(probes, found, k).where(~out_of_reach.eqNullSafe(True))
-        if hopeful.isEmpty():
+    few = MIN_CELLS_PROBED * CELL_SIZE
+    bands, settled, found = _bands(members), [], None
+    if not bands:
+        return _scan(probes, members, 1, k, excluded)
+    for number, band in enumerate(bands):
+        if found is not None:
+            out_of_reach = F.col("bar") > band.reach + 10.0**-SCORE_DECIMALS
+            probes = _with_bars(probes.select("id", "vector"), found, k)
+            probes = stage(probes.where(~out_of_reach.eqNullSafe(True)), "open-probes")
+            if probes.isEmpty():
+                break
+            open_ids = probes.selectExpr("id AS probe")
+            settled.append(found.join(open_ids, "probe", "anti"))
+            found = found.join(open_ids, "probe", "semi")
+
+        has_few_probes = probes.count() <= few
+        searched = bands[number:] if has_few_probes else [band]
+        candidates = union_all(each.members for each in searched)
+        if has_few_probes or band.size <= few:
+            n_cells = math.ceil(sum(each.size for each in searched) / few)
+            more = _scan(probes, candidates, n_cells, k, excluded)
+        else:
+            more = approximate_neighbours(probes, candidates, k, excluded)
+        found = more if found is None else _top(found.union(more).drop("position"), k)
+        if searched[-1] is bands[-1]:
             break
-        more = approximate_neighbours(hopeful, members.where(step.isin(band)), k, excluded)
-        found = _top(found.union(more).drop("position"), k)
-    return found
+        found = stage(found, "longer-members")
+    return union_all([*settled, found])
+
+
+class _Band(NamedTuple):
+    """`reach` is the most that a probe's `vector` can score with these or any shorter members."""
+
+    members: DataFrame
+    size: int
+    reach: Column
+
+
+def _bands(members: DataFrame) -> list[_Band]:
+    """The members by length, longest first, with each dimension in units of its own spread.
+
+    Plain lengths would bound nothing where members are tiny in a dimension in which probes are not.
+    """
+    entries = members.select(F.posexplode("vector")).groupBy("pos")
+    spreads = sorted(entries.agg(F.sqrt(F.avg(F.pow("col", 2)))).collect())
+    if not spreads:
+        return []
+    units = F.lit([spread or 1.0 for _, spread in spreads])
+    member_length = length(F.zip_with("vector", units, lambda value, unit: value / unit))
+    probe_length = length(F.zip_with("vector", units, lambda value, unit: value * unit))
+    step = F.ceil(4 * F.log2(member_length + sys.float_info.min))
+    members = stage(members.select("id", "vector", step.alias("step")), "lengths")
+
+    values = [F.col("vector")[n] for n in range(len(spreads))]
+    ranges = F.array(*(F.array(F.min(value), F.max(value)) for value in values))
+    steps = members.groupBy("step").agg(F.count("*").alias("size"), ranges.alias("ranges"))
+    steps = sorted(steps.collect(), reverse=True)
+    starts, n_banded, n_open = [0], 0, 0
+    for place, row in enumerate(steps):
+        # Each band is as large as all before it together, so there are only a few. A crowd of one
+        # length starts a band of its own, which the probes that are settled by then never visit.
+        full = max(n_banded, MIN_CELLS_PER_BAND * CELL_SIZE)
+        if n_open >= full or (n_open and n_open + row.size > 2 * full):
+            starts, n_banded, n_open = [*starts, place], n_banded + n_open, 0
+        n_open += row.size
+
+    def band(start: int, end: int) -> _Band:
+        own, left = steps[start:end], np.array([row.ranges for row in steps[start:]])
+        box = F.lit(np.column_stack([left.min(axis=(0, 2)), left.max(axis=(0, 2))]).tolist())
+        corner = F.zip_with("vector", box, lambda x, ends: F.greatest(x * ends[0], x * ends[1]))
+        return _Band(
+            members.where(F.col("step").between(own[-1].step, own[0].step)).drop("step"),
+            sum(row.size for row in own),
+            F.least(array_sum(corner), probe_length * 2 ** (own[0].step / 4)),
+        )
+
+    return list(map(band, starts, [*starts[1:], len(steps)]))
+
+
+def _scan(
+    probes: DataFrame, members: DataFrame, n_cells: int, k: int, excluded: DataFrame | None
+) -> DataFrame:
+    """Each probe's true `k` best, from visits to all the cells that the members are dealt over."""
+    filed = members.withColumn("cell", F.pmod(F.xxhash64("id"), n_cells))
+    visits = probes.withColumn("cell", F.explode(F.expr(f"sequence(0L, {n_cells - 1}L)")))
+    skips = None if excluded is None else stage(_skips(excluded, filed), "exclusions")
+    return _top(_search(visits, filed, k, skips), k)
 
 
 def _first_copies(members: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:

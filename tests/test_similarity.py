@@ -113,6 +113,35 @@ def test_long_members_are_found_from_any_direction(spark, monkeypatch):
     assert sum(member in best[probe] for probe, member in found) > 0.95 * best.size
 
 
+def test_many_probes_find_long_members_through_the_index(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.neighbours.CELL_SIZE", 20)
+    probes, members = np.split(unit_vectors(1000, 8), [500])
+    members[:130] *= 1.5
+    members[:130, 0], probes[:400, 0] = -abs(members[:130, 0]), 3
+    best = np.argsort(-probes @ members.T, axis=1)[:, :5]
+    sides = as_rows(spark, probes, first_id=-500), as_rows(spark, members)
+    with mock.patch.object(neighbours, "_route", wraps=neighbours._route) as indexed:
+        found = rows_of(neighbours_by_length(*sides, 5), "probe", "member")
+    assert indexed.called and len(set(found)) == len(found) == best.size
+    assert sum(member in best[probe] for probe, member in found) > 0.95 * best.size
+
+
+def test_short_members_are_skipped_whatever_the_scale_of_a_dimension(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.neighbours.CELL_SIZE", 20)
+    probes, members = np.split(unit_vectors(1500, 4), [500])
+    members = members * np.random.default_rng(1).lognormal(sigma=1.5, size=(len(members), 1))
+    probes, members = probes * [1, 1, 1, 1000], members / [1, 1, 1, 1000]
+    ranked = np.argsort(-probes @ members.T, axis=1).tolist()
+    excluded = table(spark, [(-1, m) for m in ranked[-1][:200]], "probe long, member long")
+    del ranked[-1][:200]
+    sides = as_rows(spark, probes, first_id=-500), as_rows(spark, members)
+    with mock.patch.object(neighbours, "_search", wraps=neighbours._search) as searches:
+        found = rows_of(neighbours_by_length(*sides, 3, excluded), "probe", "position", "member")
+    assert sum(call.args[0].count() for call in searches.call_args_list) < 1.5 * len(probes)
+    assert found == [(p, n + 1, ranked[p][n]) for p in range(-500, 0) for n in range(3)]
+    assert neighbours_by_length(sides[0], sides[1].limit(0), 3).isEmpty()
+
+
 def test_excluded_members_make_way_for_others(spark):
     vectors = unit_vectors(30, 4)
     ranked = np.argsort(-vectors @ vectors[0]).tolist()
