@@ -11,7 +11,7 @@ from shelfwright.operators.cleaning import is_complete, missing_columns, parse_f
 from shelfwright.operators.dedup import dedup_by_key, repeated_only
 from shelfwright.operators.encoding import encode_ids, fit_dictionaries, new_entries
 from shelfwright.operators.joins import row_salt
-from shelfwright.operators.sizing import fits_broadcast
+from shelfwright.operators.sizing import fits_broadcast, shuffles_sized_for
 from shelfwright.schemas import (
     DICTIONARY_SCHEMA,
     DOCUMENT_COLUMNS,
@@ -139,7 +139,9 @@ def _stage_reviews(export: DataFrame) -> tuple[DataFrame, LoadReport]:
     """
     blanked = F.when(is_complete(), F.struct(*REQUIRED_COLUMNS))
     rows = export.select(F.inline(F.array(blanked)))
-    groups = stage(parse_fields(dedup_by_key(rows, ["review_id"], count_as="n_copies")), "reviews")
+    firsts = dedup_by_key(rows, ["review_id"], count_as="n_copies")
+    with shuffles_sized_for(export):
+        groups = stage(parse_fields(firsts), "reviews")
     is_review = F.isnotnull("review_id")
     counts = groups.agg(
         F.sum("n_copies"), F.sum(F.when(is_review, F.col("n_copies"))), F.count("review_id")

@@ -49,10 +49,15 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries.replace(space.dictionaries)
     before = collection.read().select(REVIEW, F.lit("replaced").alias("_if_stored"))
     _, written = ingest.merge_export(space.export, collection, dictionaries)
-    actions = written.join(before, REVIEW, "left").select(
+    # A review that is numbered above all stored ones is new, so its texts stay out of the join.
+    (last,) = before.agg(F.max(REVIEW)).first()
+    is_above = F.isnotnull(REVIEW) & (F.lit(True) if last is None else F.col(REVIEW) > last)
+    actions = written.where(~is_above).join(before, REVIEW, "left").select(
         REVIEW, F.coalesce("_if_stored", F.lit("inserted")).alias("action")
     )
-    merged = collection.read().join(actions, REVIEW, "left")
+    after = collection.read()
+    above = after.where(is_above).withColumn("action", F.lit("inserted"))
+    merged = after.where(~is_above).join(actions, REVIEW, "left").unionByName(above)
     return merged.select(*DOCUMENT_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
 
 

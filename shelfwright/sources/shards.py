@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructType
 
 from shelfwright.operators.dedup import latest_values
 from shelfwright.operators.projection import conform_schema, literal_rows
-from shelfwright.operators.sizing import fits_broadcast, input_bytes
+from shelfwright.operators.sizing import fits_broadcast, input_bytes, shuffles_sized_for
 from shelfwright.schemas import record
 from shelfwright.sources.tables import Table, Version
 
@@ -21,6 +21,9 @@ SHARD_BYTES = 2**27
 MAX_SHARDS = 2**14
 # More folders of waiting updates than this are merged into one.
 MAX_WAITING_FOLDERS = 16
+# The SQL functions that place keys. A table that sizes itself uses the one by which Spark shuffles,
+# so that merged rows are already together by shard. Fixed shards keep their keys for good.
+SHUFFLE_HASH, FIXED_HASH = "hash", "xxhash64"
 
 
 class KeyedTable(Table):
@@ -86,21 +89,21 @@ class KeyedTable(Table):
     def read_shards(self) -> DataFrame:
         """All rows, each with the `shard` that holds it."""
         version = self._current()
-        return self._rows(version).withColumn("shard", self._shard(len(_shard_folders(version))))
+        return self._rows(version).withColumn("shard", F.expr(self._shard(version)))
 
-    def _shard(self, n_shards: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), n_shards).cast("int")
+    def _shard(self, version: Version) -> str:
+        function = version.sharding.get("hash", FIXED_HASH)
+        return f"int(pmod({function}(`{self.key}`), {len(_shard_folders(version))}))"
 
     def _shards_of(self, rows: DataFrame, version: Version) -> list[int]:
-        n_shards = len(_shard_folders(version))
-        if n_shards == 1:
+        if len(_shard_folders(version)) == 1:
             return [0]
         keys = conform_schema(rows, record(self._schema_of(version)[self.key]))
-        return [shard for (shard,) in keys.select(self._shard(n_shards)).distinct().collect()]
+        return [shard for (shard,) in keys.selectExpr(self._shard(version)).distinct().collect()]
 
     def _is_in(self, version: Version, shards: Collection[int]) -> Column:
         listed = ", ".join(map(str, [-1, *shards]))
-        return F.expr(f"pmod(xxhash64(`{self.key}`), {len(_shard_folders(version))}) IN ({listed})")
+        return F.expr(f"{self._shard(version)} IN ({listed})")
 
     def _base(self, version: Version, shards: Collection[int] | None) -> DataFrame:
         folders = _shard_folders(version)
@@ -128,11 +131,16 @@ class KeyedTable(Table):
         merged = self._merged(touched.unionByName(updates), version)
         return merged.unionByName(untouched.drop("_version"))
 
-    def _replaced(self, version: Version, rows: DataFrame) -> Version:
+    def _replaced(self, version: Version, rows: DataFrame, is_merged: bool = False) -> Version:
         by_size = min(max(math.ceil(input_bytes(rows) / SHARD_BYTES), 1), MAX_SHARDS)
-        folders = self._write_shards(rows, self._fixed_shards or by_size)
-        sharding = {"key": self.key, "fixed": self._fixed_shards, "folders": folders}
-        return version._replace(folders=[], sharding=sharding)
+        layout = {
+            "key": self.key,
+            "fixed": self._fixed_shards,
+            "hash": FIXED_HASH if self._fixed_shards else SHUFFLE_HASH,
+            "folders": [None] * (self._fixed_shards or by_size),
+        }
+        folders = self._write_shards(version._replace(sharding=layout), rows, is_merged)
+        return version._replace(folders=[], sharding=layout | {"folders": folders})
 
     def _appended(self, version: Version, rows: DataFrame) -> Version:
         if not any([*_shard_folders(version), *version.folders]):
@@ -143,30 +151,41 @@ class KeyedTable(Table):
         if not fits_broadcast(updates.select(self.key)):
             shards = self._shards_of(updates, version)
             merged = self._rows(version, shards)
-            return self._rewritten(version._replace(folders=[]), merged, shards)
+            return self._rewritten(version._replace(folders=[]), merged, shards, is_merged=True)
         if len(version.folders) > MAX_WAITING_FOLDERS:
             merged = self._merged(updates, version).withColumn("_version", number)
             return version._replace(folders=[self._write(merged)])
         return version
 
-    def _rewritten(self, version: Version, rows: DataFrame, shards: Collection[int]) -> Version:
+    def _rewritten(
+        self, version: Version, rows: DataFrame, shards: Collection[int], is_merged: bool = False
+    ) -> Version:
         """The version in which `rows` are all that some shards hold."""
         folders = list(_shard_folders(version))
         if len(shards) == len(folders):
-            return self._replaced(version, rows)
-        written = self._write_shards(rows, len(folders))
+            return self._replaced(version, rows, is_merged)
+        written = self._write_shards(version, rows, is_merged)
         for shard in shards:
             folders[shard] = written[shard]
         others = self._updates(version).where(~self._is_in(version, shards))
         waiting = [self._write(others)] if version.folders else []
         return version._replace(folders=waiting, sharding=version.sharding | {"folders": folders})
 
-    def _write_shards(self, rows: DataFrame, n_shards: int) -> list[str | None]:
-        """By shard, the new folder if it got any rows. A large shard is written by many tasks."""
+    def _write_shards(self, version: Version, rows: DataFrame, is_merged: bool) -> list[str | None]:
+        """By shard, the new folder if it got any rows. A large shard is written by many tasks.
+
+        Rows that come straight from a merge by key need no second shuffle if each of that merge's
+        partitions lies within one shard.
+        """
+        n_shards = len(_shard_folders(version))
         if n_shards == 1:
             return [self._write(rows, "shard=0")]
-        placed = rows.withColumn("shard", self._shard(n_shards)).hint("rebalance", "shard")
-        folder = self._write(placed, partition_by="shard")
+        placed = rows.withColumn("shard", F.expr(self._shard(version)))
+        follows_shuffle = is_merged and version.sharding.get("hash") == SHUFFLE_HASH
+        with shuffles_sized_for(rows, multiple_of=n_shards) as n_partitions:
+            if not follows_shuffle or n_partitions % n_shards:
+                placed = placed.hint("rebalance", "shard")
+            folder = self._write(placed, partition_by="shard")
         filled = set((self._root / folder).names())
         return [folder if f"shard={shard}" in filled else None for shard in range(n_shards)]
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfwright.filesystem import FilePath
 from shelfwright.operators.projection import conform_schema, literal_rows
+from shelfwright.operators.sizing import shuffles_sized_for
 
 _FOLDER = re.compile(r"rows-[0-9a-f]{32}")
 
@@ -163,7 +164,8 @@ class Table:
     def _write(self, rows: DataFrame, subfolder: str = "", partition_by: str | None = None) -> str:
         name = f"rows-{uuid.uuid4().hex}"
         self._made.add(name)
-        rows.write.parquet(f"{self._root.path}/{name}/{subfolder}", partitionBy=partition_by)
+        with shuffles_sized_for(rows):
+            rows.write.parquet(f"{self._root.path}/{name}/{subfolder}", partitionBy=partition_by)
         return name
 
     def _commit(self, version: Version, label: str = "") -> None:

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwright.session import build_session
 from tests import samples
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,19 @@ def as_if_large(with_settings, monkeypatch):
     monkeypatch.setattr("shelfwright.operators.joins.TILE_SIZE", 3)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """A list that gets the plan of everything written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return data_folder("sf0.01")

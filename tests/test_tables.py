@@ -1,3 +1,4 @@
+import json
 import random
 from pathlib import Path
 from unittest import mock
@@ -163,6 +164,35 @@ def test_the_shards_multiply_as_a_table_grows(spark, keyed, rows, as_if_large, m
     assert 4 * len(few.inputFiles()) < len(keyed.read().inputFiles())
 
 
+def test_a_merge_into_several_shards_shuffles_once(
+    spark, keyed, rows, with_settings, monkeypatch, written_plans
+):
+    monkeypatch.setattr("shelfwright.sources.shards.SHARD_BYTES", 50_000)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keyed.replace(rows((7, "old", "old")))
+    keyed.upsert(spark.range(3000).selectExpr("id AS key", "sha(string(id)) AS x"))
+    assert written_plans[-1].count(") Exchange") == 1
+    n_shards = keyed.read_shards().select("shard").distinct().count()
+    assert 1 < n_shards <= len(keyed.read().inputFiles()) < n_shards + 8
+    assert keyed.read().count() == 3000 and rows_of(keyed.lookup(7), "y") == [("old",)]
+
+
+def test_a_large_write_is_sorted_in_more_partitions(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr("shelfwright.operators.sizing.PARTITION_BYTES", 400)
+    counted = spark.range(1000).groupBy((F.col("id") % 50).alias("key"))
+    Table(spark, str(tmp_path)).replace(counted.count())
+    assert ", 20), ENSURE_REQUIREMENTS" in written_plans[-1]
+    assert ", 8), ENSURE_REQUIREMENTS" in plan_of(counted.count())
+
+
+def test_a_layout_that_names_no_hash_is_still_read(spark, tmp_path, sharded):
+    version = json.loads((tmp_path / "_versions/0").read_text())
+    version["sharding"] = {"key": "key", "fixed": None, "folders": version["sharding"]["folders"]}
+    (tmp_path / "_versions/1").write_text(json.dumps(version | {"number": 1}))
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    assert all(reopened.lookup(key).count() == 1 for key in range(4))
+
+
 def test_renumbering_twice_equals_renumbering_once(spark, sample_tables):
     space = Workspace(spark, sample_tables)
     index, new = space.new_index(space.index_documents), fit_dictionaries(space.export)
