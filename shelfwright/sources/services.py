@@ -4,6 +4,7 @@ The connector's package must be on the class path.
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,10 @@ class ServiceTable:
         latest = latest_values(rows, self.key, sequence) if sequence else rows
         self._save(conform_schema(latest, self.schema), "append", self.upsert_options)
 
+    def bulk_load(self) -> AbstractContextManager[None]:
+        """Changes nothing; a service decides for itself when to merge what it is sent."""
+        return nullcontext()
+
     def delete_where(self, condition: Column) -> None:
         if self.delete_options is None:
             self.replace(self.read().where(~F.coalesce(condition, F.lit(False))))

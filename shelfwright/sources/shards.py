@@ -1,7 +1,8 @@
 """The layout of the collection, the index and the streams' state: shards by a hash of the key."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class KeyedTable(Table):
         self.key = stored.sharding.get("key", key)
         self._fixed_shards = stored.sharding.get("fixed") or n_shards
         self._merge = merge
+        self._is_bulk_loading = False
         if self.key != key:
             self.schema = StructType.fromJson(stored.schema)
 
@@ -64,14 +66,34 @@ class KeyedTable(Table):
             rows = conform_schema(rows, self.schema, also=[sequence] if sequence else [])
         key = F.coalesce(self.key, F.raise_error(f"cannot upsert a row without {self.key}"))
         rows = rows.withColumn(self.key, key)
-        self.append(self._merge(rows, self.key, sequence) if sequence else rows, label)
+        version, rows = self._begin(self._merge(rows, self.key, sequence) if sequence else rows)
+        self._commit(self._appended(version, rows, is_merged=bool(sequence)), label)
+
+    @contextmanager
+    def bulk_load(self) -> Iterator[None]:
+        """Let large upserts wait too, and rewrite the shards once at the end instead of for each.
+
+        Every upsert still takes effect at once. After a failure, the next load merges what waits.
+        """
+        self._is_bulk_loading = True
+        try:
+            yield
+        finally:
+            self._is_bulk_loading = False
+        if self._has_many_updates(version := self._current()):
+            self._commit(self._with_updates_merged(version))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which `condition` is true, rewriting only the shards that had any."""
         version, rows = self._begin(self.read())
         if shards := self._shards_of(rows.where(condition), version):
             kept = self._rows(version, shards).where(~F.coalesce(condition, F.lit(False)))
-            self._commit(self._rewritten(version, kept, shards))
+            version = self._rewritten(version, kept, shards)
+            if self._base(version, None).isEmpty():
+                # Without folders, the next upsert has nothing to be merged with.
+                emptied = {"folders": [None] * len(_shard_folders(version))}
+                version = version._replace(sharding=version.sharding | emptied)
+            self._commit(version)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`, from those keys' shards alone."""
@@ -142,21 +164,26 @@ class KeyedTable(Table):
         folders = self._write_shards(version._replace(sharding=layout), rows, is_merged)
         return version._replace(folders=[], sharding=layout | {"folders": folders})
 
-    def _appended(self, version: Version, rows: DataFrame) -> Version:
+    def _appended(self, version: Version, rows: DataFrame, is_merged: bool = False) -> Version:
         if not any([*_shard_folders(version), *version.folders]):
-            return self._replaced(version, rows)
+            return self._replaced(version, rows, is_merged)
         number = F.lit(version.number + 1).cast("long")
         version = super()._appended(version, rows.withColumn("_version", number))
-        updates = self._updates(version)
-        if not fits_broadcast(updates.select(self.key)):
-            shards = self._shards_of(updates, version)
-            merged = self._rows(version, shards)
-            return self._rewritten(version._replace(folders=[]), merged, shards, is_merged=True)
+        if self._has_many_updates(version):
+            return version if self._is_bulk_loading else self._with_updates_merged(version)
         if len(version.folders) > MAX_WAITING_FOLDERS:
-            merged = self._merged(updates, version).withColumn("_version", number)
+            merged = self._merged(self._updates(version), version).withColumn("_version", number)
             return version._replace(folders=[self._write(merged)])
         return version
 
+    def _has_many_updates(self, version: Version) -> bool:
+        return bool(version.folders) and not fits_broadcast(self._updates(version).select(self.key))
+
+    def _with_updates_merged(self, version: Version) -> Version:
+        shards = self._shards_of(self._updates(version), version)
+        merged = self._rows(version, shards)
+        return self._rewritten(version._replace(folders=[]), merged, shards, is_merged=True)
+
     def _rewritten(
         self, version: Version, rows: DataFrame, shards: Collection[int], is_merged: bool = False
     ) -> Version:

@@ -12,6 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ class DocumentStore(Protocol):
 
     def upsert(self, rows: DataFrame, sequence: str | None = None, label: str = "") -> None: ...
 
+    def bulk_load(self) -> AbstractContextManager[None]: ...
+
     def delete_where(self, condition: Column) -> None: ...
 
 

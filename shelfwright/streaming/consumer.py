@@ -59,7 +59,8 @@ def price_consumer(
             upsert(decoded_once, label)
 
     stream = json_decode(topic.subscribe(checkpoint, starting))
-    return StreamJob(stream, checkpoint, upsert if rejects is None else upsert_or_reject)
+    write = upsert if rejects is None else upsert_or_reject
+    return StreamJob(stream, checkpoint, write, index.bulk_load)
 
 
 def stream_upsert(
@@ -89,7 +90,7 @@ def stream_upsert(
         target.upsert(updates.toDF(key, *fields), label=label)
         applied.upsert(newest, label=label)
 
-    return StreamJob(stamped, checkpoint, write)
+    return StreamJob(stamped, checkpoint, write, target.bulk_load)
 
 
 def latest_prices(spark: SparkSession, path: str) -> KeyedTable:

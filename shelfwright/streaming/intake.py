@@ -101,4 +101,4 @@ def ingest_exports(exports: DataFrame, reviews: KeyedTable, checkpoint: str) ->
     def write(batch: DataFrame, label: str) -> None:
         reviews.upsert(_first_copy(batch, reviews.key), label=label)
 
-    return StreamJob(typed, checkpoint, write)
+    return StreamJob(typed, checkpoint, write, reviews.bulk_load)

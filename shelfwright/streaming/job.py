@@ -1,7 +1,7 @@
 """How a streaming job is started, and how its batches are kept from being written twice."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,19 @@ class StreamJob:
     """A stream, its checkpoint, and the function that stores each of its batches.
 
     `write_batch` gets the rows and a label that is the same whenever Spark replays the batch. A
-    table skips a label that it already holds, which turns at-least-once into exactly-once.
+    table skips a label that it already holds, which turns at-least-once into exactly-once. A whole
+    backlog is written inside `bulk_load`, so that its target need not be rewritten for each batch.
     """
 
     stream: DataFrame
     checkpoint: str
     write_batch: Callable[[DataFrame, str], None]
+    bulk_load: Callable[[], AbstractContextManager[None]] = nullcontext
 
     def drain(self) -> None:
         """Process what has arrived since the checkpoint, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        with self.bulk_load():
+            self._writer().trigger(availableNow=True).start().awaitTermination()
 
     def skip_backlog(self) -> None:
         """Move the checkpoint past what has arrived, without reading or storing any of it."""

@@ -269,6 +269,18 @@ def test_a_refresh_discards_what_a_stopped_one_left_unread(space, assert_result)
     assert index.read().where(F.isnull("review_content")).isEmpty()
 
 
+def test_a_backlog_of_many_batches_rewrites_the_index_once(spark, space, as_if_large):
+    topic = FileTopic(spark, space.path("backlog"), {"maxFilesPerTrigger": "1"})
+    for first in range(3):
+        listings = spark.range(first, 3, numPartitions=1).toDF(REVIEW)
+        topic.publish(json_encode(listings.withColumn(USER, F.lit(first))))
+    index = space.new_index(spark.range(2, 4).toDF(REVIEW))
+    with mock.patch.object(index, "_write_shards", wraps=index._write_shards) as rewrites:
+        price_consumer(topic, space.models, index, space.checkpoint).drain()
+    assert rewrites.call_count == 1
+    assert rows_of(index.read(), REVIEW, USER) == [(0, 0), (1, 1), (2, 2), (3, None)]
+
+
 def test_a_later_csv_file_replaces_only_with_a_lesser_row(spark, space, tmp_path):
     reviews = intake.review_table(spark, space.path("reviews"))
     job = intake.ingest_exports(watch_exports(spark, str(tmp_path)), reviews, space.checkpoint)

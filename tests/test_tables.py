@@ -177,6 +177,32 @@ def test_a_merge_into_several_shards_shuffles_once(
     assert keyed.read().count() == 3000 and rows_of(keyed.lookup(7), "y") == [("old",)]
 
 
+def test_an_emptied_table_is_refilled_by_one_shuffle_and_one_write(
+    spark, keyed, rows, with_settings, monkeypatch, written_plans
+):
+    monkeypatch.setattr("shelfwright.sources.shards.SHARD_BYTES", 600)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keyed.replace(rows((7, "old", "old")))
+    keyed.delete_where(F.lit(True))
+    written_plans.clear()
+    keyed.upsert(spark.range(200).selectExpr("id % 100 AS key", "string(id) AS x", "id"), "id")
+    assert [plan.count(") Exchange") for plan in written_plans] == [1]
+    assert rows_of(keyed.read()) == [(n, str(n + 100), None) for n in range(100)]
+
+
+def test_a_stopped_bulk_load_is_read_whole_and_merged_by_the_next(keyed, rows, as_if_large):
+    keyed.replace(rows((1, "a", "b")))
+    with pytest.raises(OSError, match="made-up outage"), keyed.bulk_load():
+        keyed.upsert(rows((1, "c", None), (2, "d", "e")))
+        keyed.upsert(rows((2, None, "f")))
+        raise OSError("made-up outage")
+    assert rows_of(keyed.read()) == [(1, "c", "b"), (2, "d", "f")]
+    with keyed.bulk_load():
+        assert "Exchange" in plan_of(keyed.read())
+    assert "Exchange" not in plan_of(keyed.read())
+    assert rows_of(keyed.read()) == [(1, "c", "b"), (2, "d", "f")]
+
+
 def test_a_large_write_is_sorted_in_more_partitions(spark, tmp_path, monkeypatch, written_plans):
     monkeypatch.setattr("shelfwright.operators.sizing.PARTITION_BYTES", 400)
     counted = spark.range(1000).groupBy((F.col("id") % 50).alias("key"))
